@@ -14,7 +14,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -30,7 +30,8 @@ from moodmill.linalg.rows import rows_from_arrow
 
 BLOCK_ROWS = 8192
 _TASK_ROWS = 16 * BLOCK_ROWS
-_SHARD_VALUES = 400_000
+_TASK_VALUES = 1_200_000
+_TASKS_FOR_SPEED = 8
 
 
 class Block(NamedTuple):
@@ -102,21 +103,21 @@ class Blocks:
 
     @classmethod
     def of(cls, rows: DataFrame, folds: Sequence[int], fold_rows: int, row_values: int) -> Blocks:
-        """Deal each fold's rows, about ``fold_rows`` of ``row_values`` numbers, into shards.
+        """Deal out the rows of ``folds``, each about ``fold_rows`` rows of ``row_values`` numbers.
 
-        A task holds few folds and so returns few statistics. The shards depend on the size of
-        the data and not on its layout, which keeps fits reproducible.
+        The folds' first halves are laid end to end, then their second halves, and the line is cut
+        into tasks. A task so holds few folds, and returns few statistics, but never a whole fold.
+        Only the data decides the cut, not its layout or the cluster, so fits are reproducible.
         """
-        for_speed = min(math.ceil(fold_rows * row_values / _SHARD_VALUES), 8)
-        shards = max(2, for_speed, math.ceil(fold_rows / _TASK_ROWS))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        most_tasks = max(2, cores, math.ceil(len(folds) * fold_rows / _TASK_ROWS))
-        shards_per_task = min(math.ceil(len(folds) * shards / most_tasks), shards // 2)
-        tasks = math.ceil(len(folds) * shards / shards_per_task)
-
-        fold_no = F.array_position(F.lit(list(folds)), F.col("fold")) - 1
-        shard = fold_no * shards + F.pmod(F.xxhash64("row_id"), F.lit(shards))
-        dealt = rows.repartitionById(tasks, (shard / shards_per_task).cast("int"))
+        n_rows = len(folds) * fold_rows
+        for_speed = min(math.ceil(n_rows * row_values / _TASK_VALUES), _TASKS_FOR_SPEED)
+        tasks = max(2, for_speed, math.ceil(n_rows / _TASK_ROWS))
+
+        half = "(xxhash64(row_id) & 1)"
+        fold_no = f"(array_position(array({', '.join(map(str, folds))}), fold) - 1)"
+        within = f"shiftrightunsigned(xxhash64(row_id), 24) / {2.0**40}D"
+        task = F.expr(f"int(({half} + ({fold_no} + {within}) / {len(folds)}) / 2 * {tasks})")
+        dealt = rows.repartitionById(tasks, task)
         packed = map_blocks(
             dealt.sortWithinPartitions("fold", "row_id"),
             lambda block: [{"block": [pickle.dumps(block)]}],
@@ -152,7 +153,7 @@ class Blocks:
 
         partial = self.rdd.mapPartitions(measure_task)
         if self._tree_depth == 1:
-            return partial.reduce(merge)
+            return reduce(merge, partial.collect(), {})
         return partial.treeReduce(merge, self._tree_depth)
 
 

@@ -73,7 +73,9 @@ class Examples:
     def class_sizes(self) -> dict[int, np.ndarray]:
         """The fitting rows per class, for each fold that has any."""
         sizes = {}
-        for fold, class_id, size in sorted(self.fitting.groupBy("fold", "class_id").count().collect()):
+        for fold, class_id, size in sorted(
+            self.fitting.groupBy("fold", "class_id").count().collect()
+        ):
             sizes.setdefault(fold, np.zeros(N_CLASSES, np.int64))[class_id] = size
         return sizes
 

@@ -88,7 +88,9 @@ class AdditiveFamily(Family):
             examples.entries(examples.held_out, *row)
             .join(F.broadcast(rules), ["fold", "feature"])
             .groupBy(*row)
-            .agg(F.expr(f"array({by_candidate}) AS sums"), F.expr("int(count(*) - 1) AS n_features"))
+            .agg(
+                F.expr(f"array({by_candidate}) AS sums"), F.expr("int(count(*) - 1) AS n_features")
+            )
             .selectExpr(*row, "n_features", "posexplode(sums) AS (candidate, scores)")
             .withColumn("score", F.array_max("scores"))
             .selectExpr(

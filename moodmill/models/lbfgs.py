@@ -53,7 +53,9 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("ij,ij->", left, right))
 
 
-def _apply_inverse_hessian(gradient: np.ndarray, history: deque, precondition: Callable) -> np.ndarray:
+def _apply_inverse_hessian(
+    gradient: np.ndarray, history: deque, precondition: Callable
+) -> np.ndarray:
     result = gradient.copy()
     shares = []
     for move, change, curvature in reversed(history):

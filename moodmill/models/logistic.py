@@ -29,6 +29,8 @@ TOLERANCE = 1e-8
 _MODEL_SCHEMA = "fold int, candidate int, class_id int, feature int, coefficient double"
 # A typical value of p * (1 - p), which relates the Hessian to the features' covariance.
 _TYPICAL_CURVATURE = 0.1
+# Among many features most directions are held by the penalty alone, so variances count for less.
+_WIDE_DISCOUNT = 0.02
 _FULL_COVARIANCE_WIDTH = 1024
 
 
@@ -79,11 +81,15 @@ def _class_costs(candidate: dict, class_sizes: np.ndarray) -> np.ndarray:
 
 
 def _moments(block: Block, width: int) -> np.ndarray:
-    """The feature sums, then their products: all of them if that is cheap, else the squares."""
+    """The feature sums, then their products: all of them if that is cheap, else the squares.
+
+    Squares are taken of values cut at 1, or a few very long texts would dominate them.
+    """
     rows, ones = block.features, np.ones((1, len(block.row_ids)))
     if isinstance(rows, DenseRows) and width <= _FULL_COVARIANCE_WIDTH:
         products = rows.values.T @ rows.values
     else:
+        rows = replace(rows, values=np.clip(rows.values, -1, 1))
         products = replace(rows, values=rows.values**2).weighted_sums(ones, width)
     return np.vstack([rows.weighted_sums(ones, width), products])
 
@@ -109,7 +115,7 @@ def _start_search(moments: np.ndarray, class_sizes: np.ndarray, costs: np.ndarra
 
 def _whitening(mean: np.ndarray, products: np.ndarray, curvature: float) -> Callable:
     if len(products) == 1:
-        scale = 1 / (1 + curvature * np.maximum(products[0] - mean**2, 0))
+        scale = 1 / (1 + _WIDE_DISCOUNT * curvature * np.maximum(products[0] - mean**2, 0))
         return lambda gradient: gradient * scale
     variances, axes = np.linalg.eigh(products - np.outer(mean, mean))
     inverse = axes / (1 + curvature * np.maximum(variances, 0)) @ axes.T
@@ -124,14 +130,18 @@ def _run_together(blocks: Blocks, searches: dict[tuple, Search], costs: dict) ->
         running = defaultdict(list)
         for key in points:
             running[key[0]].append(key)
-        asked = {fold: [(points[key], costs[key]) for key in keys] for fold, keys in running.items()}
+        asked = {
+            fold: [(points[key], costs[key]) for key in keys] for fold, keys in running.items()
+        }
         for fold, sums in _sum_losses(blocks, asked).items():
             for key, line in zip(running[fold], sums):
                 point = points.pop(key)
                 loss, gradient = line[0], line[1:].reshape(point.shape).copy()
                 gradient[:, 1:] += point[:, 1:]
                 try:
-                    points[key] = searches[key].send((loss + (point[:, 1:] ** 2).sum() / 2, gradient))
+                    points[key] = searches[key].send(
+                        (loss + (point[:, 1:] ** 2).sum() / 2, gradient)
+                    )
                 except StopIteration as finished:
                     solutions[key] = finished.value
     return solutions

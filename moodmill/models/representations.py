@@ -17,7 +17,8 @@ from moodmill.cluster import checkpointed, concurrently
 from moodmill.config import PRETRAINED_DIMENSIONS, TEST_FOLD
 from moodmill.functions.labels import class_id
 from moodmill.models.examples import Examples, Kind
-from moodmill.operators.embeddings import WordEmbedder, mean_vectors
+from moodmill.models.word2vec import WordEmbedder
+from moodmill.operators.embeddings import mean_vectors
 from moodmill.operators.splits import rotate
 from moodmill.operators.vocabulary import term_vectors
 
@@ -44,7 +45,9 @@ class TermFeatures:
 
     @classmethod
     def of(cls, corpus: DataFrame, vocabularies: DataFrame, folds: Sequence[int]) -> TermFeatures:
-        texts = corpus.select("row_id", "clean", class_id("label").alias("class_id"), F.col("fold").alias("own_fold"))
+        texts = corpus.select(
+            "row_id", "clean", class_id("label").alias("class_id"), F.col("fold").alias("own_fold")
+        )
         rows = (
             term_vectors(texts, ["row_id", "class_id", "own_fold"], vocabularies, folds)
             .where(f"own_fold != {TEST_FOLD} OR fold = {TEST_FOLD}")
@@ -59,7 +62,11 @@ class TermFeatures:
     def examples(self, vectorizer: str) -> Examples:
         values, kind = {BOW: ("counts", Kind.COUNTS), TFIDF: ("weights", Kind.WEIGHTS)}[vectorizer]
         row = ["fold", "held_out", "row_id", "class_id"]
-        return Examples(self.rows.selectExpr(*row, "term_ids AS indices", f"{values} AS values"), self.widths, kind)
+        return Examples(
+            self.rows.selectExpr(*row, "term_ids AS indices", f"{values} AS values"),
+            self.widths,
+            kind,
+        )
 
 
 @dataclass(frozen=True)
@@ -78,15 +85,11 @@ class Representation:
         return cls(PRETRAINED, vectors.select("word", "embedding"), dimensions)
 
     @classmethod
-    def trained(cls, corpus: DataFrame, folds: Sequence[int], embedder: WordEmbedder = WordEmbedder()):
+    def trained(
+        cls, corpus: DataFrame, folds: Sequence[int], embedder: WordEmbedder = WordEmbedder()
+    ):
         """Learn word vectors for each fold from the train rows outside it."""
-
-        def learn(fold: int) -> DataFrame:
-            fitting = corpus.where(~F.col("fold").isin(fold, TEST_FOLD))
-            return checkpointed(embedder.fit(fitting)).withColumn("fold", F.lit(fold))
-
-        tables = concurrently(corpus.sparkSession, learn, folds)
-        return cls(TRAINED, reduce(DataFrame.unionByName, tables), embedder.dimensions)
+        return cls(TRAINED, embedder.fit(corpus, folds), embedder.dimensions)
 
     def table_of(self, fold: int) -> DataFrame:
         return self.table if self.name == PRETRAINED else self.table.where(F.col("fold") == fold)

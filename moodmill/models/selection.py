@@ -65,7 +65,12 @@ def cross_validate(
         family.predict(model, examples)
         .groupBy("candidate", "fold")
         .agg(confusion(), log_loss.alias("log_loss"))
-        .select("candidate", "fold", *metrics("n_cases", "accuracy", "f1_macro", "recall_neutral"), "log_loss")
+        .select(
+            "candidate",
+            "fold",
+            *metrics("n_cases", "accuracy", "f1_macro", "recall_neutral"),
+            "log_loss",
+        )
     )
     found = {(no, fold): FoldScores(*scores) for no, fold, *scores in scored.collect()}
     return [

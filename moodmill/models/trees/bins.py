@@ -11,7 +11,7 @@ from moodmill.linalg.rows import DenseRows
 from moodmill.models.examples import Examples, Kind
 
 DENSE_LEVELS = 32
-WEIGHT_LEVELS = 16
+WEIGHT_LEVELS = 10
 
 
 @dataclass(frozen=True)

@@ -80,13 +80,20 @@ class _Trees(Family):
                 depth: [lifetimes.of(crown, part, depth) for part in [None, *parts]]
                 for depth in max_depths
             }
-            served = [no for no, each in enumerate(candidates) if each["min_samples_leaf"] == crown.min_leaf]
+            served = [
+                no
+                for no, each in enumerate(candidates)
+                if each["min_samples_leaf"] == crown.min_leaf
+            ]
             tallies = []
             for no in served:
                 alpha = candidates[no].get("ccp_alpha", 0)
                 alive = [survives(part, alpha) for part in lives[_depth_limit(candidates[no])]]
                 above = _votes(crown.nodes, alive[0])
-                below = [_votes(part.nodes, own, above[part.origins]) for part, own in zip(parts, alive[1:])]
+                below = [
+                    _votes(part.nodes, own, above[part.origins])
+                    for part, own in zip(parts, alive[1:])
+                ]
                 votes = np.vstack([above, *below]).T
                 tallies.append([np.bincount(patch.visitor, line[ends], n_rows) for line in votes])
             return {
@@ -103,7 +110,10 @@ class _Trees(Family):
         return (
             trees.visit(examples, count_votes, schema)
             .groupBy(*row)
-            .agg(F.expr(f"array({', '.join(sums)}) AS votes"), F.expr(f"{' + '.join(sums)} AS n_votes"))
+            .agg(
+                F.expr(f"array({', '.join(sums)}) AS votes"),
+                F.expr(f"{' + '.join(sums)} AS n_votes"),
+            )
             .selectExpr(
                 *row,
                 "int(array_position(votes, array_max(votes)) - 1) AS predicted",
@@ -165,8 +175,7 @@ def node_table(model: DataFrame) -> DataFrame:
     def describe(crown: Crown, subtrees: Subtrees | None):
         nodes, names = crown.nodes, paths(crown.nodes, ["T"])
         if subtrees:
-            new = slice(len(subtrees.origins), None)
-            nodes, names = subtrees.nodes[new], paths(subtrees.nodes, names[subtrees.origins])[new]
+            nodes, names = subtrees.nodes, paths(subtrees.nodes, names[subtrees.origins])
         tests = [None if node["left"] == NONE else (node["feature"], node["cut"]) for node in nodes]
         yield {
             "node": names,
@@ -178,6 +187,10 @@ def node_table(model: DataFrame) -> DataFrame:
         }
 
     split = "feature int, threshold double"
-    return FittedTrees(model).map_parts(
+    parts = FittedTrees(model).map_parts(
         describe, f"node string, depth int, {split}, counts array<bigint>, predicted int"
     )
+    # The root of a subtree is also a leaf of the crown, where it has no split.
+    return parts.groupBy("node", "depth", "counts", "predicted").agg(
+        F.max("feature").alias("feature"), F.max("threshold").alias("threshold")
+    )

@@ -74,11 +74,14 @@ class Grove:
     """Growing trees. In each step every open leaf is offered its tree's next draw of features.
 
     Leaves of one tree share the draw of a step. Along any path from the root the draws are still
-    independent, and a step reads few feature columns. A leaf that finds no split waits for the
-    next draw, until it has seen all features. Leaves of at most ``leave_below`` rows stay unsplit.
+    independent, and a step reads few feature columns. A leaf in which no drawn feature varies
+    waits for the next draw, until it has seen all features. Leaves of at most ``leave_below`` rows
+    stay unsplit.
     """
 
-    def __init__(self, rules: TreeRules, trees: np.ndarray, roots: np.ndarray, leave_below: int = 0):
+    def __init__(
+        self, rules: TreeRules, trees: np.ndarray, roots: np.ndarray, leave_below: int = 0
+    ):
         self.rules, self.trees, self.leave_below = rules, trees, leave_below
         self._store, self._size = roots.copy(), len(roots)
         self._step = 0
@@ -98,10 +101,25 @@ class Grove:
 
     def histogram(self, walk: Walk, classes: np.ndarray, weights: np.ndarray) -> Histogram:
         """Count the members of ``walk``, given their classes and weights, for the open leaves."""
-        chains = self.nodes["chain"][self.open]
-        member, cells = walk.drawn_cells(chains, self._drawn(), self.rules.levels)
-        n_cells = len(self.open) * self.cells_per_node
-        return Histogram.count(cells, classes[member], weights[member], n_cells)
+        return self._count(*self._cells(walk), classes, weights)
+
+    def finish(self, walk: Walk, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Grow to the end on a walk that holds all members, moving them by the cells just counted."""
+        while self.is_growing:
+            member, cells = self._cells(walk)
+            splits = self.choose(self._count(member, cells, classes, weights))
+            first_cell = (splits.node * self.rules.n_drawn + splits.feature) * self.rules.levels
+            above, below, right_child = np.zeros((3, len(self.open)), cells.dtype)
+            above[splits.node] = first_cell + splits.cut
+            below[splits.node] = first_cell + self.rules.levels
+            right_child[splits.node] = self.advance(splits)["left"] + 1
+
+            node = cells[0] // self.cells_per_node
+            moving = np.flatnonzero(
+                ((cells > above.take(node)) & (cells < below.take(node))).any(axis=0)
+            )
+            walk.chains[member[moving]] = right_child[node[moving]]
+        return self.nodes
 
     def choose(self, histogram: Histogram) -> Splits:
         """The best splits of the open leaves, all of whose rows ``histogram`` must have counted."""
@@ -114,7 +132,7 @@ class Grove:
         children = self._allocate(2 * len(parents))
         nodes = self.nodes
         pairs = nodes[self._size - len(children) :].reshape(len(parents), 2)
-        split = nodes[parents]
+        split = nodes.take(parents)
         pairs["tree"], pairs["depth"] = split["tree"][:, None], split["depth"][:, None] + 1
         pairs["step"], pairs["left"] = self._step + 1, NONE
         pairs["chain"] = np.column_stack([split["chain"], children[1::2]])
@@ -123,30 +141,38 @@ class Grove:
 
         split["feature"] = self._drawn()[split["tree"], splits.feature]
         split["cut"], split["left"], split["step"] = splits.cut, children[::2], self._step
-        nodes[parents] = split
+        nodes.put(parents, split)
 
         self._step += 1
-        unsplit = self._waiting[nodes["left"][self._waiting] == NONE]
+        unsplit = np.delete(self.open, np.concatenate([splits.node, splits.blocked]))
         if self._step % self.rules.cycle_steps == 0:
             unsplit = unsplit[nodes["step"][unsplit] > self._step - self.rules.cycle_steps]
-        self._wait_for(np.concatenate([unsplit, self._worth_opening(children)]))
+        self._wait_for(np.concatenate([self._later, unsplit, self._worth_opening(children)]))
         return split
 
+    def _cells(self, walk: Walk) -> tuple[np.ndarray, np.ndarray]:
+        return walk.drawn_cells(self.nodes["chain"][self.open], self._drawn(), self.rules.levels)
+
+    def _count(self, member, cells, classes: np.ndarray, weights: np.ndarray) -> Histogram:
+        n_cells = len(self.open) * self.cells_per_node
+        return Histogram.count(cells, classes[member], weights[member], n_cells)
+
     def _drawn(self) -> np.ndarray:
         cycle, place = divmod(self._step, self.rules.cycle_steps)
         trees = tuple(self.trees.tolist())
         return _cycle_of_draws(self.rules, trees, cycle if self.rules.randomised else 0)[place]
 
     def _worth_opening(self, leaves: np.ndarray) -> np.ndarray:
-        nodes = self.nodes[leaves]
-        return leaves[self.rules.may_split(nodes) & (nodes["counts"].sum(axis=1) > self.leave_below)]
+        nodes = self.nodes.take(leaves)
+        return (
+            leaves[self.rules.may_split(nodes) & (nodes["counts"].sum(axis=1) > self.leave_below)]
+        )
 
     def _wait_for(self, leaves: np.ndarray) -> None:
-        self._waiting = leaves
         first_step = self.nodes["step"][leaves]
         if len(leaves):
             self._step = max(self._step, int(first_step.min()))
-        self.open = leaves[first_step <= self._step]
+        self.open, self._later = leaves[first_step <= self._step], leaves[first_step > self._step]
 
     def _allocate(self, n_nodes: int) -> np.ndarray:
         if self._size + n_nodes > len(self._store):

@@ -36,8 +36,8 @@ from moodmill.models.trees.nodes import NONE, DenseColumns, Walk, columns_of, ma
 
 MAX_CROWN_NODES = 4_000_000
 
-_BUNDLE_TREES = 25
-_GROVE_VALUES = 1_000_000
+_BUNDLE_TREES = 50
+_GROVE_VALUES = 600_000
 _CELLS_PER_REDUCER = 1 << 18
 _FAN_IN = 256
 _MAX_TASKS = 200_000
@@ -99,11 +99,18 @@ def _grow_crowns(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[
     def root_counts(block: Block) -> np.ndarray:
         of_fold = [bundle for bundle in bundles if bundle.fold == block.fold]
         one_hot = np.eye(N_CLASSES)[block.classes]
-        return np.vstack([rules.row_weights(trees, block.row_ids) @ one_hot for _, rules, trees in of_fold])
+        return np.vstack(
+            [rules.row_weights(trees, block.row_ids) @ one_hot for _, rules, trees in of_fold]
+        )
 
     counts = {fold: iter(lines) for fold, lines in blocks.total(root_counts).items()}
     groves = [
-        Grove(rules, trees, make_roots(np.arange(len(trees)), [next(counts[fold]) for _ in trees]), node_rows)
+        Grove(
+            rules,
+            trees,
+            make_roots(np.arange(len(trees)), [next(counts[fold]) for _ in trees]),
+            node_rows,
+        )
         for fold, rules, trees in bundles
     ]
     while growing := {no: grove for no, grove in enumerate(groves) if grove.is_growing}:
@@ -130,7 +137,9 @@ def _choose_splits(blocks: Blocks, growing: dict[int, Grove], folds: list[int])
             roots = np.where(weights > 0, np.arange(len(weights))[:, None], NONE)
             walk = Walk(block.features, roots, len(grove.nodes))
             walk.descend(grove.nodes)
-            cells, sums = grove.histogram(walk, np.tile(block.classes, len(weights)), weights.ravel())
+            cells, sums = grove.histogram(
+                walk, np.tile(block.classes, len(weights)), weights.ravel()
+            )
             whole_nodes = math.ceil(_CELLS_PER_REDUCER / grove.cells_per_node)
             share = cells // (whole_nodes * grove.cells_per_node)
             for start, length in zip(*runs(share)):
@@ -177,7 +186,9 @@ def _finish_subtrees(
 
     def wanted(crown: Crown, block: Block, leaves: np.ndarray) -> np.ndarray:
         _, rules, trees = bundles[crown.bundle]
-        return unfinished.value[crown.bundle][leaves] & (rules.row_weights(trees, block.row_ids) > 0)
+        return (
+            unfinished.value[crown.bundle][leaves] & (rules.row_weights(trees, block.row_ids) > 0)
+        )
 
     def finish(rows: pa.Table) -> pa.Table:
         patch = Patch(crowns.value, rows)
@@ -206,11 +217,11 @@ def _grow_patch(patch: Patch, bundle: Bundle) -> Iterator[Subtrees]:
     for some in np.array_split(trees, math.ceil(len(trees) / at_once)):
         origins = leaves[np.isin(tree_of_leaf, some)]
         tops = patch.crown.nodes[origins]
-        roots = make_roots(np.searchsorted(some, tops["tree"]), tops["counts"], tops["depth"], tops["step"])
+        roots = make_roots(
+            np.searchsorted(some, tops["tree"]), tops["counts"], tops["depth"], tops["step"]
+        )
         walk, _, _ = patch.start_walk(Subtrees(origins, roots), 2 * len(some) * n_rows)
         grove = Grove(rules, bundle.trees[some], roots)
         classes = np.tile(patch.classes, len(some))
         weights = rules.row_weights(grove.trees, patch.row_ids).ravel()
-        while grove.is_growing:
-            walk.follow(grove.advance(grove.choose(grove.histogram(walk, classes, weights))))
-        yield Subtrees(origins, grove.nodes)
+        yield Subtrees(origins, grove.finish(walk, classes, weights))

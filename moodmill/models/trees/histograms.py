@@ -26,16 +26,17 @@ class Histogram(NamedTuple):
     ) -> Histogram:
         """Count whole-number weights in a table if the cells are crowded, else by sorting."""
         if n_cells <= cells.size:
-            cells += classes * np.int64(n_cells)
-            spread = np.broadcast_to(weights, cells.shape).astype(float).ravel()
-            table = np.bincount(cells.ravel(), spread, N_CLASSES * n_cells).reshape(N_CLASSES, -1)
+            places = (cells + classes * np.int64(n_cells)).ravel()
+            spread = np.tile(weights.astype(float), len(cells)) if weights.max() > 1 else None
+            table = np.bincount(places, spread, N_CLASSES * n_cells).reshape(N_CLASSES, -1)
             occupied = np.flatnonzero(table.any(axis=0))
             return cls(occupied, table.take(occupied, axis=1))
 
         # Class and weight ride in the six low bits, as sorting values is faster than ranking them.
-        packed = cells.astype(np.int32 if n_cells < 1 << 25 else np.int64) << 6
-        packed |= (classes << 4) | weights
-        packed = np.sort(packed, axis=None)
+        packed = cells.astype(np.int32 if n_cells < 1 << 25 else np.int64, copy=False) << 6
+        packed |= (classes << 4 | weights).astype(packed.dtype)
+        packed = packed.ravel()
+        packed.sort()
         in_order = packed >> 6
         starts, lengths = runs(in_order)
         places = np.repeat(np.arange(len(starts)), lengths) + (packed >> 4 & 3) * len(starts)
@@ -51,17 +52,21 @@ class Histogram(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """Rows of ``node`` go right if their code of ``feature`` exceeds ``cut``."""
+    """Rows of ``node`` go right if their code of ``feature`` exceeds ``cut``.
+
+    ``blocked`` lists the nodes in which some feature varies, but none leaves enough on both sides.
+    """
 
     node: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     right: np.ndarray
+    blocked: np.ndarray
 
     @classmethod
     def stack(cls, parts: list[Splits]) -> Splits:
         none = np.zeros(0, np.int64)
-        empty = cls(none, none, np.zeros(0), np.zeros((0, N_CLASSES)))
+        empty = cls(none, none, np.zeros(0), np.zeros((0, N_CLASSES)), none)
         return cls(*map(np.concatenate, zip(empty, *parts)))
 
 
@@ -95,15 +100,17 @@ def best_splits(
     starts, lengths = runs(column)
     before = np.zeros((N_CLASSES, len(cells) + 1))
     np.cumsum(weights, axis=1, out=before[:, 1:])
-    right = np.repeat(before.take(starts + lengths, axis=1), lengths, axis=1) - before[:, :-1]
-    left = totals.take(node, axis=1) - right
+    right = np.repeat(before.take(starts + lengths, axis=1), lengths, axis=1)
+    right -= before[:, :-1]
+    node_starts, node_lengths = runs(node)
+    left = np.repeat(totals.take(node[node_starts], axis=1), node_lengths, axis=1)
+    left -= right
 
     left_size, right_size = left.sum(axis=0), right.sum(axis=0)
     purity = np.einsum("ij,ij->j", left, left) / np.maximum(left_size, min_side)
     purity += np.einsum("ij,ij->j", right, right) / np.maximum(right_size, min_side)
     purity *= np.minimum(left_size, right_size) >= min_side
 
-    node_starts, node_lengths = runs(node)
     best = np.maximum.reduceat(purity, node_starts)
     enough = np.where(best > 0, best - TIE * totals.sum(axis=0)[node[node_starts]], np.inf)
     tied = np.flatnonzero(purity >= np.repeat(enough, node_lengths))
@@ -111,4 +118,5 @@ def best_splits(
 
     has_lower = (chosen > 0) & (column[chosen - 1] == column[chosen])
     cut = (cells[chosen] % levels + has_lower * (cells[chosen - 1] % levels)) / 2
-    return Splits(node[chosen], column[chosen] % n_features, cut, right[:, chosen].T)
+    blocked = node[node_starts[(best == 0) & (np.maximum.reduceat(left_size, node_starts) > 0)]]
+    return Splits(node[chosen], column[chosen] % n_features, cut, right[:, chosen].T, blocked)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 from moodmill.config import N_CLASSES
-from moodmill.linalg.rows import DenseRows, Rows, SparseRows
+from moodmill.linalg.rows import DenseRows, Rows, SparseRows, spans
 from moodmill.models.trees.histograms import runs, union_of
 
 NONE = -1
@@ -42,26 +42,24 @@ def inner_nodes_by(nodes: np.ndarray, field: str) -> list[np.ndarray]:
 
 class DenseColumns:
     def __init__(self, rows: DenseRows):
-        self.codes = np.ascontiguousarray(rows.values)
+        self.by_feature = np.ascontiguousarray(rows.values.T)
 
     def drawn_cells(self, chains: np.ndarray, slots: np.ndarray, drawn: np.ndarray, levels: int):
-        """Members whose chain has a slot, and their cells for their tree's ``drawn`` features."""
-        n_rows, width = self.codes.shape
+        """Members whose chain has a slot, and a line of their cells for each drawn feature."""
         member, slot = self._members(chains, slots)
-        tree, row = np.divmod(member, n_rows)
-        if drawn.shape[1] == width:
-            codes = self.codes[row]
-        else:
-            codes = self.codes.take(drawn.take(tree, axis=0) + (row * width)[:, None])
-        cells = np.add.outer(slot * np.int64(drawn.shape[1] * levels), np.arange(drawn.shape[1]) * levels)
-        cells += codes
-        return member[:, None], cells
+        n_drawn = drawn.shape[1]
+        fits_32_bits = (int(slot.max(initial=0)) + 1) * n_drawn * levels < 1 << 31
+        places = np.arange(n_drawn, dtype=np.int32 if fits_32_bits else np.int64)
+        cells = np.add.outer(places * levels, slot.astype(places.dtype) * (n_drawn * levels))
+        cells += self.by_feature[drawn.T].reshape(n_drawn, -1).take(member, axis=1)
+        return member, cells
 
     def going_right(self, chains: np.ndarray, slots: np.ndarray, splits: np.ndarray):
         """The members that ``splits[slot]`` sends right, and their slots."""
         member, slot = self._members(chains, slots)
-        codes = self.codes[member % len(self.codes), splits["feature"][slot]]
-        beyond = np.flatnonzero(codes > splits["cut"][slot])
+        shift = (splits["feature"] - splits["tree"]) * np.int64(self.by_feature.shape[1])
+        codes = self.by_feature.take(member + shift.take(slot))
+        beyond = np.flatnonzero(codes > splits["cut"].take(slot))
         return member[beyond], slot[beyond]
 
     @staticmethod
@@ -77,10 +75,11 @@ class SparseColumns:
         self.by_feature = rows.transposed(width)
 
     def drawn_cells(self, chains: np.ndarray, slots: np.ndarray, drawn: np.ndarray, levels: int):
-        """Members whose chain has a slot, and their cells for their tree's ``drawn`` features."""
-        tree, place = np.divmod(np.arange(drawn.size), drawn.shape[1])
+        """Members whose chain has a slot, once per drawn feature they have, and those cells."""
+        tree, place = np.indices(drawn.shape).reshape(2, -1)
         member, slot, column, codes = self._entries(chains, slots, tree, drawn.ravel())
-        return member, (slot * np.int64(drawn.shape[1]) + place[column]) * levels + codes
+        cells = (slot * np.int64(drawn.shape[1]) + place[column]) * levels + codes
+        return member, cells[None]
 
     def going_right(self, chains: np.ndarray, slots: np.ndarray, splits: np.ndarray):
         """The members that ``splits[slot]`` sends right, and their slots."""
@@ -90,13 +89,16 @@ class SparseColumns:
         beyond = (feature[column] == splits["feature"][slot]) & (codes > splits["cut"][slot])
         return member[beyond], slot[beyond]
 
-    def _entries(self, chains: np.ndarray, slots: np.ndarray, tree: np.ndarray, feature: np.ndarray):
-        columns = self.by_feature.take(feature)
-        column = columns.row_of_entry()
-        member = (tree * self.n_rows).take(column) + columns.indices
+    def _entries(
+        self, chains: np.ndarray, slots: np.ndarray, tree: np.ndarray, feature: np.ndarray
+    ):
+        starts = self.by_feature.offsets[feature]
+        lengths = self.by_feature.offsets[feature + 1] - starts
+        entries, column = spans(starts, lengths), np.repeat(np.arange(len(feature)), lengths)
+        member = (tree * self.n_rows).take(column) + self.by_feature.indices.take(entries)
         slot = slots.take(chains.take(member))
         kept = np.flatnonzero(slot != NONE)
-        return member[kept], slot[kept], column[kept], columns.values[kept]
+        return member[kept], slot[kept], column[kept], self.by_feature.values[entries[kept]]
 
 
 Columns = DenseColumns | SparseColumns
@@ -128,7 +130,7 @@ class Walk:
     def descend(self, nodes: np.ndarray) -> np.ndarray:
         """Follow all splits of ``nodes`` in the order they were made; give each member's leaf."""
         for inner in inner_nodes_by(nodes, "step"):
-            self.follow(nodes[inner])
+            self.follow(nodes.take(inner))
         leaves = np.flatnonzero(nodes["left"] == NONE)
         leaf_of_chain = np.full(len(nodes) + 1, NONE, np.int32)
         leaf_of_chain[nodes["chain"][leaves]] = leaves

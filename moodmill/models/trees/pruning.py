@@ -129,7 +129,9 @@ def _solve_crowns(trees: FittedTrees, max_depths: Sequence[float]) -> dict[tuple
     while True:
         known = [(*leaf, strengths) for leaf, strengths in dividers.items()]
         pools = (
-            links.join(small_table(trees.spark, known, f"{place_schema}, at array<double>"), place, "left")
+            links.join(
+                small_table(trees.spark, known, f"{place_schema}, at array<double>"), place, "left"
+            )
             .groupBy(*place, F.expr("size(filter(at, divider -> divider < strength))"))
             .agg(
                 F.sum("gain").alias("gain"),
@@ -144,7 +146,9 @@ def _solve_crowns(trees: FittedTrees, max_depths: Sequence[float]) -> dict[tuple
             link = -pool.gain / pool.splits, pool.gain, pool.splits
             heapq.heappush(heaps[pool.bundle, pool.depth][pool.leaf], link)
         lifetimes = {
-            (no, depth): _pass_down(crown.nodes, _weakest_links(crown.nodes, crown, depth, heaps[no, depth]))
+            (no, depth): _pass_down(
+                crown.nodes, _weakest_links(crown.nodes, crown, depth, heaps[no, depth])
+            )
             for no, crown in trees.crowns.items()
             for depth in max_depths
         }
@@ -242,6 +246,8 @@ def pruning_path(model: DataFrame, examples: Examples) -> DataFrame:
         "ccp_alpha",
         (1 + 2 * left["splits"]).alias("n_nodes"),
         (root_impurity - left["fall_in_cost"]).alias("total_impurity"),
-        ratio(left["train_gain"] + float(root.max()), F.lit(float(root.sum()))).alias("train_accuracy"),
+        ratio(
+            left["train_gain"] + float(root.max()), F.lit(float(root.sum()))
+        ).alias("train_accuracy"),
         ratio(test_correct, F.lit(sum(test_sizes.values()))).alias("test_accuracy"),
     )

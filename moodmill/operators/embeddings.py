@@ -1,27 +1,20 @@
-"""Word vectors learned from a corpus, and texts as the means of their words' vectors."""
+"""Texts as the means of their words' vectors."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.cluster import BROADCAST_BYTES, checkpointed
-from moodmill.config import SEED
 from moodmill.functions.text import words
 from moodmill.linalg.blocks import map_batches
 from moodmill.linalg.rows import SparseRows, list_array, offsets_of
 
-_WORDS_PER_TRAINING_TASK = 25_000
-
 
 def word_counts(rows: DataFrame) -> DataFrame:
     """``word, n_total`` over the column ``clean``."""
@@ -29,7 +22,8 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("n_total"))
 
 
-def _vector_sum(vector: str) -> Column:
+def vector_sum(vector: str) -> Column:
+    """Aggregate arrays of equal length by adding them element by element."""
     return vector_to_array(Summarizer.sum(array_to_vector(vector)))
 
 
@@ -50,7 +44,9 @@ def mean_vectors(
         common, rows = _sum_rare_words(rows, common, capacity)
     table = common.toArrow()
     by_dimension = pc.list_flatten(table["embedding"]).to_numpy().reshape(-1, dimensions).T.copy()
-    shared = rows.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), by_dimension))
+    shared = rows.sparkSession.sparkContext.broadcast(
+        (table["word"].combine_chunks(), by_dimension)
+    )
 
     def average(batch: pa.RecordBatch) -> dict:
         known_words, components = shared.value
@@ -62,7 +58,9 @@ def mean_vectors(
         sums = bags.project(components).T
         if "rare_sum" in batch.column_names:
             n_rare = batch["n_rare"].fill_null(0).to_numpy()
-            sums[n_rare > 0] += pc.list_flatten(batch["rare_sum"]).to_numpy().reshape(-1, dimensions)
+            sums[n_rare > 0] += (
+                pc.list_flatten(batch["rare_sum"]).to_numpy().reshape(-1, dimensions)
+            )
             n_known += n_rare
         means = list_array(sums / np.maximum(n_known, 1)[:, None])
         kept = {field.name: batch[field.name] for field in carried}
@@ -72,10 +70,14 @@ def mean_vectors(
     return map_batches(rows, average, f"{schema}, n_known int, embedding array<double>")
 
 
-def _sum_rare_words(rows: DataFrame, vectors: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+def _sum_rare_words(
+    rows: DataFrame, vectors: DataFrame, capacity: int
+) -> tuple[DataFrame, DataFrame]:
     """The vectors of the commonest words, and the rows with the sums over all their other words."""
     used = checkpointed(vectors.join(word_counts(rows), "word"))
-    chosen = checkpointed(used.select("word", "n_total").orderBy(F.desc("n_total"), "word").limit(capacity))
+    chosen = checkpointed(
+        used.select("word", "n_total").orderBy(F.desc("n_total"), "word").limit(capacity)
+    )
     common_words = F.broadcast(chosen.select("word"))
     if chosen.count() < capacity:
         return used, rows
@@ -84,71 +86,6 @@ def _sum_rare_words(rows: DataFrame, vectors: DataFrame, capacity: int) -> tuple
         .join(common_words, "word", "anti")
         .join(used, "word")
         .groupBy("row_id")
-        .agg(F.count("*").alias("n_rare"), _vector_sum("embedding").alias("rare_sum"))
+        .agg(F.count("*").alias("n_rare"), vector_sum("embedding").alias("rare_sum"))
     )
     return used.join(common_words, "word", "semi"), rows.join(rare_sums, "row_id", "left")
-
-
-@dataclass(frozen=True)
-class WordEmbedder:
-    """Skip-gram word2vec, for every word that occurs at least ``min_count`` times.
-
-    MLlib broadcasts all vectors that it trains, so it is given the ``max_trained_words`` commonest
-    words at most. Any rarer word gets the mean of the vectors of the texts that use it.
-    """
-
-    dimensions: int = 100
-    window: int = 5
-    min_count: int = 2
-    passes: int = 30
-    seed: int = SEED
-    max_trained_words: int = 250_000
-
-    def fit(self, rows: DataFrame) -> DataFrame:
-        """``word, n_total, embedding`` learned from ``clean``; ``row_id`` tells rows apart."""
-        counts = checkpointed(word_counts(rows).where(F.col("n_total") >= self.min_count))
-        n_words, n_occurrences = counts.selectExpr("count(*)", "sum(n_total)").first()
-        if not n_words:
-            return counts.withColumn("embedding", F.lit(None).cast("array<float>"))
-        if n_words <= self.max_trained_words:
-            return counts.join(self._train(rows, self.min_count, n_occurrences), "word")
-
-        commonest = counts.select("n_total").orderBy(F.desc("n_total")).limit(self.max_trained_words + 1)
-        too_rare = commonest.agg(F.min("n_total")).first()[0]
-        trained = self._train(rows, too_rare + 1, n_occurrences)
-        inferred = self._from_contexts(rows, trained)
-        return counts.join(trained.unionByName(inferred), "word")
-
-    def _train(self, rows: DataFrame, min_count: int, n_occurrences: int) -> DataFrame:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, math.ceil(n_occurrences / _WORDS_PER_TRAINING_TASK)))
-        sentences = checkpointed(
-            rows.repartition(tasks, "row_id")
-            .sortWithinPartitions(F.xxhash64("row_id"))
-            .select(words("clean").alias("words"))
-        )
-        trainer = Word2Vec(
-            inputCol="words",
-            vectorSize=self.dimensions,
-            windowSize=self.window,
-            minCount=min_count,
-            maxIter=self.passes,
-            seed=self.seed,
-            numPartitions=tasks,
-            maxSentenceLength=sentences.agg(F.max(F.size("words"))).first()[0],
-        )
-        vectors = trainer.fit(sentences).getVectors()
-        return checkpointed(vectors.select("word", vector_to_array("vector", "float32").alias("embedding")))
-
-    def _from_contexts(self, rows: DataFrame, trained: DataFrame) -> DataFrame:
-        """Vectors for the words that were not trained, on top of a tiny start drawn from the word."""
-        start = f"xxhash64(word, i, {self.seed}) / {2.0**63 * 1000}"
-        contexts = rows.select("row_id", "clean", F.array_distinct(words("clean")).alias("words"))
-        return (
-            mean_vectors(contexts, trained, self.dimensions)
-            .select(F.explode("words").alias("word"), "embedding")
-            .join(F.broadcast(trained.select("word")), "word", "anti")
-            .groupBy("word")
-            .agg(_vector_sum("embedding").alias("sums"), F.count("*").alias("n_texts"))
-            .selectExpr("word", f"transform(sums, (x, i) -> float(x / n_texts + {start})) AS embedding")
-        )

@@ -68,7 +68,9 @@ class Normaliser:
 
     def lemmas(self, rows: DataFrame, text: str) -> DataFrame:
         """``token, lemma`` for every distinct word of the texts that stays."""
-        distinct = rows.select(F.explode(raw_words(text, self.min_length)).alias("token")).distinct()
+        distinct = rows.select(
+            F.explode(raw_words(text, self.min_length)).alias("token")
+        ).distinct()
         return (
             distinct.join(self.rules.table, "token", "left")
             .where("is_stop IS NOT TRUE")

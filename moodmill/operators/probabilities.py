@@ -39,7 +39,9 @@ def _outcomes_by_probability(entries: DataFrame, by: Sequence[str]) -> DataFrame
 def precision_recall(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision and recall of flagging each class from each of its probabilities upwards."""
     counted = _outcomes_by_probability(entries, by)
-    totals = with_running_totals(counted, [*by, "target"], F.desc("probability"), ["n_cases", "n_target"])
+    totals = with_running_totals(
+        counted, [*by, "target"], F.desc("probability"), ["n_cases", "n_target"]
+    )
     return totals.select(
         *by,
         "target",
@@ -75,7 +77,12 @@ def tune_neutral_threshold(validation: DataFrame, test: DataFrame, by: Sequence[
         decidable(validation)
         .withColumn("threshold", F.explode(F.array("p_neutral", F.lit(NEVER))))
         .groupBy(*by, "threshold")
-        .agg(*[F.expr(f"count_if({test} AND threshold <= 1) AS {cell}") for cell, test in cells.items()])
+        .agg(
+            *[
+                F.expr(f"count_if({test} AND threshold <= 1) AS {cell}")
+                for cell, test in cells.items()
+            ]
+        )
     )
     matrix = ", ".join(
         f"total_{low} - running_{low}, running_{low} + running_{high}, total_{high} - running_{high}"
@@ -140,10 +147,16 @@ def isotonic_calibration(entries: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ranged = in_ranges(_outcomes_by_probability(entries, by), curve, F.col("probability"))
     pooled = checkpointed(
-        ranged.groupBy(*curve, "range_no").applyInArrow(pool_range, f"{ranged.schema.toDDL()}, pool bigint")
+        ranged.groupBy(*curve, "range_no").applyInArrow(
+            pool_range, f"{ranged.schema.toDDL()}, pool bigint"
+        )
+    )
+    pools = pooled.groupBy(*pool).agg(
+        F.sum("n_cases").alias("n_cases"), F.sum("n_target").alias("n_target")
+    )
+    fitted = pools.groupBy(*curve).applyInArrow(
+        pool_curve, f"{pools.schema.toDDL()}, calibrated double"
     )
-    pools = pooled.groupBy(*pool).agg(F.sum("n_cases").alias("n_cases"), F.sum("n_target").alias("n_target"))
-    fitted = pools.groupBy(*curve).applyInArrow(pool_curve, f"{pools.schema.toDDL()}, calibrated double")
     return pooled.join(fitted.select(*pool, "calibrated"), pool).selectExpr(
         *curve, "probability AS raw_probability", "n_cases", "n_target", "calibrated"
     )

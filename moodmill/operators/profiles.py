@@ -61,11 +61,15 @@ def subset_class_counts(prepared: DataFrame) -> DataFrame:
         .unionByName(counted.where(F.col("subset").isin(subsets)))
         .groupBy("subset", "label")
         .agg(F.sum("count").alias("n_reviews"))
-        .withColumn("share", ratio("n_reviews", F.expr("sum(n_reviews) OVER (PARTITION BY subset)")))
+        .withColumn(
+            "share", ratio("n_reviews", F.expr("sum(n_reviews) OVER (PARTITION BY subset)"))
+        )
     )
 
 
-def coverage(prepared: DataFrame, representations: Mapping[str, tuple[Column, DataFrame]]) -> DataFrame:
+def coverage(
+    prepared: DataFrame, representations: Mapping[str, tuple[Column, DataFrame]]
+) -> DataFrame:
     """How much of each split's text each representation knows.
 
     A representation is given by a text's array of units and a one-column table of known units.

@@ -85,7 +85,9 @@ def learn_vocabularies(
 
 def with_terms(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ``term`` that the column ``feature`` stands for in one vocabulary, if any."""
-    return rows.join(F.broadcast(vocabulary.selectExpr("term_id AS feature", "term")), "feature", "left")
+    return rows.join(
+        F.broadcast(vocabulary.selectExpr("term_id AS feature", "term")), "feature", "left"
+    )
 
 
 def term_vectors(
@@ -98,7 +100,9 @@ def term_vectors(
     its row, with empty arrays. Vocabularies are cut to a fixed size, so they are broadcast.
     """
     # Every text and every vocabulary gets the empty term, so that no text drops out of the join.
-    anchors = small_table(rows.sparkSession, [(fold, "") for fold in folds], "fold int, term string")
+    anchors = small_table(
+        rows.sparkSession, [(fold, "") for fold in folds], "fold int, term string"
+    )
     known = (
         vocabularies.where(F.col("fold").isin(*folds))
         .select("fold", "term", "term_id", "idf")
@@ -119,5 +123,7 @@ def term_vectors(
         .join(F.broadcast(known), "term")
         .groupBy(*keys, "fold")
         .agg(F.expr(entries))
-        .selectExpr(*keys, "fold", "entries.term_id AS term_ids", "entries.count AS counts", weights)
+        .selectExpr(
+            *keys, "fold", "entries.term_id AS term_ids", "entries.count AS counts", weights
+        )
     )

@@ -45,7 +45,9 @@ def class_neighbours(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _minority_neighbours(_encoded_train_points(spark, data_dir, work_dir), exact=True)
 
 
-def approx_class_neighbours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_class_neighbours(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find nearly the five nearest, searching only nearby cells, for very large classes."""
     return _minority_neighbours(_encoded_train_points(spark, data_dir, work_dir), exact=False)
 
@@ -53,10 +55,14 @@ def approx_class_neighbours(spark: SparkSession, data_dir: str, work_dir: str |
 def smote_dense(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Interpolate new encoded reviews for the smaller classes until they match the largest."""
     synthetic = smote(_encoded_train_points(spark, data_dir, work_dir))
-    return synthetic.withColumn("label", class_name("class_id")).selectExpr(*_ORIGIN, "values AS embedding")
+    return synthetic.withColumn("label", class_name("class_id")).selectExpr(
+        *_ORIGIN, "values AS embedding"
+    )
 
 
 def smote_tfidf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Interpolate new sparse TF-IDF rows for the smaller classes until they match the largest."""
     synthetic = smote(Workspace(spark, data_dir, work_dir).final_examples(TFIDF).fitting)
-    return synthetic.withColumn("label", class_name("class_id")).selectExpr(*_ORIGIN, "indices AS term_ids", "values AS weights")
+    return synthetic.withColumn("label", class_name("class_id")).selectExpr(
+        *_ORIGIN, "indices AS term_ids", "values AS weights"
+    )

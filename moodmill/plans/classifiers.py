@@ -46,14 +46,23 @@ def naive_bayes_model(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def naive_bayes_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def naive_bayes_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Classify the test reviews with multinomial naive Bayes on TF-IDF."""
-    return _test_predictions(STANDARD_BAYES, Workspace(spark, data_dir, work_dir).final_examples(TFIDF))
+    return _test_predictions(
+        STANDARD_BAYES, Workspace(spark, data_dir, work_dir).final_examples(TFIDF)
+    )
 
 
-def gaussian_nb_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def gaussian_nb_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Classify the test reviews with Gaussian naive Bayes on mean pre-trained word vectors."""
-    workspace, family = Workspace(spark, data_dir, work_dir), GaussianNaiveBayes({"var_smoothing": 1e-9})
+    workspace, family = (
+        Workspace(spark, data_dir, work_dir),
+        GaussianNaiveBayes({"var_smoothing": 1e-9}),
+    )
     examples = workspace.pretrained.examples(workspace.prepared, [TEST_FOLD])
     return family.predict(family.fit(examples), examples).select(
         "row_id",
@@ -63,18 +72,24 @@ def gaussian_nb_predictions(spark: SparkSession, data_dir: str, work_dir: str |
     )
 
 
-def logistic_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def logistic_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Classify the test reviews with L2-regularised logistic regression on TF-IDF."""
     return _test_predictions(BASELINE, Workspace(spark, data_dir, work_dir).final_examples(TFIDF))
 
 
-def class_weighted_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def class_weighted_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Classify the test reviews after weighting rows so that all classes count the same."""
     family = LogisticRegression({"C": 1.0, "class_weight": "balanced"})
     return _test_predictions(family, Workspace(spark, data_dir, work_dir).final_examples(TFIDF))
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List each term's coefficients at three strengths of regularisation, to show its effect."""
     workspace, family = Workspace(spark, data_dir, work_dir), LogisticRegression()
     strengths = F.lit([candidate["C"] for candidate in family.candidates])
@@ -86,7 +101,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, work_dir: str | No
     )
 
 
-def decision_tree_nodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def decision_tree_nodes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Grow a tree of depth 10 on word counts and list its nodes in readable form."""
     workspace = Workspace(spark, data_dir, work_dir)
     nodes = node_table(READABLE_TREE.fit(workspace.final_examples(BOW)))
@@ -100,14 +117,18 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
-def cost_complexity_path(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cost_complexity_path(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Prune the depth-10 tree by its weakest links, giving size and accuracy at every step."""
     examples = Workspace(spark, data_dir, work_dir).final_examples(BOW)
     path = pruning_path(READABLE_TREE.fit(examples), examples)
     return path.drop("last_step").withColumn("n_nodes", F.col("n_nodes").cast("int"))
 
 
-def random_forest_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def random_forest_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Classify the test reviews with a random forest of 200 trees on TF-IDF."""
     family = RandomForest({"n_estimators": 200, "max_depth": 20, "min_samples_leaf": 2})
     return _test_predictions(family, Workspace(spark, data_dir, work_dir).final_examples(TFIDF))
@@ -115,7 +136,10 @@ def random_forest_predictions(spark: SparkSession, data_dir: str, work_dir: str
 
 def adaboost_rounds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Boost 200 one-split trees on word counts; list each rule, its vote and the test accuracy."""
-    workspace, family = Workspace(spark, data_dir, work_dir), AdaBoost({"learning_rate": 1.0, "n_estimators": 200})
+    workspace, family = (
+        Workspace(spark, data_dir, work_dir),
+        AdaBoost({"learning_rate": 1.0, "n_estimators": 200}),
+    )
     stumps = family.round_table(workspace.final_examples(BOW))
     return with_terms(stumps, workspace.train_vocabulary).select(
         "round_no",
@@ -128,7 +152,9 @@ def adaboost_rounds(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
 
 
-def boosting_staged_curve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def boosting_staged_curve(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Boost trees on encoded reviews until validation loss stalls; give the learning curves."""
     vectors = prepare_encoded_reviews(spark, data_dir, work_dir).selectExpr(
         "vec_id AS row_id", "label", "embedding", f"if(split = 'test', {TEST_FOLD}, 0) AS fold"

@@ -16,7 +16,9 @@ from moodmill.plans.workspace import Workspace
 _LOSSES = ("no_label", "null_text", "blank_text", "repeated_text", "empty_after_cleaning")
 
 
-def build_labelled_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def build_labelled_corpus(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Label reviews by their stars and keep the first of each text, stored for all later jobs."""
     return Workspace(spark, data_dir, work_dir).labelled_corpus
 
@@ -31,12 +33,16 @@ def stratified_folds(spark: SparkSession, data_dir: str, work_dir: str | None =
     return Workspace(spark, data_dir, work_dir).train.select("row_id", "label", "fold")
 
 
-def split_class_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def split_class_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Check stratification by the class shares of the train set, the test set and each fold."""
     return profiles.subset_class_counts(Workspace(spark, data_dir, work_dir).prepared)
 
 
-def shuffle_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def shuffle_corpus(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Number the labelled corpus in a reproducible random order that interleaves the classes."""
     labelled = Workspace(spark, data_dir, work_dir).labelled_corpus
     return shuffled(labelled, seed=seed).select("row_id", "place", "text", "label")
@@ -46,7 +52,9 @@ def explore_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Describe class balance, cleaned lengths and an example; texts cleaned to nothing count."""
     workspace = Workspace(spark, data_dir, work_dir)
     texts = workspace.labelled_corpus
-    lengths = workspace.normaliser.apply(partitioned_by(texts, "row_id"), "text", ["row_id", "label"])
+    lengths = workspace.normaliser.apply(
+        partitioned_by(texts, "row_id"), "text", ["row_id", "label"]
+    )
     profile = checkpointed(profiles.class_profile(texts, lengths))
     classes = profile.where(F.col("label") != profiles.ALL)
     workspace.reports.write_chart("labelled_class_counts", classes, "label", "n_reviews")
@@ -58,7 +66,12 @@ def corpus_funnel(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Count how many raw reviews each rule removes on the way to the prepared corpus."""
     workspace = Workspace(spark, data_dir, work_dir)
     is_rated = star_label("score").isNotNull()
-    tests = [F.lit(True), is_rated, is_rated & F.isnotnull("content"), is_rated & (trimmed("content") != "")]
+    tests = [
+        F.lit(True),
+        is_rated,
+        is_rated & F.isnotnull("content"),
+        is_rated & (trimmed("content") != ""),
+    ]
     passing = workspace.read("reviews", "content", "score").agg(*map(F.count_if, tests)).first()
     left = [*passing, workspace.labelled_corpus.count(), workspace.prepared.count(), 0]
     outcomes = [
@@ -73,7 +86,9 @@ def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.repeated_texts(Workspace(spark, data_dir).rated_texts())
 
 
-def dedupe_on_clean_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedupe_on_clean_text(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep one row per cleaned text, and flag texts whose variants are in both train and test."""
     return corpus.first_of_each_clean_text(Workspace(spark, data_dir, work_dir).prepared)
 

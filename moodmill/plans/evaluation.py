@@ -25,7 +25,12 @@ from moodmill.sources.tables import read_table
 
 CLASSIFIER = ("vectorizer", "model")
 
-_PIVOT_COLUMNS = {BOW: "bow", TFIDF: "tfidf", TRAINED: "word2vec", PRETRAINED: "word2vec_pretrained"}
+_PIVOT_COLUMNS = {
+    BOW: "bow",
+    TFIDF: "tfidf",
+    TRAINED: "word2vec",
+    PRETRAINED: "word2vec_pretrained",
+}
 
 
 def _entries(log: DataFrame, splits: list[str], *columns: str) -> DataFrame:
@@ -67,7 +72,10 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out macro-F1 and accuracy by model and vectorizer, and name each row's best."""
-    cells = [F.expr(f"max(if(vectorizer = '{name}', value, NULL)) AS {cell}") for name, cell in _PIVOT_COLUMNS.items()]
+    cells = [
+        F.expr(f"max(if(vectorizer = '{name}', value, NULL)) AS {cell}")
+        for name, cell in _PIVOT_COLUMNS.items()
+    ]
     rounded = F.array(*[F.round(cell, 9) for cell in _PIVOT_COLUMNS.values()])
     best = F.array_position(rounded, F.array_max(rounded)).cast("int")
     return (
@@ -116,7 +124,9 @@ def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neutral_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a threshold for the rare neutral class on validation cases, then test it."""
-    validation, test = (_with_probabilities(spark, data_dir, split) for split in ("validation", "test"))
+    validation, test = (
+        _with_probabilities(spark, data_dir, split) for split in ("validation", "test")
+    )
     return probabilities.tune_neutral_threshold(validation, test, CLASSIFIER)
 
 

@@ -7,15 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.cluster import checkpointed, small_table
-from moodmill.config import CV_FOLDS, PRETRAINED_DIMENSIONS, SVD_MAX_COMPONENTS, SVD_PROJECTION_COMPONENTS
+from moodmill.cluster import small_table
+from moodmill.config import (
+    CV_FOLDS,
+    PRETRAINED_DIMENSIONS,
+    SVD_MAX_COMPONENTS,
+    SVD_PROJECTION_COMPONENTS,
+)
 from moodmill.functions.labels import class_name
 from moodmill.functions.text import terms, words
 from moodmill.linalg.rows import list_array
 from moodmill.models.representations import TFIDF
 from moodmill.models.svd import truncated_svd
+from moodmill.models.word2vec import WordEmbedder
 from moodmill.operators import profiles
-from moodmill.operators.embeddings import WordEmbedder, mean_vectors, word_counts
+from moodmill.operators.embeddings import mean_vectors, word_counts
 from moodmill.operators.vocabulary import term_counts, with_terms
 from moodmill.plans.workspace import Workspace
 
@@ -74,28 +80,39 @@ def feature_coverage(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def pretrained_document_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def pretrained_document_vectors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Represent each review by the mean pre-trained vector of its known words."""
     workspace = Workspace(spark, data_dir, work_dir)
     texts = workspace.prepared.select("row_id", "split", "clean")
     return mean_vectors(texts, workspace.word_vectors, PRETRAINED_DIMENSIONS)
 
 
-def train_word_embeddings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def train_word_embeddings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Learn 100-dimensional word2vec vectors from the train reviews."""
-    return WordEmbedder().fit(Workspace(spark, data_dir, work_dir).train)
+    vectors = WordEmbedder().fit(Workspace(spark, data_dir, work_dir).prepared)
+    return vectors.select("word", "n_total", "embedding")
 
 
-def trained_document_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def trained_document_vectors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Represent each review by the mean of word vectors learned from the train reviews."""
     workspace, embedder = Workspace(spark, data_dir, work_dir), WordEmbedder()
     texts = workspace.prepared.select("row_id", "label", "split", "clean")
-    return mean_vectors(texts, checkpointed(embedder.fit(workspace.train)), embedder.dimensions)
+    return mean_vectors(texts, embedder.fit(workspace.prepared), embedder.dimensions)
 
 
-def svd_explained_variance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def svd_explained_variance(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Show how much of the TF-IDF variance the leading 300 latent directions keep."""
-    svd = truncated_svd(Workspace(spark, data_dir, work_dir).final_examples(TFIDF), SVD_MAX_COMPONENTS)
+    svd = truncated_svd(
+        Workspace(spark, data_dir, work_dir).final_examples(TFIDF), SVD_MAX_COMPONENTS
+    )
     components = zip(svd.singular_values, svd.variance_ratios, svd.cumulative_variance)
     return small_table(
         spark,

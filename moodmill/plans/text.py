@@ -21,7 +21,9 @@ def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words of each review that are neither short nor stop words; negations stay."""
     workspace = Workspace(spark, data_dir)
     reviews = partitioned_by(workspace.read("reviews", "row_id", "content"), "row_id")
-    kept = Normaliser(word_rules(workspace.read("stop_words"))).tokens(reviews, "content", ["row_id"])
+    kept = Normaliser(word_rules(workspace.read("stop_words"))).tokens(
+        reviews, "content", ["row_id"]
+    )
     return kept.select("row_id", F.posexplode("tokens").alias("token_no", "token"))
 
 
@@ -31,20 +33,30 @@ def lemma_table(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return workspace.normaliser.lemmas(workspace.read("reviews", "content"), "content")
 
 
-def preprocess_reviews(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def preprocess_reviews(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Normalise every review, whatever its rating: clean, drop stop words and lemmatise."""
     workspace = Workspace(spark, data_dir, work_dir)
     reviews = partitioned_by(workspace.read("reviews", "row_id", "content"), "row_id")
     return workspace.normaliser.apply(reviews, "content", ["row_id"])
 
 
-def preprocess_long_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None, min_length: int = 3) -> DataFrame:
+def preprocess_long_documents(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, min_length: int = 3
+) -> DataFrame:
     """Normalise whole documents and raw web pages in the same way, keeping only longer words."""
     workspace = Workspace(spark, data_dir, work_dir)
 
     def texts(table: str, row_id: str, text: str) -> DataFrame:
-        return workspace.read(table, row_id, text).toDF("source_id", "text").withColumn("source", F.lit(table))
+        return (
+            workspace.read(table, row_id, text)
+            .toDF("source_id", "text")
+            .withColumn("source", F.lit(table))
+        )
 
     both = texts("documents", "doc_id", "text").unionByName(texts("pages", "page_id", "html"))
     keys = ["source", "source_id"]
-    return Normaliser(workspace.word_rules, min_length).apply(partitioned_by(both, *keys), "text", keys)
+    return Normaliser(workspace.word_rules, min_length).apply(
+        partitioned_by(both, *keys), "text", keys
+    )

@@ -7,11 +7,17 @@ import logging
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import cached_property, wraps
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.cluster import application_folder, checkpointed, fresh_folder, partitioned_by
+from moodmill.cluster import (
+    application_folder,
+    checkpointed,
+    concurrently,
+    fresh_folder,
+    partitioned_by,
+)
 from moodmill.config import TEST_FOLD
 from moodmill.models.examples import Examples
 from moodmill.models.representations import Representation, TermFeatures
@@ -27,6 +33,7 @@ from moodmill.sources.word_vectors import usable_word_vectors
 
 WORD_LISTS = ("stop_words", "lexicon", "irregular_forms")
 CORPUS_INPUTS = ("reviews", *WORD_LISTS)
+STUDY_INPUTS = (*CORPUS_INPUTS, "word_vectors")
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +65,10 @@ class Workspace:
 
         The result is stored after ``run`` has written its reports, and so marks them as complete.
         """
-        version = self.version_of([*CORPUS_INPUTS, "word_vectors"])
-        return StoredTable(self.spark, f"{self.reports.folder}/finished/{study}/{version}").read_or_build(run)
+        version = self.version_of(STUDY_INPUTS)
+        return StoredTable(
+            self.spark, f"{self.reports.folder}/finished/{study}/{version}"
+        ).read_or_build(run)
 
     def version_of(self, tables: Sequence[str]) -> str:
         """A short name for the present state of the given input tables."""
@@ -67,11 +76,17 @@ class Workspace:
         state = "\n".join(path.signature() for path in paths if path.exists())
         return hashlib.sha256(state.encode()).hexdigest()[:16]
 
-    def _shared(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    def shared_table(self, name: str, inputs: Sequence[str]) -> StoredTable:
+        """Where other jobs look for something that was built from the present ``inputs``."""
         root = self.work_dir or application_folder(self.spark)
-        folder = f"{root}/shared/{name}/{self.version_of(inputs)}"
-        with _build_locks[folder]:
-            return StoredTable(self.spark, folder).read_or_build(build)
+        return StoredTable(self.spark, f"{root}/shared/{name}/{self.version_of(inputs)}")
+
+    def _shared(
+        self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        table = self.shared_table(name, inputs)
+        with _build_locks[table.folder.location]:
+            return table.read_or_build(build)
 
     def rated_texts(self, trim: bool = True) -> DataFrame:
         return corpus.rated_texts(self.read("reviews", "row_id", "content", "score"), trim=trim)
@@ -79,7 +94,9 @@ class Workspace:
     @cached_property
     def labelled_corpus(self) -> DataFrame:
         """``row_id, text, label``, one row per distinct text."""
-        return self._shared("labelled_corpus", ["reviews"], lambda: corpus.first_of_each_text(self.rated_texts()))
+        return self._shared(
+            "labelled_corpus", ["reviews"], lambda: corpus.first_of_each_text(self.rated_texts())
+        )
 
     @cached_property
     def word_rules(self) -> DataFrame:
@@ -96,7 +113,14 @@ class Workspace:
     @cached_property
     def prepared(self) -> DataFrame:
         """``row_id, clean, label, split, fold`` of every text with words left after cleaning."""
-        return self._shared("prepared_corpus", CORPUS_INPUTS, lambda: corpus.prepare(self.labelled_corpus, self.normaliser))
+
+        def build() -> DataFrame:
+            parts = concurrently(
+                self.spark, partial(getattr, self), ["labelled_corpus", "normaliser"]
+            )
+            return corpus.prepare(*parts)
+
+        return self._shared("prepared_corpus", CORPUS_INPUTS, build)
 
     @property
     def train(self) -> DataFrame:
@@ -105,7 +129,9 @@ class Workspace:
     @cached_property
     def vocabularies(self) -> DataFrame:
         """The vocabularies of the five folds and, under the test fold, of all train rows."""
-        return self._shared("vocabularies", CORPUS_INPUTS, lambda: learn_vocabularies(self.prepared))
+        return self._shared(
+            "vocabularies", CORPUS_INPUTS, lambda: learn_vocabularies(self.prepared)
+        )
 
     @property
     def train_vocabulary(self) -> DataFrame:

@@ -27,7 +27,9 @@ def usable_word_vectors(
     return first_of_each_word(sound, "word_rank")
 
 
-def read_vector_text(spark: SparkSession, path: str, limit: int = PRETRAINED_WORD_LIMIT) -> DataFrame:
+def read_vector_text(
+    spark: SparkSession, path: str, limit: int = PRETRAINED_WORD_LIMIT
+) -> DataFrame:
     """The first ``limit`` entries of text files, which are read in name order.
 
     The first line gives the number of entries and their dimension. Every other line is a word and

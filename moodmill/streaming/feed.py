@@ -23,7 +23,9 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def drain(self, rows: DataFrame, store: Callable[[DataFrame, int], object], work_dir: str) -> None:
+    def drain(
+        self, rows: DataFrame, store: Callable[[DataFrame, int], object], work_dir: str
+    ) -> None:
         """Hand each batch and its id to ``store``, resuming from the progress in ``work_dir``.
 
         After a stop, Spark may repeat the last batch under the same id. Stored tables ignore a

@@ -69,12 +69,16 @@ def count_daily_classes(spark: SparkSession, reviews: Feed, work_dir: str) -> Da
         )
         days.upsert(counted, batch_id)
 
-    reviews.drain(reviews.read(spark, "reviews").select("app_id", "posted_at", "score"), store, work_dir)
+    reviews.drain(
+        reviews.read(spark, "reviews").select("app_id", "posted_at", "score"), store, work_dir
+    )
     n_rated = sum(F.col(f"n_{name}") for name in CLASSES)
     return days.read().withColumn("negative_share", F.try_divide("n_negative", n_rated))
 
 
-def count_terms(spark: SparkSession, issues: Feed, normaliser: Normaliser, work_dir: str) -> DataFrame:
+def count_terms(
+    spark: SparkSession, issues: Feed, normaliser: Normaliser, work_dir: str
+) -> DataFrame:
     """Keep, per class and term, the number of labelled texts and of occurrences."""
     counts = KeyedTable(spark, f"{work_dir}/term_counts", _summed_by("label", "term"))
 
@@ -104,7 +108,9 @@ def score_records(spark: SparkSession, lines: Feed, model_dir: str, work_dir: st
         quarantine.add(rejected.selectExpr(*batch.columns, "status AS reason"), batch_id)
         readable = records.where("status IN ('ok', 'bad_score')")
         labels = readable.select("line_id", star_label("score").alias("label"))
-        predictions.add(labels.join(classifier.score(readable, "line_id", "content"), "line_id"), batch_id)
+        predictions.add(
+            labels.join(classifier.score(readable, "line_id", "content"), "line_id"), batch_id
+        )
 
     lines.drain(lines.read(spark, "review_lines"), store, work_dir)
     return predictions.read()
@@ -117,7 +123,11 @@ def monitor_classifiers(spark: SparkSession, log: Feed, work_dir: str) -> DataFr
     state here. For a large log, configure Spark's RocksDB state store.
     """
     month = ("vectorizer", "model", "month_start")
-    matrices = KeyedTable(spark, f"{work_dir}/monthly_confusion", lambda rows: rows.groupBy(*month).agg(confusion_sum()))
+    matrices = KeyedTable(
+        spark,
+        f"{work_dir}/monthly_confusion",
+        lambda rows: rows.groupBy(*month).agg(confusion_sum()),
+    )
     monthly = StoredTable(spark, f"{work_dir}/monthly_metrics")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +137,11 @@ def monitor_classifiers(spark: SparkSession, log: Feed, work_dir: str) -> DataFr
 
     entries = (
         log.read(spark, "prediction_log")
-        .where(F.expr("split = 'test' AND logged_at IS NOT NULL") & is_class("label") & is_class("predicted"))
+        .where(
+            F.expr("split = 'test' AND logged_at IS NOT NULL")
+            & is_class("label")
+            & is_class("predicted")
+        )
         .select(
             "entry_id",
             "vectorizer",
