@@ -24,6 +24,7 @@ from moodmill.sources.files import SharedPath
 
 BROADCAST_BYTES = 64 << 20
 JOIN_SALTS = 64
+MAX_TASKS = 200_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -48,9 +48,6 @@ class Block(NamedTuple):
         stacked = type(features[0]).stack(features)
         return cls(folds[0], np.concatenate(row_ids), np.concatenate(classes), stacked)
 
-    def take(self, rows: np.ndarray) -> Block:
-        return Block(self.fold, self.row_ids[rows], self.classes[rows], self.features.take(rows))
-
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -74,6 +71,7 @@ def map_blocks(rows: DataFrame, work: Callable[[Block], Iterable[dict]], schema:
     fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         for block in _blocks_of(batches):
             for columns in work(block):
                 yield pa.record_batch(columns, schema=fields)
@@ -85,10 +83,12 @@ def _blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     pending = defaultdict(list)
     for batch in filter(len, batches):
         folds = batch["fold"].to_numpy()
-        classes = batch["class_id"].fill_null(-1).to_numpy().astype(np.int8)
-        mixed = Block(-1, batch["row_id"].to_numpy(), classes, rows_from_arrow(batch))
         for fold in np.unique(folds).tolist():
-            pending[fold].append(mixed.take(np.flatnonzero(folds == fold))._replace(fold=fold))
+            own = batch.filter(folds == fold)
+            classes = own["class_id"].fill_null(-1).to_numpy().astype(np.int8)
+            pending[fold].append(
+                Block(fold, own["row_id"].to_numpy(), classes, rows_from_arrow(own))
+            )
             if sum(len(part.row_ids) for part in pending[fold]) >= BLOCK_ROWS:
                 yield Block.stack(pending.pop(fold))
     yield from map(Block.stack, pending.values())

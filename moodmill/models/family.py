@@ -74,10 +74,8 @@ class AdditiveFamily(Family):
                 for name in self.parameters
             ]
         )
-        sums = [
-            f"sum({self.contribution.format(**{name: f'{name}_{slot}' for name in self.parameters})})"
-            for slot in slots
-        ]
+        columns = [{name: f"{name}_{slot}" for name in self.parameters} for slot in slots]
+        sums = [f"sum({self.contribution.format_map(of_slot)})" for of_slot in columns]
         by_candidate = ", ".join(
             f"array({', '.join(sums[first : first + N_CLASSES])})" for first in slots[::N_CLASSES]
         )

@@ -21,7 +21,7 @@ class MultinomialNaiveBayes(AdditiveFamily):
     default_grid = grid(alpha=(0.1, 0.5, 1.0))
 
     def fit(self, examples: Examples) -> DataFrame:
-        """``coefficient`` is the log likelihood of a feature, or the log prior for the intercept."""
+        """``coefficient`` is a feature's log likelihood, or the log prior for the intercept."""
         unused = (
             small_table(examples.spark, examples.widths.items(), "fold int, width int")
             .selectExpr("fold", f"explode(sequence({INTERCEPT}, width - 1)) AS feature")

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed, ship_library
 from moodmill.linalg.blocks import Block, arrow_schema, map_blocks
@@ -74,7 +73,7 @@ class Crown:
 
 
 class Subtrees(NamedTuple):
-    """Part of a patch. The first nodes are its roots, which stand for the crown leaves ``origins``."""
+    """Part of a patch. Its first nodes are roots that stand for the crown leaves ``origins``."""
 
     origins: np.ndarray
     nodes: np.ndarray

@@ -21,7 +21,7 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_RO
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How trees grow. ``randomised`` trees bootstrap their rows and draw features, as in a forest."""
+    """How trees grow. ``randomised`` trees bootstrap their rows and draw their features."""
 
     width: int
     levels: int
@@ -104,7 +104,7 @@ class Grove:
         return self._count(*self._cells(walk), classes, weights)
 
     def finish(self, walk: Walk, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Grow to the end on a walk that holds all members, moving them by the cells just counted."""
+        """Grow to the end on a walk of all members, moving them by the cells just counted."""
         while self.is_growing:
             member, cells = self._cells(walk)
             splits = self.choose(self._count(member, cells, classes, weights))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.cluster import small_table
+from moodmill.cluster import MAX_TASKS, small_table
 from moodmill.config import N_CLASSES
 from moodmill.linalg.blocks import Block, Blocks, arrow_schema
 from moodmill.models.examples import Examples
@@ -40,7 +40,6 @@ _BUNDLE_TREES = 50
 _GROVE_VALUES = 600_000
 _CELLS_PER_REDUCER = 1 << 18
 _FAN_IN = 256
-_MAX_TASKS = 200_000
 
 
 class Bundle(NamedTuple):
@@ -90,7 +89,7 @@ def grow_trees(
 
     subtrees = _finish_subtrees(examples, bundles, crowns, unfinished, n_patches)
     tops = small_table(spark, [crown.to_row() for crown in crowns.values()], MODEL_SCHEMA)
-    return tops.withColumn("is_crown", F.lit(True)).unionByName(
+    return tops.coalesce(1).withColumn("is_crown", F.lit(True)).unionByName(
         subtrees.withColumn("is_crown", F.lit(False))
     )
 
@@ -199,7 +198,7 @@ def _finish_subtrees(
 
     return (
         send_to_patches(examples.fitting, crowns, wanted)
-        .repartitionById(min(max(n_patches, 1), _MAX_TASKS), "patch")
+        .repartitionById(min(max(n_patches, 1), MAX_TASKS), "patch")
         .groupBy("patch")
         .applyInArrow(finish, MODEL_SCHEMA)
     )

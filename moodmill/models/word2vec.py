@@ -128,13 +128,10 @@ class WordEmbedder:
                 ),
                 ["fold", "context"],
             )
+            .selectExpr("fold", "row_id", "id", "float(amount * keep * keep_context) AS weight")
             .repartition(train.sparkSession.sparkContext.defaultParallelism, "fold", "row_id")
             .groupBy("fold", "row_id")
-            .agg(
-                F.expr(
-                    "sort_array(collect_list(struct(id, float(amount * keep * keep_context) AS weight))) AS contexts"
-                )
-            )
+            .agg(F.expr("sort_array(collect_list(struct(id, weight))) AS contexts"))
             .selectExpr(
                 "fold",
                 "row_id",

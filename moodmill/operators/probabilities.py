@@ -61,7 +61,8 @@ def tune_neutral_threshold(validation: DataFrame, test: DataFrame, by: Sequence[
     """
 
     def decidable(entries: DataFrame) -> DataFrame:
-        return entries.where(" AND ".join(f"probs.{name} BETWEEN 0 AND 1" for name in CLASSES)).select(
+        all_valid = " AND ".join(f"probs.{name} BETWEEN 0 AND 1" for name in CLASSES)
+        return entries.where(all_valid).select(
             *by,
             class_id("label").alias("class_id"),
             F.col("probs.neutral").alias("p_neutral"),
@@ -85,7 +86,8 @@ def tune_neutral_threshold(validation: DataFrame, test: DataFrame, by: Sequence[
         )
     )
     matrix = ", ".join(
-        f"total_{low} - running_{low}, running_{low} + running_{high}, total_{high} - running_{high}"
+        f"total_{low} - running_{low}, running_{low} + running_{high}, "
+        f"total_{high} - running_{high}"
         for low, high in zip(list(cells)[::2], list(cells)[1::2])
     )
     best = checkpointed(

@@ -6,14 +6,13 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.cluster import Lookup, checkpointed, ship_library
+from moodmill.cluster import MAX_TASKS, Lookup, checkpointed, ship_library
 from moodmill.linalg.blocks import arrow_schema
 
 _TILES_PER_TASK = 16
-_MAX_TASKS = 200_000
 _GRID_ROW_BYTES = 80
 
 
@@ -39,36 +38,18 @@ def cogroup_in_tiles(
 
     Both sides of a key are cut into as many tiles as their sizes require, and each pair of tiles
     is a group of its own. ``work`` always gets askers but may get no answers. A side that is cut
-    is read twice, so it should be stored or checkpointed.
+    is read more than once, so it should be stored or checkpointed.
     """
-    spark = askers.rows.sparkSession
-    counted = askers.rows.select(*keys, F.lit(True).alias("asks"))
-    if answers.tile_rows:
-        counted = counted.unionByName(answers.rows.select(*keys, F.lit(False).alias("asks")))
-    asking_tiles = F.ceil(F.count_if("asks") / askers.tile_rows)
-    answering_tiles = F.ceil(F.count_if(~F.col("asks")) / (answers.tile_rows or 1))
-    grid = checkpointed(
-        counted.groupBy(*keys)
-        .agg(
-            asking_tiles.alias("_asking_tiles"),
-            F.greatest(answering_tiles, F.lit(1)).alias("_answering_tiles"),
-        )
-        .where("_asking_tiles > 0")
-    )
-    n_keys, n_tiles = grid.selectExpr("count(*)", "sum(_asking_tiles * _answering_tiles)").first()
-    sizes = Lookup(grid, n_keys * _GRID_ROW_BYTES)
-    for_size = min((n_tiles or 0) // _TILES_PER_TASK, _MAX_TASKS)
-    tasks = max(spark.sparkContext.defaultParallelism, for_size)
-    tile = [*keys, "_asking", "_answering"]
-
-    def in_tiles(side: Side, own: str, other: str) -> GroupedData:
-        return (
-            sizes.join(side.rows, list(keys), "inner", [side.spread_by])
-            .withColumn(own, F.expr(f"pmod(xxhash64({side.spread_by}), {own}_tiles)"))
-            .withColumn(other, F.expr(f"explode(sequence(0, {other}_tiles - 1))"))
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
-        )
+    spark, grid = askers.rows.sparkSession, _tile_counts(askers, answers, keys)
+    n_keys, n_tiles = grid.selectExpr(
+        "count(*)", "nvl(sum(_asking_tiles * _answering_tiles), 0)"
+    ).first()
+    asking, answering, tile = askers.rows, answers.rows, list(keys)
+    if n_tiles > n_keys:
+        sizes = Lookup(checkpointed(grid), n_keys * _GRID_ROW_BYTES)
+        asking = _with_tiles(askers, sizes, keys, "_asking", "_answering")
+        answering = _with_tiles(answers, sizes, keys, "_answering", "_asking")
+        tile += ["_asking", "_answering"]
 
     fields = arrow_schema(schema)
 
@@ -77,5 +58,28 @@ def cogroup_in_tiles(
         return pa.table(columns, schema=fields) if columns else fields.empty_table()
 
     ship_library(spark)
-    asking = in_tiles(askers, "_asking", "_answering")
-    return asking.cogroup(in_tiles(answers, "_answering", "_asking")).applyInArrow(run, schema)
+    tasks = max(spark.sparkContext.defaultParallelism, min(n_tiles // _TILES_PER_TASK, MAX_TASKS))
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, answering))
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _tile_counts(askers: Side, answers: Side, keys: Sequence[str]) -> DataFrame:
+    counted = askers.rows.selectExpr(*keys, "true AS asks")
+    if answers.tile_rows:
+        counted = counted.unionByName(answers.rows.selectExpr(*keys, "false AS asks"))
+    asking = f"ceil(count_if(asks) / {askers.tile_rows})"
+    answering = f"greatest(ceil(count_if(NOT asks) / {answers.tile_rows or 1}), 1)"
+    return (
+        counted.groupBy(*keys)
+        .agg(F.expr(f"{asking} AS _asking_tiles"), F.expr(f"{answering} AS _answering_tiles"))
+        .where("_asking_tiles > 0")
+    )
+
+
+def _with_tiles(side: Side, sizes: Lookup, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Put each row into one tile of its own side, and repeat it for all tiles of the other."""
+    return (
+        sizes.join(side.rows, list(keys), "inner", [side.spread_by])
+        .withColumn(own, F.expr(f"pmod(xxhash64({side.spread_by}), {own}_tiles)"))
+        .withColumn(other, F.expr(f"explode(sequence(0, {other}_tiles - 1))"))
+    )

@@ -20,6 +20,7 @@ MINORITY_NEIGHBOURS = f"""
         FROM train AS own JOIN train AS other USING (label)
         WHERE own.n < (SELECT max(n) FROM train) AND own.vec_id != other.vec_id
     )
-    SELECT vec_id, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id)::INT AS place,
+    SELECT vec_id,
+        row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id)::INT AS place,
         neighbour_id, distance, label
     FROM distances QUALIFY place <= 5"""

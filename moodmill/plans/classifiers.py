@@ -22,7 +22,7 @@ from moodmill.operators.vocabulary import with_terms
 from moodmill.plans.ingest import prepare_encoded_reviews
 from moodmill.plans.workspace import Workspace
 
-# The model for everyday scoring, the fixed baseline of the studies, and a tree small enough to read.
+# The model for everyday scoring, the baseline of the studies, and a tree small enough to read.
 STANDARD_BAYES = MultinomialNaiveBayes({"alpha": 0.5})
 BASELINE = LogisticRegression({"C": 1.0})
 READABLE_TREE = DecisionTree({"max_depth": 10, "min_samples_leaf": 5})
@@ -93,7 +93,8 @@ def logistic_coefficients(
     """List each term's coefficients at three strengths of regularisation, to show its effect."""
     workspace, family = Workspace(spark, data_dir, work_dir), LogisticRegression()
     strengths = F.lit([candidate["C"] for candidate in family.candidates])
-    return with_terms(family.fit(workspace.final_examples(TFIDF)), workspace.train_vocabulary).select(
+    model = family.fit(workspace.final_examples(TFIDF))
+    return with_terms(model, workspace.train_vocabulary).select(
         strengths[F.col("candidate")].alias("c"),
         class_name("class_id").alias("label"),
         F.coalesce("term", F.lit("(intercept)")).alias("term"),

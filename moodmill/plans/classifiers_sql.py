@@ -48,20 +48,23 @@ def bayes_predictions(
 def gaussian_predictions(fits: str, smoothing: float) -> str:
     return f"""
         WITH fitting AS NOT MATERIALIZED (
-            SELECT * FROM (SELECT *, unnest([{fits}]) AS fit FROM elements) WHERE fold NOT IN (fit, 5)
+            SELECT * FROM (SELECT *, unnest([{fits}]) AS fit FROM elements)
+            WHERE fold NOT IN (fit, 5)
         ),
         floors AS (
             SELECT fit, {smoothing} * max(spread) AS added
             FROM (SELECT fit, place, var_pop(x) AS spread FROM fitting GROUP BY ALL) GROUP BY fit
         ),
         moments AS (
-            SELECT fit, label AS class, place, avg(x) AS mean, var_pop(x) + any_value(added) AS spread,
+            SELECT fit, label AS class, place, avg(x) AS mean,
+                var_pop(x) + any_value(added) AS spread,
                 ln(count(*) / sum(count(*)) OVER (PARTITION BY fit, place)) AS log_prior
             FROM fitting JOIN floors USING (fit) GROUP BY fit, label, place
         ),
         scores AS (
             SELECT fit, row_id, label, class,
-                any_value(log_prior) - sum(ln(2 * pi() * spread) + pow(x - mean, 2) / spread) / 2 AS score
+                any_value(log_prior) - sum(ln(2 * pi() * spread) + pow(x - mean, 2) / spread) / 2
+                    AS score
             FROM (SELECT *, fold AS fit FROM elements) JOIN moments USING (fit, place) GROUP BY ALL
         )
         SELECT fit, row_id, label, first(class ORDER BY score DESC, class) AS predicted,

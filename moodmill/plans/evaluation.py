@@ -84,7 +84,7 @@ def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(list(CLASSIFIER), None, "metric", "value")
         .groupBy("metric", "model")
         .agg(*cells)
-        .withColumn("best_vectorizer", F.element_at(F.lit(list(_PIVOT_COLUMNS)), best))
+        .withColumn("best_vectorizer", F.get(F.lit(list(_PIVOT_COLUMNS)), best - 1))
     )
 
 

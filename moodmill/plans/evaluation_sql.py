@@ -23,7 +23,8 @@ def matrix_cells(cases: str, by: str) -> str:
 def class_metrics(cases: str, by: str) -> str:
     return f"""
         SELECT {by}, target AS label, support, n_predicted,
-            correct / greatest(n_predicted, 1) AS "precision", correct / greatest(support, 1) AS recall,
+            correct / greatest(n_predicted, 1) AS "precision",
+            correct / greatest(support, 1) AS recall,
             coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1
         FROM (
             SELECT {by}, target, count(*) FILTER (label = target) AS support,
@@ -41,7 +42,8 @@ def overall_metrics(cases: str, by: str) -> str:
             sum(recall * (label = 'negative')::INT) AS recall_negative,
             sum(recall * (label = 'neutral')::INT) AS recall_neutral,
             sum(recall * (label = 'positive')::INT) AS recall_positive,
-            coalesce(string_agg(label, ',' ORDER BY label) FILTER (n_predicted = 0), '') AS ignored_classes
+            coalesce(string_agg(label, ',' ORDER BY label) FILTER (n_predicted = 0), '')
+                AS ignored_classes
         FROM ({class_metrics(cases, by)}) WHERE support + n_predicted > 0 GROUP BY {by}"""
 
 
@@ -58,9 +60,11 @@ def _entries(condition: str) -> str:
 
 def _by_probability(split: str) -> str:
     return f"""
-        SELECT {_CLASSIFIER}, target, p, count(*) AS n_cases, count(*) FILTER (label = target) AS n_target
+        SELECT {_CLASSIFIER}, target, p, count(*) AS n_cases,
+            count(*) FILTER (label = target) AS n_target
         FROM (
-            SELECT *, {_CLASSES} AS target, unnest([probs.negative, probs.neutral, probs.positive]) AS p
+            SELECT *, {_CLASSES} AS target,
+                unnest([probs.negative, probs.neutral, probs.positive]) AS p
             FROM {_entries(f"split = '{split}'")}
         ) WHERE {_is_probability("p")} GROUP BY ALL"""
 
@@ -78,8 +82,10 @@ LEADERBOARD = f"""
     FROM ({overall_metrics(TEST_ENTRIES, _CLASSIFIER)})"""
 
 METRIC_PIVOT = f"""
-    SELECT metric, model, max(score) FILTER (place = 1) AS bow, max(score) FILTER (place = 2) AS tfidf,
-        max(score) FILTER (place = 3) AS word2vec, max(score) FILTER (place = 4) AS word2vec_pretrained,
+    SELECT metric, model, max(score) FILTER (place = 1) AS bow,
+        max(score) FILTER (place = 2) AS tfidf,
+        max(score) FILTER (place = 3) AS word2vec,
+        max(score) FILTER (place = 4) AS word2vec_pretrained,
         first(vectorizer ORDER BY round(score, 9) DESC, place) FILTER (place > 0) AS best_vectorizer
     FROM (
         SELECT {_CLASSIFIER}, unnest(['f1_macro', 'accuracy']) AS metric,
@@ -89,14 +95,16 @@ METRIC_PIVOT = f"""
     ) GROUP BY metric, model"""
 
 IGNORED_CLASSES = f"""
-    SELECT {_CLASSIFIER}, accuracy, majority_share, recall_negative, recall_neutral, recall_positive,
+    SELECT {_CLASSIFIER}, accuracy, majority_share, recall_negative, recall_neutral,
+        recall_positive,
         ignored_classes
     FROM ({overall_metrics(TEST_ENTRIES, _CLASSIFIER)})"""
 
 _TRAIN_ENTRIES = _entries(f"split = 'train' AND predicted IN {LABELS}")
 
 GENERALISATION_GAPS = f"""
-    SELECT {_CLASSIFIER}, coalesce(train.n_cases, 0) AS n_train, coalesce(test.n_cases, 0) AS n_test,
+    SELECT {_CLASSIFIER}, coalesce(train.n_cases, 0) AS n_train,
+        coalesce(test.n_cases, 0) AS n_test,
         train.accuracy AS train_accuracy, test.accuracy AS test_accuracy,
         train.accuracy - test.accuracy AS accuracy_gap,
         train.f1_macro AS train_f1_macro, test.f1_macro AS test_f1_macro,
@@ -147,11 +155,14 @@ ISOTONIC_CALIBRATION = f"""
     means AS (
         SELECT ends.*, starts.p AS low,
             sum(ends.n_target) OVER onwards / sum(ends.n_cases) OVER onwards AS mean
-        FROM points AS starts JOIN points AS ends USING ({_CLASSIFIER}, target) WHERE starts.p <= ends.p
+        FROM points AS starts JOIN points AS ends USING ({_CLASSIFIER}, target)
+        WHERE starts.p <= ends.p
         WINDOW onwards AS (PARTITION BY {_CLASSIFIER}, target, starts.p ORDER BY ends.p)
     )
-    SELECT {_CLASSIFIER}, target, p AS raw_probability, n_cases, n_target, max(smallest) AS calibrated
+    SELECT {_CLASSIFIER}, target, p AS raw_probability, n_cases, n_target,
+        max(smallest) AS calibrated
     FROM (
-        SELECT *, min(mean) OVER (PARTITION BY {_CLASSIFIER}, target, low ORDER BY p DESC) AS smallest
+        SELECT *,
+            min(mean) OVER (PARTITION BY {_CLASSIFIER}, target, low ORDER BY p DESC) AS smallest
         FROM means
     ) GROUP BY ALL"""

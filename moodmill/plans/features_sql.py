@@ -29,7 +29,8 @@ def feature_tables(fits: str, corpus: str = FOLDED_CORPUS) -> str:
             QUALIFY row_number() OVER (PARTITION BY fit ORDER BY sum(tf) DESC, term) <= 5000
         ),
         vocabulary AS MATERIALIZED (
-            SELECT fit, term, (row_number() OVER (PARTITION BY fit ORDER BY term) - 1)::INT AS term_id,
+            SELECT fit, term,
+                (row_number() OVER (PARTITION BY fit ORDER BY term) - 1)::INT AS term_id,
                 n_reviews, n_total, ln((1 + n) / (1 + n_reviews)) + 1 AS idf
             FROM commonest
             JOIN (SELECT fit, count(*) AS n FROM roles WHERE NOT held_out GROUP BY fit) USING (fit)

@@ -34,7 +34,8 @@ ISSUE_CONFUSION = f"""
 
 MOST_NEGATIVE_ISSUES = f"""
     SELECT issue_id, app_id,
-        row_number() OVER (PARTITION BY app_id ORDER BY round(p_negative, 6) DESC, issue_id)::INT AS place,
+        row_number() OVER (PARTITION BY app_id ORDER BY round(p_negative, 6) DESC, issue_id)::INT
+            AS place,
         p_negative
     FROM ({_SCORED_ISSUES}) JOIN labelled_issues ON issue_id = row_id
     WHERE n_terms > 0 AND predicted = 'negative' QUALIFY place <= 10"""

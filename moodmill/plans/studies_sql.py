@@ -7,7 +7,8 @@ from moodmill.plans.features_sql import FINAL_TABLES
 
 CHART_POINTS = f"""
     WITH {FINAL_TABLES}, predictions AS ({bayes_predictions(bayes_model())})
-    SELECT 'class_distribution' AS chart, 'reviews' AS series, label AS x, count(row_id)::DOUBLE AS y
+    SELECT 'class_distribution' AS chart, 'reviews' AS series, label AS x,
+        count(row_id)::DOUBLE AS y
     FROM {CLASS_TABLE} LEFT JOIN corpus USING (label) GROUP BY label
     UNION ALL
     SELECT 'token_length_by_class', 'mean_tokens', label, avg(len(string_split(clean, ' ')))

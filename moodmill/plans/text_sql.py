@@ -20,13 +20,18 @@ def cleaned(text: str) -> str:
 
 def kept_words(source: str, row_id: str, text: str, min_length: int = 2) -> str:
     return f"""
-        WITH texts AS (SELECT {row_id} AS row_id, string_split({cleaned(text)}, ' ') AS words FROM {source}),
-        placed AS (SELECT row_id, unnest(words) AS token, unnest(range(len(words))) AS place FROM texts)
-        SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY place) - 1)::INT AS token_no, token
+        WITH texts AS (
+            SELECT {row_id} AS row_id, string_split({cleaned(text)}, ' ') AS words FROM {source}
+        ),
+        placed AS (
+            SELECT row_id, unnest(words) AS token, unnest(range(len(words))) AS place FROM texts
+        )
+        SELECT row_id,
+            (row_number() OVER (PARTITION BY row_id ORDER BY place) - 1)::INT AS token_no, token
         FROM placed
         WHERE length(token) >= {min_length} AND (
             token IN {NEGATIONS}
-            OR token NOT IN (SELECT word FROM stop_words WHERE lang = 'english' AND word IS NOT NULL)
+            OR token NOT IN (SELECT word FROM stop_words WHERE lang = 'english' AND word != '')
         )"""
 
 
@@ -34,7 +39,9 @@ def _lemma_pass(words: str, pos: str) -> str:
     rules = ", ".join(str((place, *rule)) for place, rule in enumerate(ENDINGS[pos], 1))
     return f"""
         WITH given AS ({words}),
-        listed AS (SELECT * FROM irregular_forms WHERE pos = '{pos}' AND surface != '' AND lemma != ''),
+        listed AS (
+            SELECT * FROM irregular_forms WHERE pos = '{pos}' AND surface != '' AND lemma != ''
+        ),
         candidates AS (
             SELECT token, lemma AS candidate, 0 AS place FROM given
             UNION ALL
@@ -47,7 +54,8 @@ def _lemma_pass(words: str, pos: str) -> str:
         ),
         chosen AS (
             SELECT token, first(candidate ORDER BY length(candidate), place, candidate) AS best
-            FROM candidates WHERE candidate IN (SELECT lemma FROM lexicon WHERE pos = '{pos}' AND lemma != '')
+            FROM candidates
+            WHERE candidate IN (SELECT lemma FROM lexicon WHERE pos = '{pos}' AND lemma != '')
             GROUP BY token
         )
         SELECT token, coalesce(best, lemma) AS lemma FROM given LEFT JOIN chosen USING (token)"""

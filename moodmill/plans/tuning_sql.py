@@ -58,7 +58,8 @@ _ISSUES = f"SELECT issue_id AS row_id, {trimmed('text')} AS text, label FROM lab
 
 ISSUE_CLASS_METRICS = f"""
     WITH {feature_tables(_ALL_FITS, prepared(first_copies(_ISSUES)))}, {_TUNED_TABLES}
-    SELECT label, coalesce(n, 0) AS train_count, support, "precision", recall, f1, alpha, cv_f1_macro
+    SELECT label, coalesce(n, 0) AS train_count, support, "precision", recall, f1, alpha,
+        cv_f1_macro
     FROM ({class_metrics("tested", "vectorizer, alpha, cv_f1_macro")})
     LEFT JOIN (SELECT label, count(*) AS n FROM corpus WHERE fold < 5 GROUP BY label) USING (label)
     WHERE vectorizer = 'TF-IDF'"""

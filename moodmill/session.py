@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def start_session(local_cores: int | None = None, memory: str = "8g") -> SparkSession:
+def start_session(
+    local_cores: int | None = None, memory: str = "8g", settings: dict | None = None
+) -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or as ``spark-submit`` configured it.
 
     The library works with any session; nothing in it depends on the settings made here.
@@ -24,6 +26,6 @@ def start_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", memory)
         )
-    spark = builder.getOrCreate()
+    spark = builder.config(map=settings or {}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -28,7 +28,8 @@ def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 def read_irregular_forms(spark: SparkSession, folder: str) -> DataFrame:
     """``surface, pos, lemma`` from the exception files, which list a form and then its lemmas."""
     lines = spark.read.text([f"{folder}/noun.exc", f"{folder}/verb.exc"])
-    return lines.select(F.split(trimmed("value"), " ").alias("words"), "_metadata.file_name").selectExpr(
+    entries = lines.select(F.split(trimmed("value"), " ").alias("words"), "_metadata.file_name")
+    return entries.selectExpr(
         "words[0] AS surface",
         "left(file_name, 1) AS pos",
         "explode(slice(words, 2, size(words))) AS lemma",

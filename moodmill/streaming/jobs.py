@@ -57,7 +57,7 @@ def maintain_current_reviews(spark: SparkSession, reviews: Feed, work_dir: str)
 
 
 def count_daily_classes(spark: SparkSession, reviews: Feed, work_dir: str) -> DataFrame:
-    """Keep each app's class counts per UTC day, and give the negative share of its rated reviews."""
+    """Keep each app's class counts per UTC day, with the negative share of its rated reviews."""
     days = KeyedTable(spark, f"{work_dir}/daily_class_counts", _summed_by("app_id", "posted_on"))
 
     def store(batch: DataFrame, batch_id: int) -> None:

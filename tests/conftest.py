@@ -8,7 +8,9 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(local_cores=4, memory="4g")
+    # On tiny tables the JVM's optimising compiler costs more time than it saves.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = start_session(4, "4g", {"spark.driver.extraJavaOptions": quick_start})
     yield session
     session.stop()
 

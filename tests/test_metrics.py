@@ -41,7 +41,8 @@ def test_calibration_pools_violators_across_ranges(spark, uncoalesced):
             ("only", "neutral" if hit else "negative", {"neutral": value})
             for value, hit in zip(values, hits)
         ],
-        "model string, label string, probs struct<negative: double, neutral: double, positive: double>",
+        "model string, label string, "
+        "probs struct<negative: double, neutral: double, positive: double>",
     )
     sums = np.cumsum([0, *hits])
     expected = [

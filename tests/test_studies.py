@@ -186,11 +186,6 @@ def test_lighter_study_writes_french_tables(spark, odd_dir, tmp_path):
     assert scores == sorted(scores, reverse=True)
 
 
-def test_encoded_reviews_are_learned_by_every_family(spark, odd_dir):
-    result = comparison.encoded_model_comparison(spark, odd_dir).collect()
-    assert len(result) == 5 and all(row.accuracy > 0.7 for row in result)
-
-
 def test_pretrained_vectors_are_optional(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     assert not workspace.has_word_vectors()

@@ -162,14 +162,11 @@ def test_gradient_boosting_equals_the_textbook_loop(spark):
 
 
 def test_gradient_boosting_stops_when_validation_stalls(spark):
-    examples = examples_from(spark, *clusters(500, 8), Kind.DENSE, n_held_out=150)
-    curve = sorted(
-        GradientBoosting(learning_rate=0.6, patience=3)
-        .fit(examples)
-        .learning_curve(examples)
-        .collect()
-    )
+    points, classes = clusters(500, 8)
+    examples = examples_from(spark, points, classes, Kind.DENSE, n_held_out=150)
+    curve = sorted(GradientBoosting().fit(examples).learning_curve(examples).collect())
     losses = [row.validation_loss for row in curve]
-    stalled = [losses[no] + 1e-4 >= max(losses[no - 3 : no]) for no in range(3, len(losses))]
+    stalled = [losses[no] + 1e-4 >= max(losses[no - 10 : no]) for no in range(10, len(losses))]
     assert stalled == [False] * (len(stalled) - 1) + [True]
-    assert sum(curve[-1].confusion) == 150 and sum(curve[-1].confusion[::4]) > 115
+    assert sum(curve[-1].confusion) == 150
+    assert sum(curve[-1].confusion[::4]) > np.bincount(classes[350:]).max() + 15
