@@ -83,7 +83,7 @@ def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
     Every later explode-and-regroup on that key then runs without another shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *keys)
+    return rows.repartition(max(cores, min(rows.rdd.getNumPartitions(), MAX_TASKS)), *keys)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed, concurrently
-from moodmill.config import PRETRAINED_DIMENSIONS, TEST_FOLD
+from moodmill.config import PRETRAINED_DIMENSIONS
 from moodmill.functions.labels import class_id
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.word2vec import WordEmbedder
 from moodmill.operators.embeddings import mean_vectors
-from moodmill.operators.splits import rotate
+from moodmill.operators.splits import rotate, with_held_out
 from moodmill.operators.vocabulary import term_vectors
 
 BOW, TFIDF, TRAINED, PRETRAINED = "BoW", "TF-IDF", "Word2Vec", "Word2Vec-pretrained"
@@ -48,13 +48,8 @@ class TermFeatures:
         texts = corpus.select(
             "row_id", "clean", class_id("label").alias("class_id"), F.col("fold").alias("own_fold")
         )
-        rows = (
-            term_vectors(texts, ["row_id", "class_id", "own_fold"], vocabularies, folds)
-            .where(f"own_fold != {TEST_FOLD} OR fold = {TEST_FOLD}")
-            .withColumn("held_out", F.expr("own_fold = fold"))
-        )
-        sizes = dict(vocabularies.groupBy("fold").count().collect())
-        return cls(rows, {fold: sizes.get(fold, 0) for fold in folds})
+        rows, widths = term_vectors(texts, ["row_id", "class_id", "own_fold"], vocabularies, folds)
+        return cls(with_held_out(rows), widths)
 
     def checkpointed(self) -> TermFeatures:
         return replace(self, rows=checkpointed(self.rows))

@@ -150,6 +150,8 @@ def sketch_commonest_terms(
     are rarer than twice that error, and any of them fill the list with an estimate of 1.
     """
     occurrences = rows.select(F.explode(terms("clean")).alias("term"))
+    if occurrences.isEmpty():
+        return small_table(rows.sparkSession, [], "term string, estimated_total bigint, place int")
     merge_group = (F.spark_partition_id() / _SKETCHES_PER_MERGE).cast("int")
     listed = checkpointed(
         occurrences.groupBy(merge_group)

@@ -56,18 +56,18 @@ def with_fold(rows: DataFrame, row_id: str = "row_id", seed: int = SEED) -> Data
 
 
 def rotate(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """Repeat each row for every fit that it takes part in, when ``folds`` are held out in turn.
+    """Repeat each row for every fit that it takes part in, when ``folds`` are held out in turn."""
+    each_fold = f"explode(array({', '.join(map(str, folds))})) AS fold"
+    return with_held_out(rows.withColumnRenamed("fold", "own_fold").selectExpr("*", each_fold))
 
-    ``fold`` then names the fit, and ``held_out`` tells whether the row is predicted in it or
-    learned from. Test rows take part only in the fit that holds them out.
+
+def with_held_out(rows: DataFrame) -> DataFrame:
+    """Replace ``own_fold`` by ``held_out``: whether the fit named by ``fold`` predicts the row.
+
+    The other rows are learned from. Test rows take part only in the fit that holds them out.
     """
-    return (
-        rows.withColumnRenamed("fold", "_own_fold")
-        .withColumn("fold", F.explode(F.lit(list(folds))))
-        .where(f"_own_fold != {TEST_FOLD} OR fold = {TEST_FOLD}")
-        .withColumn("held_out", F.expr("_own_fold = fold"))
-        .drop("_own_fold")
-    )
+    taking_part = rows.where(f"own_fold != {TEST_FOLD} OR fold = {TEST_FOLD}")
+    return taking_part.selectExpr("* EXCEPT (own_fold)", "own_fold = fold AS held_out")
 
 
 def shuffled(rows: DataFrame, row_id: str = "row_id", seed: int = SEED) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.cluster import checkpointed, small_table
+from moodmill.cluster import checkpointed
 from moodmill.config import ALL_FOLDS, MAX_TERMS, MIN_REVIEWS_PER_TERM, TEST_FOLD
 from moodmill.functions.labels import counts_per_class
 from moodmill.functions.text import terms
@@ -91,39 +94,48 @@ def with_terms(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def term_vectors(
-    rows: DataFrame, keys: Sequence[str], vocabularies: DataFrame, folds: Sequence[int]
-) -> DataFrame:
-    """Each text's sparse vector over each fold's vocabulary.
-
-    Returns ``keys``, ``fold``, the ascending ``term_ids``, their ``counts``, and their TF-IDF
-    ``weights``: ``(1 + ln count) * idf``, scaled to length 1. A text without known terms keeps
-    its row, with empty arrays. Vocabularies are cut to a fixed size, so they are broadcast.
+    rows: DataFrame, carried: Sequence[str], vocabularies: DataFrame, folds: Sequence[int]
+) -> tuple[DataFrame, dict[int, int]]:
+    """Each text's sparse vector over each fold's vocabulary, and the vocabularies' sizes.
+
+    The rows have ``carried``, ``fold``, the ascending ``term_ids``, their ``counts``, and their
+    TF-IDF ``weights``: ``(1 + ln count) * idf``, scaled to length 1. A text without known terms
+    has empty arrays. Vocabularies are cut to a fixed size, so they are broadcast and the texts
+    need no shuffle.
     """
-    # Every text and every vocabulary gets the empty term, so that no text drops out of the join.
-    anchors = small_table(
-        rows.sparkSession, [(fold, "") for fold in folds], "fold int, term string"
-    )
-    known = (
-        vocabularies.where(F.col("fold").isin(*folds))
-        .select("fold", "term", "term_id", "idf")
-        .unionByName(anchors, allowMissingColumns=True)
+    known = vocabularies.where(F.col("fold").isin(*folds)).toArrow().sort_by("term_id")
+    vectors, widths = rows.select(*carried, terms("clean").alias("_terms")), {}
+    for fold in folds:
+        own = known.filter(pc.field("fold") == fold)
+        widths[fold] = len(own)
+        # MLlib rejects an empty vocabulary, so each gets a last term that no text has.
+        counter = _term_counter(rows.sparkSession, [*own["term"].to_pylist(), "-"])
+        scaler = ElementwiseProduct(
+            scalingVec=Vectors.dense([*own["idf"].to_pylist(), 0]),
+            inputCol=f"counts_{fold}",
+            outputCol=f"scaled_{fold}",
+        )
+        vectors = counter.setInputCol("_terms").setOutputCol(f"counts_{fold}").transform(vectors)
+        vectors = scaler.transform(vectors)
+
+    per_fold = ", ".join(f"{fold}, counts_{fold}, scaled_{fold}" for fold in folds)
+    stacked = vectors.selectExpr(
+        *carried, f"stack({len(folds)}, {per_fold}) AS (fold, counts, scaled)"
     )
-    entries = """sort_array(
-        collect_list(struct(term_id, double(count) AS count, (1 + ln(count)) * idf AS weight))
-        FILTER (WHERE term_id IS NOT NULL)
-    ) AS entries"""
+    raw = "zip_with(counts.values, scaled.values, (n, scaled) -> (1 + ln(n)) * (scaled / n)) AS raw"
     weights = """aggregate(
-        entries.weight, 0D, (squares, weight) -> squares + weight * weight,
-        squares -> transform(entries.weight, weight -> weight / sqrt(squares))
+        raw, 0D, (squares, weight) -> squares + weight * weight,
+        squares -> transform(raw, weight -> weight / sqrt(squares))
     ) AS weights"""
     return (
-        rows.select(*keys, F.explode(F.array_append(terms("clean"), "")).alias("term"))
-        .groupBy(*keys, "term")
-        .count()
-        .join(F.broadcast(known), "term")
-        .groupBy(*keys, "fold")
-        .agg(F.expr(entries))
-        .selectExpr(
-            *keys, "fold", "entries.term_id AS term_ids", "entries.count AS counts", weights
-        )
-    )
+        stacked.withColumns({name: F.unwrap_udt(name) for name in ("counts", "scaled")})
+        .selectExpr(*carried, "fold", "counts.indices AS term_ids", "counts.values AS counts", raw)
+        .selectExpr(*carried, "fold", "term_ids", "counts", weights)
+    ), widths
+
+
+def _term_counter(spark: SparkSession, vocabulary: list[str]) -> CountVectorizerModel:
+    """As ``CountVectorizerModel.from_vocabulary``, but without a JVM call for every term."""
+    in_jvm = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary))
+    model = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(in_jvm)
+    return CountVectorizerModel(model)

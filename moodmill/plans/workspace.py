@@ -11,13 +11,7 @@ from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.cluster import (
-    application_folder,
-    checkpointed,
-    concurrently,
-    fresh_folder,
-    partitioned_by,
-)
+from moodmill.cluster import application_folder, checkpointed, concurrently, fresh_folder
 from moodmill.config import TEST_FOLD
 from moodmill.models.examples import Examples
 from moodmill.models.representations import Representation, TermFeatures
@@ -139,7 +133,7 @@ class Workspace:
 
     def term_features(self, folds: Sequence[int] = (TEST_FOLD,)) -> TermFeatures:
         rows = self.prepared if TEST_FOLD in folds else self.train
-        return TermFeatures.of(partitioned_by(rows, "row_id"), self.vocabularies, folds)
+        return TermFeatures.of(rows, self.vocabularies, folds)
 
     def final_examples(self, vectorizer: str) -> Examples:
         """Counts or TF-IDF weights for fitting on all train rows and predicting the test rows."""

@@ -27,7 +27,13 @@ class SharedPath:
         """The sorted names in this folder, or none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Joined inside the JVM, a listing of any length costs a single call.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._system.listStatus(self._path)
+        )
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def signature(self) -> str:
         """A text that changes when files under this path are added, removed or rewritten."""

@@ -32,7 +32,7 @@ def test_tfidf_dampens_counts_and_has_length_one(spark):
         ("aa", 0, pytest.approx(idf)),
         ("bb", 1, 1.0),
     ]
-    vectors = sorted(term_vectors(corpus, ["row_id"], vocabulary, [TEST_FOLD]).collect())
+    vectors = sorted(term_vectors(corpus, ["row_id"], vocabulary, [TEST_FOLD])[0].collect())
     assert [row.counts for row in vectors] == [[2, 1], [1], [], []]
     assert vectors[0].weights == pytest.approx(
         unit_rows(np.array([[(1 + math.log(2)) * idf, 1]]))[0]
