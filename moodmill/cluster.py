@@ -10,11 +10,12 @@ import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,14 +39,19 @@ def application_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="moodmill-"))
-        return context.getCheckpointDir()
+        return _claim_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+
+
+@cache
+def _claim_folder(context: SparkContext, shared: str | None) -> str:
+    if shared:
+        context.setCheckpointDir(shared)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -11,6 +11,7 @@ import gc
 import math
 import operator
 import pickle
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -30,7 +31,7 @@ from moodmill.linalg.rows import rows_from_arrow
 
 BLOCK_ROWS = 8192
 _TASK_ROWS = 16 * BLOCK_ROWS
-_TASK_VALUES = 1_200_000
+_TASK_VALUES = 3_000_000
 _TASKS_FOR_SPEED = 8
 
 
@@ -71,7 +72,7 @@ def map_blocks(rows: DataFrame, work: Callable[[Block], Iterable[dict]], schema:
     fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
+        _freeze_imports(len(sys.modules))
         for block in _blocks_of(batches):
             for columns in work(block):
                 yield pa.record_batch(columns, schema=fields)
@@ -143,7 +144,7 @@ class Blocks:
             return totals
 
         def measure_task(blocks: Iterable[Block]) -> Iterator[dict]:
-            _freeze_imports()
+            _freeze_imports(len(sys.modules))
             totals = {}
             for block in blocks:
                 amount = measure(block)
@@ -158,6 +159,6 @@ class Blocks:
 
 
 @cache
-def _freeze_imports() -> None:
+def _freeze_imports(n_modules: int) -> None:
     """Workers collect garbage after every task; skipping loaded modules halves a short pass."""
     gc.freeze()

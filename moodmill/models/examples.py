@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.cluster import checkpointed
 from moodmill.config import N_CLASSES
 from moodmill.linalg.blocks import Blocks
 
@@ -82,6 +83,9 @@ class Examples:
     def n_fitting(self, fold: int) -> int:
         return int(np.sum(self.class_sizes.get(fold, 0)))
 
+    def checkpointed(self) -> Examples:
+        return replace(self, rows=checkpointed(self.rows))
+
     def only(self, *folds: int) -> Examples:
         widths = {fold: self.widths[fold] for fold in folds}
         return replace(self, rows=self.rows.where(F.col("fold").isin(*folds)), widths=widths)

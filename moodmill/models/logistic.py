@@ -117,8 +117,9 @@ def _whitening(mean: np.ndarray, products: np.ndarray, curvature: float) -> Call
     if len(products) == 1:
         scale = 1 / (1 + _WIDE_DISCOUNT * curvature * np.maximum(products[0] - mean**2, 0))
         return lambda gradient: gradient * scale
-    variances, axes = np.linalg.eigh(products - np.outer(mean, mean))
-    inverse = axes / (1 + curvature * np.maximum(variances, 0)) @ axes.T
+    # The small addition keeps the matrix positive where centring cancels most digits.
+    covariance = products - np.outer(mean, mean) + 1e-12 * np.diag(products.diagonal())
+    inverse = np.linalg.inv(np.eye(len(mean)) + curvature * covariance)
     return lambda gradient: np.einsum("ci,ij->cj", gradient, inverse)
 
 

@@ -101,8 +101,10 @@ class Representation:
             return dense_examples(vectors, self.dimensions, folds)
 
         def embed(fold: int) -> DataFrame:
-            vectors = keep(mean_vectors(texts, self.table_of(fold), self.dimensions))
+            vectors = mean_vectors(texts, self.table_of(fold), self.dimensions)
             return dense_examples(vectors, self.dimensions, [fold]).rows
 
         rows = reduce(DataFrame.unionByName, concurrently(corpus.sparkSession, embed, folds))
-        return Examples(rows, dict.fromkeys(folds, self.dimensions), Kind.DENSE)
+        if len(folds) > 1:
+            rows = rows.coalesce(max(corpus.rdd.getNumPartitions(), len(folds)))
+        return Examples(keep(rows), dict.fromkeys(folds, self.dimensions), Kind.DENSE)

@@ -7,6 +7,8 @@ so the 36 tree candidates need three trees per fold and the four forest candidat
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -43,6 +45,39 @@ def _votes(nodes: np.ndarray, alive: np.ndarray, of_roots: np.ndarray | None = N
     return votes
 
 
+def _count_votes(
+    candidates: Sequence[dict], lifetimes: Lifetimes, patch: Patch, parts: list[Subtrees]
+) -> dict:
+    """Walk a patch's rows to their leaves once, and add up their votes under each candidate."""
+    crown, n_rows = patch.crown, len(patch.row_ids)
+    ends, n_nodes = patch.visited.astype(np.int64), len(crown.nodes)
+    for subtrees in parts:
+        visits, leaves = patch.descend(subtrees)
+        ends[visits] = n_nodes + leaves
+        n_nodes += len(subtrees.nodes)
+
+    depths, tallies = set(map(_depth_limit, candidates)), {}
+    lives = {
+        depth: [lifetimes.of(crown, part, depth) for part in [None, *parts]] for depth in depths
+    }
+    for no, candidate in enumerate(candidates):
+        if candidate["min_samples_leaf"] == crown.min_leaf:
+            alpha = candidate.get("ccp_alpha", 0)
+            in_crown, *in_parts = (survives(part, alpha) for part in lives[_depth_limit(candidate)])
+            votes = [_votes(crown.nodes, in_crown)]
+            for subtrees, alive in zip(parts, in_parts):
+                votes.append(_votes(subtrees.nodes, alive, votes[0][subtrees.origins]))
+            per_class = np.vstack(votes).take(ends, axis=0).T
+            tallies[no] = [np.bincount(patch.visitor, line, n_rows) for line in per_class]
+    return {
+        "fold": np.full(len(tallies) * n_rows, crown.fold),
+        "candidate": np.repeat(list(tallies), n_rows),
+        "row_id": np.tile(patch.row_ids, len(tallies)),
+        "class_id": np.tile(patch.classes, len(tallies)),
+        "votes": list_array(np.hstack(list(tallies.values())).T.astype(np.int64)),
+    }
+
+
 class _Trees(Family):
     randomised: ClassVar[bool]
 
@@ -65,50 +100,14 @@ class _Trees(Family):
 
     def predict(self, model: DataFrame, examples: Examples) -> DataFrame:
         """Probabilities are the mean class shares of the leaves that a row ends in."""
-        trees, candidates, max_depths = FittedTrees(model), self.candidates, self.max_depths
-        pruned = any(candidate.get("ccp_alpha") for candidate in candidates)
-        lifetimes = Lifetimes(trees, max_depths, pruned)
-
-        def count_votes(patch: Patch, parts: list[Subtrees]) -> dict:
-            crown, n_rows = patch.crown, len(patch.row_ids)
-            ends, n_nodes = patch.visited.astype(np.int64), len(crown.nodes)
-            for subtrees in parts:
-                visits, leaves = patch.descend(subtrees)
-                ends[visits] = n_nodes + leaves
-                n_nodes += len(subtrees.nodes)
-            lives = {
-                depth: [lifetimes.of(crown, part, depth) for part in [None, *parts]]
-                for depth in max_depths
-            }
-            served = [
-                no
-                for no, each in enumerate(candidates)
-                if each["min_samples_leaf"] == crown.min_leaf
-            ]
-            tallies = []
-            for no in served:
-                alpha = candidates[no].get("ccp_alpha", 0)
-                alive = [survives(part, alpha) for part in lives[_depth_limit(candidates[no])]]
-                above = _votes(crown.nodes, alive[0])
-                below = [
-                    _votes(part.nodes, own, above[part.origins])
-                    for part, own in zip(parts, alive[1:])
-                ]
-                votes = np.vstack([above, *below]).T
-                tallies.append([np.bincount(patch.visitor, line[ends], n_rows) for line in votes])
-            return {
-                "fold": np.full(len(served) * n_rows, crown.fold),
-                "candidate": np.repeat(served, n_rows),
-                "row_id": np.tile(patch.row_ids, len(served)),
-                "class_id": np.tile(patch.classes, len(served)),
-                "votes": list_array(np.hstack(tallies).T.astype(np.int64)),
-            }
-
+        trees = FittedTrees(model)
+        pruned = any(candidate.get("ccp_alpha") for candidate in self.candidates)
+        lifetimes = Lifetimes(trees, self.max_depths, pruned)
         row = ["fold", "candidate", "row_id", "class_id"]
         schema = "fold int, candidate int, row_id bigint, class_id int, votes array<bigint>"
         sums = [f"sum(votes[{c}])" for c in range(N_CLASSES)]
         return (
-            trees.visit(examples, count_votes, schema)
+            trees.visit(examples, partial(_count_votes, self.candidates, lifetimes), schema)
             .groupBy(*row)
             .agg(
                 F.expr(f"array({', '.join(sums)}) AS votes"),

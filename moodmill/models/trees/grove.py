@@ -73,8 +73,8 @@ def _cycle_of_draws(rules: TreeRules, trees: tuple[int, ...], cycle: int) -> np.
 class Grove:
     """Growing trees. In each step every open leaf is offered its tree's next draw of features.
 
-    Leaves of one tree share the draw of a step. Along any path from the root the draws are still
-    independent, and a step reads few feature columns. A leaf in which no drawn feature varies
+    Leaves of one tree share the draw of a step, so that it reads few feature columns; along any
+    path from the root each split still has its own. A leaf in which no drawn feature varies
     waits for the next draw, until it has seen all features. Leaves of at most ``leave_below`` rows
     stay unsplit.
     """
@@ -115,9 +115,8 @@ class Grove:
             right_child[splits.node] = self.advance(splits)["left"] + 1
 
             node = cells[0] // self.cells_per_node
-            moving = np.flatnonzero(
-                ((cells > above.take(node)) & (cells < below.take(node))).any(axis=0)
-            )
+            is_beyond_cut = (cells > above.take(node)) & (cells < below.take(node))
+            moving = np.flatnonzero(is_beyond_cut.any(axis=0))
             walk.chains[member[moving]] = right_child[node[moving]]
         return self.nodes
 
@@ -164,9 +163,8 @@ class Grove:
 
     def _worth_opening(self, leaves: np.ndarray) -> np.ndarray:
         nodes = self.nodes.take(leaves)
-        return (
-            leaves[self.rules.may_split(nodes) & (nodes["counts"].sum(axis=1) > self.leave_below)]
-        )
+        is_large = nodes["counts"].sum(axis=1) > self.leave_below
+        return leaves[is_large & self.rules.may_split(nodes)]
 
     def _wait_for(self, leaves: np.ndarray) -> None:
         first_step = self.nodes["step"][leaves]

@@ -7,9 +7,7 @@ nodes below them are then shuffled into patches of bounded size, where one task
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.cluster import MAX_TASKS, small_table
-from moodmill.config import N_CLASSES
-from moodmill.linalg.blocks import Block, Blocks, arrow_schema
+from moodmill.linalg.blocks import Block, arrow_schema
 from moodmill.models.examples import Examples
 from moodmill.models.trees.bins import learn_bins
+from moodmill.models.trees.crowns import Bundle, grow_crowns
 from moodmill.models.trees.fitted import (
     MODEL_SCHEMA,
     TASK_ROWS,
@@ -31,21 +29,10 @@ from moodmill.models.trees.fitted import (
     send_to_patches,
 )
 from moodmill.models.trees.grove import Grove, TreeRules
-from moodmill.models.trees.histograms import Histogram, Splits, runs
-from moodmill.models.trees.nodes import NONE, DenseColumns, Walk, columns_of, make_roots
+from moodmill.models.trees.nodes import DenseColumns, columns_of, make_roots
 
-MAX_CROWN_NODES = 4_000_000
-
-_BUNDLE_TREES = 50
+_FEWEST_TREES, _MOST_TREES = 25, 50
 _GROVE_VALUES = 600_000
-_CELLS_PER_REDUCER = 1 << 18
-_FAN_IN = 256
-
-
-class Bundle(NamedTuple):
-    fold: int
-    rules: TreeRules
-    trees: np.ndarray
 
 
 def grow_trees(
@@ -60,14 +47,16 @@ def grow_trees(
     spark, widths = examples.spark, examples.widths
     raw_blocks = examples.blocks()
     bins = learn_bins(examples, raw_blocks)
+    for_all_cores = spark.sparkContext.defaultParallelism // (len(widths) * len(min_leaves))
+    n_bundles = max(math.ceil(n_trees / _MOST_TREES), min(for_all_cores, n_trees // _FEWEST_TREES))
     bundles = [
         Bundle(fold, TreeRules(widths[fold], bins[fold].levels, size, max_depth, randomised), trees)
         for fold in examples.class_sizes
         for size in min_leaves
-        for trees in np.array_split(np.arange(n_trees), math.ceil(n_trees / _BUNDLE_TREES))
+        for trees in np.array_split(np.arange(n_trees), n_bundles)
     ]
     # Even a lone small tree is split until its work can be shared among tasks.
-    all_rows = sum(examples.class_sizes[bundle.fold].sum() for bundle in bundles)
+    all_rows = sum(examples.n_fitting(bundle.fold) for bundle in bundles)
     node_rows = max(1, min(task_rows, all_rows // 2))
 
     def by_column(block: Block) -> Block:
@@ -75,90 +64,21 @@ def grow_trees(
         return block._replace(features=columns_of(codes, widths[block.fold]))
 
     with raw_blocks.cached(by_column) as blocks:
-        groves = _grow_crowns(blocks, bundles, node_rows)
+        grown = grow_crowns(blocks, bundles, node_rows)
 
     crowns, unfinished, n_patches = {}, {}, 0
-    for no, ((fold, rules, _), grove) in enumerate(zip(bundles, groves)):
-        nodes = grove.nodes
+    for no, ((fold, rules, _), nodes) in enumerate(zip(bundles, grown)):
         unfinished[no] = rules.may_split(nodes) & (nodes["counts"].sum(axis=1) <= node_rows)
         patches = np.full(len(nodes), n_patches)
-        if examples.class_sizes[fold].sum() > node_rows:
+        if examples.n_fitting(fold) > node_rows:
             patches += _pack_leaves(nodes, unfinished[no], node_rows)
         crowns[no] = Crown(fold, rules.min_leaf, no, rules.width, bins[fold], nodes, patches)
         n_patches = int(patches.max()) + 1
 
     subtrees = _finish_subtrees(examples, bundles, crowns, unfinished, n_patches)
     tops = small_table(spark, [crown.to_row() for crown in crowns.values()], MODEL_SCHEMA)
-    return tops.coalesce(1).withColumn("is_crown", F.lit(True)).unionByName(
-        subtrees.withColumn("is_crown", F.lit(False))
-    )
-
-
-def _grow_crowns(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[Grove]:
-    def root_counts(block: Block) -> np.ndarray:
-        of_fold = [bundle for bundle in bundles if bundle.fold == block.fold]
-        one_hot = np.eye(N_CLASSES)[block.classes]
-        return np.vstack(
-            [rules.row_weights(trees, block.row_ids) @ one_hot for _, rules, trees in of_fold]
-        )
-
-    counts = {fold: iter(lines) for fold, lines in blocks.total(root_counts).items()}
-    groves = [
-        Grove(
-            rules,
-            trees,
-            make_roots(np.arange(len(trees)), [next(counts[fold]) for _ in trees]),
-            node_rows,
-        )
-        for fold, rules, trees in bundles
-    ]
-    while growing := {no: grove for no, grove in enumerate(groves) if grove.is_growing}:
-        if sum(len(grove.nodes) for grove in groves) > MAX_CROWN_NODES:
-            raise MemoryError(
-                f"The trees have over {MAX_CROWN_NODES} large nodes, too many to broadcast; "
-                "limit max_depth or fit fewer trees at a time"
-            )
-        chosen = _choose_splits(blocks, growing, [bundle.fold for bundle in bundles])
-        for no, grove in growing.items():
-            grove.advance(Splits.stack(chosen[no]))
-    return groves
-
-
-def _choose_splits(blocks: Blocks, growing: dict[int, Grove], folds: list[int]) -> dict[int, list]:
-    """One step for all groves. Histograms meet on the executors; only the splits are collected."""
-    groves = blocks.rdd.context.broadcast(growing)
-
-    def count(block: Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
-        for no, grove in groves.value.items():
-            if folds[no] != block.fold:
-                continue
-            weights = grove.rules.row_weights(grove.trees, block.row_ids)
-            roots = np.where(weights > 0, np.arange(len(weights))[:, None], NONE)
-            walk = Walk(block.features, roots, len(grove.nodes))
-            walk.descend(grove.nodes)
-            cells, sums = grove.histogram(
-                walk, np.tile(block.classes, len(weights)), weights.ravel()
-            )
-            whole_nodes = math.ceil(_CELLS_PER_REDUCER / grove.cells_per_node)
-            share = cells // (whole_nodes * grove.cells_per_node)
-            for start, length in zip(*runs(share)):
-                part = slice(start, start + length)
-                yield (no, int(share[start])), Histogram(cells[part], sums[:, part])
-
-    histograms = blocks.rdd.flatMap(count)
-    if histograms.getNumPartitions() > _FAN_IN:
-        salted = histograms.mapPartitionsWithIndex(
-            lambda task, found: (((key, task // _FAN_IN), part) for key, part in found)
-        )
-        histograms = salted.reduceByKey(Histogram.merged).map(lambda pair: (pair[0][0], pair[1]))
-    summed = histograms.reduceByKey(Histogram.merged)
-    found = summed.map(lambda pair: (pair[0], groves.value[pair[0][0]].choose(pair[1]))).collect()
-    groves.destroy()
-
-    chosen = defaultdict(list)
-    for (no, _), splits in sorted(found, key=lambda pair: pair[0]):
-        chosen[no].append(splits)
-    return chosen
+    tops = tops.coalesce(1).withColumn("is_crown", F.lit(True))
+    return tops.unionByName(subtrees.withColumn("is_crown", F.lit(False)))
 
 
 def _pack_leaves(nodes: np.ndarray, unfinished: np.ndarray, node_rows: int) -> np.ndarray:
@@ -185,9 +105,8 @@ def _finish_subtrees(
 
     def wanted(crown: Crown, block: Block, leaves: np.ndarray) -> np.ndarray:
         _, rules, trees = bundles[crown.bundle]
-        return (
-            unfinished.value[crown.bundle][leaves] & (rules.row_weights(trees, block.row_ids) > 0)
-        )
+        in_sample = rules.row_weights(trees, block.row_ids) > 0
+        return in_sample & unfinished.value[crown.bundle][leaves]
 
     def finish(rows: pa.Table) -> pa.Table:
         patch = Patch(crowns.value, rows)

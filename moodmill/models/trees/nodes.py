@@ -121,16 +121,16 @@ class Walk:
         """The members on the given chains and their histogram cells, numbering nodes in order."""
         return self._on_chains(chains, self.columns.drawn_cells, drawn, levels)
 
-    def follow(self, splits: np.ndarray) -> None:
-        """Move members through inner nodes, of which no two lie on the same chain."""
-        if len(splits):
+    def catch_up(self, nodes: np.ndarray, n_known: int = 0) -> None:
+        """Follow, in the order they were made, the splits that added nodes after ``n_known``."""
+        newer = nodes.compress(nodes["left"] >= n_known)
+        for splits in map(newer.take, inner_nodes_by(newer, "step")):
             member, slot = self._on_chains(splits["chain"], self.columns.going_right, splits)
             self.chains[member] = splits["left"][slot] + 1
 
     def descend(self, nodes: np.ndarray) -> np.ndarray:
-        """Follow all splits of ``nodes`` in the order they were made; give each member's leaf."""
-        for inner in inner_nodes_by(nodes, "step"):
-            self.follow(nodes.take(inner))
+        """Go from the roots to the end, and give each member's leaf."""
+        self.catch_up(nodes)
         leaves = np.flatnonzero(nodes["left"] == NONE)
         leaf_of_chain = np.full(len(nodes) + 1, NONE, np.int32)
         leaf_of_chain[nodes["chain"][leaves]] = leaves

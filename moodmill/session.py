@@ -18,6 +18,7 @@ def start_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if local_cores is not None:

@@ -6,7 +6,7 @@ import pytest
 from moodmill.functions.labels import class_name
 from moodmill.models.examples import Kind
 from moodmill.models.family import grid
-from moodmill.models.trees import growth
+from moodmill.models.trees import crowns
 from moodmill.models.trees.adaboost import AdaBoost
 from moodmill.models.trees.families import DecisionTree, RandomForest, node_table
 from moodmill.models.trees.gradient_boosting import GradientBoosting
@@ -88,7 +88,7 @@ def test_forest_learns_and_does_not_depend_on_task_size(spark, kind, monkeypatch
         return column_by_row(forest.predict(forest.fit(examples), examples), "probabilities")
 
     in_tasks = probabilities(10_000)
-    monkeypatch.setattr(growth, "_FAN_IN", 1)
+    monkeypatch.setattr(crowns, "_FAN_IN", 1)
     np.testing.assert_array_equal(probabilities(80), in_tasks)
     np.testing.assert_allclose(in_tasks.sum(axis=1), 1)
     assert np.mean(in_tasks.argmax(axis=1) == classes[300:]) > 0.8
