@@ -21,6 +21,7 @@ MAX_CROWN_NODES = 4_000_000
 
 # The rows' cached places are brought up to date this often; in between, tasks follow new splits.
 _REFRESH_EVERY = 16
+_SPARE_NODES = 1_000_000
 _CELLS_PER_REDUCER = 1 << 18
 _FAN_IN = 256
 
@@ -63,7 +64,7 @@ def _plant(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[Grove]
     counts, groves = {fold: iter(lines) for fold, lines in blocks.total(root_counts).items()}, []
     for fold, rules, trees in bundles:
         roots = make_roots(np.arange(len(trees)), [next(counts[fold]) for _ in trees])
-        groves.append(Grove(rules, trees, roots, leave_below=node_rows))
+        groves.append(Grove(rules, trees, roots, node_rows, _SPARE_NODES // len(bundles)))
     return groves
 
 

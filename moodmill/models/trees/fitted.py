@@ -1,8 +1,8 @@
 """Grown trees as a table, and the routing of rows to their leaves.
 
-A *bundle* is a set of trees with the same fold and rules. Its *crown* holds the nodes with more
-rows than one task should see, and is small enough to broadcast. The subtrees below are grouped
-into *patches* and stay distributed, since a fully grown tree is about as large as its data.
+A *bundle* is a set of trees with the same fold and rules. Its *crown* holds at least the nodes
+with more rows than one task should see, and is small enough to broadcast. The subtrees below are
+grouped into *patches* and stay distributed, as a fully grown tree is about as large as its data.
 """
 
 from __future__ import annotations

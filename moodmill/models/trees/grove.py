@@ -75,14 +75,22 @@ class Grove:
 
     Leaves of one tree share the draw of a step, so that it reads few feature columns; along any
     path from the root each split still has its own. A leaf in which no drawn feature varies
-    waits for the next draw, until it has seen all features. Leaves of at most ``leave_below`` rows
-    stay unsplit.
+    waits for the next draw, until it has seen all features.
+
+    Growth ends when no open leaf has more than ``large_rows`` rows. Smaller leaves are split in
+    the same steps, which read their rows anyway, but only until there are ``spare_nodes`` nodes.
     """
 
     def __init__(
-        self, rules: TreeRules, trees: np.ndarray, roots: np.ndarray, leave_below: int = 0
+        self,
+        rules: TreeRules,
+        trees: np.ndarray,
+        roots: np.ndarray,
+        large_rows: int = 0,
+        spare_nodes: int = 0,
     ):
-        self.rules, self.trees, self.leave_below = rules, trees, leave_below
+        self.rules, self.trees = rules, trees
+        self._large_rows, self._spare_nodes = large_rows, spare_nodes
         self._store, self._size = roots.copy(), len(roots)
         self._step = 0
         self._wait_for(self._worth_opening(np.arange(len(roots))))
@@ -93,7 +101,7 @@ class Grove:
 
     @property
     def is_growing(self) -> bool:
-        return len(self.open) > 0
+        return self._is_large(self.open).any()
 
     @property
     def cells_per_node(self) -> int:
@@ -162,9 +170,13 @@ class Grove:
         return _cycle_of_draws(self.rules, trees, cycle if self.rules.randomised else 0)[place]
 
     def _worth_opening(self, leaves: np.ndarray) -> np.ndarray:
-        nodes = self.nodes.take(leaves)
-        is_large = nodes["counts"].sum(axis=1) > self.leave_below
-        return leaves[is_large & self.rules.may_split(nodes)]
+        is_wanted = self._size < self._spare_nodes or self._is_large(leaves)
+        return leaves[is_wanted & self.rules.may_split(self.nodes.take(leaves))]
+
+    def _is_large(self, leaves: np.ndarray) -> np.ndarray:
+        if not self._large_rows:
+            return np.ones(len(leaves), bool)
+        return self.nodes["counts"][leaves].sum(axis=1) > self._large_rows
 
     def _wait_for(self, leaves: np.ndarray) -> None:
         first_step = self.nodes["step"][leaves]

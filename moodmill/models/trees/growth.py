@@ -82,12 +82,14 @@ def grow_trees(
 
 
 def _pack_leaves(nodes: np.ndarray, unfinished: np.ndarray, node_rows: int) -> np.ndarray:
-    """Number patches that hold unfinished leaves of one tree and under twice ``node_rows`` rows."""
-    patches, first = np.zeros(len(nodes), np.int64), 0
-    for tree in np.unique(nodes["tree"]):
-        own = np.flatnonzero(nodes["tree"] == tree)
-        sizes = nodes["counts"][own].sum(axis=1) * unfinished[own]
-        patches[own] = first + np.cumsum(sizes) // node_rows
+    """Number patches that hold unfinished leaves of one tree and under twice ``node_rows`` rows.
+
+    All finished leaves share patch 0, so that a row needs one copy for all trees that end there.
+    """
+    patches, first = np.zeros(len(nodes), np.int64), 1
+    for tree in np.unique(nodes["tree"][unfinished]):
+        own = np.flatnonzero(unfinished & (nodes["tree"] == tree))
+        patches[own] = first + np.cumsum(nodes["counts"][own].sum(axis=1)) // node_rows
         first = patches[own[-1]] + 1
     return patches
 

@@ -19,13 +19,20 @@ COUNTS, CLASSES = word_counts(320, 9)
 TRAIN, TEST = slice(240), slice(240, None)
 
 
+@pytest.fixture(autouse=True)
+def few_spare_nodes(monkeypatch):
+    """Leave most small nodes to the patches, as with large data."""
+    monkeypatch.setattr(crowns, "_SPARE_NODES", 6)
+
+
 @pytest.fixture(scope="module")
 def counts(spark):
     return examples_from(spark, COUNTS, CLASSES, Kind.COUNTS, n_held_out=80)
 
 
-@pytest.mark.parametrize("task_rows", [1, 30, 10_000])
-def test_tree_is_the_same_wherever_its_nodes_are_split(counts, task_rows):
+@pytest.mark.parametrize("task_rows, spare_nodes", [(1, 0), (30, 0), (10_000, 0), (10_000, 1000)])
+def test_tree_is_the_same_wherever_its_nodes_are_split(counts, monkeypatch, task_rows, spare_nodes):
+    monkeypatch.setattr(crowns, "_SPARE_NODES", spare_nodes)
     tree = DecisionTree({"max_depth": 6, "min_samples_leaf": 3}, task_rows=task_rows)
     expected = [
         (name, *(node.split or (None, None)), node.counts.tolist())
@@ -89,6 +96,8 @@ def test_forest_learns_and_does_not_depend_on_task_size(spark, kind, monkeypatch
 
     in_tasks = probabilities(10_000)
     monkeypatch.setattr(crowns, "_FAN_IN", 1)
+    monkeypatch.setattr(crowns, "_REFRESH_EVERY", 3)
+    monkeypatch.setattr(crowns, "_SPARE_NODES", 1000)
     np.testing.assert_array_equal(probabilities(80), in_tasks)
     np.testing.assert_allclose(in_tasks.sum(axis=1), 1)
     assert np.mean(in_tasks.argmax(axis=1) == classes[300:]) > 0.8
