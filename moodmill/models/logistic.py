@@ -13,11 +13,12 @@ from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from moodmill.cluster import small_table
 from moodmill.config import N_CLASSES
-from moodmill.linalg.blocks import Block, Blocks, arrow_schema
+from moodmill.linalg.blocks import Block, Blocks
 from moodmill.linalg.rows import DenseRows
 from moodmill.models.examples import INTERCEPT, Examples
 from moodmill.models.family import AdditiveFamily, grid
@@ -26,7 +27,6 @@ from moodmill.models.lbfgs import Search, minimise
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-8
 
-_MODEL_SCHEMA = "fold int, candidate int, class_id int, feature int, coefficient double"
 # A typical value of p * (1 - p), which relates the Hessian to the features' covariance.
 _TYPICAL_CURVATURE = 0.1
 # Among many features most directions are held by the penalty alone, so variances count for less.
@@ -58,17 +58,18 @@ class LogisticRegression(AdditiveFamily):
             }
             solutions = _run_together(blocks, searches, costs)
 
-        schema = arrow_schema(_MODEL_SCHEMA)
         lines = [
-            pa.record_batch(
-                [*np.broadcast_arrays(fold, no, class_id, np.arange(len(line)) + INTERCEPT), line],
-                schema=schema,
-            )
+            (fold, no, class_id, line)
             for (fold, no), solution in solutions.items()
             for class_id, line in enumerate(solution)
             if sizes[fold][class_id]
         ]
-        return examples.spark.createDataFrame(pa.Table.from_batches(lines, schema))
+        schema = "fold int, candidate int, class_id int, line array<double>"
+        return (
+            small_table(examples.spark, lines, schema)
+            .selectExpr("* EXCEPT (line)", "posexplode(line) AS (feature, coefficient)")
+            .withColumn("feature", F.col("feature") + INTERCEPT)
+        )
 
 
 def _class_costs(candidate: dict, class_sizes: np.ndarray) -> np.ndarray:
@@ -139,10 +140,9 @@ def _run_together(blocks: Blocks, searches: dict[tuple, Search], costs: dict) ->
                 point = points.pop(key)
                 loss, gradient = line[0], line[1:].reshape(point.shape).copy()
                 gradient[:, 1:] += point[:, 1:]
+                loss += (point[:, 1:] ** 2).sum() / 2
                 try:
-                    points[key] = searches[key].send(
-                        (loss + (point[:, 1:] ** 2).sum() / 2, gradient)
-                    )
+                    points[key] = searches[key].send((loss, gradient))
                 except StopIteration as finished:
                     solutions[key] = finished.value
     return solutions

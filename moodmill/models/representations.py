@@ -94,7 +94,7 @@ class Representation:
         keep = checkpointed if reused else lambda rows: rows
         if self.name in (BOW, TFIDF):
             examples = TermFeatures.of(corpus, self.table, folds).examples(self.name)
-            return replace(examples, rows=keep(examples.rows))
+            return examples.checkpointed() if reused else examples
         texts = corpus.select("row_id", "label", "fold", "clean")
         if self.name == PRETRAINED:
             vectors = keep(mean_vectors(texts, self.table, self.dimensions))

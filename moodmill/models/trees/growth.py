@@ -29,7 +29,7 @@ from moodmill.models.trees.fitted import (
     send_to_patches,
 )
 from moodmill.models.trees.grove import Grove, TreeRules
-from moodmill.models.trees.nodes import DenseColumns, columns_of, make_roots
+from moodmill.models.trees.nodes import NONE, DenseColumns, columns_of, make_roots
 
 _FEWEST_TREES, _MOST_TREES = 25, 50
 _GROVE_VALUES = 600_000
@@ -68,7 +68,8 @@ def grow_trees(
 
     crowns, unfinished, n_patches = {}, {}, 0
     for no, ((fold, rules, _), nodes) in enumerate(zip(bundles, grown)):
-        unfinished[no] = rules.may_split(nodes) & (nodes["counts"].sum(axis=1) <= node_rows)
+        is_small_leaf = (nodes["left"] == NONE) & (nodes["counts"].sum(axis=1) <= node_rows)
+        unfinished[no] = is_small_leaf & rules.may_split(nodes)
         patches = np.full(len(nodes), n_patches)
         if examples.n_fitting(fold) > node_rows:
             patches += _pack_leaves(nodes, unfinished[no], node_rows)

@@ -29,7 +29,7 @@ _NEGATIVES_PER_PAIR = 5
 _NEGATIVES_PER_PASS = 512
 # Words above this share of the corpus count for less, as in word2vec's subsampling.
 _FREQUENT_SHARE = 1e-3
-_TYPICAL_CONTEXTS = 64
+_WORK_PER_DIMENSION = 16
 _RECTANGLE_PAIRS = 2048
 # Gradients below this size get shorter steps, so that rare words keep short vectors.
 _DAMPING = 5.0
@@ -55,33 +55,33 @@ class WordEmbedder:
         """``fold, word, n_total, embedding``, learned from the train rows outside each fold."""
         train = corpus.where(F.col("fold") != TEST_FOLD)
         occurrences = train.select("fold", F.explode(words("clean")).alias("word"))
-        counts = _sum_outside(
-            occurrences, ["word"], "1", folds
-        ).withColumnRenamed("amount", "n_total")
+        counts = _sum_outside(occurrences, ["word"], "1", folds).toDF("word", "fold", "n_total")
         counts = checkpointed(counts.where(F.col("n_total") >= self.min_count))
-        commonest = [
+        vocabulary = self._commonest(counts, folds)
+        with_vectors = vocabulary.append_column("embedding", self._train(train, vocabulary))
+        trained = checkpointed(corpus.sparkSession.createDataFrame(with_vectors))
+
+        cut_folds = np.flatnonzero(np.bincount(vocabulary["fold"]) == self.max_trained_words)
+        inferred = [
+            counts.join(self._from_contexts(train, trained, fold), ["fold", "word"])
+            for fold in cut_folds.tolist()
+        ]
+        return (
+            checkpointed(reduce(DataFrame.unionByName, inferred, trained)) if inferred else trained
+        )
+
+    def _commonest(self, counts: DataFrame, folds: Sequence[int]) -> pa.Table:
+        per_fold = [
             counts.where(F.col("fold") == fold)
             .orderBy(F.desc("n_total"), "word")
             .limit(self.max_trained_words)
             for fold in folds
         ]
-        table = (
-            reduce(DataFrame.union, commonest)
-            .toArrow()
-            .sort_by([("fold", "ascending"), ("word", "ascending")])
-        )
-        trained = corpus.sparkSession.createDataFrame(
-            table.append_column("embedding", self._train(train, table))
-        )
-
-        full_folds = np.flatnonzero(np.bincount(table["fold"]) == self.max_trained_words).tolist()
-        inferred = [
-            counts.join(self._from_contexts(train, trained, fold), ["fold", "word"])
-            for fold in full_folds
-        ]
-        return checkpointed(reduce(DataFrame.unionByName, inferred, trained))
+        collected = reduce(DataFrame.union, per_fold).toArrow()
+        return collected.sort_by([("fold", "ascending"), ("word", "ascending")])
 
     def _train(self, train: DataFrame, vocabulary: pa.Table) -> pa.Array:
+        """Each word's vector as a word plus its vector as a context (Levy et al., 2015)."""
         fold_of_word, totals = vocabulary["fold"].to_numpy(), vocabulary["n_total"].to_numpy()
         learners = {
             fold: _Learner(totals[fold_of_word == fold], self.dimensions, self.seed)
@@ -94,50 +94,36 @@ class WordEmbedder:
         keep = np.concatenate([learner.keep for learner in learners.values()])
         known = vocabulary.append_column("id", pa.array(ids)).append_column("keep", pa.array(keep))
         rows = self._context_rows(train, train.sparkSession.createDataFrame(known), list(learners))
-        row_values = _TYPICAL_CONTEXTS * self.dimensions // 4
-        with Blocks.of(
-            rows, list(learners), int(ids.max()) + 1, row_values
-        ).cached(_in_rectangles) as blocks:
+        raw_blocks = Blocks.of(
+            rows, list(learners), int(ids.max()) + 1, _WORK_PER_DIMENSION * self.dimensions
+        )
+        with raw_blocks.cached(_in_rectangles) as blocks:
             for fold, parts in blocks.total(_pair_totals).items():
                 for word_ids, amounts in parts:
                     learners[fold].as_word[word_ids] = amounts
             for no in range(self.passes):
                 for fold, parts in _gradients(blocks, learners).items():
                     learners[fold].ascend(parts, _STEP * (1 - no / self.passes))
-        return list_array(
-            np.concatenate([learner.vectors.sum(axis=0) for learner in learners.values()])
-        )
+        return list_array(np.hstack([learner.vectors for learner in learners.values()]).sum(axis=0))
 
     def _context_rows(self, train: DataFrame, known: DataFrame, folds: list[int]) -> DataFrame:
         """One sparse row of context weights per word; no row is longer than the vocabulary."""
-        pairs = train.select("fold", words("clean").alias("words")).select(
-            "fold", F.inline(self._nearby_words())
-        )
+        texts = train.select("fold", words("clean").alias("words"))
+        pairs = texts.select("fold", F.inline(self._nearby_words()))
+        both_ways = "stack(2, word, context, context, word) AS (word, context)"
+        as_word = known.selectExpr("fold", "word", "id AS row_id", "keep")
+        as_context = known.selectExpr("fold", "word AS context", "id", "keep AS keep_context")
         return (
             _sum_outside(pairs, ["word", "context"], "closeness", folds)
-            .selectExpr(
-                "fold", "amount", "stack(2, word, context, context, word) AS (word, context)"
-            )
-            .join(
-                F.broadcast(known.selectExpr("fold", "word", "id AS row_id", "keep")),
-                ["fold", "word"],
-            )
-            .join(
-                F.broadcast(
-                    known.selectExpr("fold", "word AS context", "id", "keep AS keep_context")
-                ),
-                ["fold", "context"],
-            )
+            .selectExpr("fold", "amount", both_ways)
+            .join(F.broadcast(as_word), ["fold", "word"])
+            .join(F.broadcast(as_context), ["fold", "context"])
             .selectExpr("fold", "row_id", "id", "float(amount * keep * keep_context) AS weight")
             .repartition(train.sparkSession.sparkContext.defaultParallelism, "fold", "row_id")
             .groupBy("fold", "row_id")
-            .agg(F.expr("sort_array(collect_list(struct(id, weight))) AS contexts"))
+            .agg(F.expr("sort_array(collect_list(struct(id, weight))) AS near"))
             .selectExpr(
-                "fold",
-                "row_id",
-                "0 AS class_id",
-                "contexts.id AS indices",
-                "contexts.weight AS values",
+                "fold", "row_id", "0 AS class_id", "near.id AS indices", "near.weight AS values"
             )
         )
 

@@ -58,9 +58,8 @@ def mean_vectors(
         sums = bags.project(components).T
         if "rare_sum" in batch.column_names:
             n_rare = batch["n_rare"].fill_null(0).to_numpy()
-            sums[n_rare > 0] += (
-                pc.list_flatten(batch["rare_sum"]).to_numpy().reshape(-1, dimensions)
-            )
+            rare_sums = pc.list_flatten(batch["rare_sum"]).to_numpy()
+            sums[n_rare > 0] += rare_sums.reshape(-1, dimensions)
             n_known += n_rare
         means = list_array(sums / np.maximum(n_known, 1)[:, None])
         kept = {field.name: batch[field.name] for field in carried}

@@ -1,4 +1,4 @@
-"""Jobs that judge classifiers by the predictions they logged.
+"""Jobs that evaluate classifiers by the predictions they logged.
 
 A classifier is a pair of vectorizer and model. The log may deliver an entry more than once and
 may hold labels that are no class; such repeats and entries are left out.

@@ -1,4 +1,4 @@
-"""Slow textbook versions of the tree learners, which try every split on the raw matrix."""
+"""Slow textbook versions of the learners, which work on the whole raw matrix."""
 
 from __future__ import annotations
 
@@ -119,3 +119,19 @@ def newton_tree(matrix, residuals, curvatures, depth: int) -> np.ndarray:
 def softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
+
+
+def logistic_minimiser(matrix, classes, costs) -> np.ndarray:
+    """By damped Newton steps, as (1 + features, classes) with the intercepts in the first line."""
+    design = np.column_stack([np.ones(len(matrix)), matrix])
+    penalty = np.repeat([1e-9] + [1] * matrix.shape[1], 3)
+    solution = np.zeros((design.shape[1], 3))
+    for _ in range(60):
+        p = softmax(design @ solution)
+        errors = costs[:, None] * (p - np.eye(3)[classes])
+        gradient = (design.T @ errors).ravel() + penalty * solution.ravel()
+        curvature = costs[:, None, None] * (p[:, :, None] * (np.eye(3) - p[:, None, :]))
+        hessian = np.einsum("ni,nj,nab->iajb", design, design, curvature, optimize=True)
+        hessian = hessian.reshape(len(penalty), -1) + np.diag(penalty)
+        solution -= 0.5 * np.linalg.solve(hessian, gradient).reshape(solution.shape)
+    return solution - solution.mean(axis=1, keepdims=True)

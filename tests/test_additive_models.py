@@ -5,7 +5,7 @@ from moodmill.models.examples import Kind
 from moodmill.models.logistic import LogisticRegression
 from moodmill.models.naive_bayes import GaussianNaiveBayes, MultinomialNaiveBayes
 from moodmill.models.selection import families_for
-from tests.brute_force import softmax
+from tests.brute_force import logistic_minimiser, softmax
 from tests.helpers import clusters, column_by_row, examples_from, word_counts
 
 
@@ -37,24 +37,6 @@ def test_gaussian_bayes_falls_back_on_priors_for_equal_vectors(spark):
     np.testing.assert_allclose(found, [[0.25, 0.75, 0]])
 
 
-def newton_solution(matrix, classes, costs) -> np.ndarray:
-    """The exact minimiser as (1 + features, classes), with the intercepts in the first line."""
-    design = np.column_stack([np.ones(len(matrix)), matrix])
-    penalty = np.repeat([1e-9] + [1] * matrix.shape[1], 3)
-    solution = np.zeros((design.shape[1], 3))
-    for _ in range(60):
-        p = softmax(design @ solution)
-        gradient = (
-            design.T @ (costs[:, None] * (p - np.eye(3)[classes]))
-        ).ravel() + penalty * solution.ravel()
-        curvature = costs[:, None, None] * (p[:, :, None] * (np.eye(3) - p[:, None, :]))
-        hessian = np.einsum("ni,nj,nab->iajb", design, design, curvature).reshape(len(penalty), -1)
-        solution -= 0.5 * np.linalg.solve(
-            hessian + np.diag(penalty), gradient
-        ).reshape(solution.shape)
-    return solution - solution.mean(axis=1, keepdims=True)
-
-
 @pytest.mark.parametrize("kind", [Kind.COUNTS, Kind.DENSE])
 def test_logistic_regression_reaches_the_minimiser(spark, kind):
     matrix, classes = (word_counts if kind is Kind.COUNTS else clusters)(260, 12)
@@ -65,7 +47,7 @@ def test_logistic_regression_reaches_the_minimiser(spark, kind):
 
     balanced = 200 / (3 * np.bincount(classes[:200]))[classes[:200]]
     for no, costs in enumerate([np.full(200, 0.1), np.full(200, 10.0), balanced]):
-        exact = newton_solution(matrix[:200], classes[:200], costs)
+        exact = logistic_minimiser(matrix[:200], classes[:200], costs)
         fitted = sorted(
             model.where(f"candidate = {no}").select("feature", "class_id", "coefficient").collect()
         )
