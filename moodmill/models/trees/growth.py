@@ -55,9 +55,9 @@ def grow_trees(
         for size in min_leaves
         for trees in np.array_split(np.arange(n_trees), n_bundles)
     ]
-    # Even a lone small tree is split until its work can be shared among tasks.
-    all_rows = sum(examples.n_fitting(bundle.fold) for bundle in bundles)
-    node_rows = max(1, min(task_rows, all_rows // 2))
+    # A small forest is shared among tasks by tree, but a single tree has to be shared by node.
+    fold_rows = max(map(examples.n_fitting, widths))
+    node_rows = max(1, min(task_rows, n_trees * fold_rows // 2))
 
     def by_column(block: Block) -> Block:
         codes = bins[block.fold].encode(block).features

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.cluster import partitioned_by
 from moodmill.functions.text import letters_only
-from moodmill.operators.normaliser import Normaliser, word_rules
+from moodmill.operators.normaliser import MIN_WORD_LENGTH, Normaliser, word_rules
 from moodmill.plans.workspace import Workspace
 
 
@@ -60,3 +60,18 @@ def preprocess_long_documents(
     return Normaliser(workspace.word_rules, min_length).apply(
         partitioned_by(both, *keys), "text", keys
     )
+
+
+def preprocess_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    id_column: str,
+    text_column: str,
+    work_dir: str | None = None,
+    min_length: int = MIN_WORD_LENGTH,
+) -> DataFrame:
+    """Normalise any text column of any table that lies beside the word lists."""
+    workspace = Workspace(spark, data_dir, work_dir)
+    texts = partitioned_by(workspace.read(table, id_column, text_column), id_column)
+    return Normaliser(workspace.word_rules, min_length).apply(texts, text_column, [id_column])

@@ -30,10 +30,6 @@ class Reports:
         """The points of one chart as CSV with the columns ``series``, ``x`` and ``y``."""
         return StoredTable(self.spark, f"{self.folder}/charts/{name}", "csv")
 
-    def document(self, name: str) -> StoredTable:
-        """A JSON document, written from a single nested row."""
-        return StoredTable(self.spark, f"{self.folder}/documents/{name}", "json")
-
     def model_folder(self, name: str) -> str:
         return f"{self.folder}/models/{name}"
 

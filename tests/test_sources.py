@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from moodmill.cluster import small_table
 from moodmill.plans import ingest
-from moodmill.plans.workspace import Workspace
+from moodmill.plans.text import preprocess_table
 from moodmill.sources.reports import Reports
 from moodmill.sources.review_csv import parse_records, read_review_csv
 from moodmill.sources.word_vectors import read_vector_text
@@ -119,7 +119,7 @@ def test_invalid_vector_entries_are_quarantined(spark, tmp_path):
     assert rows_of(rejected, "line_no") == [(1,), (4,), (5,), (6,), (7,)]
 
 
-def test_word_lists_come_from_dictionary_files(spark, tmp_path):
+def test_input_tables_can_be_made_from_plain_files(spark, tmp_path):
     files = {
         "stop": "the\nnot\n",
         "index.noun": "  1 licence text\nmouse n 1 0\napp n 1 0\n",
@@ -130,6 +130,7 @@ def test_word_lists_come_from_dictionary_files(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     ingest.import_word_lists(spark, f"{tmp_path}/stop", str(tmp_path), f"{tmp_path}/tables")
-    text = small_table(spark, [(1, "The mice ran, not apps")], "id int, text string")
-    normalised = Workspace(spark, f"{tmp_path}/tables").normaliser.apply(text, "text", ["id"])
-    assert normalised.first().clean == "mouse run not app"
+    write_csv(tmp_path / "export.csv", [("content", "score"), ("The mice ran, not apps", 2)])
+    ingest.import_reviews(spark, f"{tmp_path}/export.csv", f"{tmp_path}/tables")
+    normalised = preprocess_table(spark, f"{tmp_path}/tables", "reviews", "row_id", "content")
+    assert rows_of(normalised) == [(0, "mouse run not app", 4)]
