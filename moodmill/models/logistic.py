@@ -27,10 +27,9 @@ from moodmill.models.lbfgs import Search, minimise
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-8
 
-# A typical value of p * (1 - p), which relates the Hessian to the features' covariance.
-_TYPICAL_CURVATURE = 0.1
-# Among many features most directions are held by the penalty alone, so variances count for less.
-_WIDE_DISCOUNT = 0.02
+# Typical values of p * (1 - p), which relates the Hessian to the features' covariance. Many
+# features let the model fit most rows closely.
+_NARROW_CURVATURE, _WIDE_CURVATURE = 0.1, 0.002
 _FULL_COVARIANCE_WIDTH = 1024
 
 
@@ -103,8 +102,8 @@ def _start_search(moments: np.ndarray, class_sizes: np.ndarray, costs: np.ndarra
     log_priors = np.log(class_weights[present])
     start[present, 0] = log_priors - log_priors.mean()
 
-    curvature = _TYPICAL_CURVATURE * class_weights.sum()
     mean, products = moments[0] / class_sizes.sum(), moments[1:] / class_sizes.sum()
+    curvature = class_weights.sum() * (_WIDE_CURVATURE if len(products) == 1 else _NARROW_CURVATURE)
     whiten = _whitening(mean, products, curvature)
 
     def precondition(gradient: np.ndarray) -> np.ndarray:
@@ -116,7 +115,7 @@ def _start_search(moments: np.ndarray, class_sizes: np.ndarray, costs: np.ndarra
 
 def _whitening(mean: np.ndarray, products: np.ndarray, curvature: float) -> Callable:
     if len(products) == 1:
-        scale = 1 / (1 + _WIDE_DISCOUNT * curvature * np.maximum(products[0] - mean**2, 0))
+        scale = 1 / (1 + curvature * np.maximum(products[0] - mean**2, 0))
         return lambda gradient: gradient * scale
     # The small addition keeps the matrix positive where centring cancels most digits.
     covariance = products - np.outer(mean, mean) + 1e-12 * np.diag(products.diagonal())
