@@ -26,6 +26,7 @@ from moodmill.sources.files import SharedPath
 BROADCAST_BYTES = 64 << 20
 JOIN_SALTS = 64
 MAX_TASKS = 200_000
+ROWS_PER_JOIN_KEY = 1_000_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -83,13 +84,29 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def ship_file(spark: SparkSession, location: str) -> str:
+    """Give every executor one copy of a file, and return its name for ``SparkFiles.get``.
+
+    Spark tells shipped files apart by name alone, so the file travels under a new one.
+    """
+    copy = SharedPath(spark, fresh_folder(spark, "shipped"))
+    SharedPath(spark, location).copy_to(copy)
+    spark.sparkContext.addFile(copy.uri())
+    return copy.location.rpartition("/")[2]
+
+
+def task_count(rows: DataFrame) -> int:
+    """As many tasks as a scanned table has, but at least one for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(rows.rdd.getNumPartitions(), MAX_TASKS))
+
+
 def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition a scanned table by its row key, over at least all cores.
 
     Every later explode-and-regroup on that key then runs without another shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(rows.rdd.getNumPartitions(), MAX_TASKS)), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
@@ -134,3 +151,23 @@ class Lookup:
         salts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
         salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(JOIN_SALTS)))
         return salted.join(self.table.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
+
+    def join_spreading_hot_keys(self, rows: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+        """An inner join for a table that grows with the rows, and so cannot be repeated whole.
+
+        Beyond a broadcast, ``rows`` is read twice: keys with very many rows are found first, and
+        only those are salted, each into as many parts as it needs.
+        """
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), on)
+        key = F.xxhash64(*on).alias("_key")
+        counted = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_JOIN_KEY).alias("_parts"))
+        hot = Lookup.measure(checkpointed(counted.where("_parts > 1")), F.lit(16))
+
+        def in_parts(side: DataFrame, salt_by: str, part: str) -> DataFrame:
+            marked = hot.join(side.select("*", key), ["_key"], "left", [salt_by])
+            return marked.fillna(1, ["_parts"]).select(*side.columns, F.expr(part).alias("_part"))
+
+        spread = in_parts(rows, spread_by, f"pmod(xxhash64({spread_by}), _parts)")
+        repeated = in_parts(self.table, "_key", "explode(sequence(0, _parts - 1))")
+        return spread.join(repeated, [*on, "_part"]).drop("_part")

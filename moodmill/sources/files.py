@@ -41,6 +41,18 @@ class SharedPath:
         modified = self._system.getFileStatus(self._path).getModificationTime()
         return f"{self.uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def copy_to(self, target: SharedPath) -> None:
+        """Copy this file to a path that does not exist yet."""
+        delete_source = overwrite = False
+        ends = self._system, self._path, target._system, target._path
+        getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            *ends, delete_source, overwrite, self._system.getConf()
+        )
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from moodmill.cluster import checkpointed
+from moodmill import cluster
+from moodmill.cluster import BROADCAST_BYTES, Lookup, checkpointed
 from moodmill.models.examples import Kind
 from moodmill.plans import corpus, evaluation, features, scoring, text
-from tests.helpers import clusters, examples_from
+from tests.helpers import clusters, examples_from, rows_of
 
 
 def test_checkpoints_go_where_the_session_says(spark, tmp_path):
@@ -28,6 +29,19 @@ def test_lost_blocks_are_rebuilt_exactly(spark):
     np.testing.assert_allclose(sum(after), points.sum(axis=0))
 
 
+def test_a_hot_key_is_joined_whole_but_not_in_one_task(spark, monkeypatch):
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(cluster, "ROWS_PER_JOIN_KEY", 20)
+    rows = as_if_large.range(900).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 50)) AS key")
+    table = rows.select("key").distinct().selectExpr("key", "length(key) AS value")
+    joined = Lookup(table, BROADCAST_BYTES + 1).join_spreading_hot_keys(rows, ["key"], "id")
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+    placed = rows_of(joined.selectExpr("key", "spark_partition_id() AS task"))
+    assert len({task for key, task in placed if key == "hot"}) > 1
+
+
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
     def explain(job) -> str:
