@@ -8,18 +8,29 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.cluster import checkpointed
+from moodmill.cluster import checkpointed, task_count
 
 # Leading hexadecimal digits of a random key that name its bucket: 4,096 even buckets per group.
 _BUCKET_DIGITS = 3
+_KEY_DIGITS = 32
+_SORTED_ROWS = 1_000_000
 
 Quotas = dict[Hashable, int]
 
 
+class _Cut(NamedTuple):
+    """The bucket in which a quota ends, its size, and the place in it of the last row chosen."""
+
+    bucket: str
+    size: int
+    place: int
+
+
 def with_random_rank(
     rows: DataFrame,
     name: str,
@@ -32,9 +43,12 @@ def with_random_rank(
 
     Numbering starts again for each value of ``within``. ``within`` and ``first_by`` must be
     columns with a fixed handful of values, such as classes, which bounds the broadcast offsets.
+    ``rows`` is read twice, so it should be stored or checkpointed.
     """
     bucket = [*within, *first_by, "_bucket"]
-    bucketed = rows.withColumn("_bucket", F.substring(key, 1, _BUCKET_DIGITS))
+    tasks = task_count(rows)
+    too_few_buckets = 16**_BUCKET_DIGITS < 4 * tasks
+    bucketed = rows.withColumn("_bucket", F.substring(key, 1, _BUCKET_DIGITS + too_few_buckets))
     up_to_here = Window.partitionBy(*within).orderBy(*first_by, "_bucket")
     offsets = (
         bucketed.groupBy(*bucket)
@@ -43,7 +57,8 @@ def with_random_rank(
     )
     in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy(key, row_id))
     return (
-        bucketed.withColumn(name, in_bucket)
+        bucketed.repartition(tasks, *bucket)
+        .withColumn(name, in_bucket)
         .join(F.broadcast(offsets), bucket)
         .select(*rows.columns, (F.col("_offset") + F.col(name) - 1).alias(name))
     )
@@ -54,37 +69,51 @@ def among_lowest_keys(
 ) -> Column:
     """A condition that holds for the rows with the lowest random keys of each group.
 
-    ``quotas_for`` turns the sizes of the few groups into the numbers of rows to choose. Only
-    the bucket in which a quota ends is sorted, to find the last chosen key; the rows themselves
-    are never shuffled.
+    ``quotas_for`` turns the sizes of the few groups into the numbers of rows to choose. The bucket
+    in which a quota ends is divided until it is small, and only then sorted to find the last
+    chosen key; the rows themselves are never shuffled.
     """
-    keys = rows.select(
-        group.alias("group"), key.alias("key"), F.substring(key, 1, _BUCKET_DIGITS).alias("bucket")
-    )
-    buckets = defaultdict(list)
-    for value, bucket, size in sorted(keys.groupBy("group", "bucket").count().collect()):
-        buckets[value].append((bucket, size))
-    sizes = {value: sum(size for _, size in counted) for value, counted in buckets.items()}
-
-    last_place = F.lit(None).cast("bigint")
-    for value, remaining in quotas_for(sizes).items():
-        for bucket, size in buckets[value]:
-            if 0 < remaining <= size:
-                here = (F.col("group") == value) & (F.col("bucket") == bucket)
-                last_place = F.when(here, remaining).otherwise(last_place)
-            remaining -= size
-    last_keys = (
-        keys.where(last_place.isNotNull())
-        .withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("key")))
-        .where(F.col("place") == last_place)
-    )
-
+    keys, digits = rows.select(group.alias("group"), key.alias("key")), _BUCKET_DIGITS
+    buckets = _bucket_sizes(keys, digits)
+    quotas = quotas_for({value: sum(sizes.values()) for value, sizes in buckets.items()})
+    cuts = {value: _cut_at(quota, buckets[value]) for value, quota in quotas.items() if quota}
+    while digits < _KEY_DIGITS and any(cut.size > _SORTED_ROWS for cut in cuts.values()):
+        digits += _BUCKET_DIGITS
+        buckets = _bucket_sizes(_in_cut_buckets(keys, cuts), digits)
+        cuts = {value: _cut_at(cut.place, buckets[value]) for value, cut in cuts.items()}
+
+    place = F.row_number().over(Window.partitionBy("group").orderBy("key"))
+    last_keys = _in_cut_buckets(keys, cuts).withColumn("place", place).where("place = last_place")
     last_key = F.lit("")
     for row in last_keys.collect():
         last_key = F.when(group == row.group, row.key).otherwise(last_key)
     return key <= last_key
 
 
+def _bucket_sizes(keys: DataFrame, digits: int) -> dict[Hashable, dict[str, int]]:
+    """Per group, the rows under each beginning of a key, in the order of the keys."""
+    counted, sizes = keys.groupBy("group", F.substring("key", 1, digits)).count(), defaultdict(dict)
+    for value, bucket, size in sorted(counted.collect()):
+        sizes[value][bucket] = size
+    return sizes
+
+
+def _cut_at(place: int, sizes: dict[str, int]) -> _Cut:
+    for bucket, size in sizes.items():
+        if place <= size:
+            return _Cut(bucket, size, place)
+        place -= size
+    raise ValueError("A quota exceeds the size of its group")
+
+
+def _in_cut_buckets(keys: DataFrame, cuts: dict[Hashable, _Cut]) -> DataFrame:
+    last_place = F.lit(None).cast("bigint")
+    for value, cut in cuts.items():
+        here = (F.col("group") == value) & F.col("key").startswith(cut.bucket)
+        last_place = F.when(here, cut.place).otherwise(last_place)
+    return keys.withColumn("last_place", last_place).where("last_place IS NOT NULL")
+
+
 def in_ranges(rows: DataFrame, within: Sequence[str], order: Column) -> DataFrame:
     """Add ``range_no``, which cuts the sorted rows into consecutive pieces of similar size."""
     ranged = rows.repartitionByRange(*within, order)

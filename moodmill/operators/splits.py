@@ -47,12 +47,16 @@ def with_split(
 
 def with_fold(rows: DataFrame, row_id: str = "row_id", seed: int = SEED) -> DataFrame:
     """Add ``fold``: train rows are dealt out in turn, class after class; test rows stay apart."""
-    train = rows.where("split = 'train'").withColumn("_class", class_id("label"))
     ranked = with_random_rank(
-        train, "_turn", random_key("fold", row_id, seed=seed), row_id, first_by=["_class"]
+        rows.withColumn("_class", class_id("label")),
+        "_turn",
+        random_key("fold", row_id, seed=seed),
+        row_id,
+        within=["split"],
+        first_by=["_class"],
     )
-    dealt = ranked.select(*rows.columns, (F.col("_turn") % len(CV_FOLDS)).cast("int").alias("fold"))
-    return dealt.unionByName(rows.where("split = 'test'").withColumn("fold", F.lit(TEST_FOLD)))
+    fold = f"if(split = 'train', int(_turn % {len(CV_FOLDS)}), {TEST_FOLD}) AS fold"
+    return ranked.select(*rows.columns, F.expr(fold))
 
 
 def rotate(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
