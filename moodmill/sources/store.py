@@ -8,6 +8,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Callable
 
@@ -28,7 +29,7 @@ CSV_OPTIONS = {
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 _MARKER = "_COMPLETE"
-_PART_NAME = re.compile(r"\d{8}-(full|added)(-.+)?")
+_PART_NAME = re.compile(r"\d{8}-(full|added(-.+)?|after-\d{8})")
 
 
 class StoredTable:
@@ -44,17 +45,21 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The subfolders that hold the table's rows now, oldest first."""
-        current = []
+        current, newest_wanted = [], math.inf
         for name in reversed(self._parts()):
-            if self._is_complete(name):
+            number, kind, *detail = name.split("-")
+            if int(number) <= newest_wanted and self._is_complete(name):
                 current.append(f"{self.folder.location}/{name}")
-                if name.endswith("-full"):
-                    break
+                if kind != "added":
+                    newest_wanted = int(detail[0]) if kind == "after" else 0
         return current[::-1]
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows, read with ``schema`` or else with the one they were written with."""
-        folders = self.current_folders()
+    def read(self, schema: StructType | str | None = None, skipped: int = 0) -> DataFrame:
+        """The current rows, read with ``schema`` or else with the one they were written with.
+
+        ``skipped`` leaves out that many of the oldest subfolders.
+        """
+        folders = self.current_folders()[skipped:]
         if not folders:
             raise FileNotFoundError(f"No complete table in {self.folder.location}")
         if schema is None:
@@ -63,9 +68,16 @@ class StoredTable:
         options = _FORMAT_OPTIONS[self.file_format]
         return self.spark.read.load(folders, self.file_format, schema, **options)
 
-    def replace(self, rows: DataFrame) -> StoredTable:
-        """Make ``rows`` the whole table. Until they are written, the older rows stay current."""
-        self._write(rows, "full")
+    def replace(self, rows: DataFrame, kept: int = 0) -> StoredTable:
+        """Put ``rows`` in place of the whole table, or of all but its ``kept`` oldest subfolders.
+
+        Until they are written, the older rows stay current.
+        """
+        kind = "full"
+        if kept:
+            last_kept = self.current_folders()[kept - 1].rpartition("/")[2]
+            kind = f"after-{last_kept.partition('-')[0]}"
+        self._write(rows, kind)
         return self
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
@@ -99,8 +111,9 @@ class KeyedTable:
     """A stored table with one row per key, updated at a cost that follows the batch size.
 
     ``combine`` reduces rows with equal keys to one and must not care how rows were grouped
-    before. Batches are reduced and stored on their own and combined when the table is read;
-    after ``max_parts`` of them the table is rewritten in one piece.
+    before. Batches are reduced and stored on their own and combined when the table is read.
+    Beyond ``max_parts``, the newer parts are merged. A part that is over twice as large as all
+    newer ones together stays as it is, so small batches never cause a large table's rewrite.
     """
 
     def __init__(
@@ -121,6 +134,10 @@ class KeyedTable:
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> KeyedTable:
         """Fold ``batch`` in. Give a ``batch_id`` where applying it twice would count it twice."""
         self.stored.add(self.combine(batch), batch_id)
-        if len(self.stored.current_folders()) > self.max_parts:
-            self.stored.replace(self.read())
+        folders = self.stored.current_folders()
+        if len(folders) > self.max_parts:
+            sizes, kept = [SharedPath(self.stored.spark, part).size() for part in folders], 0
+            while kept < self.max_parts - 1 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+                kept += 1
+            self.stored.replace(self.combine(self.stored.read(skipped=kept)), kept)
         return self

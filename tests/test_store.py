@@ -37,6 +37,19 @@ def test_batches_count_once_even_after_compaction(spark, tmp_path):
     assert len(table.stored.current_folders()) == 2
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(
+        spark, tmp_path, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2
+    )
+    batch_sizes = [20_000, 1, 2, 3, 4, 30_000]
+    for batch_id, size in enumerate(batch_sizes):
+        table.upsert(spark.range(size).selectExpr("id", "1L AS n"), batch_id)
+        oldest, *newer = table.stored.current_folders()
+        assert oldest.endswith("-full" if size == 30_000 else "-added-0") and len(newer) <= 1
+        so_far = batch_sizes[: batch_id + 1]
+        assert table.read().selectExpr("count(*)", "sum(n)").first() == (max(so_far), sum(so_far))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_types_and_empty_tables_survive(spark, tmp_path, file_format):
     rows = small_table(spark, [(' {"a": 1},\n', 0.1 + 0.2, None)], "text string, x double, n int")
