@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moodmill.cluster import ship_library
+from moodmill.cluster import MAX_TASKS, ship_library
 from moodmill.linalg.rows import rows_from_arrow
 
 BLOCK_ROWS = 8192
+_BLOCK_VALUES = 8_000_000
 _TASK_ROWS = 16 * BLOCK_ROWS
 _TASK_VALUES = 3_000_000
 _TASKS_FOR_SPEED = 8
@@ -90,11 +91,16 @@ def _blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             pending[fold].append(
                 Block(fold, own["row_id"].to_numpy(), classes, rows_from_arrow(own))
             )
-            if sum(len(part.row_ids) for part in pending[fold]) >= BLOCK_ROWS:
+            if _is_full(pending[fold]):
                 yield Block.stack(pending.pop(fold))
     yield from map(Block.stack, pending.values())
 
 
+def _is_full(parts: list[Block]) -> bool:
+    n_values = sum(part.features.values.size for part in parts)
+    return n_values >= _BLOCK_VALUES or sum(len(part.row_ids) for part in parts) >= BLOCK_ROWS
+
+
 class Blocks:
     """Example rows, cut into blocks and spread over the cluster."""
 
@@ -103,7 +109,14 @@ class Blocks:
         self._tree_depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), 32)))
 
     @classmethod
-    def of(cls, rows: DataFrame, folds: Sequence[int], fold_rows: int, row_values: int) -> Blocks:
+    def of(
+        cls,
+        rows: DataFrame,
+        folds: Sequence[int],
+        fold_rows: int,
+        row_values: int,
+        min_tasks: int = 0,
+    ) -> Blocks:
         """Deal out the rows of ``folds``, each about ``fold_rows`` rows of ``row_values`` numbers.
 
         The folds' first halves are laid end to end, then their second halves, and the line is cut
@@ -112,7 +125,7 @@ class Blocks:
         """
         n_rows = len(folds) * fold_rows
         for_speed = min(math.ceil(n_rows * row_values / _TASK_VALUES), _TASKS_FOR_SPEED)
-        tasks = max(2, for_speed, math.ceil(n_rows / _TASK_ROWS))
+        tasks = min(max(2, min_tasks, for_speed, math.ceil(n_rows / _TASK_ROWS)), MAX_TASKS)
 
         half = "(xxhash64(row_id) & 1)"
         fold_no = f"(array_position(array({', '.join(map(str, folds))}), fold) - 1)"

@@ -99,10 +99,10 @@ class SparseRows:
     def _product(
         self, factors: np.ndarray, source: np.ndarray, target: np.ndarray, size: int
     ) -> np.ndarray:
-        source, target = source.astype(np.intp), target.astype(np.intp)
+        source, target = source.astype(np.intp, copy=False), target.astype(np.intp, copy=False)
         product = np.empty((len(factors), size))
         for line, factor in zip(product, np.ascontiguousarray(factors)):
-            line[:] = np.bincount(target, factor[source] * self.values, size)
+            line[:] = np.bincount(target, factor.take(source) * self.values, size)
         return product
 
 

@@ -21,19 +21,13 @@ from pyspark.sql import functions as F
 from moodmill.cluster import checkpointed
 from moodmill.config import SEED, TEST_FOLD
 from moodmill.functions.text import words
-from moodmill.linalg.blocks import Block, Blocks
+from moodmill.linalg.blocks import Blocks
 from moodmill.linalg.rows import list_array
+from moodmill.models.skip_gram import Learner, train_together
 from moodmill.operators.embeddings import mean_vectors, vector_sum
 
-_NEGATIVES_PER_PAIR = 5
-_NEGATIVES_PER_PASS = 512
-# Words above this share of the corpus count for less, as in word2vec's subsampling.
-_FREQUENT_SHARE = 1e-3
 _WORK_PER_DIMENSION = 16
-_RECTANGLE_PAIRS = 2048
-# Gradients below this size get shorter steps, so that rare words keep short vectors.
-_DAMPING = 5.0
-_START_SCALE, _STEP, _MOMENTUM, _SCALE_MEMORY = 0.02, 0.1, 0.8, 0.9
+_TASK_PAIRS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +78,7 @@ class WordEmbedder:
         """Each word's vector as a word plus its vector as a context (Levy et al., 2015)."""
         fold_of_word, totals = vocabulary["fold"].to_numpy(), vocabulary["n_total"].to_numpy()
         learners = {
-            fold: _Learner(totals[fold_of_word == fold], self.dimensions, self.seed)
+            fold: Learner(totals[fold_of_word == fold], self.dimensions, self.seed)
             for fold in np.unique(fold_of_word).tolist()
         }
         if not learners:
@@ -93,23 +87,26 @@ class WordEmbedder:
         ids = np.arange(len(totals)) - np.searchsorted(fold_of_word, fold_of_word)
         keep = np.concatenate([learner.keep for learner in learners.values()])
         known = vocabulary.append_column("id", pa.array(ids)).append_column("keep", pa.array(keep))
-        rows = self._context_rows(train, train.sparkSession.createDataFrame(known), list(learners))
-        raw_blocks = Blocks.of(
-            rows, list(learners), int(ids.max()) + 1, _WORK_PER_DIMENSION * self.dimensions
-        )
-        with raw_blocks.cached(_in_rectangles) as blocks:
-            for fold, parts in blocks.total(_pair_totals).items():
-                for word_ids, amounts in parts:
-                    learners[fold].as_word[word_ids] = amounts
-            for no in range(self.passes):
-                for fold, parts in _gradients(blocks, learners).items():
-                    learners[fold].ascend(parts, _STEP * (1 - no / self.passes))
+        folds, n_words = list(learners), int(ids.max()) + 1
+        most_pairs = np.minimum(2 * self.window * totals, n_words).sum()
+        tasks = math.ceil(most_pairs / _TASK_PAIRS)
+        rows = self._context_rows(train, train.sparkSession.createDataFrame(known), folds, tasks)
+        contexts = Blocks.of(rows, folds, n_words, _WORK_PER_DIMENSION * self.dimensions, tasks)
+        train_together(contexts, learners, self.passes)
         return list_array(np.hstack([learner.vectors for learner in learners.values()]).sum(axis=0))
 
-    def _context_rows(self, train: DataFrame, known: DataFrame, folds: list[int]) -> DataFrame:
-        """One sparse row of context weights per word; no row is longer than the vocabulary."""
+    def _context_rows(
+        self, train: DataFrame, known: DataFrame, folds: list[int], min_tasks: int
+    ) -> DataFrame:
+        """One sparse row of context weights per word; no row is longer than the vocabulary.
+
+        Pairs with an untrained word are left out before the shuffle, which bounds its keys.
+        """
         texts = train.select("fold", words("clean").alias("words"))
         pairs = texts.select("fold", F.inline(self._nearby_words()))
+        for side in ("word", "context"):
+            pairs = pairs.join(F.broadcast(known.select(F.col("word").alias(side))), side, "semi")
+        tasks = max(min_tasks, train.sparkSession.sparkContext.defaultParallelism)
         both_ways = "stack(2, word, context, context, word) AS (word, context)"
         as_word = known.selectExpr("fold", "word", "id AS row_id", "keep")
         as_context = known.selectExpr("fold", "word AS context", "id", "keep AS keep_context")
@@ -119,7 +116,7 @@ class WordEmbedder:
             .join(F.broadcast(as_word), ["fold", "word"])
             .join(F.broadcast(as_context), ["fold", "context"])
             .selectExpr("fold", "row_id", "id", "float(amount * keep * keep_context) AS weight")
-            .repartition(train.sparkSession.sparkContext.defaultParallelism, "fold", "row_id")
+            .repartition(tasks, "fold", "row_id")
             .groupBy("fold", "row_id")
             .agg(F.expr("sort_array(collect_list(struct(id, weight))) AS near"))
             .selectExpr(
@@ -166,88 +163,3 @@ def _sum_outside(rows: DataFrame, keys: list[str], amount: str, folds: Sequence[
     sums = ", ".join(f"{fold}, sum({amount}) FILTER (WHERE fold != {fold})" for fold in folds)
     summed = rows.groupBy(*keys).agg(F.expr(f"map({sums}) AS sums"))
     return summed.selectExpr(*keys, "explode(sums) AS (fold, amount)").where("amount > 0")
-
-
-class _Learner:
-    """One fold's word vectors and context vectors, improved by Adam with one scale per vector."""
-
-    def __init__(self, counts: np.ndarray, dimensions: int, seed: int):
-        self.random = np.random.default_rng(seed)
-        self.vectors = _START_SCALE * self.random.standard_normal(
-            (2, len(counts), dimensions), np.float32
-        )
-        rarity = _FREQUENT_SHARE * counts.sum() / counts
-        self.keep = np.minimum(1, np.sqrt(rarity) + rarity)
-        self.as_word, self.as_noise = np.zeros(len(counts)), counts**0.75
-        self._drift, self._scale, self._steps = 0, 0, 0
-
-    def negatives(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For both sides, an even sample of the other side and the weight each vector gives it."""
-        shares = [side / max(side.sum(), 1e-30) for side in (self.as_word, self.as_noise)]
-        spots = (np.arange(_NEGATIVES_PER_PASS) + self.random.random()) / _NEGATIVES_PER_PASS
-        drawn = [np.searchsorted(np.cumsum(side)[:-1], spots) for side in shares]
-        weight = _NEGATIVES_PER_PAIR * self.as_word.sum() / _NEGATIVES_PER_PASS
-        return [(drawn[1 - side], (weight * shares[side]).astype(np.float32)) for side in (0, 1)]
-
-    def ascend(self, parts: list[tuple[np.ndarray, np.ndarray]], step: float) -> None:
-        gradient = np.zeros_like(self.vectors)
-        for word_ids, part in parts:
-            gradient[:, word_ids] = part
-        self._steps += 1
-        self._drift += (1 - _MOMENTUM) * (gradient - self._drift)
-        self._scale += (1 - _SCALE_MEMORY) * (
-            (gradient**2).mean(axis=2, keepdims=True) - self._scale
-        )
-        size = np.sqrt(self._scale / (1 - _SCALE_MEMORY**self._steps)) + _DAMPING
-        self.vectors += self._drift * (step / (1 - _MOMENTUM**self._steps) / size)
-
-
-def _in_rectangles(block: Block) -> Block:
-    """Group words by their number of contexts and pad them, so that products can be batched."""
-    pairs, rectangles = block.features, []
-    lengths = np.diff(pairs.offsets)
-    padded = 2 ** np.ceil(np.log2(lengths)).astype(int)
-    for length in np.unique(padded):
-        alike = np.flatnonzero(padded == length)
-        for word in np.array_split(
-            alike, min(len(alike), len(alike) * length // _RECTANGLE_PAIRS + 1)
-        ):
-            is_real = np.arange(length) < lengths[word, None]
-            entries = pairs.offsets[word, None] + np.arange(length) * is_real
-            rectangles.append((word, pairs.indices[entries], pairs.values[entries] * is_real))
-    return block._replace(features=rectangles)
-
-
-def _pair_totals(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(block.row_ids[word], amounts.sum(axis=1)) for word, _, amounts in block.features]
-
-
-def _chance_real(scores: np.ndarray) -> np.ndarray:
-    """The logistic function, shifted by the odds of a real pair against its negatives."""
-    return 0.5 + 0.5 * np.tanh((scores - math.log(_NEGATIVES_PER_PAIR)) / 2)
-
-
-def _gradients(blocks: Blocks, learners: dict[int, _Learner]) -> dict[int, list]:
-    """Counts are symmetric, so a word's row holds all that its two gradients need."""
-    shared = blocks.rdd.context.broadcast(
-        {fold: (learner.vectors, learner.negatives()) for fold, learner in learners.items()}
-    )
-
-    def of_block(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-        vectors, negatives = shared.value[block.fold]
-        gradients = []
-        for side, (drawn, weights) in enumerate(negatives):
-            own, others = vectors[side][block.row_ids], vectors[1 - side]
-            gradient = -weights[block.row_ids, None] * (
-                _chance_real(own @ others[drawn].T) @ others[drawn]
-            )
-            for word, contexts, amounts in block.features:
-                near = others.take(contexts, axis=0)
-                misses = amounts * (1 - _chance_real(np.matvec(near, own[word])))
-                gradient[word] += np.matmul(misses[:, None], near)[:, 0]
-            gradients.append(gradient)
-        return [(block.row_ids, np.stack(gradients))]
-
-    parts = blocks.total(of_block)
-    shared.destroy()
-    return parts
