@@ -90,6 +90,11 @@ class Examples:
         widths = {fold: self.widths[fold] for fold in folds}
         return replace(self, rows=self.rows.where(F.col("fold").isin(*folds)), widths=widths)
 
+    @cached_property
+    def fitting_blocks(self) -> Blocks:
+        """The fitting rows, shuffled into blocks once for all learners of these examples."""
+        return self.blocks()
+
     def blocks(self, rows: DataFrame | None = None, work_per_value: int = 1) -> Blocks:
         """The fitting rows, or the given ones, as NumPy blocks; heavier work gets more tasks."""
         fold_rows = max(map(self.n_fitting, self.widths))

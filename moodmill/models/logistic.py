@@ -49,7 +49,7 @@ class LogisticRegression(AdditiveFamily):
             for fold in sizes
             for no, candidate in enumerate(self.candidates)
         }
-        with examples.blocks().cached() as blocks:
+        with examples.fitting_blocks.cached() as blocks:
             moments = blocks.total(lambda block: _moments(block, widths[block.fold]))
             searches = {
                 (fold, no): _start_search(moments[fold], sizes[fold], cost)

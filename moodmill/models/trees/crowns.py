@@ -17,6 +17,7 @@ from moodmill.models.trees.grove import Grove, TreeRules
 from moodmill.models.trees.histograms import Histogram, Splits, runs
 from moodmill.models.trees.nodes import NONE, Walk, make_roots
 
+# The most nodes that are ever broadcast at one time, at 64 bytes each.
 MAX_CROWN_NODES = 4_000_000
 
 # The rows' cached places are brought up to date this often; in between, tasks follow new splits.
@@ -42,8 +43,52 @@ class _Places(NamedTuple):
     weights: np.ndarray
 
 
-def grow_crowns(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[np.ndarray]:
-    """Each bundle's nodes, once no leaf with more than ``node_rows`` rows can be split."""
+class Wave(NamedTuple):
+    """Bundles and their nodes, among which no leaf of more than ``node_rows`` rows can be split."""
+
+    bundles: list[Bundle]
+    nodes: list[np.ndarray]
+    node_rows: int
+    is_last: bool
+
+
+def grow_crowns(
+    blocks: Blocks, bundles: list[Bundle], node_rows: int, expected_nodes: int
+) -> Iterator[Wave]:
+    """Grow as many trees at a time as can be broadcast, at first going by ``expected_nodes`` each.
+
+    A wave that outgrows the limit starts again with half its trees. A tree that does so alone
+    leaves nodes of twice as many rows to single tasks. Neither changes how the trees come out.
+    """
+    at_once = max(1, MAX_CROWN_NODES // expected_nodes)
+    while True:
+        first, rest = _first_trees(bundles, at_once)
+        n_trees = sum(len(bundle.trees) for bundle in first)
+        if (nodes := _grow_together(blocks, first, node_rows)) is not None:
+            yield Wave(first, nodes, node_rows, is_last=not rest)
+            if not (bundles := rest):
+                return
+        elif n_trees > 1:
+            at_once = n_trees // 2
+        else:
+            node_rows *= 2
+
+
+def _first_trees(bundles: list[Bundle], n_trees: int) -> tuple[list[Bundle], list[Bundle]]:
+    first, rest = [], []
+    for bundle in bundles:
+        taken, left = np.split(bundle.trees, [n_trees])
+        n_trees -= len(taken)
+        for side, trees in ((first, taken), (rest, left)):
+            if len(trees):
+                side.append(bundle._replace(trees=trees))
+    return first, rest
+
+
+def _grow_together(
+    blocks: Blocks, bundles: list[Bundle], node_rows: int
+) -> list[np.ndarray] | None:
+    """Each bundle's nodes, or None if they become too many to broadcast."""
     groves = _plant(blocks, bundles, node_rows)
     while growing := _still_growing(groves):
         known = blocks.rdd.context.broadcast({no: grove.nodes for no, grove in growing.items()})
@@ -52,14 +97,14 @@ def grow_crowns(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[n
                 if growing := _still_growing(groves):
                     _split_once(placed, growing)
         known.destroy()
-    return [grove.nodes for grove in groves]
+    return [grove.nodes for grove in groves] if _fit_broadcast(groves) else None
 
 
 def _plant(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[Grove]:
-    def root_counts(block: Block) -> np.ndarray:
+    def root_counts(block: Block) -> np.ndarray | None:
         of_fold = [bundle for bundle in bundles if bundle.fold == block.fold]
         weights = [rules.row_weights(trees, block.row_ids) for _, rules, trees in of_fold]
-        return np.vstack(weights) @ np.eye(N_CLASSES)[block.classes]
+        return np.vstack(weights) @ np.eye(N_CLASSES)[block.classes] if weights else None
 
     counts, groves = {fold: iter(lines) for fold, lines in blocks.total(root_counts).items()}, []
     for fold, rules, trees in bundles:
@@ -68,12 +113,13 @@ def _plant(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[Grove]
     return groves
 
 
+def _fit_broadcast(groves: list[Grove]) -> bool:
+    return sum(len(grove.nodes) for grove in groves) <= MAX_CROWN_NODES
+
+
 def _still_growing(groves: list[Grove]) -> dict[int, Grove]:
-    if sum(len(grove.nodes) for grove in groves) > MAX_CROWN_NODES:
-        raise MemoryError(
-            f"The trees have over {MAX_CROWN_NODES} large nodes, too many to broadcast; "
-            "limit max_depth or fit fewer trees at a time"
-        )
+    if not _fit_broadcast(groves):
+        return {}
     return {no: grove for no, grove in enumerate(groves) if grove.is_growing}
 
 

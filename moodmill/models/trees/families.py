@@ -20,7 +20,7 @@ from moodmill.config import N_CLASSES
 from moodmill.linalg.rows import list_array
 from moodmill.models.examples import Examples
 from moodmill.models.family import Family, grid
-from moodmill.models.trees.fitted import TASK_ROWS, Crown, FittedTrees, Patch, Subtrees
+from moodmill.models.trees.fitted import TASK_ROWS, Crown, FittedTrees, Patch, Subtrees, over_waves
 from moodmill.models.trees.growth import grow_trees
 from moodmill.models.trees.nodes import NONE, inner_nodes_by
 from moodmill.models.trees.pruning import Lifetimes, split_table, survives
@@ -100,14 +100,17 @@ class _Trees(Family):
 
     def predict(self, model: DataFrame, examples: Examples) -> DataFrame:
         """Probabilities are the mean class shares of the leaves that a row ends in."""
-        trees = FittedTrees(model)
         pruned = any(candidate.get("ccp_alpha") for candidate in self.candidates)
-        lifetimes = Lifetimes(trees, self.max_depths, pruned)
         row = ["fold", "candidate", "row_id", "class_id"]
         schema = "fold int, candidate int, row_id bigint, class_id int, votes array<bigint>"
         sums = [f"sum(votes[{c}])" for c in range(N_CLASSES)]
+
+        def vote(trees: FittedTrees) -> DataFrame:
+            lifetimes = Lifetimes(trees, self.max_depths, pruned)
+            return trees.visit(examples, partial(_count_votes, self.candidates, lifetimes), schema)
+
         return (
-            trees.visit(examples, partial(_count_votes, self.candidates, lifetimes), schema)
+            over_waves(model, vote)
             .groupBy(*row)
             .agg(
                 F.expr(f"array({', '.join(sums)}) AS votes"),
@@ -146,8 +149,11 @@ class DecisionTree(_Trees):
 
     def mean_nodes(self, model: DataFrame) -> list[float]:
         """Each candidate's number of nodes, averaged over the folds."""
-        trees = FittedTrees(model)
-        splits = split_table(trees, Lifetimes(trees, self.max_depths), self.max_depths)
+
+        def splits_of(trees: FittedTrees) -> DataFrame:
+            return split_table(trees, Lifetimes(trees, self.max_depths), self.max_depths)
+
+        splits = over_waves(model, splits_of)
         kept = [
             F.count_if(
                 (F.col("min_leaf") == candidate["min_samples_leaf"])
@@ -156,7 +162,7 @@ class DecisionTree(_Trees):
             )
             for candidate in self.candidates
         ]
-        n_folds = len({crown.fold for crown in trees.crowns.values()})
+        n_folds = model.where("is_crown").select("fold").distinct().count()
         return [1 + 2 * n_splits / max(n_folds, 1) for n_splits in splits.agg(*kept).first()]
 
 

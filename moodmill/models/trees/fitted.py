@@ -10,24 +10,28 @@ from __future__ import annotations
 import io
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed, ship_library
 from moodmill.linalg.blocks import Block, arrow_schema, map_blocks
 from moodmill.linalg.rows import offsets_of, rows_from_arrow
 from moodmill.models.examples import Examples
 from moodmill.models.trees.bins import Bins, EvenBins, QuantileBins
+from moodmill.models.trees.crowns import MAX_CROWN_NODES
 from moodmill.models.trees.histograms import runs
 from moodmill.models.trees.nodes import NONE, Columns, Walk, columns_of
 from moodmill.operators.tiles import Side, cogroup_in_tiles
 
-MODEL_SCHEMA = "fold int, min_leaf int, bundle int, patch int, arrays binary"
+MODEL_SCHEMA = "fold int, min_leaf int, bundle int, patch bigint, arrays binary"
 TASK_ROWS = 65_536
+MAX_CROWN_BYTES = 64 * MAX_CROWN_NODES
 
 
 def pack(**arrays) -> bytes:
@@ -141,12 +145,12 @@ def send_to_patches(
 
     sparse = "indices" in rows.columns
     codes = "indices array<int>, values array<int>" if sparse else "values array<tinyint>"
-    place = "bundle int, patch int, row_id bigint, class_id tinyint, leaves array<int>"
+    place = "bundle int, patch bigint, row_id bigint, class_id tinyint, leaves array<int>"
     return map_blocks(rows, route, f"{place}, {codes}")
 
 
 class FittedTrees:
-    """Distributed access to a table of grown trees."""
+    """Distributed access to one grown tree, or to one of the waves of :func:`over_waves`."""
 
     def __init__(self, model: DataFrame):
         self.spark = model.sparkSession
@@ -183,3 +187,22 @@ class FittedTrees:
         return cogroup_in_tiles(
             Side(visitors, "row_id", TASK_ROWS), Side(parts, "patch", None), ["patch"], run, schema
         )
+
+
+def over_waves(model: DataFrame, work: Callable[[FittedTrees], DataFrame]) -> DataFrame:
+    """All rows that ``work`` gives for a model, with as many crowns at a time as fit a broadcast.
+
+    Each wave's rows are stored before the next wave's crowns are fetched.
+    """
+    sizes = model.where("is_crown").select("bundle", F.length("arrays")).collect()
+    waves, room = [[]], MAX_CROWN_BYTES
+    for bundle, n_bytes in sorted(sizes):
+        if n_bytes > room and waves[-1]:
+            waves.append([])
+            room = MAX_CROWN_BYTES
+        waves[-1].append(bundle)
+        room -= n_bytes
+    if len(waves) == 1:
+        return work(FittedTrees(model))
+    parts = (model.where(F.col("bundle").isin(bundles)) for bundles in waves)
+    return reduce(DataFrame.unionByName, (checkpointed(work(FittedTrees(part))) for part in parts))

@@ -2,23 +2,25 @@
 
 Large nodes are split from histograms that are summed over the cluster. The rows of the small
 nodes below them are then shuffled into patches of bounded size, where one task finishes them.
+Trees whose large nodes are too many to broadcast together are grown and stored in waves.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.cluster import MAX_TASKS, small_table
+from moodmill.cluster import MAX_TASKS, checkpointed, small_table
 from moodmill.linalg.blocks import Block, arrow_schema
 from moodmill.models.examples import Examples
-from moodmill.models.trees.bins import learn_bins
-from moodmill.models.trees.crowns import Bundle, grow_crowns
+from moodmill.models.trees.bins import Bins, learn_bins
+from moodmill.models.trees.crowns import Bundle, Wave, grow_crowns
 from moodmill.models.trees.fitted import (
     MODEL_SCHEMA,
     TASK_ROWS,
@@ -45,41 +47,53 @@ def grow_trees(
 ) -> DataFrame:
     """Grow ``n_trees`` Gini trees for every fold and minimum leaf size, as a model table."""
     spark, widths = examples.spark, examples.widths
-    raw_blocks = examples.blocks()
+    raw_blocks = examples.fitting_blocks
     bins = learn_bins(examples, raw_blocks)
     for_all_cores = spark.sparkContext.defaultParallelism // (len(widths) * len(min_leaves))
-    n_bundles = max(math.ceil(n_trees / _MOST_TREES), min(for_all_cores, n_trees // _FEWEST_TREES))
+    per_fit = max(math.ceil(n_trees / _MOST_TREES), min(for_all_cores, n_trees // _FEWEST_TREES))
     bundles = [
         Bundle(fold, TreeRules(widths[fold], bins[fold].levels, size, max_depth, randomised), trees)
         for fold in examples.class_sizes
         for size in min_leaves
-        for trees in np.array_split(np.arange(n_trees), n_bundles)
+        for trees in np.array_split(np.arange(n_trees), per_fit)
     ]
     # A small forest is shared among tasks by tree, but a single tree has to be shared by node.
     fold_rows = max(map(examples.n_fitting, widths))
     node_rows = max(1, min(task_rows, n_trees * fold_rows // 2))
+    expected_nodes = 1 + min(4 * (fold_rows // node_rows), 2 << int(min(max_depth, 62)))
 
     def by_column(block: Block) -> Block:
         codes = bins[block.fold].encode(block).features
         return block._replace(features=columns_of(codes, widths[block.fold]))
 
+    tables, n_bundles, n_patches = [], 0, 0
     with raw_blocks.cached(by_column) as blocks:
-        grown = grow_crowns(blocks, bundles, node_rows)
-
-    crowns, unfinished, n_patches = {}, {}, 0
-    for no, ((fold, rules, _), nodes) in enumerate(zip(bundles, grown)):
-        is_small_leaf = (nodes["left"] == NONE) & (nodes["counts"].sum(axis=1) <= node_rows)
+        for wave in grow_crowns(blocks, bundles, node_rows, expected_nodes):
+            table, n_patches = _finish_wave(examples, bins, wave, n_bundles, n_patches)
+            tables.append(table if wave.is_last else checkpointed(table))
+            n_bundles += len(wave.bundles)
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _finish_wave(
+    examples: Examples, bins: dict[int, Bins], wave: Wave, first_bundle: int, first_patch: int
+) -> tuple[DataFrame, int]:
+    """The wave's part of the model table, and the first patch number that it leaves unused."""
+    bundles = dict(enumerate(wave.bundles, first_bundle))
+    crowns, unfinished, next_patch = {}, {}, first_patch
+    for (no, (fold, rules, _)), nodes in zip(bundles.items(), wave.nodes):
+        is_small_leaf = (nodes["left"] == NONE) & (nodes["counts"].sum(axis=1) <= wave.node_rows)
         unfinished[no] = is_small_leaf & rules.may_split(nodes)
-        patches = np.full(len(nodes), n_patches)
-        if examples.n_fitting(fold) > node_rows:
-            patches += _pack_leaves(nodes, unfinished[no], node_rows)
+        patches = np.full(len(nodes), next_patch)
+        if examples.n_fitting(fold) > wave.node_rows:
+            patches += _pack_leaves(nodes, unfinished[no], wave.node_rows)
         crowns[no] = Crown(fold, rules.min_leaf, no, rules.width, bins[fold], nodes, patches)
-        n_patches = int(patches.max()) + 1
+        next_patch = int(patches.max()) + 1
 
-    subtrees = _finish_subtrees(examples, bundles, crowns, unfinished, n_patches)
-    tops = small_table(spark, [crown.to_row() for crown in crowns.values()], MODEL_SCHEMA)
+    subtrees = _finish_subtrees(examples, bundles, crowns, unfinished, next_patch - first_patch)
+    tops = small_table(examples.spark, [crown.to_row() for crown in crowns.values()], MODEL_SCHEMA)
     tops = tops.coalesce(1).withColumn("is_crown", F.lit(True))
-    return tops.unionByName(subtrees.withColumn("is_crown", F.lit(False)))
+    return tops.unionByName(subtrees.withColumn("is_crown", F.lit(False))), next_patch
 
 
 def _pack_leaves(nodes: np.ndarray, unfinished: np.ndarray, node_rows: int) -> np.ndarray:
@@ -97,7 +111,7 @@ def _pack_leaves(nodes: np.ndarray, unfinished: np.ndarray, node_rows: int) -> n
 
 def _finish_subtrees(
     examples: Examples,
-    bundles: list[Bundle],
+    bundles: dict[int, Bundle],
     crowns: dict[int, Crown],
     unfinished: dict[int, np.ndarray],
     n_patches: int,
@@ -118,10 +132,12 @@ def _finish_subtrees(
         records = [dict(zip(fields.names, [*place, pack(**part._asdict())])) for part in grown]
         return pa.Table.from_pylist(records, fields)
 
+    tasks = min(max(n_patches, 1), MAX_TASKS)
     return (
         send_to_patches(examples.fitting, crowns, wanted)
-        .repartitionById(min(max(n_patches, 1), MAX_TASKS), "patch")
-        .groupBy("patch")
+        .withColumn("task", F.expr(f"int(patch % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "patch")
         .applyInArrow(finish, MODEL_SCHEMA)
     )
 

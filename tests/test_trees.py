@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from moodmill.functions.labels import class_name
-from moodmill.models.examples import Kind
+from moodmill.models.examples import Examples, Kind
 from moodmill.models.family import grid
-from moodmill.models.trees import crowns
+from moodmill.models.trees import crowns, fitted
 from moodmill.models.trees.adaboost import AdaBoost
 from moodmill.models.trees.families import DecisionTree, RandomForest, node_table
 from moodmill.models.trees.gradient_boosting import GradientBoosting
@@ -103,6 +103,29 @@ def test_forest_learns_and_does_not_depend_on_task_size(spark, kind, monkeypatch
     assert np.mean(in_tasks.argmax(axis=1) == classes[300:]) > 0.8
 
 
+@pytest.mark.parametrize(
+    "family",
+    [
+        RandomForest({"n_estimators": 4, "min_samples_leaf": 2}, task_rows=120),
+        DecisionTree({"ccp_alpha": 0.004, "min_samples_leaf": 2}, task_rows=30),
+    ],
+    ids=["fewer trees at a time", "larger patches"],
+)
+def test_trees_too_large_to_broadcast_together_predict_the_same(counts, monkeypatch, family):
+    two_folds, max_nodes = Examples.side_by_side([counts, counts]), 20
+
+    def crown_sizes(model) -> list[int]:
+        return [len(crown.nodes) for crown in fitted.FittedTrees(model).crowns.values()]
+
+    at_once = family.fit(two_folds)
+    expected = rows_of(family.predict(at_once, two_folds))
+    monkeypatch.setattr(crowns, "MAX_CROWN_NODES", max_nodes)
+    monkeypatch.setattr(fitted, "MAX_CROWN_BYTES", 64 * max_nodes)
+    in_waves = family.fit(two_folds)
+    assert max(crown_sizes(in_waves)) <= max_nodes < max(crown_sizes(at_once))
+    assert rows_of(family.predict(in_waves, two_folds)) == expected
+
+
 def test_adaboost_equals_the_textbook_loop(counts):
     stumps = brute_force.adaboost(COUNTS[TRAIN], CLASSES[TRAIN], 25, 1.0)
     accuracies = [
