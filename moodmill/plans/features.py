@@ -21,6 +21,7 @@ from moodmill.models.representations import TFIDF
 from moodmill.models.svd import truncated_svd
 from moodmill.models.word2vec import WordEmbedder
 from moodmill.operators import profiles
+from moodmill.operators.contextual import WINDOW_TOKENS, contextual_vectors_of_copies
 from moodmill.operators.embeddings import mean_vectors, word_counts
 from moodmill.operators.vocabulary import term_counts, with_terms
 from moodmill.plans.workspace import Workspace
@@ -106,6 +107,18 @@ def trained_document_vectors(
     return mean_vectors(texts, embedder.fit(workspace.prepared), embedder.dimensions)
 
 
+def contextual_document_vectors(
+    spark: SparkSession, data_dir: str, model_dir: str, window: int = WINDOW_TOKENS
+) -> DataFrame:
+    """Represent every raw review by the mean of a transformer's contextual token vectors.
+
+    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``. The texts are not cleaned, because
+    such a model draws on stop words and punctuation. Returns ``row_id, n_tokens, embedding``.
+    """
+    reviews = Workspace(spark, data_dir).read("reviews", "row_id", "content")
+    return contextual_vectors_of_copies(reviews, "row_id", "content", model_dir, window)
+
+
 def svd_explained_variance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
