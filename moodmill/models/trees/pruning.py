@@ -239,6 +239,7 @@ def pruning_path(model: DataFrame, examples: Examples) -> DataFrame:
     )
     left = {amount: F.col(f"total_{amount}") - F.col(f"running_{amount}") for amount in amounts}
     root_impurity = 1 - float(((root / max(root.sum(), 1)) ** 2).sum())
+    train_correct = left["train_gain"] + float(root.max())
     test_correct = left["test_gain"] + test_sizes.get(int(root.argmax()), 0)
     return with_running_totals(steps, [], F.col("level"), ["steps", *amounts]).select(
         F.expr("int(running_steps - 1) AS step"),
@@ -246,8 +247,6 @@ def pruning_path(model: DataFrame, examples: Examples) -> DataFrame:
         "ccp_alpha",
         (1 + 2 * left["splits"]).alias("n_nodes"),
         (root_impurity - left["fall_in_cost"]).alias("total_impurity"),
-        ratio(
-            left["train_gain"] + float(root.max()), F.lit(float(root.sum()))
-        ).alias("train_accuracy"),
+        ratio(train_correct, F.lit(float(root.sum()))).alias("train_accuracy"),
         ratio(test_correct, F.lit(sum(test_sizes.values()))).alias("test_accuracy"),
     )

@@ -59,10 +59,8 @@ def gaussian_nb_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Classify the test reviews with Gaussian naive Bayes on mean pre-trained word vectors."""
-    workspace, family = (
-        Workspace(spark, data_dir, work_dir),
-        GaussianNaiveBayes({"var_smoothing": 1e-9}),
-    )
+    workspace = Workspace(spark, data_dir, work_dir)
+    family = GaussianNaiveBayes({"var_smoothing": 1e-9})
     examples = workspace.pretrained.examples(workspace.prepared, [TEST_FOLD])
     return family.predict(family.fit(examples), examples).select(
         "row_id",
@@ -137,10 +135,8 @@ def random_forest_predictions(
 
 def adaboost_rounds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Boost 200 one-split trees on word counts; list each rule, its vote and the test accuracy."""
-    workspace, family = (
-        Workspace(spark, data_dir, work_dir),
-        AdaBoost({"learning_rate": 1.0, "n_estimators": 200}),
-    )
+    workspace = Workspace(spark, data_dir, work_dir)
+    family = AdaBoost({"learning_rate": 1.0, "n_estimators": 200})
     stumps = family.round_table(workspace.final_examples(BOW))
     return with_terms(stumps, workspace.train_vocabulary).select(
         "round_no",
