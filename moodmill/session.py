@@ -26,7 +26,6 @@ def start_session(
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", memory)
-            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         )
     spark = builder.config(map=settings or {}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
