@@ -152,22 +152,31 @@ class Lookup:
         salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(JOIN_SALTS)))
         return salted.join(self.table.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
 
-    def join_spreading_hot_keys(self, rows: DataFrame, on: list[str], spread_by: str) -> DataFrame:
-        """An inner join for a table that grows with the rows, and so cannot be repeated whole.
+    def join_spreading_hot_keys(
+        self,
+        rows: DataFrame,
+        on: list[str],
+        spread_by: str,
+        rows_per_key: int | None = None,
+        how: str = "inner",
+    ) -> DataFrame:
+        """A join for a table that grows with the rows, and so cannot be repeated whole.
 
         Beyond a broadcast, ``rows`` is read twice: keys with very many rows are found first, and
-        only those are salted, each into as many parts as it needs.
+        only those are salted, each into as many parts as it needs. ``spread_by`` names the
+        columns, separated by commas, that tell the rows of a key apart.
         """
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), on)
+            return rows.join(F.broadcast(self.table), on, how)
         key = F.xxhash64(*on).alias("_key")
-        counted = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_JOIN_KEY).alias("_parts"))
+        parts = F.ceil(F.count("*") / (rows_per_key or ROWS_PER_JOIN_KEY))
+        counted = rows.groupBy(key).agg(parts.alias("_parts"))
         hot = Lookup.measure(checkpointed(counted.where("_parts > 1")), F.lit(16))
 
         def in_parts(side: DataFrame, salt_by: str, part: str) -> DataFrame:
-            marked = hot.join(side.select("*", key), ["_key"], "left", [salt_by])
+            marked = hot.join(side.select("*", key), ["_key"], "left", salt_by.split(", "))
             return marked.fillna(1, ["_parts"]).select(*side.columns, F.expr(part).alias("_part"))
 
         spread = in_parts(rows, spread_by, f"pmod(xxhash64({spread_by}), _parts)")
         repeated = in_parts(self.table, "_key", "explode(sequence(0, _parts - 1))")
-        return spread.join(repeated, [*on, "_part"]).drop("_part")
+        return spread.join(repeated, [*on, "_part"], how).drop("_part")

@@ -15,9 +15,21 @@ def spark():
     session.stop()
 
 
+def _supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    """Tables large enough to judge the quality of models."""
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
