@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from moodmill.cluster import MAX_TASKS, task_count
 from moodmill.llm.frames import Batches, map_batches, pieces, settled, sorted_groups
 from moodmill.llm.ragged import Ragged, offsets_of, run_starts
-from moodmill.llm.words import shingle_sets
+from moodmill.llm.words import scramble, shingle_sets
 
 # The shingles that one task counts at a time.
 BLOCK_SHINGLES = 1 << 20
@@ -27,6 +27,9 @@ BLOCK_SHINGLES = 1 << 20
 # In screening, a set shows this share of its shingles beyond those that a link must touch.
 _EXTRA_SHARE = Fraction(1, 12)
 
+# Some of a set's shown shingles that are shared. Only the set's first tally has its size.
+_TALLY = np.dtype([("id", np.int64), ("size", np.int32), ("shared", np.int32)])
+
 
 def times_up(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
@@ -55,42 +58,56 @@ def screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         """Settle what a block shares within itself, and send the rest to the buckets."""
         for ids, sizes, lengths, shingles in _in_blocks(prefixes(batches)):
             order = np.argsort(shingles)
-            owners = np.repeat(np.arange(len(ids)), lengths)[order]
+            owners = np.repeat(np.arange(len(ids)), lengths)
             firsts = run_starts(shingles[order])
             alone = np.diff(firsts, append=len(order)) == 1
-            shared = lengths - np.bincount(owners[firsts[alone]], minlength=len(ids))
-            needed = np.maximum(1, extra(times_up(sizes, threshold)))
-            nothing = [pa.nulls(len(ids))] * 4
-            yield [(ids % buckets).astype(np.int32), ids, sizes, needed, shared, *nothing]
-
             lone, common = np.sort(order[firsts[alone]]), shingles[order[firsts[~alone]]]
-            asked, askers = _by_bucket(buckets, shingles[lone], np.repeat(ids, lengths)[lone])
+            shared = lengths - np.bincount(owners[lone], minlength=len(ids))
+
+            asked, askers = _by_bucket(buckets, shingles[lone], ids[owners[lone]])
             runs = np.union1d(run_starts(askers.values), askers.offsets)
             cuts = np.searchsorted(runs, askers.offsets)
             parcels = (
+                tallies(ids, sizes, shared),
                 asked,
                 Ragged(askers.values[runs[:-1]], cuts),
                 Ragged(np.diff(runs).astype(np.int32), cuts),
                 *_by_bucket(buckets, common),
             )
-            nothing = [pa.nulls(buckets)] * 4
-            yield [range(buckets), *nothing, *(parcel.to_binary() for parcel in parcels)]
+            yield [range(buckets), *map(Ragged.to_binary, parcels)]
+
+    def tallies(ids: np.ndarray, sizes: np.ndarray, shared: np.ndarray) -> Ragged:
+        records = np.rec.fromarrays([ids, sizes, shared], dtype=_TALLY)
+        return _by_bucket(buckets, scramble(ids), records)[1]
 
     def credit(batches: Batches) -> Iterator[list]:
+        """Count each set's shingles that others show too, for the bucket that owns its id."""
         for rows in sorted_groups(batches, "bucket"):
-            yield rows.select(["id", "n_shingles", "needed", "shared"]).drop_null().columns
+            yield [rows["bucket"], rows["tallies"]]
             asked = _unpacked(rows["asked"])
             counts = _totals(np.concatenate([asked, _unpacked(rows["common"])]))
             askers = np.repeat(_unpacked(rows["askers"]), _unpacked(rows["runs"], np.int32))
             ids, shared = np.unique(askers[counts[: len(asked)] > 1], return_counts=True)
-            yield [ids, pa.nulls(len(ids)), pa.nulls(len(ids)), shared]
-
-    tally = "id bigint, n_shingles bigint, needed bigint, shared bigint"
-    parcel = "asked binary, askers binary, runs binary, common binary"
-    posted = map_batches(texts, post, f"bucket int, {tally}, {parcel}")
-    may_link = (F.sum("shared") >= F.min("needed")).alias("may_link")
-    credited = map_batches(_dealt(posted, buckets, "bucket"), credit, tally)
-    return settled(credited.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), may_link))
+            yield [range(buckets), tallies(ids, np.zeros_like(ids), shared).to_binary()]
+
+    def judge(batches: Batches) -> Iterator[list]:
+        for rows in sorted_groups(batches, "bucket"):
+            records = _unpacked(rows["tallies"], _TALLY)
+            ids, owners = np.unique(records["id"], return_inverse=True)
+            sized = np.flatnonzero(records["size"])
+            sizes, n_shingles = records["size"][sized].astype(np.int64), np.zeros_like(ids)
+            np.maximum.at(n_shingles, owners[sized], sizes)
+            shared = np.bincount(owners, records["shared"])[owners[sized]]
+            enough = shared >= extra(times_up(sizes, threshold))
+            yield [ids, n_shingles, np.bincount(owners[sized], enough, len(ids)) > 0]
+
+    tallied = "bucket int, tallies binary"
+    posted = map_batches(
+        texts, post, f"{tallied}, asked binary, askers binary, runs binary, common binary"
+    )
+    credited = map_batches(_dealt(posted, buckets, "bucket"), credit, tallied)
+    verdict = "id bigint, n_shingles bigint, may_link boolean"
+    return settled(map_batches(_dealt(credited, buckets, "bucket"), judge, verdict))
 
 
 def shared_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
