@@ -17,7 +17,6 @@ from moodmill.cluster import Lookup, checkpointed, ship_library
 from moodmill.llm.ragged import bounded_slices
 
 PIECE_SIZE = 1 << 19
-GROUP_SALTS = 1024
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -155,11 +154,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each row totals of its group, given as ``name=(F.min | F.max | F.sum, value)``.
 
-    Unlike a window, this never brings a group together: its rows are dealt over salts by
-    ``spread_by``, and only one subtotal per salt meets the others. ``key`` must not be null.
-    ``rows`` is read twice.
+    Unlike a window, this never brings a group together: ``spread_by`` deals its rows over as many
+    salts as a shuffle has partitions, and only one subtotal per salt meets the others. ``key`` must
+    not be null. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_SALTS)))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     subtotals = salted.groupBy(key, "_salt").agg(
         *[total(value).alias(name) for name, (total, value) in totals.items()]
     )
