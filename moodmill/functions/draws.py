@@ -5,11 +5,18 @@ Such draws do not depend on partitioning or row order, and a retried task repeat
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodmill.config import SEED
 
+MAX_BOOTSTRAP_WEIGHT = 15
+
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_BOOTSTRAP_WEIGHT)])
+
 
 def random_key(purpose: str, *key: Column | str, seed: int = SEED) -> Column:
     """A uniformly spread sort key: the hexadecimal MD5 of ``seed:purpose:key``."""
@@ -21,3 +28,21 @@ def random_fraction(purpose: str, *key: Column | str, seed: int = SEED) -> Colum
     digits = 13
     drawn = F.conv(F.substring(random_key(purpose, *key, seed=seed), 1, digits), 16, 10)
     return drawn.cast("double") / float(16**digits)
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, which spreads every bit of an integer over all 64, one to one."""
+    keys = keys.astype(np.uint64)
+    keys ^= keys >> np.uint64(30)
+    keys *= np.uint64(0xBF58476D1CE4E5B9)
+    keys ^= keys >> np.uint64(27)
+    keys *= np.uint64(0x94D049BB133111EB)
+    keys ^= keys >> np.uint64(31)
+    return keys
+
+
+def bootstrap_weights(seed: int, samples: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+    """How often each numbered sample has each row: Poisson draws, which need no coordination."""
+    sample_keys = scramble(samples.astype(np.uint64) + np.uint64(seed << 32))
+    uniform = scramble(scramble(row_ids) ^ sample_keys[:, None]) / 2.0**64
+    return np.searchsorted(_POISSON_CDF, uniform).astype(np.int8)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed
-from moodmill.config import N_CLASSES
+from moodmill.config import N_CLASSES, SEED
 from moodmill.linalg.blocks import Blocks
 
 # The constant feature, with value 1, that carries priors and intercepts.
@@ -36,19 +36,20 @@ class Examples:
 
     ``rows`` has the columns ``fold`` (which fit), ``held_out`` (predicted rather than learned
     from), ``row_id``, ``class_id``, ``values`` and, for sparse kinds, ``indices``. ``widths``
-    gives each fold's number of features.
+    gives each fold's number of features, and ``seed`` decides the learners' random choices.
     """
 
     rows: DataFrame
     widths: dict[int, int]
     kind: Kind
+    seed: int = SEED
 
-    @classmethod
-    def side_by_side(cls, variants: Sequence[Examples]) -> Examples:
+    @staticmethod
+    def side_by_side(variants: Sequence[Examples]) -> Examples:
         """Combine single-fold variants of one kind, numbered from 0, to fit them together."""
         rows = [each.rows.withColumn("fold", F.lit(no)) for no, each in enumerate(variants)]
         widths = {no: each.width for no, each in enumerate(variants)}
-        return cls(reduce(DataFrame.unionByName, rows), widths, variants[0].kind)
+        return replace(variants[0], rows=reduce(DataFrame.unionByName, rows), widths=widths)
 
     @property
     def spark(self) -> SparkSession:

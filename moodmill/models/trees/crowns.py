@@ -9,11 +9,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 
 from moodmill.config import N_CLASSES
 from moodmill.linalg.blocks import Block, Blocks
-from moodmill.models.trees.grove import Grove, TreeRules
+from moodmill.models.trees.grove import Frontier, Grove, TreeRules
 from moodmill.models.trees.histograms import Histogram, Splits, runs
 from moodmill.models.trees.nodes import NONE, Walk, make_roots
 
@@ -22,6 +22,7 @@ MAX_CROWN_NODES = 4_000_000
 
 # The rows' cached places are brought up to date this often; in between, tasks follow new splits.
 _REFRESH_EVERY = 16
+_REFRESHES_PER_CHECKPOINT = 8
 _SPARE_NODES = 1_000_000
 _CELLS_PER_REDUCER = 1 << 18
 _FAN_IN = 256
@@ -36,13 +37,20 @@ class Bundle(NamedTuple):
 
 
 class _Places(NamedTuple):
-    """Where a block's rows stood in a bundle's trees when these had ``n_nodes`` nodes."""
+    """Where a block's rows stand in a bundle's trees, and how often each tree has them."""
 
-    n_nodes: int
     chains: np.ndarray
     weights: np.ndarray
 
 
+class _News(NamedTuple):
+    """The splits that a bundle has made since its rows were last placed, and its open leaves."""
+
+    splits: np.ndarray
+    n_nodes: int
+    frontier: Frontier
+
+
 class Wave(NamedTuple):
     """Bundles and their nodes, among which no leaf of more than ``node_rows`` rows can be split."""
 
@@ -89,14 +97,27 @@ def _grow_together(
     blocks: Blocks, bundles: list[Bundle], node_rows: int
 ) -> list[np.ndarray] | None:
     """Each bundle's nodes, or None if they become too many to broadcast."""
-    groves = _plant(blocks, bundles, node_rows)
+    groves, placed = _plant(blocks, bundles, node_rows), blocks.rdd.map(_unplaced)
+    placed_up_to, stored, step = [0] * len(groves), None, 0
     while growing := _still_growing(groves):
-        known = blocks.rdd.context.broadcast({no: grove.nodes for no, grove in growing.items()})
-        with blocks.cached(partial(_place_rows, bundles, known)) as placed:
-            for _ in range(_REFRESH_EVERY):
-                if growing := _still_growing(groves):
-                    _split_once(placed, growing)
-        known.destroy()
+        news = blocks.rdd.context.broadcast(
+            {no: _news_of(grove, placed_up_to[no]) for no, grove in growing.items()}
+        )
+        moved = placed.map(partial(_move_rows, bundles, news))
+        if refreshes := step % _REFRESH_EVERY == 0:
+            placed = moved.persist(StorageLevel.MEMORY_AND_DISK)
+            placed_up_to = [len(grove.nodes) for grove in groves]
+            if step and step % (_REFRESH_EVERY * _REFRESHES_PER_CHECKPOINT) == 0:
+                placed.checkpoint()
+        _split_once(moved, news, growing)
+        # The news of a refresh stay available, for they rebuild the places of a lost executor.
+        if not refreshes:
+            news.destroy()
+        elif stored:
+            stored.unpersist()
+        stored, step = placed, step + 1
+    if stored:
+        stored.unpersist()
     return [grove.nodes for grove in groves] if _fit_broadcast(groves) else None
 
 
@@ -123,50 +144,60 @@ def _still_growing(groves: list[Grove]) -> dict[int, Grove]:
     return {no: grove for no, grove in enumerate(groves) if grove.is_growing}
 
 
-def _place_rows(bundles: list[Bundle], known: Broadcast, block: Block) -> Block:
-    places = {}
-    for no, nodes in known.value.items():
+def _news_of(grove: Grove, n_known: int) -> _News:
+    nodes = grove.nodes
+    return _News(nodes.compress(nodes["left"] >= n_known), len(nodes), grove.frontier)
+
+
+def _unplaced(block: Block) -> Block:
+    return block._replace(features=(block.features, {}))
+
+
+def _move_rows(bundles: list[Bundle], news: Broadcast, block: Block) -> Block:
+    """Take the block's rows from their last places, or from the roots, along the new splits."""
+    (columns, before), places = block.features, {}
+    for no, (splits, n_nodes, _) in news.value.items():
         fold, rules, trees = bundles[no]
-        if fold == block.fold:
+        if fold != block.fold:
+            continue
+        if no in before:
+            chains, weights = before[no]
+        else:
             weights = rules.row_weights(trees, block.row_ids)
-            roots = np.where(weights > 0, np.arange(len(trees))[:, None], NONE)
-            walk = Walk(block.features, roots, len(nodes))
-            walk.catch_up(nodes)
-            chains = walk.chains.astype(np.min_scalar_type(-len(nodes)))
-            places[no] = _Places(len(nodes), chains, weights.ravel())
-    return block._replace(features=(block.features, places))
+            chains = np.where(weights > 0, np.arange(len(trees))[:, None], NONE)
+        walk = Walk(columns, chains, n_nodes)
+        walk.catch_up(splits)
+        places[no] = _Places(walk.chains.astype(np.min_scalar_type(-n_nodes)), weights)
+    return block._replace(features=(columns, places))
 
 
-def _count(groves: Broadcast, block: Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
+def _count(news: Broadcast, block: Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
     """The block's histograms, cut between nodes into pieces that are summed separately."""
     columns, places = block.features
-    for no in places.keys() & groves.value.keys():
-        grove, (n_nodes, chains, weights) = groves.value[no], places[no]
-        walk = Walk(columns, chains, len(grove.nodes))
-        walk.catch_up(grove.nodes, n_nodes)
-        cells, sums = grove.histogram(walk, np.tile(block.classes, len(grove.trees)), weights)
-        whole_nodes = math.ceil(_CELLS_PER_REDUCER / grove.cells_per_node)
-        piece = cells // (whole_nodes * grove.cells_per_node)
+    for no, (chains, weights) in places.items():
+        _, n_nodes, frontier = news.value[no]
+        members = frontier.cells(Walk(columns, chains, n_nodes))
+        cells, sums = frontier.count(*members, np.tile(block.classes, len(weights)), weights.ravel())
+        whole_nodes = math.ceil(_CELLS_PER_REDUCER / frontier.cells_per_node)
+        piece = cells // (whole_nodes * frontier.cells_per_node)
         for start, length in zip(*runs(piece)):
             span = slice(start, start + length)
             yield (no, int(piece[start])), Histogram(cells[span], sums[:, span])
 
 
-def _split_once(placed: Blocks, growing: dict[int, Grove]) -> None:
+def _split_once(placed: RDD, news: Broadcast, growing: dict[int, Grove]) -> None:
     """One step for all groves. Histograms meet on the executors; only the splits are collected."""
-    groves = placed.rdd.context.broadcast(growing)
-    histograms = placed.rdd.flatMap(partial(_count, groves))
+    histograms = placed.flatMap(partial(_count, news))
     if histograms.getNumPartitions() > _FAN_IN:
         salted = histograms.mapPartitionsWithIndex(
             lambda task, found: (((key, task // _FAN_IN), part) for key, part in found)
         )
         histograms = salted.reduceByKey(Histogram.merged).map(lambda pair: (pair[0][0], pair[1]))
     summed = histograms.reduceByKey(Histogram.merged)
-    found = summed.map(lambda pair: (pair[0], groves.value[pair[0][0]].choose(pair[1]))).collect()
-    groves.destroy()
+    found = summed.map(lambda pair: (pair[0], news.value[pair[0][0]].frontier.choose(pair[1])))
 
     chosen = defaultdict(list)
-    for (no, _), splits in sorted(found, key=lambda pair: pair[0]):
+    for (no, _), splits in sorted(found.collect(), key=lambda pair: pair[0]):
         chosen[no].append(splits)
     for no, grove in growing.items():
         grove.advance(Splits.stack(chosen[no]))

@@ -1,6 +1,6 @@
 """Trees that grow together, step by step, from histograms counted elsewhere.
 
-All random choices are functions of the seed, the tree, the step and the row id. A tree therefore
+All random choices are functions of the seed, the tree, the node's path and the row id. A tree so
 comes out the same whether its histograms are summed over the cluster or counted in one task.
 """
 
@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
 from moodmill.config import N_CLASSES, SEED
-from moodmill.models.trees.histograms import MAX_ROW_WEIGHT, Histogram, Splits, best_splits
+from moodmill.functions.draws import bootstrap_weights, scramble
+from moodmill.models.trees.feature_draws import Draws
+from moodmill.models.trees.histograms import Histogram, Splits, best_splits
 from moodmill.models.trees.nodes import NODE, NONE, Walk
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_ROW_WEIGHT)])
-
 
 @dataclass(frozen=True)
 class TreeRules:
@@ -46,36 +45,42 @@ class TreeRules:
         return is_mixed & within_limits & (self.width > 0)
 
     def row_weights(self, trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
-        """How often each tree has each row: a Poisson bootstrap, which needs no coordination."""
+        """How often each tree has each row."""
         if not self.randomised:
             return np.ones((len(trees), len(row_ids)), np.int8)
-        tree_keys = _scramble(trees.astype(np.uint64) + np.uint64(self.seed << 32))
-        uniform = _scramble(_scramble(row_ids.astype(np.uint64)) ^ tree_keys[:, None]) / 2.0**64
-        return np.searchsorted(_POISSON_CDF, uniform).astype(np.int8)
+        return bootstrap_weights(self.seed, trees, row_ids)
+
+
+@dataclass(frozen=True)
+class Frontier:
+    """The open leaves of a grove in one step: all that is needed to count and choose splits."""
+
+    rules: TreeRules
+    chains: np.ndarray
+    totals: np.ndarray
+    draws: Draws
 
+    @property
+    def cells_per_node(self) -> int:
+        return self.rules.n_drawn * self.rules.levels
 
-def _scramble(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ keys >> np.uint64(31)
+    def cells(self, walk: Walk) -> tuple[np.ndarray, np.ndarray]:
+        return walk.drawn_cells(self.chains, self.draws, self.rules.levels)
 
+    def count(self, member, cells, classes: np.ndarray, weights: np.ndarray) -> Histogram:
+        n_cells = len(self.chains) * self.cells_per_node
+        return Histogram.count(cells, classes[member], weights[member], n_cells)
 
-@lru_cache(maxsize=64)
-def _cycle_of_draws(rules: TreeRules, trees: tuple[int, ...], cycle: int) -> np.ndarray:
-    """Shuffle the features for each tree and deal them out: (steps, trees, drawn features)."""
-    hands = (rules.cycle_steps, rules.n_drawn)
-    shuffles = (np.random.default_rng([rules.seed, tree, cycle]) for tree in trees)
-    dealt = [np.resize(shuffle.permutation(rules.width), hands) for shuffle in shuffles]
-    return np.sort(np.stack(dealt, axis=1), axis=2)
+    def choose(self, histogram: Histogram) -> Splits:
+        """The best splits of the open leaves, all of whose rows ``histogram`` must have counted."""
+        rules = self.rules
+        return best_splits(histogram, self.totals, rules.n_drawn, rules.levels, rules.min_leaf)
 
 
 class Grove:
-    """Growing trees. In each step every open leaf is offered its tree's next draw of features.
+    """Growing trees. In each step every open leaf is offered its own draw of features.
 
-    Leaves of one tree share the draw of a step, so that it reads few feature columns; along any
-    path from the root each split still has its own. A leaf in which no drawn feature varies
-    waits for the next draw, until it has seen all features.
+    A leaf in which no drawn feature varies draws again in the next step, until it has seen all.
 
     Growth ends when no open leaf has more than ``large_rows`` rows. Smaller leaves are split in
     the same steps, which read their rows anyway, but only until there are ``spare_nodes`` nodes.
@@ -103,36 +108,24 @@ class Grove:
     def is_growing(self) -> bool:
         return self._is_large(self.open).any()
 
-    @property
-    def cells_per_node(self) -> int:
-        return self.rules.n_drawn * self.rules.levels
-
-    def histogram(self, walk: Walk, classes: np.ndarray, weights: np.ndarray) -> Histogram:
-        """Count the members of ``walk``, given their classes and weights, for the open leaves."""
-        return self._count(*self._cells(walk), classes, weights)
-
     def finish(self, walk: Walk, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Grow to the end on a walk of all members, moving them by the cells just counted."""
         while self.is_growing:
-            member, cells = self._cells(walk)
-            splits = self.choose(self._count(member, cells, classes, weights))
+            frontier = self.frontier
+            member, cells = frontier.cells(walk)
+            splits = frontier.choose(frontier.count(member, cells, classes, weights))
             first_cell = (splits.node * self.rules.n_drawn + splits.feature) * self.rules.levels
             above, below, right_child = np.zeros((3, len(self.open)), cells.dtype)
             above[splits.node] = first_cell + splits.cut
             below[splits.node] = first_cell + self.rules.levels
             right_child[splits.node] = self.advance(splits)["left"] + 1
 
-            node = cells[0] // self.cells_per_node
+            node = cells[0] // frontier.cells_per_node
             is_beyond_cut = (cells > above.take(node)) & (cells < below.take(node))
             moving = np.flatnonzero(is_beyond_cut.any(axis=0))
             walk.chains[member[moving]] = right_child[node[moving]]
         return self.nodes
 
-    def choose(self, histogram: Histogram) -> Splits:
-        """The best splits of the open leaves, all of whose rows ``histogram`` must have counted."""
-        rules, totals = self.rules, np.ascontiguousarray(self.nodes["counts"][self.open].T)
-        return best_splits(histogram, totals, rules.n_drawn, rules.levels, rules.min_leaf)
-
     def advance(self, splits: Splits) -> np.ndarray:
         """Make the chosen splits and end the step. Returns the nodes that were split."""
         parents = self.open[splits.node]
@@ -143,32 +136,20 @@ class Grove:
         pairs["tree"], pairs["depth"] = split["tree"][:, None], split["depth"][:, None] + 1
         pairs["step"], pairs["left"] = self._step + 1, NONE
         pairs["chain"] = np.column_stack([split["chain"], children[1::2]])
+        pairs["path"] = scramble(split["path"][:, None] + np.array([1, 2], np.uint64))
         sides = np.hstack([split["counts"] - splits.right, splits.right])
         pairs["counts"] = sides.reshape(len(parents), 2, N_CLASSES)
 
-        split["feature"] = self._drawn()[split["tree"], splits.feature]
+        split["feature"] = self.frontier.draws.features(splits.node, splits.feature)
         split["cut"], split["left"], split["step"] = splits.cut, children[::2], self._step
         nodes.put(parents, split)
 
         self._step += 1
         unsplit = np.delete(self.open, np.concatenate([splits.node, splits.blocked]))
-        if self._step % self.rules.cycle_steps == 0:
-            unsplit = unsplit[nodes["step"][unsplit] > self._step - self.rules.cycle_steps]
+        unsplit = unsplit[nodes["step"][unsplit] > self._step - self.rules.cycle_steps]
         self._wait_for(np.concatenate([self._later, unsplit, self._worth_opening(children)]))
         return split
 
-    def _cells(self, walk: Walk) -> tuple[np.ndarray, np.ndarray]:
-        return walk.drawn_cells(self.nodes["chain"][self.open], self._drawn(), self.rules.levels)
-
-    def _count(self, member, cells, classes: np.ndarray, weights: np.ndarray) -> Histogram:
-        n_cells = len(self.open) * self.cells_per_node
-        return Histogram.count(cells, classes[member], weights[member], n_cells)
-
-    def _drawn(self) -> np.ndarray:
-        cycle, place = divmod(self._step, self.rules.cycle_steps)
-        trees = tuple(self.trees.tolist())
-        return _cycle_of_draws(self.rules, trees, cycle if self.rules.randomised else 0)[place]
-
     def _worth_opening(self, leaves: np.ndarray) -> np.ndarray:
         is_wanted = self._size < self._spare_nodes or self._is_large(leaves)
         return leaves[is_wanted & self.rules.may_split(self.nodes.take(leaves))]
@@ -184,6 +165,13 @@ class Grove:
             self._step = max(self._step, int(first_step.min()))
         self.open, self._later = leaves[first_step <= self._step], leaves[first_step > self._step]
 
+        rules, nodes = self.rules, self.nodes.take(self.open)
+        keys = scramble(self.trees[nodes["tree"]].astype(np.uint64) << np.uint64(32)) ^ nodes["path"]
+        attempts, trees = self._step - nodes["step"], nodes["tree"].astype(np.int64)
+        draws = Draws.of(rules.width, rules.n_drawn, rules.seed, trees, keys, attempts)
+        totals = np.ascontiguousarray(nodes["counts"].T)
+        self.frontier = Frontier(rules, nodes["chain"].copy(), totals, draws)
+
     def _allocate(self, n_nodes: int) -> np.ndarray:
         if self._size + n_nodes > len(self._store):
             self._store = np.concatenate([self.nodes, np.zeros(self._size + n_nodes, NODE)])

@@ -51,8 +51,9 @@ def grow_trees(
     bins = learn_bins(examples, raw_blocks)
     for_all_cores = spark.sparkContext.defaultParallelism // (len(widths) * len(min_leaves))
     per_fit = max(math.ceil(n_trees / _MOST_TREES), min(for_all_cores, n_trees // _FEWEST_TREES))
+    shared_rules = max_depth, randomised, examples.seed
     bundles = [
-        Bundle(fold, TreeRules(widths[fold], bins[fold].levels, size, max_depth, randomised), trees)
+        Bundle(fold, TreeRules(widths[fold], bins[fold].levels, size, *shared_rules), trees)
         for fold in examples.class_sizes
         for size in min_leaves
         for trees in np.array_split(np.arange(n_trees), per_fit)
@@ -154,9 +155,8 @@ def _grow_patch(patch: Patch, bundle: Bundle) -> Iterator[Subtrees]:
     for some in np.array_split(trees, math.ceil(len(trees) / at_once)):
         origins = leaves[np.isin(tree_of_leaf, some)]
         tops = patch.crown.nodes[origins]
-        roots = make_roots(
-            np.searchsorted(some, tops["tree"]), tops["counts"], tops["depth"], tops["step"]
-        )
+        inherited = (tops[name] for name in ("counts", "depth", "step", "path"))
+        roots = make_roots(np.searchsorted(some, tops["tree"]), *inherited)
         walk, _, _ = patch.start_walk(Subtrees(origins, roots), 2 * len(some) * n_rows)
         grove = Grove(rules, bundle.trees[some], roots)
         classes = np.tile(patch.classes, len(some))

@@ -7,12 +7,11 @@ from typing import NamedTuple
 import numpy as np
 
 from moodmill.config import N_CLASSES
+from moodmill.functions.draws import MAX_BOOTSTRAP_WEIGHT
 
 # Impurities and shares of weight this close to each other count as equal.
 TIE = 1e-12
 
-MAX_ROW_WEIGHT = 15
-
 
 class Histogram(NamedTuple):
     """Class weights of the occupied cells ``(node * n_features + feature) * levels + code``."""
@@ -40,7 +39,7 @@ class Histogram(NamedTuple):
         in_order = packed >> 6
         starts, lengths = runs(in_order)
         places = np.repeat(np.arange(len(starts)), lengths) + (packed >> 4 & 3) * len(starts)
-        table = np.bincount(places, packed & MAX_ROW_WEIGHT, N_CLASSES * len(starts))
+        table = np.bincount(places, packed & MAX_BOOTSTRAP_WEIGHT, N_CLASSES * len(starts))
         return cls(in_order[starts], table.reshape(N_CLASSES, len(starts)))
 
     def merged(self, other: Histogram) -> Histogram:

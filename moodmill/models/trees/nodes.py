@@ -11,25 +11,27 @@ import numpy as np
 
 from moodmill.config import N_CLASSES
 from moodmill.linalg.rows import DenseRows, Rows, SparseRows, spans
+from moodmill.models.trees.feature_draws import Draws
 from moodmill.models.trees.histograms import runs, union_of
 
 NONE = -1
 
-# ``step`` is when an inner node was split, or when a leaf could first have been. The right child
-# follows the left one, and children come after their parents.
+# ``step`` is when an inner node was split, or when a leaf could first have been, and ``path`` is a
+# hash of the way from the root. The right child follows the left one, and both follow their parent.
 NODE = np.dtype(
     [
         *[(name, np.int32) for name in ("tree", "depth", "chain", "step", "left", "feature")],
+        ("path", np.uint64),
         ("cut", np.float64),
         ("counts", np.float64, N_CLASSES),
     ]
 )
 
 
-def make_roots(tree: np.ndarray, counts: np.ndarray, depth=0, step=0) -> np.ndarray:
+def make_roots(tree: np.ndarray, counts: np.ndarray, depth=0, step=0, path=0) -> np.ndarray:
     roots = np.zeros(len(tree), NODE)
     roots["tree"], roots["counts"], roots["depth"], roots["step"] = tree, counts, depth, step
-    roots["chain"], roots["left"] = np.arange(len(tree)), NONE
+    roots["chain"], roots["left"], roots["path"] = np.arange(len(tree)), NONE, path
     return roots
 
 
@@ -40,46 +42,72 @@ def inner_nodes_by(nodes: np.ndarray, field: str) -> list[np.ndarray]:
     return [inner[start : start + length] for start, length in zip(*runs(nodes[field][inner]))]
 
 
+def _members(chains: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slot = slots.take(chains)
+    member = np.flatnonzero(slot != NONE)
+    return member, slot[member]
+
+
 class DenseColumns:
     def __init__(self, rows: DenseRows):
         self.by_feature = np.ascontiguousarray(rows.values.T)
 
-    def drawn_cells(self, chains: np.ndarray, slots: np.ndarray, drawn: np.ndarray, levels: int):
+    def drawn_cells(self, chains: np.ndarray, slots: np.ndarray, draws: Draws, levels: int):
         """Members whose chain has a slot, and a line of their cells for each drawn feature."""
-        member, slot = self._members(chains, slots)
-        n_drawn = drawn.shape[1]
+        member, slot = _members(chains, slots)
+        n_drawn, n_rows = draws.n_drawn, self.by_feature.shape[1]
         fits_32_bits = (int(slot.max(initial=0)) + 1) * n_drawn * levels < 1 << 31
         places = np.arange(n_drawn, dtype=np.int32 if fits_32_bits else np.int64)
         cells = np.add.outer(places * levels, slot.astype(places.dtype) * (n_drawn * levels))
-        cells += self.by_feature[drawn.T].reshape(n_drawn, -1).take(member, axis=1)
+        if draws.takes_all:
+            cells += self.by_feature.take(member % n_rows, axis=1)
+        else:
+            shifts = (draws.features(np.arange(len(draws.trees))).T - draws.trees) * n_rows
+            cells += self.by_feature.take(shifts.take(slot, axis=1) + member)
         return member, cells
 
     def going_right(self, chains: np.ndarray, slots: np.ndarray, splits: np.ndarray):
         """The members that ``splits[slot]`` sends right, and their slots."""
-        member, slot = self._members(chains, slots)
+        member, slot = _members(chains, slots)
         shift = (splits["feature"] - splits["tree"]) * np.int64(self.by_feature.shape[1])
         codes = self.by_feature.take(member + shift.take(slot))
         beyond = np.flatnonzero(codes > splits["cut"].take(slot))
         return member[beyond], slot[beyond]
 
-    @staticmethod
-    def _members(chains: np.ndarray, slots: np.ndarray):
-        slot = slots.take(chains)
-        member = np.flatnonzero(slot != NONE)
-        return member, slot[member]
-
 
 class SparseColumns:
     def __init__(self, rows: SparseRows, width: int):
-        self.n_rows, self.width = len(rows), width
+        self.n_rows, self.width, self.by_row = len(rows), width, rows
         self.by_feature = rows.transposed(width)
 
-    def drawn_cells(self, chains: np.ndarray, slots: np.ndarray, drawn: np.ndarray, levels: int):
-        """Members whose chain has a slot, once per drawn feature they have, and those cells."""
-        tree, place = np.indices(drawn.shape).reshape(2, -1)
-        member, slot, column, codes = self._entries(chains, slots, tree, drawn.ravel())
-        cells = (slot * np.int64(drawn.shape[1]) + place[column]) * levels + codes
-        return member, cells[None]
+    def drawn_cells(self, chains: np.ndarray, slots: np.ndarray, draws: Draws, levels: int):
+        """Members whose chain has a slot, once per drawn feature they have, and those cells.
+
+        A node with a larger share of the rows than of the features reads the columns it has drawn.
+        Any other reads its own rows.
+        """
+        member, slot = _members(chains, slots)
+        sizes = np.bincount(slot, minlength=len(draws.trees))
+        is_large = sizes * self.width > draws.n_drawn * self.n_rows
+
+        large = np.flatnonzero(is_large)
+        trees, features = draws.trees[large].repeat(draws.n_drawn), draws.features(large).ravel()
+        found, at, column, codes = self._entries(chains, slots, trees, features)
+        own = np.flatnonzero(at == large.repeat(draws.n_drawn).take(column))
+        in_columns = found[own], at[own], column[own] % draws.n_drawn, codes[own]
+
+        small = np.flatnonzero(~is_large.take(slot))
+        member, slot = member[small], slot[small]
+        starts = self.by_row.offsets.take(member % self.n_rows)
+        lengths = self.by_row.offsets.take(member % self.n_rows + 1) - starts
+        entries, owner = spans(starts, lengths), np.repeat(np.arange(len(member)), lengths)
+        place = draws.places(slot.take(owner), self.by_row.indices.take(entries))
+        own = np.flatnonzero(place < draws.n_drawn)
+        owner = owner[own]
+        in_rows = member[owner], slot[owner], place[own], self.by_row.values[entries[own]]
+
+        member, slot, place, codes = map(np.concatenate, zip(in_columns, in_rows))
+        return member, ((slot * np.int64(draws.n_drawn) + place) * levels + codes)[None]
 
     def going_right(self, chains: np.ndarray, slots: np.ndarray, splits: np.ndarray):
         """The members that ``splits[slot]`` sends right, and their slots."""
@@ -117,14 +145,13 @@ class Walk:
         # One spare entry at the end answers for the chain NONE.
         self._slots = np.full(max_nodes + 1, NONE, np.int32)
 
-    def drawn_cells(self, chains: np.ndarray, drawn: np.ndarray, levels: int):
+    def drawn_cells(self, chains: np.ndarray, draws: Draws, levels: int):
         """The members on the given chains and their histogram cells, numbering nodes in order."""
-        return self._on_chains(chains, self.columns.drawn_cells, drawn, levels)
+        return self._on_chains(chains, self.columns.drawn_cells, draws, levels)
 
-    def catch_up(self, nodes: np.ndarray, n_known: int = 0) -> None:
-        """Follow, in the order they were made, the splits that added nodes after ``n_known``."""
-        newer = nodes.compress(nodes["left"] >= n_known)
-        for splits in map(newer.take, inner_nodes_by(newer, "step")):
+    def catch_up(self, nodes: np.ndarray) -> None:
+        """Follow the splits among ``nodes`` in the order in which they were made."""
+        for splits in map(nodes.take, inner_nodes_by(nodes, "step")):
             member, slot = self._on_chains(splits["chain"], self.columns.going_right, splits)
             self.chains[member] = splits["left"][slot] + 1
 

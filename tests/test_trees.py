@@ -4,12 +4,16 @@ import numpy as np
 import pytest
 
 from moodmill.functions.labels import class_name
+from moodmill.linalg.rows import DenseRows, SparseRows, offsets_of
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.family import grid
 from moodmill.models.trees import crowns, fitted
 from moodmill.models.trees.adaboost import AdaBoost
 from moodmill.models.trees.families import DecisionTree, RandomForest, node_table
 from moodmill.models.trees.gradient_boosting import GradientBoosting
+from moodmill.models.trees.grove import Grove, TreeRules
+from moodmill.models.trees.histograms import Splits
+from moodmill.models.trees.nodes import NONE, Walk, columns_of, make_roots
 from moodmill.models.trees.pruning import pruning_path
 from moodmill.operators.splits import with_split
 from tests import brute_force
@@ -97,6 +101,7 @@ def test_forest_learns_and_does_not_depend_on_task_size(spark, kind, monkeypatch
     in_tasks = probabilities(10_000)
     monkeypatch.setattr(crowns, "_FAN_IN", 1)
     monkeypatch.setattr(crowns, "_REFRESH_EVERY", 3)
+    monkeypatch.setattr(crowns, "_REFRESHES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(crowns, "_SPARE_NODES", 1000)
     np.testing.assert_array_equal(probabilities(80), in_tasks)
     np.testing.assert_allclose(in_tasks.sum(axis=1), 1)
@@ -126,6 +131,32 @@ def test_trees_too_large_to_broadcast_together_predict_the_same(counts, monkeypa
     assert rows_of(family.predict(in_waves, two_folds)) == expected
 
 
+def test_every_node_draws_its_own_features():
+    trees, rules = np.arange(200), TreeRules(400, 2, 1, math.inf, randomised=True)
+    grove = Grove(rules, trees, make_roots(trees, [[8, 8, 8]] * 200))
+    parents = grove.frontier.draws.features(trees)
+    grove.advance(Splits(trees, trees * 0, trees * 0.0, np.full((200, 3), 4), trees[:0]))
+    left, right = grove.frontier.draws.features(np.arange(400)).reshape(200, 2, 20).swapaxes(0, 1)
+    for one, other in ((left, right), (left, parents)):
+        shared = [len(set(a) & set(b)) for a, b in zip(one, other)]
+        assert max(shared) < 20 and np.mean(shared) == pytest.approx(20 * 20 / 400, abs=0.3)
+    assert all(len(set(drawn)) == 20 for drawn in left) and len(np.unique([left, right])) == 400
+
+
+def test_forest_is_the_same_on_sparse_and_dense_codes():
+    codes, classes = word_counts(300, 50)
+    codes, trees = np.minimum(codes, 3).astype(np.int32), np.arange(5)
+    rules = TreeRules(50, 4, 1, math.inf, randomised=True)
+    weights = rules.row_weights(trees, np.arange(300))
+    sparse = SparseRows(offsets_of((codes > 0).sum(axis=1)), codes.nonzero()[1], codes[codes > 0])
+    grown = []
+    for rows in (DenseRows(codes), sparse):
+        grove = Grove(rules, trees, make_roots(trees, weights @ np.eye(3)[classes]))
+        walk = Walk(columns_of(rows, 50), np.where(weights > 0, trees[:, None], NONE), 3000)
+        grown.append(grove.finish(walk, np.tile(classes, 5), weights.ravel()))
+    assert len(grown[0]) > 200 and grown[0].tobytes() == grown[1].tobytes()
+
+
 def test_adaboost_equals_the_textbook_loop(counts):
     stumps = brute_force.adaboost(COUNTS[TRAIN], CLASSES[TRAIN], 25, 1.0)
     accuracies = [
