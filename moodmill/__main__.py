@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
+from moodmill.config import StudySettings
 from moodmill.plans import (
     balancing,
     classifiers,
@@ -64,15 +66,19 @@ def build_parser() -> argparse.ArgumentParser:
             "--local-cores", type=int, help="run on this machine, not on a cluster"
         )
         command.add_argument("--save", help="a new folder for the whole result, as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            option = f"--{parameter.name.replace('_', '-')}"
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
-            elif parameter.default is False:
+        parameters = list(inspect.signature(job).parameters.values())[1:]
+        defaults = {parameter.name: parameter.default for parameter in parameters}
+        if "settings" in defaults:
+            defaults |= vars(defaults.pop("settings"))
+        for parameter, default in defaults.items():
+            option = f"--{parameter.replace('_', '-')}"
+            if default is inspect.Parameter.empty:
+                command.add_argument(parameter)
+            elif default is False:
                 command.add_argument(option, action="store_true")
             else:
-                kind = str if parameter.default is None else type(parameter.default)
-                command.add_argument(option, type=kind, default=parameter.default)
+                kind = str if default is None else type(default)
+                command.add_argument(option, type=kind, default=default)
     return parser
 
 
@@ -81,6 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
     job, target = jobs()[options.pop("job")], options.pop("save")
+    if "settings" in inspect.signature(job).parameters:
+        chosen = {field.name: options.pop(field.name) for field in fields(StudySettings)}
+        options["settings"] = StudySettings(**chosen)
     result = job(start_session(options.pop("local_cores")), **options)
     if target:
         result.write.parquet(target)

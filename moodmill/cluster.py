@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import sys
 import tempfile
 import threading
 import uuid
@@ -95,6 +96,15 @@ def ship_file(spark: SparkSession, location: str) -> str:
     return copy.location.rpartition("/")[2]
 
 
+def unpack_files(table: DataFrame, names: Sequence[str]) -> str:
+    """Write the named files of a table of ``file_name`` and ``content`` to a new shared folder."""
+    spark = table.sparkSession
+    folder = fresh_folder(spark, "unpacked")
+    for file in table.where(F.col("file_name").isin(*names)).toLocalIterator():
+        SharedPath(spark, f"{folder}/{file.file_name}").create(bytes(file.content))
+    return folder
+
+
 def task_count(rows: DataFrame) -> int:
     """As many tasks as a scanned table has, but at least one for every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -140,6 +150,11 @@ class Lookup:
         row_overhead = 48
         return cls(table, table.agg(F.sum(payload_bytes + row_overhead)).first()[0] or 0)
 
+    @classmethod
+    def too_large(cls, table: DataFrame) -> Lookup:
+        """A table that is never to be broadcast, whatever its size happens to be."""
+        return cls(table, sys.maxsize)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= BROADCAST_BYTES

@@ -1,5 +1,6 @@
 """Default settings that all jobs share."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 SEED = 42
@@ -13,10 +14,10 @@ STAR_LABELS = {1: "negative", 2: "negative", 3: "neutral", 4: "positive", 5: "po
 
 TEST_SHARE = Fraction(1, 5)
 
-# Train rows belong to one of five folds. Test rows form a sixth that no model is ever fitted on,
-# so "hold out the test fold" describes the final fit in the same terms as cross-validation.
+# Train rows belong to one of five folds. Test rows form a further one that no model is ever fitted
+# on, so "hold out the test fold" describes the final fit in the same terms as cross-validation.
 CV_FOLDS = (0, 1, 2, 3, 4)
-TEST_FOLD = len(CV_FOLDS)
+TEST_FOLD = 100
 ALL_FOLDS = (*CV_FOLDS, TEST_FOLD)
 
 # Vocabulary of words and word pairs.
@@ -33,3 +34,42 @@ SVD_MAX_COMPONENTS = 300
 SVD_PROJECTION_COMPONENTS = 100
 
 SMOTE_NEIGHBOURS = 5
+
+
+@dataclass(frozen=True)
+class StudySettings:
+    """Everything about a study that its user may choose."""
+
+    seed: int = SEED
+    test_share: Fraction = TEST_SHARE
+    n_folds: int = len(CV_FOLDS)
+    max_terms: int = MAX_TERMS
+    min_reviews_per_term: int = MIN_REVIEWS_PER_TERM
+    min_term_words: int = 1
+    max_term_words: int = 2
+    embedding_dimensions: int = 100
+    embedding_window: int = 5
+    embedding_min_count: int = 2
+    embedding_passes: int = 30
+    svd_components: int = SVD_MAX_COMPONENTS
+
+    def __post_init__(self) -> None:
+        # A share given as 0.2 means exactly a fifth, or the number of test rows could be one off.
+        object.__setattr__(self, "test_share", Fraction(str(self.test_share)))
+        rules = {
+            "test_share must lie between 0 and 1": 0 < self.test_share < 1,
+            f"n_folds must be from 2 to {TEST_FOLD}": 2 <= self.n_folds <= TEST_FOLD,
+            "min_term_words exceeds max_term_words": self.min_term_words <= self.max_term_words,
+            "seed must be from 0 to below 2**32": 0 <= self.seed < 2**32,
+            "sizes and counts must be positive": min((vars(self) | {"seed": 1}).values()) > 0,
+        }
+        if broken := [rule for rule, holds in rules.items() if not holds]:
+            raise ValueError("; ".join(broken))
+
+    @property
+    def all_folds(self) -> tuple[int, ...]:
+        return (*range(self.n_folds), TEST_FOLD)
+
+    @property
+    def term_lengths(self) -> range:
+        return range(self.min_term_words, self.max_term_words + 1)

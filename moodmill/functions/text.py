@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,15 +42,18 @@ def words(clean: str) -> Column:
     return F.array_remove(F.split(clean, " "), "")
 
 
-def terms(clean: str) -> Column:
-    """The words of at least two letters in a normalised text, then their adjacent pairs."""
+def terms(clean: str, lengths: Sequence[int] = (1, 2)) -> Column:
+    """The runs of adjacent words of each of ``lengths``, among words of at least two letters."""
+    runs = [
+        f"transform(slice(kept, {n}, size(kept)), (word, i) -> concat_ws(' ', {earlier}, word))"
+        if (earlier := ", ".join(f"kept[i + {back}]" for back in range(n - 1)))
+        else "kept"
+        for n in lengths
+    ]
     # The one-element array gives the filtered words a name, so that they are computed once.
     return F.expr(
         f"""transform(
             array(filter(split({clean}, ' '), word -> length(word) > 1)),
-            kept -> concat(
-                kept,
-                transform(slice(kept, 2, size(kept)), (word, i) -> concat(kept[i], ' ', word))
-            )
+            kept -> concat({", ".join(runs)})
         )[0]"""
     )

@@ -73,7 +73,7 @@ def map_blocks(rows: DataFrame, work: Callable[[Block], Iterable[dict]], schema:
     fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports(len(sys.modules))
+        freeze_imports()
         for block in _blocks_of(batches):
             for columns in work(block):
                 yield pa.record_batch(columns, schema=fields)
@@ -109,14 +109,7 @@ class Blocks:
         self._tree_depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), 32)))
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        folds: Sequence[int],
-        fold_rows: int,
-        row_values: int,
-        min_tasks: int = 0,
-    ) -> Blocks:
+    def of(cls, rows: DataFrame, folds: Sequence[int], fold_rows: int, row_values: int) -> Blocks:
         """Deal out the rows of ``folds``, each about ``fold_rows`` rows of ``row_values`` numbers.
 
         The folds' first halves are laid end to end, then their second halves, and the line is cut
@@ -125,7 +118,7 @@ class Blocks:
         """
         n_rows = len(folds) * fold_rows
         for_speed = min(math.ceil(n_rows * row_values / _TASK_VALUES), _TASKS_FOR_SPEED)
-        tasks = min(max(2, min_tasks, for_speed, math.ceil(n_rows / _TASK_ROWS)), MAX_TASKS)
+        tasks = min(max(2, for_speed, math.ceil(n_rows / _TASK_ROWS)), MAX_TASKS)
 
         half = "(xxhash64(row_id) & 1)"
         fold_no = f"(array_position(array({', '.join(map(str, folds))}), fold) - 1)"
@@ -157,7 +150,7 @@ class Blocks:
             return totals
 
         def measure_task(blocks: Iterable[Block]) -> Iterator[dict]:
-            _freeze_imports(len(sys.modules))
+            freeze_imports()
             totals = {}
             for block in blocks:
                 amount = measure(block)
@@ -171,7 +164,11 @@ class Blocks:
         return partial.treeReduce(merge, self._tree_depth)
 
 
-@cache
-def _freeze_imports(n_modules: int) -> None:
+def freeze_imports() -> None:
     """Workers collect garbage after every task; skipping loaded modules halves a short pass."""
+    _freeze_once(len(sys.modules))
+
+
+@cache
+def _freeze_once(n_modules: int) -> None:
     gc.freeze()

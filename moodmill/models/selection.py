@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed
-from moodmill.config import CV_FOLDS, N_CLASSES, TEST_FOLD
+from moodmill.config import N_CLASSES, TEST_FOLD
 from moodmill.functions.metrics import confusion, metrics
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.family import Family
@@ -57,9 +57,10 @@ class Validation:
 def cross_validate(
     family: Family, examples: Examples, model: DataFrame | None = None
 ) -> list[Validation]:
-    """Score every candidate on the five folds, fitting them unless ``model`` already has."""
-    examples = examples.only(*CV_FOLDS)
-    model = family.fit(examples) if model is None else model.where(F.col("fold").isin(*CV_FOLDS))
+    """Score every candidate on the train folds, fitting them unless ``model`` already has."""
+    folds = [fold for fold in examples.widths if fold != TEST_FOLD]
+    examples = examples.only(*folds)
+    model = family.fit(examples) if model is None else model.where(F.col("fold").isin(*folds))
     log_loss = F.expr(f"avg(-ln(greatest(probabilities[class_id], {_SMALLEST_PROBABILITY})))")
     scored = (
         family.predict(model, examples)
@@ -74,7 +75,7 @@ def cross_validate(
     )
     found = {(no, fold): FoldScores(*scores) for no, fold, *scores in scored.collect()}
     return [
-        Validation(params, [found.get((no, fold), FoldScores()) for fold in CV_FOLDS])
+        Validation(params, [found.get((no, fold), FoldScores()) for fold in folds])
         for no, params in enumerate(family.candidates)
     ]
 
@@ -100,7 +101,7 @@ class Tuned:
 
 
 def tune(family: Family, examples: Examples) -> Tuned:
-    """Choose a candidate on the five folds alone, then evaluate it on the test fold."""
+    """Choose a candidate on the train folds alone, then evaluate it on the test fold."""
     fitted = checkpointed(family.fit(examples)) if family.refits_alongside else None
     validations = cross_validate(family, examples, fitted)
     best = best_of(validations)

@@ -1,16 +1,30 @@
-"""Gradient passes of skip-gram with negative sampling over blocks of co-occurrence weights.
+"""Gradient passes of skip-gram with negative sampling, with the model sharded over the executors.
 
-A block's rows are words, and their sparse features are the weights of their contexts. Every Python
-worker imports this module, so it stays clear of ``pyspark.ml``, which takes seconds to load.
+Shards own words: their vectors as word and as context, and the optimiser's state. Tiles own pairs
+of words and stay where they are. In a pass, shards send each tile the vectors that it needs, tiles
+send gradients back, and shards take a step. Nothing is collected or broadcast. As in MLlib's ALS,
+this is an RDD job, because the same exchange is repeated many times and needs no planning.
+
+Every Python worker imports this module, so it stays clear of ``pyspark.ml``, which loads slowly.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+
+from moodmill.linalg.blocks import freeze_imports
+from moodmill.linalg.rows import offsets_of
 
-from moodmill.linalg.blocks import Block, Blocks
+NOISE_POWER = 0.75
 
 _NEGATIVES_PER_PAIR = 5
 _NEGATIVES_PER_PASS = 512
@@ -20,71 +34,74 @@ _RECTANGLE_PAIRS = 2048
 # Gradients below this size get shorter steps, so that rare words keep short vectors.
 _DAMPING = 5.0
 _START_SCALE, _STEP, _MOMENTUM, _SCALE_MEMORY = 0.02, 0.1, 0.8, 0.9
+_PASSES_PER_CHECKPOINT = 10
 
+# The key of a shard or tile, and a message for it: its kind, its sender's key and its content.
+Letter = tuple[int, tuple[str, int, Any]]
 
-def train_together(contexts: Blocks, learners: dict[int, Learner], passes: int) -> None:
-    """Improve every fold's vectors in the same passes, with steps that shrink towards 0."""
-    with contexts.cached(_in_rectangles) as blocks:
-        for fold, parts in blocks.total(_pair_totals).items():
-            for word_ids, amounts in parts:
-                learners[fold].as_word[word_ids] = amounts
-        for no in range(passes):
-            for fold, parts in _gradients(blocks, learners).items():
-                learners[fold].ascend(parts, _STEP * (1 - no / passes))
-
-
-class Learner:
-    """One fold's word vectors and context vectors, improved by Adam with one scale per vector."""
-
-    def __init__(self, counts: np.ndarray, dimensions: int, seed: int):
-        self.random = np.random.default_rng(seed)
-        self.vectors = _START_SCALE * self.random.standard_normal(
-            (2, len(counts), dimensions), np.float32
-        )
-        rarity = _FREQUENT_SHARE * counts.sum() / counts
-        self.keep = np.minimum(1, np.sqrt(rarity) + rarity)
-        self.as_word, self.as_noise = np.zeros(len(counts)), counts**0.75
-        self._drift, self._scale, self._steps = 0, 0, 0
 
-    def negatives(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For both sides, an even sample of the other side and the weight each vector gives it."""
-        shares = [side / max(side.sum(), 1e-30) for side in (self.as_word, self.as_noise)]
-        spots = (np.arange(_NEGATIVES_PER_PASS) + self.random.random()) / _NEGATIVES_PER_PASS
-        drawn = [np.searchsorted(np.cumsum(side)[:-1], spots) for side in shares]
-        weight = _NEGATIVES_PER_PAIR * self.as_word.sum() / _NEGATIVES_PER_PASS
-        return [(drawn[1 - side], (weight * shares[side]).astype(np.float32)) for side in (0, 1)]
-
-    def ascend(self, parts: list[tuple[np.ndarray, np.ndarray]], step: float) -> None:
-        gradient = np.zeros_like(self.vectors)
-        for word_ids, part in parts:
-            gradient[:, word_ids] = part
-        self._steps += 1
-        self._drift += (1 - _MOMENTUM) * (gradient - self._drift)
-        self._scale += (1 - _SCALE_MEMORY) * (
-            (gradient**2).mean(axis=2, keepdims=True) - self._scale
-        )
-        size = np.sqrt(self._scale / (1 - _SCALE_MEMORY**self._steps)) + _DAMPING
-        self.vectors += self._drift * (step / (1 - _MOMENTUM**self._steps) / size)
+class Fold(NamedTuple):
+    """The keys of one fold's shards, and its sums of word counts and of their noise weights."""
+
+    fold: int
+    first_shard: int
+    n_shards: int
+    n_total: int
+    noise: float
+
+
+def train(tiles: RDD, shards: RDD, passes: int) -> RDD:
+    """The checkpointed shards after ``passes`` steps, whose size shrinks towards 0."""
+
+    def delivered(letters: RDD) -> RDD:
+        return letters.partitionBy(tiles.getNumPartitions())
+
+    resident = delivered(tiles.map(lambda tile: (tile.key, ("tile", tile.key, tile))))
+    resident.persist(StorageLevel.MEMORY_AND_DISK)
+    orders = resident.flatMap(lambda letter: letter[1][2].orders())
+    shards = delivered(orders.union(shards.map(Shard.to_self))).mapPartitions(_take_orders)
+    for no in range(passes):
+        # Equally partitioned RDDs are united partition by partition, so tiles do not move.
+        at_tiles = resident.union(delivered(shards.flatMap(Shard.letters)))
+        replies = delivered(at_tiles.mapPartitions(_answer))
+        shards = replies.mapPartitions(partial(_ascend, step=_STEP * (1 - no / passes)))
+        if (passes - no - 1) % _PASSES_PER_CHECKPOINT == 0:
+            shards.checkpoint()
+            shards.count()
+    resident.unpersist()
+    return shards
 
 
-def _in_rectangles(block: Block) -> Block:
-    """Group words by their number of contexts and pad them, so that products can be batched."""
-    pairs, rectangles = block.features, []
-    lengths = np.diff(pairs.offsets)
-    padded = 2 ** np.ceil(np.log2(lengths)).astype(int)
-    for length in np.unique(padded):
-        alike = np.flatnonzero(padded == length)
-        for word in np.array_split(
-            alike, min(len(alike), len(alike) * length // _RECTANGLE_PAIRS + 1)
-        ):
-            is_real = np.arange(length) < lengths[word, None]
-            entries = pairs.offsets[word, None] + np.arange(length) * is_real
-            rectangles.append((word, pairs.indices[entries], pairs.values[entries] * is_real))
-    return block._replace(features=rectangles)
+def _mailboxes(letters: Iterable[Letter]) -> Iterable[dict[str, dict[int, Any]]]:
+    """For each receiver, the contents by kind and then by sender, in an order that never varies."""
+    boxes = defaultdict(lambda: defaultdict(dict))
+    for receiver, (kind, sender, content) in sorted(letters, key=lambda letter: letter[1][1]):
+        boxes[receiver][kind][sender] = content
+    freeze_imports()
+    return boxes.values()
 
 
-def _pair_totals(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(block.row_ids[word], amounts.sum(axis=1)) for word, _, amounts in block.features]
+def _take_orders(letters: Iterable[Letter]) -> Iterator[Shard]:
+    for box in _mailboxes(letters):
+        for shard in box["shard"].values():
+            shard.take_orders(box["order"])
+            yield shard
+
+
+def _answer(letters: Iterable[Letter]) -> Iterator[Letter]:
+    for box in _mailboxes(letters):
+        for tile in box["tile"].values():
+            yield from tile.gradients(box["vectors"])
+        for shard in box["shard"].values():
+            shard.negatives = [np.hstack(part) for part in zip(*box["negatives"].values())]
+            yield shard.to_self()
+
+
+def _ascend(letters: Iterable[Letter], step: float) -> Iterator[Shard]:
+    for box in _mailboxes(letters):
+        for shard in box["shard"].values():
+            shard.ascend(box["gradients"], step)
+            yield shard
 
 
 def _chance_real(scores: np.ndarray) -> np.ndarray:
@@ -92,27 +109,127 @@ def _chance_real(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh((scores - math.log(_NEGATIVES_PER_PAIR)) / 2)
 
 
-def _gradients(blocks: Blocks, learners: dict[int, Learner]) -> dict[int, list]:
-    """Counts are symmetric, so a word's row holds all that its two gradients need."""
-    shared = blocks.rdd.context.broadcast(
-        {fold: (learner.vectors, learner.negatives()) for fold, learner in learners.items()}
-    )
-
-    def of_block(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-        vectors, negatives = shared.value[block.fold]
-        gradients = []
-        for side, (drawn, weights) in enumerate(negatives):
-            own, others = vectors[side][block.row_ids], vectors[1 - side]
-            gradient = -weights[block.row_ids, None] * (
-                _chance_real(own @ others[drawn].T) @ others[drawn]
-            )
-            for word, contexts, amounts in block.features:
-                near = others.take(contexts, axis=0)
-                misses = amounts * (1 - _chance_real(np.matvec(near, own[word])))
-                gradient[word] += np.matmul(misses[:, None], near)[:, 0]
-            gradients.append(gradient)
-        return [(block.row_ids, np.stack(gradients))]
-
-    parts = blocks.total(of_block)
-    shared.destroy()
-    return parts
+class Shard:
+    """Some words' vectors as word and as context, improved by Adam with one scale per vector."""
+
+    def __init__(
+        self, key: int, fold: Fold, words: pa.Array, counts: np.ndarray, dimensions: int, seed: int
+    ):
+        self.key, self.fold, self.words, self.counts = key, fold, words, counts
+        self.random = np.random.default_rng([seed, key - fold.first_shard])
+        shape = 2, len(counts), dimensions
+        self.vectors = _START_SCALE * self.random.standard_normal(shape, np.float32)
+        rarity = _FREQUENT_SHARE * fold.n_total / counts
+        self.keep = np.minimum(1, np.sqrt(rarity) + rarity).astype(np.float32)
+        # How much each word weighs in negative pairs: as a word, and as noise in a context's place.
+        self.masses = np.stack([np.zeros(len(counts)), counts**NOISE_POWER / fold.noise])
+        self.routes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.negatives: list[np.ndarray] = []
+        self._drift, self._scale, self._steps = 0, 0, 0
+
+    def take_orders(self, orders: dict[int, tuple[int, pa.Array]]) -> None:
+        """Note, for each tile, which of these words it needs and at which places it keeps them."""
+        for tile, (first_place, wanted) in orders.items():
+            rows = pc.index_in(wanted, self.words)
+            places = first_place + np.flatnonzero(rows.is_valid())
+            self.routes[tile] = rows.drop_null().to_numpy(), places
+
+    def to_self(self) -> Letter:
+        return self.key, ("shard", self.key, self)
+
+    def letters(self) -> Iterator[Letter]:
+        """Vectors for the tiles, and negatives for all shards; if these are many, they take turns."""
+        for tile, (rows, places) in self.routes.items():
+            yield tile, ("vectors", self.key, (places, self.keep[rows], self.vectors.take(rows, 1)))
+        _, first, n_shards, *_ = self.fold
+        senders = min(n_shards, _NEGATIVES_PER_PASS)
+        if (self.key - self._steps * senders) % n_shards < senders:
+            drawn = self._draw(_NEGATIVES_PER_PASS // senders, n_shards / senders)
+            yield from ((first + no, ("negatives", self.key, drawn)) for no in range(n_shards))
+        yield self.to_self()
+
+    def ascend(self, replies: dict[int, tuple[np.ndarray, np.ndarray]], step: float) -> None:
+        gradient, self.masses[0] = np.zeros_like(self.vectors), 0
+        for tile, (part, weights) in replies.items():
+            rows = self.routes[tile][0]
+            gradient[:, rows] += part
+            self.masses[0, rows] += weights
+        for side, (drawn, stands_for) in zip((1, 0), zip(*self.negatives)):
+            push = _chance_real(self.vectors[side] @ drawn.T) @ (drawn * stands_for[:, None])
+            gradient[side] -= (_NEGATIVES_PER_PAIR * self.masses[side, :, None]).astype("f4") * push
+
+        self._steps += 1
+        self._drift += (1 - _MOMENTUM) * (gradient - self._drift)
+        self._scale += (1 - _SCALE_MEMORY) * ((gradient**2).mean(2, keepdims=True) - self._scale)
+        size = np.sqrt(self._scale / (1 - _SCALE_MEMORY**self._steps)) + _DAMPING
+        self.vectors += self._drift * (step / (1 - _MOMENTUM**self._steps) / size)
+        self.negatives = []
+
+    def rows(self) -> Iterator[tuple]:
+        """Each word's vector as a word plus its vector as a context (Levy et al., 2015)."""
+        for word, count, vector in zip(self.words, self.counts.tolist(), self.vectors.sum(0)):
+            yield self.fold.fold, word.as_py(), count, vector.tolist()
+
+    def _draw(self, n_drawn: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
+        """For both sides, vectors sampled evenly by mass, and the mass that each stands for."""
+        spots = (np.arange(n_drawn) + self.random.random()) / n_drawn
+        running = self.masses.cumsum(axis=1)
+        drawn = [
+            vectors[np.searchsorted(upto[:-1], spots * upto[-1])]
+            for vectors, upto in zip(self.vectors, running)
+        ]
+        return np.stack(drawn), np.tile(running[:, -1:] * scale / n_drawn, n_drawn).astype("f4")
+
+
+class Tile:
+    """Weighted pairs among ``words``, which are sorted by the keys of their ``shards``."""
+
+    def __init__(
+        self,
+        key: int,
+        words: pa.Array,
+        shards: np.ndarray,
+        one: np.ndarray,
+        other: np.ndarray,
+        amounts: np.ndarray,
+    ):
+        self.key, self.words, self.shards = key, words, shards
+        rows, contexts = np.concatenate([one, other]), np.concatenate([other, one])
+        order = np.lexsort((contexts, rows))
+        contexts, amounts = contexts[order], np.tile(amounts, 2)[order].astype(np.float32)
+
+        # Words are grouped by their number of contexts and padded, so that products can be batched.
+        lengths, self.rectangles = np.bincount(rows), []
+        offsets, padded = offsets_of(lengths), 2 ** np.ceil(np.log2(lengths)).astype(int)
+        for length in np.unique(padded):
+            alike = np.flatnonzero(padded == length)
+            n_pieces = min(len(alike), len(alike) * length // _RECTANGLE_PAIRS + 1)
+            for word in np.array_split(alike, n_pieces):
+                is_real = np.arange(length) < lengths[word, None]
+                entries = offsets[word, None] + np.arange(length) * is_real
+                self.rectangles.append((word, contexts[entries], amounts[entries] * is_real))
+
+    def orders(self) -> Iterator[Letter]:
+        for shard, first, n in zip(*np.unique(self.shards, return_index=True, return_counts=True)):
+            wanted = self.words.take(np.arange(first, first + n))
+            yield int(shard), ("order", self.key, (first, wanted))
+
+    def gradients(self, deliveries: dict[int, tuple[np.ndarray, ...]]) -> Iterator[Letter]:
+        """The pull of the real pairs. A word too rare to be in any shard weighs nothing."""
+        if not deliveries:
+            return
+        dimensions = next(iter(deliveries.values()))[2].shape[2]
+        vectors, gradient = np.zeros((2, 2, len(self.words), dimensions), np.float32)
+        keep, totals = np.zeros((2, len(self.words)), np.float32)
+        for places, shares, delivered in deliveries.values():
+            keep[places], vectors[:, places] = shares, delivered
+
+        for word, contexts, amounts in self.rectangles:
+            weights = amounts * keep[word, None] * keep.take(contexts)
+            totals[word] = weights.sum(axis=1)
+            for side in (0, 1):
+                near = vectors[1 - side].take(contexts, axis=0)
+                misses = weights * (1 - _chance_real(np.matvec(near, vectors[side, word])))
+                gradient[side, word] = np.matmul(misses[:, None], near)[:, 0]
+        for shard, (places, *_) in deliveries.items():
+            yield shard, ("gradients", self.key, (gradient.take(places, 1), totals[places]))

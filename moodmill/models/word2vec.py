@@ -1,128 +1,105 @@
 """Skip-gram word vectors with negative sampling, learned from co-occurrence counts.
 
 The skip-gram loss depends on the corpus only through how often words stand near each other (Levy
-and Goldberg, 2014). The texts are therefore read once, to count such pairs for all folds, and the
-training passes run over those counts. Unlike MLlib's trainer, which reads all texts in every pass,
-this gives the same vectors for the same seed.
+and Goldberg, 2014). The texts are therefore read only to count words and such pairs for all folds,
+and the training passes run over those counts. Unlike MLlib's trainer, which reads all texts in
+every pass and keeps all vectors in one place, this gives the same vectors for the same seed and has
+no limit on the number of words.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.cluster import checkpointed
-from moodmill.config import SEED, TEST_FOLD
+from moodmill.cluster import MAX_TASKS, checkpointed, ship_library, small_table
+from moodmill.config import SEED, TEST_FOLD, StudySettings
 from moodmill.functions.text import words
-from moodmill.linalg.blocks import Blocks
-from moodmill.linalg.rows import list_array
-from moodmill.models.skip_gram import Learner, train_together
-from moodmill.operators.embeddings import mean_vectors, vector_sum
+from moodmill.models.skip_gram import NOISE_POWER, Fold, Shard, Tile, train
 
-_WORK_PER_DIMENSION = 16
-_TASK_PAIRS = 4_000_000
+_SCHEMA = "fold int, word string, n_total bigint, embedding array<float>"
+
+_SHARD_WORDS = 50_000
+_TILE_PAIRS = 500_000
 
 
 @dataclass(frozen=True)
 class WordEmbedder:
-    """Gives a vector to every word that occurs at least ``min_count`` times.
-
-    Trained vectors are broadcast in every pass, so at most ``max_trained_words`` are trained.
-    Each rarer word gets the mean of the vectors of the texts that use it.
-    """
+    """Trains a vector for every word that occurs at least ``min_count`` times."""
 
-    dimensions: int = 100
-    window: int = 5
-    min_count: int = 2
-    passes: int = 30
+    dimensions: int = StudySettings.embedding_dimensions
+    window: int = StudySettings.embedding_window
+    min_count: int = StudySettings.embedding_min_count
+    passes: int = StudySettings.embedding_passes
     seed: int = SEED
-    max_trained_words: int = 50_000
 
-    def fit(self, corpus: DataFrame, folds: Sequence[int] = (TEST_FOLD,)) -> DataFrame:
-        """``fold, word, n_total, embedding``, learned from the train rows outside each fold."""
-        train = corpus.where(F.col("fold") != TEST_FOLD)
-        occurrences = train.select("fold", F.explode(words("clean")).alias("word"))
-        counts = _sum_outside(occurrences, ["word"], "1", folds).toDF("word", "fold", "n_total")
-        counts = checkpointed(counts.where(F.col("n_total") >= self.min_count))
-        vocabulary = self._commonest(counts, folds)
-        with_vectors = vocabulary.append_column("embedding", self._train(train, vocabulary))
-        trained = checkpointed(corpus.sparkSession.createDataFrame(with_vectors))
-
-        cut_folds = np.flatnonzero(np.bincount(vocabulary["fold"]) == self.max_trained_words)
-        inferred = [
-            counts.join(self._from_contexts(train, trained, fold), ["fold", "word"])
-            for fold in cut_folds.tolist()
-        ]
-        return (
-            checkpointed(reduce(DataFrame.unionByName, inferred, trained)) if inferred else trained
+    @classmethod
+    def of(cls, settings: StudySettings) -> WordEmbedder:
+        return cls(
+            settings.embedding_dimensions,
+            settings.embedding_window,
+            settings.embedding_min_count,
+            settings.embedding_passes,
+            settings.seed,
         )
 
-    def _commonest(self, counts: DataFrame, folds: Sequence[int]) -> pa.Table:
-        per_fold = [
-            counts.where(F.col("fold") == fold)
-            .orderBy(F.desc("n_total"), "word")
-            .limit(self.max_trained_words)
-            for fold in folds
-        ]
-        collected = reduce(DataFrame.union, per_fold).toArrow()
-        return collected.sort_by([("fold", "ascending"), ("word", "ascending")])
-
-    def _train(self, train: DataFrame, vocabulary: pa.Table) -> pa.Array:
-        """Each word's vector as a word plus its vector as a context (Levy et al., 2015)."""
-        fold_of_word, totals = vocabulary["fold"].to_numpy(), vocabulary["n_total"].to_numpy()
-        learners = {
-            fold: Learner(totals[fold_of_word == fold], self.dimensions, self.seed)
-            for fold in np.unique(fold_of_word).tolist()
-        }
-        if not learners:
-            return list_array(np.zeros((0, self.dimensions), np.float32))
-
-        ids = np.arange(len(totals)) - np.searchsorted(fold_of_word, fold_of_word)
-        keep = np.concatenate([learner.keep for learner in learners.values()])
-        known = vocabulary.append_column("id", pa.array(ids)).append_column("keep", pa.array(keep))
-        folds, n_words = list(learners), int(ids.max()) + 1
-        most_pairs = np.minimum(2 * self.window * totals, n_words).sum()
-        tasks = math.ceil(most_pairs / _TASK_PAIRS)
-        rows = self._context_rows(train, train.sparkSession.createDataFrame(known), folds, tasks)
-        contexts = Blocks.of(rows, folds, n_words, _WORK_PER_DIMENSION * self.dimensions, tasks)
-        train_together(contexts, learners, self.passes)
-        return list_array(np.hstack([learner.vectors for learner in learners.values()]).sum(axis=0))
-
-    def _context_rows(
-        self, train: DataFrame, known: DataFrame, folds: list[int], min_tasks: int
-    ) -> DataFrame:
-        """One sparse row of context weights per word; no row is longer than the vocabulary.
-
-        Pairs with an untrained word are left out before the shuffle, which bounds its keys.
+    def fit(self, corpus: DataFrame, folds: Sequence[int] = (TEST_FOLD,)) -> DataFrame:
+        """``fold, word, n_total, embedding``, learned from the train rows outside each fold.
+
+        Words are hashed into stripes, and the pairs between two stripes form a tile. A word's pairs
+        are thus spread over as many tiles as there are stripes, however frequent it is.
         """
-        texts = train.select("fold", words("clean").alias("words"))
-        pairs = texts.select("fold", F.inline(self._nearby_words()))
-        for side in ("word", "context"):
-            pairs = pairs.join(F.broadcast(known.select(F.col("word").alias(side))), side, "semi")
-        tasks = max(min_tasks, train.sparkSession.sparkContext.defaultParallelism)
-        both_ways = "stack(2, word, context, context, word) AS (word, context)"
-        as_word = known.selectExpr("fold", "word", "id AS row_id", "keep")
-        as_context = known.selectExpr("fold", "word AS context", "id", "keep AS keep_context")
-        return (
-            _sum_outside(pairs, ["word", "context"], "closeness", folds)
-            .selectExpr("fold", "amount", both_ways)
-            .join(F.broadcast(as_word), ["fold", "word"])
-            .join(F.broadcast(as_context), ["fold", "context"])
-            .selectExpr("fold", "row_id", "id", "float(amount * keep * keep_context) AS weight")
-            .repartition(tasks, "fold", "row_id")
-            .groupBy("fold", "row_id")
-            .agg(F.expr("sort_array(collect_list(struct(id, weight))) AS near"))
-            .selectExpr(
-                "fold", "row_id", "0 AS class_id", "near.id AS indices", "near.weight AS values"
-            )
+        spark, texts = corpus.sparkSession, corpus.where(F.col("fold") != TEST_FOLD)
+        texts = texts.select("fold", words("clean").alias("words"))
+        occurrences = texts.select("fold", F.explode("words").alias("word"))
+        counts = _sum_outside(occurrences, ["word"], "1", folds).where(f"amount >= {self.min_count}")
+        counts = checkpointed(counts)
+        noise = F.sum(F.pow("amount", NOISE_POWER).cast("decimal(28, 9)"))
+        totals = counts.groupBy("fold").agg(F.count("*"), F.sum("amount"), noise).collect()
+        if not totals:
+            return small_table(spark, [], _SCHEMA)
+        nearby = texts.select("fold", F.inline(self._nearby_words()))
+        pairs = checkpointed(_sum_outside(nearby, ["word", "context"], "closeness", folds))
+
+        stripes = max(2, math.ceil(math.sqrt(2 * pairs.count() / len(folds) / _TILE_PAIRS)))
+        n_tiles = math.comb(stripes + 1, 2)
+        n_shards = stripes * math.ceil(max(row[1] for row in totals) / stripes / _SHARD_WORDS)
+        facts = {
+            fold: Fold(fold, list(folds).index(fold) * n_shards, n_shards, n_total, float(noise))
+            for fold, _, n_total, noise in totals
+        }
+        fold_no = F.array_position(F.lit(list(folds)), F.col("fold")) - 1
+
+        def shard_of(word: str) -> Column:
+            return fold_no * n_shards + F.pmod(F.xxhash64(word), F.lit(n_shards))
+
+        def make_shard(key: int, rows: pa.Table) -> Shard:
+            rows, fold = rows.sort_by("word"), facts[rows["fold"][0].as_py()]
+            known = rows["word"].combine_chunks(), rows["amount"].to_numpy()
+            return Shard(key, fold, *known, self.dimensions, self.seed)
+
+        both = [F.pmod(F.xxhash64(side), F.lit(stripes)) for side in ("word", "context")]
+        tile = F.greatest(*both) * (F.greatest(*both) + 1) / 2 + F.least(*both)
+        placed = pairs.where(F.col("fold").isin(*facts)).withColumns(
+            {"word_shard": shard_of("word"), "context_shard": shard_of("context")}
+        )
+        most = len(folds) * max(n_tiles, n_shards)
+        tasks = min(most, max(spark.sparkContext.defaultParallelism, most // 4), MAX_TASKS)
+        trained = train(
+            _packed(placed, fold_no * n_tiles + tile, _make_tile, tasks),
+            _packed(counts, shard_of("word"), make_shard, tasks),
+            self.passes,
         )
+        return checkpointed(spark.createDataFrame(trained.flatMap(Shard.rows), _SCHEMA, None, False))
 
     def _nearby_words(self) -> Column:
         """Each word with the next few; nearer ones count more, as under a window of random size."""
@@ -137,25 +114,31 @@ class WordEmbedder:
             )))"""
         )
 
-    def _from_contexts(self, train: DataFrame, trained: DataFrame, fold: int) -> DataFrame:
-        """Vectors for a fold's untrained words, on top of a tiny start drawn from the word."""
-        known = trained.where(F.col("fold") == fold)
-        start = f"xxhash64(word, i, {self.seed}) / {2.0**63 * 1000}"
-        texts = train.where(F.col("fold") != fold).select(
-            "row_id", "clean", F.array_distinct(words("clean")).alias("words")
-        )
-        return (
-            mean_vectors(texts, known, self.dimensions)
-            .select(F.explode("words").alias("word"), "embedding")
-            .join(F.broadcast(known.select("word")), "word", "anti")
-            .groupBy("word")
-            .agg(vector_sum("embedding").alias("sums"), F.count("*").alias("n_texts"))
-            .selectExpr(
-                f"{fold} AS fold",
-                "word",
-                f"transform(sums, (x, i) -> float(x / n_texts + {start})) AS embedding",
-            )
-        )
+
+def _packed(
+    rows: DataFrame, key: Column, make: Callable[[int, pa.Table], object], tasks: int
+) -> RDD:
+    """One object for each value of ``key``, made on the executors."""
+
+    def pack(group: pa.Table) -> pa.Table:
+        return pa.table({"packed": [pickle.dumps(make(group["key"][0].as_py(), group))]})
+
+    ship_library(rows.sparkSession)
+    dealt = rows.withColumn("key", key.cast("int")).repartitionById(tasks, "key")
+    packed = dealt.groupBy("key").applyInArrow(pack, "packed binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.packed))
+
+
+def _make_tile(key: int, pairs: pa.Table) -> Tile:
+    ends = [
+        pairs.select([f"{side}_shard", side]).rename_columns(["shard", "word"])
+        for side in ("word", "context")
+    ]
+    touched = pa.concat_tables(ends).group_by(["shard", "word"]).aggregate([])
+    touched = touched.sort_by([("shard", "ascending"), ("word", "ascending")])
+    known = touched["word"].combine_chunks()
+    one, other = (pc.index_in(end["word"], known).to_numpy() for end in ends)
+    return Tile(key, known, touched["shard"].to_numpy(), one, other, pairs["amount"].to_numpy())
 
 
 def _sum_outside(rows: DataFrame, keys: list[str], amount: str, folds: Sequence[int]) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.cluster import Lookup, checkpointed, partitioned_by
-from moodmill.config import CLASSES
+from moodmill.cluster import Lookup, checkpointed
+from moodmill.config import CLASSES, StudySettings
 from moodmill.functions.labels import class_id, class_name, counts_per_class, is_class, star_label
 from moodmill.functions.text import trimmed
 from moodmill.operators.normaliser import Normaliser
@@ -105,8 +105,11 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return latest.select("review_id", "newest.*").select(*versions.columns)
 
 
-def prepare(corpus: DataFrame, normaliser: Normaliser) -> DataFrame:
+def prepare(
+    corpus: DataFrame, normaliser: Normaliser, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Normalise a labelled corpus, drop texts with nothing left, and assign split and fold."""
-    normalised = normaliser.apply(partitioned_by(corpus, "row_id"), "text", ["row_id", "label"])
+    normalised = normaliser.apply(corpus, "text", ["row_id", "label"])
     usable = checkpointed(normalised.where("n_tokens > 0").select("row_id", "clean", "label"))
-    return with_fold(with_split(usable))
+    split = with_split(usable, test_share=settings.test_share, seed=settings.seed)
+    return with_fold(split, seed=settings.seed, n_folds=settings.n_folds)

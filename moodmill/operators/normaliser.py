@@ -1,13 +1,14 @@
-"""Text normalisation: clean, tokenise, drop stop words and lemmatise, with one look-up join."""
+"""Text normalisation: clean, tokenise, drop stop words and lemmatise."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.cluster import Lookup
+from moodmill.cluster import Lookup, checkpointed
 from moodmill.functions.text import raw_words
 
 # Negations flip the sentiment of what follows, so they are never treated as stop words.
@@ -15,6 +16,8 @@ NEGATIONS = ("no", "not", "nor", "never", "none", "nothing", "cannot", "without"
 
 MIN_WORD_LENGTH = 2
 
+_BYTES_PER_BUCKET = 256
+
 
 def word_rules(
     stop_words: DataFrame,
@@ -45,8 +48,43 @@ class Normaliser:
         """``keys`` and ``tokens``, the lemmas of the words that stay, in text order.
 
         ``keys`` must tell rows apart. Length and stop words are tested before lemmatising, so a
-        lemma may itself be short or a stop word.
+        lemma may itself be short or a stop word. If the rules fit a broadcast, as those of any
+        dictionary do, each word is looked up in place and no text is shuffled.
+        """
+        if not self.rules.fits_broadcast:
+            return self._tokens_by_join(rows, text, keys)
+
+        def lemmas(buckets: Column) -> Column:
+            def lemma(word: Column) -> Column:
+                return F.coalesce(buckets[F.pmod(F.hash(word), F.size(buckets))][word], word)
+
+            return F.array_remove(F.transform(raw_words(text, self.min_length), lemma), "")
+
+        # Catalyst folds the two projections into one, so rows refer to the table without holding
+        # it. Exploding the single result keeps later filters from computing it again.
+        with_table = rows.withColumn("_buckets", self._hash_table.scalar())
+        once = with_table.select(*keys, F.transform(F.array("_buckets"), lemmas).alias("_once"))
+        return once.select(*keys, F.explode_outer("_once").alias("tokens"))
+
+    @cached_property
+    def _hash_table(self) -> DataFrame:
+        """All rules as one array of small maps, since Spark searches a map from end to end.
+
+        A stop word maps to the empty text.
         """
+        rules, n_buckets = self.rules.table, 1 + self.rules.n_bytes // _BYTES_PER_BUCKET
+        entries = rules.selectExpr(
+            f"pmod(hash(token), {n_buckets}) AS id", "struct(token, if(is_stop, '', lemma)) AS entry"
+        )
+        return checkpointed(
+            entries.unionByName(rules.sparkSession.range(n_buckets), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.collect_list("entry").alias("entries"))
+            .selectExpr("sort_array(collect_list(struct(id, entries))).entries AS buckets")
+            .select(F.transform("buckets", F.map_from_entries).alias("buckets"))
+        )
+
+    def _tokens_by_join(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         occurrences = rows.select(
             *keys, F.posexplode_outer(raw_words(text, self.min_length)).alias("_place", "token")
         )

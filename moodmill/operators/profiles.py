@@ -91,7 +91,9 @@ def coverage(
         .select("row_id", *group, F.explode_outer("units").alias("unit"))
     )
     lookup = Lookup.measure(checkpointed(known), F.octet_length("unit"))
-    marked = lookup.join(occurrences, ["representation", "unit"], "left", ["row_id"])
+    marked = lookup.join_spreading_hot_keys(
+        occurrences, ["representation", "unit"], "row_id", how="left"
+    )
     per_review = marked.groupBy("row_id", *group).agg(
         F.count("unit").alias("n_units"),
         F.count("known").alias("n_known"),
@@ -147,7 +149,8 @@ def sketch_commonest_terms(
     """``term, estimated_total, place`` from mergeable sketches instead of a shuffle of terms.
 
     The sketch names only terms that stand out from its error. If those are too few, all others
-    are rarer than twice that error, and any of them fill the list with an estimate of 1.
+    are rarer than twice that error, and any of them may fill the list. A second pass counts the
+    listed terms exactly.
     """
     occurrences = rows.select(F.explode(terms("clean")).alias("term"))
     if occurrences.isEmpty():
@@ -157,11 +160,12 @@ def sketch_commonest_terms(
         occurrences.groupBy(merge_group)
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_terms})) AS (term, estimated_total)")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_terms})) AS (term, estimate)")
+        .select("term")
     )
     if missing := n_terms - listed.count():
         others = occurrences.join(F.broadcast(listed), "term", "anti")
-        fillers = others.distinct().orderBy("term").limit(missing)
-        listed = listed.unionByName(fillers.withColumn("estimated_total", F.lit(1)))
+        listed = checkpointed(listed.union(others.distinct().orderBy("term").limit(missing)))
+    counted = occurrences.join(F.broadcast(listed), "term", "semi").groupBy("term").count()
     place = F.row_number().over(Window.orderBy(F.desc("estimated_total"), "term"))
-    return listed.withColumn("place", place)
+    return counted.toDF("term", "estimated_total").withColumn("place", place)

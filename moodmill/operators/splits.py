@@ -45,7 +45,9 @@ def with_split(
     return rows.withColumn("split", F.when(in_train, "train").otherwise("test"))
 
 
-def with_fold(rows: DataFrame, row_id: str = "row_id", seed: int = SEED) -> DataFrame:
+def with_fold(
+    rows: DataFrame, row_id: str = "row_id", seed: int = SEED, n_folds: int = len(CV_FOLDS)
+) -> DataFrame:
     """Add ``fold``: train rows are dealt out in turn, class after class; test rows stay apart."""
     ranked = with_random_rank(
         rows.withColumn("_class", class_id("label")),
@@ -55,7 +57,7 @@ def with_fold(rows: DataFrame, row_id: str = "row_id", seed: int = SEED) -> Data
         within=["split"],
         first_by=["_class"],
     )
-    fold = f"if(split = 'train', int(_turn % {len(CV_FOLDS)}), {TEST_FOLD}) AS fold"
+    fold = f"if(split = 'train', int(_turn % {n_folds}), {TEST_FOLD}) AS fold"
     return ranked.select(*rows.columns, F.expr(fold))
 
 

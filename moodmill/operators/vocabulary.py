@@ -8,7 +8,7 @@ from functools import reduce
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed
@@ -17,7 +17,7 @@ from moodmill.functions.labels import counts_per_class
 from moodmill.functions.text import terms
 
 
-def term_occurrences(rows: DataFrame, *carried: str) -> DataFrame:
+def term_occurrences(rows: DataFrame, *carried: str, lengths: Sequence[int] = (1, 2)) -> DataFrame:
     """One row per occurrence of a ``term`` in ``clean``; ``is_first`` marks one per text.
 
     Counting the marks gives the number of texts with a term without a distinct aggregation.
@@ -27,7 +27,7 @@ def term_occurrences(rows: DataFrame, *carried: str) -> DataFrame:
             'term', term, 'is_first', i = 0 OR get(_terms, i - 1) != term
         ))"""
     )
-    in_order = rows.select(*carried, F.sort_array(terms("clean")).alias("_terms"))
+    in_order = rows.select(*carried, F.sort_array(terms("clean", lengths)).alias("_terms"))
     return in_order.select(*carried, F.inline(marked))
 
 
@@ -50,6 +50,7 @@ def learn_vocabularies(
     folds: Sequence[int] = ALL_FOLDS,
     max_terms: int = MAX_TERMS,
     min_reviews: int = MIN_REVIEWS_PER_TERM,
+    lengths: Sequence[int] = (1, 2),
 ) -> DataFrame:
     """For each fold the commonest terms of the train rows outside it, with ids and idf.
 
@@ -66,9 +67,8 @@ def learn_vocabularies(
         for fold in folds
     ]
     frequent = " OR ".join(f"outside_{fold}.n_reviews >= {min_reviews}" for fold in folds)
-    counts = checkpointed(
-        term_occurrences(train, "fold").groupBy("term").agg(*outside).where(frequent)
-    )
+    occurrences = term_occurrences(train, "fold", lengths=lengths)
+    counts = checkpointed(occurrences.groupBy("term").agg(*outside).where(frequent))
 
     def commonest(fold: int) -> DataFrame:
         n_fitting = sum(fold_sizes.values()) - fold_sizes.get(fold, 0)
@@ -104,19 +104,21 @@ def term_vectors(
     need no shuffle.
     """
     known = vocabularies.where(F.col("fold").isin(*folds)).toArrow().sort_by("term_id")
-    vectors, widths = rows.select(*carried, terms("clean").alias("_terms")), {}
+    lengths = sorted({1 + term.count(" ") for term in known["term"].to_pylist()}) or [1]
+    vectors, widths = rows.select(*carried, terms("clean", lengths).alias("_terms")), {}
     for fold in folds:
         own = known.filter(pc.field("fold") == fold)
         widths[fold] = len(own)
         # MLlib rejects an empty vocabulary, so each gets a last term that no text has.
-        counter = _term_counter(rows.sparkSession, [*own["term"].to_pylist(), "-"])
+        counter = CountVectorizerModel.from_vocabulary(
+            [*own["term"].to_pylist(), "-"], "_terms", f"counts_{fold}"
+        )
         scaler = ElementwiseProduct(
             scalingVec=Vectors.dense([*own["idf"].to_pylist(), 0]),
             inputCol=f"counts_{fold}",
             outputCol=f"scaled_{fold}",
         )
-        vectors = counter.setInputCol("_terms").setOutputCol(f"counts_{fold}").transform(vectors)
-        vectors = scaler.transform(vectors)
+        vectors = scaler.transform(counter.transform(vectors))
 
     per_fold = ", ".join(f"{fold}, counts_{fold}, scaled_{fold}" for fold in folds)
     stacked = vectors.selectExpr(
@@ -132,10 +134,3 @@ def term_vectors(
         .selectExpr(*carried, "fold", "counts.indices AS term_ids", "counts.values AS counts", raw)
         .selectExpr(*carried, "fold", "term_ids", "counts", weights)
     ), widths
-
-
-def _term_counter(spark: SparkSession, vocabulary: list[str]) -> CountVectorizerModel:
-    """As ``CountVectorizerModel.from_vocabulary``, but without a JVM call for every term."""
-    in_jvm = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary))
-    model = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(in_jvm)
-    return CountVectorizerModel(model)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.cluster import checkpointed, partitioned_by, small_table
+from moodmill.cluster import checkpointed, small_table
 from moodmill.config import SEED
 from moodmill.functions.labels import star_label
 from moodmill.functions.text import trimmed
@@ -52,9 +52,7 @@ def explore_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Describe class balance, cleaned lengths and an example; texts cleaned to nothing count."""
     workspace = Workspace(spark, data_dir, work_dir)
     texts = workspace.labelled_corpus
-    lengths = workspace.normaliser.apply(
-        partitioned_by(texts, "row_id"), "text", ["row_id", "label"]
-    )
+    lengths = workspace.normaliser.apply(texts, "text", ["row_id", "label"])
     profile = checkpointed(profiles.class_profile(texts, lengths))
     classes = profile.where(F.col("label") != profiles.ALL)
     workspace.reports.write_chart("labelled_class_counts", classes, "label", "n_reviews")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.cluster import small_table
+from moodmill.cluster import small_table, unpack_files
 from moodmill.config import (
     CV_FOLDS,
     PRETRAINED_DIMENSIONS,
@@ -21,7 +21,7 @@ from moodmill.models.representations import TFIDF
 from moodmill.models.svd import truncated_svd
 from moodmill.models.word2vec import WordEmbedder
 from moodmill.operators import profiles
-from moodmill.operators.contextual import WINDOW_TOKENS, contextual_vectors_of_copies
+from moodmill.operators.contextual import MODEL_FILES, WINDOW_TOKENS, contextual_vectors_of_copies
 from moodmill.operators.embeddings import mean_vectors, word_counts
 from moodmill.operators.vocabulary import term_counts, with_terms
 from moodmill.plans.workspace import Workspace
@@ -108,14 +108,17 @@ def trained_document_vectors(
 
 
 def contextual_document_vectors(
-    spark: SparkSession, data_dir: str, model_dir: str, window: int = WINDOW_TOKENS
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, window: int = WINDOW_TOKENS
 ) -> DataFrame:
     """Represent every raw review by the mean of a transformer's contextual token vectors.
 
-    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``. The texts are not cleaned, because
-    such a model draws on stop words and punctuation. Returns ``row_id, n_tokens, embedding``.
+    ``model_dir``, or else the table ``encoder_files``, holds ``model.onnx`` and ``tokenizer.json``.
+    The texts are not cleaned, because such a model draws on stop words and punctuation. Returns
+    ``row_id, n_tokens, embedding``.
     """
-    reviews = Workspace(spark, data_dir).read("reviews", "row_id", "content")
+    workspace = Workspace(spark, data_dir)
+    model_dir = model_dir or unpack_files(workspace.read("encoder_files"), MODEL_FILES)
+    reviews = workspace.read("reviews", "row_id", "content")
     return contextual_vectors_of_copies(reviews, "row_id", "content", model_dir, window)
 
 

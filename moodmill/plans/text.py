@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.cluster import partitioned_by
 from moodmill.functions.text import letters_only
 from moodmill.operators.normaliser import MIN_WORD_LENGTH, Normaliser, word_rules
 from moodmill.plans.workspace import Workspace
@@ -20,7 +19,7 @@ def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words of each review that are neither short nor stop words; negations stay."""
     workspace = Workspace(spark, data_dir)
-    reviews = partitioned_by(workspace.read("reviews", "row_id", "content"), "row_id")
+    reviews = workspace.read("reviews", "row_id", "content")
     kept = Normaliser(word_rules(workspace.read("stop_words"))).tokens(
         reviews, "content", ["row_id"]
     )
@@ -38,7 +37,7 @@ def preprocess_reviews(
 ) -> DataFrame:
     """Normalise every review, whatever its rating: clean, drop stop words and lemmatise."""
     workspace = Workspace(spark, data_dir, work_dir)
-    reviews = partitioned_by(workspace.read("reviews", "row_id", "content"), "row_id")
+    reviews = workspace.read("reviews", "row_id", "content")
     return workspace.normaliser.apply(reviews, "content", ["row_id"])
 
 
@@ -56,10 +55,7 @@ def preprocess_long_documents(
         )
 
     both = texts("documents", "doc_id", "text").unionByName(texts("pages", "page_id", "html"))
-    keys = ["source", "source_id"]
-    return Normaliser(workspace.word_rules, min_length).apply(
-        partitioned_by(both, *keys), "text", keys
-    )
+    return Normaliser(workspace.word_rules, min_length).apply(both, "text", ["source", "source_id"])
 
 
 def preprocess_table(
@@ -73,5 +69,5 @@ def preprocess_table(
 ) -> DataFrame:
     """Normalise any text column of any table that lies beside the word lists."""
     workspace = Workspace(spark, data_dir, work_dir)
-    texts = partitioned_by(workspace.read(table, id_column, text_column), id_column)
+    texts = workspace.read(table, id_column, text_column)
     return Normaliser(workspace.word_rules, min_length).apply(texts, text_column, [id_column])

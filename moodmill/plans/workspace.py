@@ -7,12 +7,13 @@ import logging
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.cluster import application_folder, checkpointed, concurrently, fresh_folder
-from moodmill.config import TEST_FOLD
+from moodmill.config import TEST_FOLD, StudySettings
 from moodmill.models.examples import Examples
 from moodmill.models.representations import Representation, TermFeatures
 from moodmill.operators import corpus
@@ -38,13 +39,22 @@ class Workspace:
     """Reads the tables in ``data_dir`` and keeps what is built from them under ``work_dir``.
 
     The labelled corpus, the word rules, the prepared corpus and the vocabularies are stored once
-    and reused for as long as their input files stay the same. Without ``work_dir`` they are kept
-    under ``spark.checkpoint.dir`` for this application only, and reports go to a new folder there.
+    and reused for as long as their input files and the settings that shaped them stay the same.
+    Without ``work_dir`` they are kept under ``spark.checkpoint.dir`` for this application only, and
+    reports go to a new folder there.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        settings: StudySettings = StudySettings(),
+    ):
         self.spark, self.data_dir, self.work_dir = spark, data_dir, work_dir
+        self.settings = settings
         self.output_folder = work_dir or fresh_folder(spark, "reports")
+        self._signatures: dict[str, str] = {}
 
     def read(self, table: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table, *columns)
@@ -54,31 +64,38 @@ class Workspace:
         log.info("Writing reports to %s", self.output_folder)
         return Reports(self.spark, self.output_folder)
 
-    def once(self, study: str, run: Callable[[], DataFrame]) -> DataFrame:
-        """Run a study unless the output folder holds its result for the present inputs.
+    def once(self, study: str, run: Callable[[], DataFrame], *options: object) -> DataFrame:
+        """Run a study unless its last run here had these inputs, settings and options, and ended.
 
-        The result is stored after ``run`` has written its reports, and so marks them as complete.
+        All runs of a study write the same reports, so only the last one started can be reused. Its
+        result is stored after ``run`` has written the reports, and so marks them as complete.
         """
-        version = self.version_of(STUDY_INPUTS)
-        return StoredTable(
-            self.spark, f"{self.reports.folder}/finished/{study}/{version}"
-        ).read_or_build(run)
-
-    def version_of(self, tables: Sequence[str]) -> str:
-        """A short name for the present state of the given input tables."""
-        paths = [SharedPath(self.spark, table_path(self.data_dir, table)) for table in tables]
-        state = "\n".join(path.signature() for path in paths if path.exists())
-        return hashlib.sha256(state.encode()).hexdigest()[:16]
-
-    def shared_table(self, name: str, inputs: Sequence[str]) -> StoredTable:
-        """Where other jobs look for something that was built from the present ``inputs``."""
+        version = self.version_of(STUDY_INPUTS, self.settings, *options)
+        folder = SharedPath(self.spark, f"{self.reports.folder}/runs/{study}")
+        started = folder.names()
+        if not (started and started[-1].endswith(version)):
+            started.append(f"{len(started):08d}-{version}")
+            (folder / f"{started[-1]}/settings.txt").create(repr(self.settings).encode())
+        return StoredTable(self.spark, (folder / started[-1]).location).read_or_build(run)
+
+    def version_of(self, tables: Sequence[str], *choices: object) -> str:
+        """A short name for some choices and the state in which this workspace found the tables."""
+        for table in tables:
+            if table not in self._signatures:
+                path = SharedPath(self.spark, table_path(self.data_dir, table))
+                self._signatures[table] = path.signature() if path.exists() else ""
+        state = [*map(self._signatures.get, tables), *choices]
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+    def shared_table(self, name: str, inputs: Sequence[str], *choices: object) -> StoredTable:
+        """Where other jobs look for something that ``choices`` made of the present ``inputs``."""
         root = self.work_dir or application_folder(self.spark)
-        return StoredTable(self.spark, f"{root}/shared/{name}/{self.version_of(inputs)}")
+        return StoredTable(self.spark, f"{root}/shared/{name}/{self.version_of(inputs, *choices)}")
 
     def _shared(
-        self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]
+        self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame], *choices: object
     ) -> DataFrame:
-        table = self.shared_table(name, inputs)
+        table = self.shared_table(name, inputs, *choices)
         with _build_locks[table.folder.location]:
             return table.read_or_build(build)
 
@@ -112,9 +129,9 @@ class Workspace:
             parts = concurrently(
                 self.spark, partial(getattr, self), ["labelled_corpus", "normaliser"]
             )
-            return corpus.prepare(*parts)
+            return corpus.prepare(*parts, self.settings)
 
-        return self._shared("prepared_corpus", CORPUS_INPUTS, build)
+        return self._shared("prepared_corpus", CORPUS_INPUTS, build, self.settings)
 
     @property
     def train(self) -> DataFrame:
@@ -122,10 +139,13 @@ class Workspace:
 
     @cached_property
     def vocabularies(self) -> DataFrame:
-        """The vocabularies of the five folds and, under the test fold, of all train rows."""
-        return self._shared(
-            "vocabularies", CORPUS_INPUTS, lambda: learn_vocabularies(self.prepared)
-        )
+        """The vocabularies of the train folds and, under the test fold, of all train rows."""
+        return self._shared("vocabularies", CORPUS_INPUTS, self._learn_vocabularies, self.settings)
+
+    def _learn_vocabularies(self) -> DataFrame:
+        chosen = self.settings
+        limits = chosen.max_terms, chosen.min_reviews_per_term, chosen.term_lengths
+        return learn_vocabularies(self.prepared, chosen.all_folds, *limits)
 
     @property
     def train_vocabulary(self) -> DataFrame:
@@ -137,7 +157,7 @@ class Workspace:
 
     def final_examples(self, vectorizer: str) -> Examples:
         """Counts or TF-IDF weights for fitting on all train rows and predicting the test rows."""
-        return self._final_term_features.examples(vectorizer)
+        return replace(self._final_term_features.examples(vectorizer), seed=self.settings.seed)
 
     @cached_property
     def _final_term_features(self) -> TermFeatures:
@@ -173,7 +193,7 @@ class CorpusWorkspace(Workspace):
     """A workspace around any ``row_id, text, label`` corpus, of which nothing is stored."""
 
     def __init__(self, source: Workspace, texts: DataFrame):
-        super().__init__(source.spark, source.data_dir, source.work_dir)
+        super().__init__(source.spark, source.data_dir, source.work_dir, source.settings)
         self._texts = texts
 
     @cached_property
@@ -182,8 +202,8 @@ class CorpusWorkspace(Workspace):
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return checkpointed(corpus.prepare(self.labelled_corpus, self.normaliser))
+        return checkpointed(corpus.prepare(self.labelled_corpus, self.normaliser, self.settings))
 
     @cached_property
     def vocabularies(self) -> DataFrame:
-        return checkpointed(learn_vocabularies(self.prepared))
+        return checkpointed(self._learn_vocabularies())

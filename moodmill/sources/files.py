@@ -36,18 +36,23 @@ class SharedPath:
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def signature(self) -> str:
-        """A text that changes when files under this path are added, removed or rewritten."""
-        content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
+        """A text that changes when files under this path are added, removed or rewritten.
+
+        It covers every file's path, length and time. Spark lists a folder, and reads no content.
+        """
+        status = self._system.getFileStatus(self._path)
+        if status.isFile():
+            return f"{self.uri()}:{status.getLen()}:{status.getModificationTime()}"
+        files = self._spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def size(self) -> int:
         """The bytes of all files under this path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def copy_to(self, target: SharedPath) -> None:
-        """Copy this file to a path that does not exist yet."""
-        delete_source = overwrite = False
+    def copy_to(self, target: SharedPath, overwrite: bool = False) -> None:
+        """Copy this file; unless ``overwrite`` is set, the target must not exist yet."""
+        delete_source = False
         ends = self._system, self._path, target._system, target._path
         getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
             *ends, delete_source, overwrite, self._system.getConf()

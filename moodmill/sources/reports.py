@@ -30,18 +30,22 @@ class Reports:
         """The points of one chart as CSV with the columns ``series``, ``x`` and ``y``."""
         return StoredTable(self.spark, f"{self.folder}/charts/{name}", "csv")
 
+    def document(self, name: str) -> StoredTable:
+        """A JSON document."""
+        return StoredTable(self.spark, f"{self.folder}/documents/{name}", "json")
+
     def model_folder(self, name: str) -> str:
         return f"{self.folder}/models/{name}"
 
     def write_table(self, name: str, summary: DataFrame) -> None:
-        """Write the few rows of a finished summary as one file, in their order."""
-        self.table(name).replace(summary.coalesce(1))
+        """Write the few rows of a finished summary, in their order, to ``tables/<name>.csv``."""
+        self.table(name).publish(summary)
 
     def write_chart(
         self, name: str, summary: DataFrame, x: str, *ys: str, series: str | None = None
     ) -> None:
         """Write one series per column of ``ys``, or per value of the column ``series``."""
-        self.chart(name).replace(chart_points(summary, x, *ys, series=series).coalesce(1))
+        self.chart(name).publish(chart_points(summary, x, *ys, series=series))
 
 
 def chart_points(summary: DataFrame, x: str, *ys: str, series: str | None = None) -> DataFrame:

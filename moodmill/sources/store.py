@@ -1,7 +1,7 @@
 """Tables that jobs can write safely when they may be stopped and started again.
 
 Every write goes to a new numbered subfolder and counts only once its marker file exists. Readers
-therefore never see half a write, and nothing is ever overwritten or deleted. A table has one
+therefore never see half a write, and no subfolder is ever overwritten or deleted. A table has one
 writer at a time.
 """
 
@@ -94,6 +94,24 @@ class StoredTable:
         """The stored rows; ``build`` runs only if no complete table exists yet."""
         return self.read() if self.exists() else self.replace(build()).read()
 
+    def publish(self, summary: DataFrame) -> None:
+        """Store a few rows as one file, and put that at the fixed path ``<folder>.<format>``.
+
+        Any reader can use that file, which is the one thing here that a later write replaces.
+        """
+        (folder,) = self.replace(summary.coalesce(1)).current_folders()
+        part = SharedPath(self.spark, folder)
+        (name,) = (name for name in part.names() if name.startswith("part-"))
+        (part / name).copy_to(SharedPath(self.spark, self.published_path), overwrite=True)
+
+    @property
+    def published_path(self) -> str:
+        return f"{self.folder.location}.{self.file_format}"
+
+    def read_published(self, schema: StructType | str | None = None) -> DataFrame:
+        schema, options = schema or self.read().schema, _FORMAT_OPTIONS[self.file_format]
+        return self.spark.read.load(self.published_path, self.file_format, schema, **options)
+
     def _parts(self) -> list[str]:
         return [name for name in self.folder.names() if _PART_NAME.fullmatch(name)]
 

@@ -25,6 +25,8 @@ SCHEMAS = {
     "stop_words": "word string, lang string",
     "lexicon": "lemma string, pos string",
     "irregular_forms": "surface string, pos string, lemma string",
+    "word_list_lines": "line_id bigint, file_name string, raw_line string",
+    "encoder_files": "file_id bigint, file_name string, content binary",
 }
 
 

@@ -55,7 +55,8 @@ def plan_of(spark, odd_dir, capsys):
     "job, n_shuffles",
     [
         (text.clean_review_text, 0),
-        (text.preprocess_reviews, 1),
+        (text.kept_tokens, 0),
+        (text.preprocess_reviews, 0),
         (corpus.repeated_text_report, 1),
         (features.ngram_counts, 1),
         (features.tfidf_features, 0),
@@ -67,6 +68,10 @@ def test_text_jobs_shuffle_at_most_once_and_need_no_python(plan_of, job, n_shuff
     assert "Python" not in plan and "Arrow" not in plan and "user_name" not in plan
 
 
+def test_word_rules_are_not_copied_into_rows(plan_of):
+    assert "_buckets" not in plan_of(text.preprocess_reviews)
+
+
 def test_log_is_filtered_and_narrowed_in_the_scan(plan_of):
     plan = plan_of(evaluation.model_leaderboard)
     assert "EqualTo(split,test)" in plan and "probs" not in plan

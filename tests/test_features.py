@@ -58,13 +58,15 @@ def test_mean_vectors_ignore_unknown_words(spark, broadcast_bytes):
     )
 
 
-@pytest.mark.parametrize("max_trained_words", [1000, 30])
-def test_words_used_alike_get_close_vectors(spark, max_trained_words):
+@pytest.mark.parametrize("shard_words, tile_pairs", [(1000, 10_000), (5, 100)])
+def test_words_used_alike_get_close_vectors(spark, monkeypatch, shard_words, tile_pairs):
+    monkeypatch.setattr("moodmill.models.word2vec._SHARD_WORDS", shard_words)
+    monkeypatch.setattr("moodmill.models.word2vec._TILE_PAIRS", tile_pairs)
     draw = random.Random(0)
     topics = [[f"{letter}{no}" for no in range(12)] for letter in "abc"]
     texts = [" ".join(draw.choices(draw.choice(topics), k=8)) for _ in range(1500)]
     corpus = corpus_of(spark, [*texts, "once", "alone", "alone"], ("once test test",))
-    embedder = WordEmbedder(dimensions=16, max_trained_words=max_trained_words)
+    embedder = WordEmbedder(dimensions=16)
     vectors = dict(rows_of(embedder.fit(corpus), "word", "embedding"))
     assert set(vectors) == {*sum(topics, []), "alone"} and np.any(vectors["alone"])
 
@@ -74,6 +76,16 @@ def test_words_used_alike_get_close_vectors(spark, max_trained_words):
     assert cosines[same_topic].min() > cosines[~same_topic].max()
 
 
+def test_the_rarest_of_very_many_words_are_trained(spark):
+    """Rare words that stand only beside each other have no common word to borrow a vector from."""
+    texts = [f"a{no} b{no}" for no in range(30_000)] * 2
+    learned = WordEmbedder(dimensions=16, passes=12).fit(corpus_of(spark, texts)).toArrow()
+    assert len(learned) == 60_000
+    first, second = np.split(unit_rows(np.array(learned.sort_by("word")["embedding"].to_pylist())), 2)
+    assert np.quantile((first * second).sum(axis=1), 0.01) > 0.8
+    assert abs((first * np.roll(second, 1, axis=0)).sum(axis=1).mean()) < 0.1
+
+
 def test_word_vectors_do_not_depend_on_layout(spark):
     corpus, embedder = (
         corpus_of(spark, ["a b c a", "c b d", "d a"] * 9),
@@ -108,13 +120,25 @@ def test_sketched_terms_stay_within_their_error(spark, tracked):
     truth, error = Counter(texts), len(texts) * 3.5 / tracked
     listed = sketch_commonest_terms(corpus_of(spark, texts), 60, tracked).collect()
     assert sorted(row.place for row in listed) == list(range(1, 61))
-    assert all(
-        truth[row.term] and abs(row.estimated_total - truth[row.term]) <= error for row in listed
-    )
+    assert all(row.estimated_total == truth[row.term] > 0 for row in listed)
     rarest_listed = min(truth.pop(row.term) for row in listed)
     assert max(truth.values()) <= rarest_listed + 2 * error
 
 
+def test_terms_that_only_fill_the_list_are_counted_too(spark):
+    texts = [f"w{no}" for no in range(1000)] * 3 + ["common"] * 900
+    listed = sketch_commonest_terms(corpus_of(spark, texts), 20, tracked=20)
+    assert sorted(rows_of(listed, "estimated_total")) == [(3,)] * 19 + [(900,)]
+
+
+def test_terms_may_have_any_range_of_lengths(spark):
+    corpus = corpus_of(spark, ["aa bb x cc", "aa"])
+    vocabulary = learn_vocabularies(corpus, [TEST_FOLD], min_reviews=1, lengths=(2, 3))
+    assert sorted(rows_of(vocabulary, "term")) == [("aa bb",), ("aa bb cc",), ("bb cc",)]
+    vectors = term_vectors(corpus, ["row_id"], vocabulary, [TEST_FOLD])[0]
+    assert rows_of(vectors, "row_id", "counts") == [(0, [1, 1, 1]), (1, [])]
+
+
 def test_sketched_profile_is_close_to_the_truth(spark):
     draw = random.Random(0)
     words = ["".join(draw.choices("abcdefg", k=5)) for _ in range(9000)]

@@ -1,8 +1,14 @@
+from contextlib import suppress
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moodmill.cluster import small_table
+from moodmill.config import StudySettings
+from moodmill.plans.workspace import Workspace
 from moodmill.sources.store import KeyedTable, StoredTable
 from tests.helpers import rows_of
 
@@ -56,3 +62,39 @@ def test_types_and_empty_tables_survive(spark, tmp_path, file_format):
     table = StoredTable(spark, tmp_path, file_format)
     assert rows_of(table.replace(rows).read()) == rows_of(rows)
     assert table.replace(rows.limit(0)).read().dtypes == rows.dtypes
+
+
+def test_a_nested_file_rewritten_at_the_same_size_is_noticed(spark, tmp_path):
+    part = tmp_path / "reviews.parquet" / "day=1" / "part-0.parquet"
+    part.parent.mkdir(parents=True)
+    sizes = set()
+    for stars, label in ((5, "positive"), (1, "negative")):
+        review = pa.table({"row_id": [1], "content": ["text"], "score": [stars]})
+        pq.write_table(review, part, compression="none")
+        sizes.add(part.stat().st_size)
+        for _ in range(2):
+            stored = Workspace(spark, str(tmp_path), str(tmp_path)).labelled_corpus
+            assert rows_of(stored, "label") == [(label,)]
+    assert len(sizes) == 1 and len(list(tmp_path.glob("shared/labelled_corpus/*/*-full"))) == 2
+
+
+def test_published_tables_follow_the_settings_of_the_last_run(spark, tmp_path):
+    runs = []
+
+    def published_after(seed: int, stops: bool = False) -> list[tuple]:
+        workspace = Workspace(spark, str(tmp_path), str(tmp_path), StudySettings(seed=seed))
+
+        def study():
+            runs.append(seed)
+            workspace.reports.write_table("result", spark.range(seed, seed + 1))
+            if stops:
+                raise InterruptedError
+            return spark.range(1)
+
+        with suppress(InterruptedError):
+            workspace.once("study", study)
+        return rows_of(spark.read.csv(f"{tmp_path}/tables/result.csv", header=True))
+
+    for seed, stops in ((1, True), (1, False), (1, False), (2, True), (1, False)):
+        assert published_after(seed, stops) == [(str(seed),)]
+    assert runs == [1, 1, 2, 1]
