@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.sources.tables import SCHEMAS
 
+# State on the executors' disks, saved as changes. A session's own values for these are respected.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,6 +39,8 @@ class Feed:
         After a stop, Spark may repeat the last batch under the same id. Stored tables ignore a
         batch id that they already hold, so every row counts exactly once.
         """
+        for key, value in _STATE_SETTINGS.items():
+            rows.sparkSession.conf.set(key, rows.sparkSession.conf.get(key, value))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(store).trigger(**trigger)
         writer.option("checkpointLocation", f"{work_dir}/progress").start().awaitTermination()

@@ -6,12 +6,12 @@ tables rather than in streaming state, which keeps executors free of state that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.cluster import checkpointed, partitioned_by
 from moodmill.config import CLASSES
 from moodmill.functions.labels import class_id, counts_per_class, is_class, star_label
 from moodmill.functions.metrics import confusion, confusion_sum, metrics
@@ -33,6 +33,19 @@ def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
+def _appended(spark: SparkSession, folder: str) -> KeyedTable:
+    """A table that only gains rows, and whose small batches are compacted like any other's."""
+    return KeyedTable(spark, folder, lambda rows: rows)
+
+
+@contextmanager
+def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def maintain_labelled_corpus(spark: SparkSession, reviews: Feed, work_dir: str) -> DataFrame:
     """Keep one labelled row per text; a lower ``row_id`` that arrives later replaces a higher."""
     corpus = KeyedTable(spark, f"{work_dir}/labelled_corpus", first_of_each_text)
@@ -43,10 +56,10 @@ def maintain_labelled_corpus(spark: SparkSession, reviews: Feed, work_dir: str)
 def maintain_current_reviews(spark: SparkSession, reviews: Feed, work_dir: str) -> DataFrame:
     """Keep each review's latest version, in whatever order edits come; quarantine keyless rows."""
     current = KeyedTable(spark, f"{work_dir}/current_reviews", current_versions)
-    quarantine = StoredTable(spark, f"{work_dir}/quarantine")
+    quarantine = _appended(spark, f"{work_dir}/quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        quarantine.add(batch.where("review_id IS NULL"), batch_id)
+        quarantine.upsert(batch.where("review_id IS NULL"), batch_id)
         versions = batch.where("review_id IS NOT NULL").select(
             "review_id", "row_id", "posted_at", "content", star_label("score").alias("label")
         )
@@ -83,7 +96,7 @@ def count_terms(
     counts = KeyedTable(spark, f"{work_dir}/term_counts", _summed_by("label", "term"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        texts = normaliser.apply(partitioned_by(batch, "issue_id"), "text", ["issue_id", "label"])
+        texts = normaliser.apply(batch, "text", ["issue_id", "label"])
         counted = (
             term_occurrences(texts, "label")
             .groupBy("label", "term")
@@ -99,18 +112,17 @@ def count_terms(
 def score_records(spark: SparkSession, lines: Feed, model_dir: str, work_dir: str) -> DataFrame:
     """Score arriving CSV reviews, rated or not, with a saved model; quarantine broken records."""
     classifier = TextClassifier.load(spark, model_dir)
-    predictions = StoredTable(spark, f"{work_dir}/predictions")
-    quarantine = StoredTable(spark, f"{work_dir}/quarantine")
+    predictions = _appended(spark, f"{work_dir}/predictions")
+    quarantine = _appended(spark, f"{work_dir}/quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = checkpointed(parse_records(batch))
-        rejected = records.where("status IN ('malformed', 'no_text')")
-        quarantine.add(rejected.selectExpr(*batch.columns, "status AS reason"), batch_id)
-        readable = records.where("status IN ('ok', 'bad_score')")
-        labels = readable.select("line_id", star_label("score").alias("label"))
-        predictions.add(
-            labels.join(classifier.score(readable, "line_id", "content"), "line_id"), batch_id
-        )
+        with _persisted(parse_records(batch)) as records:
+            rejected = records.where("status IN ('malformed', 'no_text')")
+            quarantine.upsert(rejected.selectExpr(*batch.columns, "status AS reason"), batch_id)
+            readable = records.where("status IN ('ok', 'bad_score')")
+            labels = readable.select("line_id", star_label("score").alias("label"))
+            scored = classifier.score(readable, "line_id", "content")
+            predictions.upsert(labels.join(scored, "line_id"), batch_id)
 
     lines.drain(lines.read(spark, "review_lines"), store, work_dir)
     return predictions.read()
@@ -120,7 +132,7 @@ def monitor_classifiers(spark: SparkSession, log: Feed, work_dir: str) -> DataFr
     """Keep each classifier's test accuracy and macro-F1 per UTC month.
 
     An entry may come again at any later time, so the ids seen are the one piece of streaming
-    state here. For a large log, configure Spark's RocksDB state store.
+    state here. :meth:`Feed.drain` keeps it off the heap, in RocksDB.
     """
     month = ("vectorizer", "model", "month_start")
     matrices = KeyedTable(
@@ -131,8 +143,10 @@ def monitor_classifiers(spark: SparkSession, log: Feed, work_dir: str) -> DataFr
     monthly = StoredTable(spark, f"{work_dir}/monthly_metrics")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read in full even if it is a repeat, for only then is its state committed.
-        matrices.upsert(checkpointed(batch.groupBy(*month).agg(confusion())), batch_id)
+        with _persisted(batch.groupBy(*month).agg(confusion())) as counted:
+            # The batch is read in full even if it is a repeat: only then is its state committed.
+            counted.count()
+            matrices.upsert(counted, batch_id)
         monthly.replace(matrices.read().select(*month, *metrics("n_cases", "accuracy", "f1_macro")))
 
     entries = (

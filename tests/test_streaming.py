@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from moodmill.plans.evaluation import model_leaderboard
 from moodmill.plans.scoring import standard_classifier
 from moodmill.plans.workspace import Workspace
 from moodmill.sources.review_csv import parse_records
-from moodmill.sources.store import StoredTable
+from moodmill.sources.store import KeyedTable, StoredTable
 from moodmill.streaming import jobs
 from moodmill.streaming.feed import Feed
 from tests.helpers import rows_of
@@ -103,7 +104,7 @@ def test_every_readable_record_is_scored_once(spark, workspace, run_with_a_crash
     )
 
 
-def test_entries_delivered_again_count_once(spark, odd_dir, run_with_a_crash):
+def test_entries_delivered_again_count_once(spark, odd_dir, run_with_a_crash, tmp_path):
     monthly = run_with_a_crash(
         "prediction_log", lambda feed, folder: jobs.monitor_classifiers(spark, feed, folder)
     )
@@ -116,3 +117,19 @@ def test_entries_delivered_again_count_once(spark, odd_dir, run_with_a_crash):
         sum(row.n_cases for row in monthly.collect())
         == n_cases - undated.select("entry_id").distinct().count()
     )
+    assert any(tmp_path.glob("progress/state/**/*.changelog"))
+
+
+def test_many_batches_and_a_restart_leave_few_parts(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "KeyedTable", partial(KeyedTable, max_parts=3))
+    rows, inbox = pq.read_table(Path(odd_dir, "reviews.parquet"))[:24], tmp_path / "inbox"
+    keys = pa.array([f"r{no}" if no % 2 else None for no in range(24)])
+    rows = rows.drop_columns("review_id").append_column("review_id", keys)
+    inbox.mkdir()
+    for starts in (range(0, 14, 2), range(14, 24, 2)):
+        for start in starts:
+            pq.write_table(rows.slice(start, 2), inbox / f"{start}.parquet")
+        current = jobs.maintain_current_reviews(spark, Feed(str(inbox), 1), str(tmp_path))
+    quarantine = StoredTable(spark, tmp_path / "quarantine")
+    assert current.count() == quarantine.read().count() == 12
+    assert len(quarantine.current_folders()) <= 3
