@@ -48,7 +48,7 @@ def class_neighbours(spark: SparkSession, data_dir: str, work_dir: str | None =
 def approx_class_neighbours(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Find nearly the five nearest, searching only nearby cells, for very large classes."""
+    """Find nearly the five nearest, in cells of a fixed size, for very large classes."""
     return _minority_neighbours(_encoded_train_points(spark, data_dir, work_dir), exact=False)
 
 
@@ -60,9 +60,20 @@ def smote_dense(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     )
 
 
-def smote_tfidf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Interpolate new sparse TF-IDF rows for the smaller classes until they match the largest."""
-    synthetic = smote(Workspace(spark, data_dir, work_dir).final_examples(TFIDF).fitting)
+def _sparse_smote(workspace: Workspace, exact: bool) -> DataFrame:
+    synthetic = smote(workspace.final_examples(TFIDF).fitting, exact=exact)
     return synthetic.withColumn("label", class_name("class_id")).selectExpr(
         *_ORIGIN, "indices AS term_ids", "values AS weights"
     )
+
+
+def smote_tfidf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Interpolate new sparse TF-IDF rows for the smaller classes until they match the largest."""
+    return _sparse_smote(Workspace(spark, data_dir, work_dir), exact=True)
+
+
+def approx_smote_tfidf(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Balance TF-IDF rows by SMOTE with nearly nearest neighbours, for very large classes."""
+    return _sparse_smote(Workspace(spark, data_dir, work_dir), exact=False)
