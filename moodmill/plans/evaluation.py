@@ -6,9 +6,10 @@ may hold labels that are no class; such repeats and entries are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodmill.cluster import checkpointed
 from moodmill.functions.labels import class_id, is_class
 from moodmill.functions.metrics import (
     CLASS_RECALLS,
@@ -16,15 +17,20 @@ from moodmill.functions.metrics import (
     class_reports,
     confusion,
     confusion_cells,
+    metric,
     metrics,
     place_by_f1,
 )
 from moodmill.models.representations import BOW, PRETRAINED, TFIDF, TRAINED
 from moodmill.operators import probabilities
+from moodmill.operators.bootstrap import resampled_confusions
 from moodmill.sources.tables import read_table
 
 CLASSIFIER = ("vectorizer", "model")
 
+# A normal variable lies within this many standard deviations of its mean 95 times in 100.
+_CLEAR_DEVIATIONS = 1.96
+
 _PIVOT_COLUMNS = {
     BOW: "bow",
     TFIDF: "tfidf",
@@ -39,14 +45,14 @@ def _entries(log: DataFrame, splits: list[str], *columns: str) -> DataFrame:
     return wanted.select("entry_id", *CLASSIFIER, "split", "label", *columns).distinct()
 
 
-def _confusions(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+def _judged(spark: SparkSession, data_dir: str, splits: list[str], *columns: str) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log").where(is_class("predicted"))
-    return (
-        _entries(log, list(splits), "predicted")
-        .withColumns({"class_id": class_id("label"), "predicted": class_id("predicted")})
-        .groupBy(*CLASSIFIER, "split")
-        .agg(confusion())
-    )
+    as_ids = {"class_id": class_id("label"), "predicted": class_id("predicted")}
+    return _entries(log, splits, "predicted", *columns).withColumns(as_ids)
+
+
+def _confusions(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    return _judged(spark, data_dir, list(splits)).groupBy(*CLASSIFIER, "split").agg(confusion())
 
 
 def _with_probabilities(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -70,6 +76,32 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("place", place_by_f1(*CLASSIFIER))
 
 
+def ranking_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the leader really leads, by the sampling error of each macro-F1 and its gap.
+
+    Cases are resampled, not entries, so the errors of classifiers that fail on the same cases
+    cancel in the gap. The leader is that of the whole log in every resample.
+    """
+    entries = checkpointed(_judged(spark, data_dir, ["test"], "case_id"))
+    observed = entries.groupBy(*CLASSIFIER).agg(confusion()).select(*CLASSIFIER, metric("f1_macro"))
+    ranked = observed.withColumn("place", place_by_f1(*CLASSIFIER)).withColumn(
+        "gap", F.first("f1_macro").over(Window.orderBy("place")) - F.col("f1_macro")
+    )
+    of_leader = F.min_by("f1", "place").over(Window.partitionBy("resample"))
+    # Rounding hides the last bits of a deviation, which depend on the order of the sums.
+    errors = [F.round(F.stddev(f"{name}_drawn"), 10).alias(f"{name}_error") for name in ("f1", "gap")]
+    return (
+        resampled_confusions(entries, CLASSIFIER)
+        .select(*CLASSIFIER, "resample", metric("f1_macro").alias("f1"))
+        .join(ranked, list(CLASSIFIER))
+        .withColumns({"f1_drawn": F.col("f1"), "gap_drawn": of_leader - F.col("f1")})
+        .groupBy(ranked.columns)
+        .agg(*errors)
+        .select(*CLASSIFIER, "place", "f1_macro", "f1_error", "gap", "gap_error")
+        .withColumn("clearly_behind", F.col("gap") > _CLEAR_DEVIATIONS * F.col("gap_error"))
+    )
+
+
 def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out macro-F1 and accuracy by model and vectorizer, and name each row's best."""
     cells = [

@@ -58,3 +58,21 @@ SPLIT_ENCODED_REVIEWS = with_split(
     WHERE label IN {LABELS} AND {is_sound("embedding", 32)}""",
     "vec_id",
 )
+
+WORD_LIST_ENTRIES = r"""
+    WITH classes (name, tag) AS (VALUES ('noun', 'n'), ('verb', 'v'), ('adj', 'a'), ('adv', 'r')),
+    lines AS (SELECT *, regexp_extract_all(raw_line, '[^ \t\r]+') AS fields FROM word_list_lines),
+    entries (list_name, tag, word, lemmas) AS (
+        SELECT 'stop_words', split_part(file_name, '/', 2), fields[1], []::VARCHAR[]
+        FROM lines WHERE regexp_full_match(file_name, 'stopwords/[a-z]+') AND len(fields) = 1
+        UNION ALL
+        SELECT 'lexicon', tag, fields[1], []
+        FROM lines JOIN classes ON file_name = 'dictionary/index.' || name
+        WHERE raw_line NOT LIKE ' %' AND len(fields) >= 7 AND fields[2] = tag
+        UNION ALL
+        SELECT 'irregular_forms', tag, fields[1], fields[2:]
+        FROM lines JOIN classes ON file_name = 'dictionary/' || name || '.exc'
+        WHERE len(fields) >= 2
+    )
+    SELECT list_name, tag, word, list_sort(list_distinct(flatten(list(lemmas)))) AS lemmas
+    FROM entries GROUP BY list_name, tag, word"""

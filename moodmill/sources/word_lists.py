@@ -1,36 +1,63 @@
-"""The word list tables, from a stop word file and the dictionary files of WordNet."""
+"""The word list tables, from the lines of stop word files and of WordNet's dictionary files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.text import trimmed
-
-
-def read_stop_words(spark: SparkSession, path: str, language: str = "english") -> DataFrame:
-    """``word, lang`` from a text file with one word per line."""
-    words = spark.read.text(path).select(
-        trimmed("value").alias("word"), F.lit(language).alias("lang")
-    )
-    return words.where("word != ''")
-
-
-def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    """``lemma, pos``, the first two fields of the index files; their licence lines are indented."""
-    lines = spark.read.text([f"{folder}/index.noun", f"{folder}/index.verb"])
-    entries = lines.selectExpr(
-        "split_part(value, ' ', 1) AS lemma", "split_part(value, ' ', 2) AS pos"
+# The word classes as file names spell them, and their tags.
+WORD_CLASSES = {"noun": "n", "verb": "v", "adj": "a", "adv": "r"}
+
+# An index entry has a lemma, its class, four counts and at least one offset.
+_INDEX_FIELDS = 7
+
+
+def read_word_list_lines(
+    spark: SparkSession, stop_word_file: str, dictionary_dir: str, language: str = "english"
+) -> DataFrame:
+    """``file_name, raw_line`` of real files, under the names that :func:`parse_entries` expects."""
+    stop_words = spark.read.text(stop_word_file).select(F.lit(f"stopwords/{language}"), "value")
+    dictionary = spark.read.text(dictionary_dir, pathGlobFilter="{index.*,*.exc}")
+    named = dictionary.select(F.concat(F.lit("dictionary/"), "_metadata.file_name"), "value")
+    return stop_words.union(named).toDF("file_name", "raw_line")
+
+
+def parse_entries(lines: DataFrame) -> DataFrame:
+    """Add ``list_name``, ``tag``, ``fields`` and ``is_valid`` to the lines that should be entries.
+
+    ``stopwords/<language>`` has a word per line. ``dictionary/index.<class>`` has an indented
+    notice and then a lemma, its class and more per line. ``dictionary/<class>.exc`` has an inflected
+    form and its lemmas per line. Blank lines, the notice and all other files are left out.
+    """
+    language = F.regexp_extract("file_name", r"\Astopwords/([a-z]+)\z", 1)
+    list_name, tag = F.when(language != "", "stop_words"), F.when(language != "", language)
+    for name, letter in WORD_CLASSES.items():
+        for table, file in (("lexicon", f"index.{name}"), ("irregular_forms", f"{name}.exc")):
+            is_file = F.col("file_name") == f"dictionary/{file}"
+            list_name, tag = list_name.when(is_file, table), tag.when(is_file, letter)
+    fields = F.regexp_extract_all("raw_line", F.lit(r"[^ \t\r]+"), 0)
+    is_valid = f"""CASE list_name
+        WHEN 'stop_words' THEN size(fields) = 1
+        WHEN 'lexicon' THEN size(fields) >= {_INDEX_FIELDS} AND get(fields, 1) = tag
+        ELSE size(fields) >= 2
+    END"""
+    return (
+        lines.withColumns({"list_name": list_name, "tag": tag, "fields": fields})
+        .where("list_name IS NOT NULL AND size(fields) > 0")
+        .where("list_name != 'lexicon' OR NOT startswith(raw_line, ' ')")
+        .withColumn("is_valid", F.expr(is_valid))
     )
-    return entries.where("lemma != ''")
 
 
-def read_irregular_forms(spark: SparkSession, folder: str) -> DataFrame:
-    """``surface, pos, lemma`` from the exception files, which list a form and then its lemmas."""
-    lines = spark.read.text([f"{folder}/noun.exc", f"{folder}/verb.exc"])
-    entries = lines.select(F.split(trimmed("value"), " ").alias("words"), "_metadata.file_name")
-    return entries.selectExpr(
-        "words[0] AS surface",
-        "left(file_name, 1) AS pos",
-        "explode(slice(words, 2, size(words))) AS lemma",
-    )
+def word_list_tables(entries: DataFrame) -> dict[str, DataFrame]:
+    """The three input tables by name, each row once, from the result of :func:`parse_entries`."""
+    lemmas = "explode(slice(fields, 2, size(fields))) AS lemma"
+    columns = {
+        "stop_words": ("fields[0] AS word", "tag AS lang"),
+        "lexicon": ("fields[0] AS lemma", "tag AS pos"),
+        "irregular_forms": ("fields[0] AS surface", "tag AS pos", lemmas),
+    }
+    return {
+        name: entries.where(f"is_valid AND list_name = '{name}'").selectExpr(*own).distinct()
+        for name, own in columns.items()
+    }

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -216,5 +217,14 @@ def write_odd_tables(folder: Path) -> None:
         page_id=big,
         html=string,
     )
+    files = ("stopwords/english", "stopwords/README", "dictionary/index.noun", "dictionary/noun.exc")
+    lines = ("", "null\r", "mice\tmouse mus", " app n 1 0 1 0 7", "Été n 1 0 1 0 7", "go v 1 0 1 0 7")
+    write(
+        "word_list_lines",
+        [(no, *pair) for no, pair in enumerate(product(files, lines * 2))],
+        line_id=big,
+        file_name=string,
+        raw_line=string,
+    )
     for name, rows in WORD_LISTS.items():
         pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")

@@ -22,11 +22,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     inexact = [
         field.name
         for field in actual.schema
-        if pa.types.is_floating(field.type) or pa.types.is_list(field.type)
+        if pa.types.is_floating(field.type)
+        or (pa.types.is_list(field.type) and not pa.types.is_string(field.type.value_type))
     ]
     exact = [name for name in actual.column_names if name not in inexact]
     scalars = [name for name in inexact if not pa.types.is_list(actual[name].type)]
     order = [(name, "ascending") for name in [*exact, *scalars]]
+    order = [key for key in order if not pa.types.is_list(actual[key[0]].type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         assert actual[name].to_pylist() == expected[name].to_pylist(), name

@@ -38,6 +38,7 @@ SQL_OF_JOB = {
     corpus.split_class_counts: corpus_sql.SUBSET_CLASS_COUNTS,
     ingest.ingest_review_csv: ingest_sql.CHECKED_RECORDS,
     ingest.merge_export_into_corpus: ingest_sql.MERGED_CORPUS,
+    ingest.word_lists_from_lines: ingest_sql.WORD_LIST_ENTRIES,
     ingest.load_word_vectors: ingest_sql.USABLE_WORD_VECTORS,
     ingest.prepare_encoded_reviews: ingest_sql.SPLIT_ENCODED_REVIEWS,
     text.clean_review_text: text_sql.CLEANED_REVIEWS,

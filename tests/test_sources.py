@@ -122,8 +122,8 @@ def test_invalid_vector_entries_are_quarantined(spark, tmp_path):
 def test_input_tables_can_be_made_from_plain_files(spark, tmp_path):
     files = {
         "stop": "the\nnot\n",
-        "index.noun": "  1 licence text\nmouse n 1 0\napp n 1 0\n",
-        "index.verb": "run v 1 0\n",
+        "index.noun": "  1 licence text\nmouse n 1 0 1 0 07\napp n 1 0 1 0 08\n",
+        "index.verb": "run v 1 0 1 0 09\n",
         "noun.exc": "mice mouse\n",
         "verb.exc": "ran rin run\n",
     }

@@ -1,23 +1,24 @@
 """The studies end to end on the awkward tables, with ensembles small enough to run quickly."""
 
 import json
+import math
+from collections import Counter
+from dataclasses import replace
 from functools import partial
+from hashlib import md5
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from moodmill.__main__ import build_parser, main
-from moodmill.cluster import concurrently, small_table
-from moodmill.functions.labels import class_id
-from moodmill.functions.metrics import confusion
-from moodmill.models.classifier import TextClassifier
+from moodmill.cluster import small_table
+from moodmill.config import CLASSES, TEST_FOLD, StudySettings
 from moodmill.models.family import grid
 from moodmill.models.trees.adaboost import AdaBoost
 from moodmill.models.trees.families import RandomForest
 from moodmill.models.trees.gradient_boosting import GradientBoosting
-from moodmill.plans import comparison, runs, studies, tuning
+from moodmill.plans import comparison, runs, scoring, studies, tuning
 from moodmill.plans.workspace import Workspace
 from tests.helpers import rows_of
 
@@ -93,26 +94,18 @@ def test_comparison_ranks_all_combinations_on_the_same_test_rows(spark, workspac
 
 
 def test_saved_models_repeat_their_test_results_from_raw_text(spark, workspace, compared):
-    test_ids = workspace.prepared.where("split = 'test'").select("row_id")
-    texts = spark.createDataFrame(workspace.labelled_corpus.join(test_ids, "row_id").toArrow())
-    expected = dict(rows_of(compared, F.concat_ws("_", "vectorizer", "model"), "confusion"))
-
-    def rescore(name: str) -> list[int]:
-        classifier = TextClassifier.load(spark, workspace.reports.model_folder(name))
-        scored = classifier.score(texts, "row_id", "text").join(texts, "row_id")
-        ids = scored.select(
-            class_id("label").alias("class_id"), class_id("predicted").alias("predicted")
-        )
-        return ids.agg(confusion()).first()[0]
-
-    names = [
-        "BoW_DecisionTree",
-        "TF-IDF_AdaBoost",
-        "Word2Vec_LogisticRegression",
-        "Word2Vec_NaiveBayes",
-        "Word2Vec-pretrained_RandomForest",
-    ]
-    assert concurrently(spark, rescore, names) == [expected[name] for name in names]
+    scored = scoring.score_with_every_model(spark, workspace.data_dir, workspace.work_dir).collect()
+    n_texts = sum(workspace.read(table).count() for table in scoring.TEXT_TABLES)
+    assert len({row[:4] for row in scored}) == len(scored) == 20 * n_texts
+    assert {row.predicted for row in scored} <= set(CLASSES)
+    truth = dict(rows_of(workspace.prepared.where("split = 'test'"), "row_id", "label"))
+    cells = Counter(
+        (row.vectorizer, row.model, truth.get(row.source_id), row.predicted)
+        for row in scored
+        if row.source == "reviews"
+    )
+    for row in compared.collect():
+        assert [cells[*row[:2], a, b] for a in CLASSES for b in CLASSES] == row.confusion
 
 
 def test_json_document_holds_the_comparison(spark, workspace, compared):
@@ -121,8 +114,7 @@ def test_json_document_holds_the_comparison(spark, workspace, compared):
     ).collect()
     assert len(flat) == 60
     assert all(row.support == row.as_negative + row.as_neutral + row.as_positive for row in flat)
-    (path,) = Path(workspace.work_dir).glob("documents/combination_metrics/*/*.json")
-    document = json.loads(path.read_text())
+    document = json.loads(Path(workspace.work_dir, "documents/combination_metrics.json").read_text())
     assert document["n_train"] == sum(document["train_counts"].values()) == workspace.train.count()
     combos = {(combo["vectorizer"], combo["classifier"]): combo for combo in document["combos"]}
     for row in compared.collect():
@@ -186,6 +178,39 @@ def test_lighter_study_writes_french_tables(spark, odd_dir, tmp_path):
     assert scores == sorted(scores, reverse=True)
 
 
+def test_settings_shape_the_whole_study(spark, odd_dir, tmp_path):
+    settings = replace(runs.WIDER_STUDY, embedding_passes=2, svd_components=60)
+    result = runs.configured_study_run(spark, odd_dir, str(tmp_path), settings).collect()
+    workspace = Workspace(spark, odd_dir, str(tmp_path), settings)
+    reviews, terms = workspace.prepared.collect(), workspace.train_vocabulary.collect()
+    n_test = math.ceil(len(reviews) / 4)
+    assert len(result) == 20
+    assert {(row.n_train, row.n_test, sum(row.confusion)) for row in result} == {
+        (len(reviews) - n_test, n_test, n_test)
+    }
+    assert {row.n_features for row in result} == {len(terms), 128, 300}
+    assert {row.term.count(" ") for row in terms} == {0, 1, 2}
+    assert min(row.n_reviews for row in terms) == 3
+
+    def drawn(purpose: str, rows: list) -> list:
+        return sorted(rows, key=lambda r: (r.label, md5(f"7:{purpose}:{r.row_id}".encode()).digest()))
+
+    for label in CLASSES:
+        sides = [row.fold == TEST_FOLD for row in drawn("split", reviews) if row.label == label]
+        assert sides == sorted(sides)
+    train = drawn("fold", [row for row in reviews if row.split == "train"])
+    assert [row.fold for row in train] == [no % 4 for no in range(len(train))]
+    published = spark.read.csv(f"{tmp_path}/tables/pca_comparison.csv", header=True)
+    assert {int(row.components) for row in published.collect()} == {50, 60, len(terms)}
+
+
+def test_settings_are_checked_and_offered_as_options():
+    with pytest.raises(ValueError, match="n_folds"):
+        StudySettings(n_folds=1)
+    options = build_parser().parse_args(["full_study_run", "tables", "--test-share", "0.1"])
+    assert (options.test_share, options.seed) == (StudySettings(test_share=0.1).test_share, 42)
+
+
 def test_pretrained_vectors_are_optional(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     assert not workspace.has_word_vectors()
