@@ -93,8 +93,7 @@ class WebArchive:
         stored = self.spark.read.parquet(f"{self.folder}/payloads")
         intact = _address("payload") == F.col("address")
         payload = _checked(F.col("payload"), intact, "A stored payload does not match its address ")
-        n_bytes = Lookup.measure(stored, F.col("n_bytes") + 32).n_bytes
-        payloads = Lookup(stored.select("address", payload.alias("payload")), n_bytes)
+        payloads = Lookup.too_large(stored.select("address", payload.alias("payload")))
         heads = self.spark.read.parquet(f"{self.folder}/heads")
         joined = payloads.join_spreading_hot_keys(
             heads, ["address"], "file, position", _RECORDS_PER_KEY, "left"
