@@ -187,11 +187,9 @@ def _verified(cells: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFr
             for one, other in zip(*batch.columns):
                 yield compare_cells(one.as_py(), other.as_py(), threshold)
 
-    size = F.length("vocabulary") + F.length("bitmaps") + 24 * F.size("ids")
-    n_bytes = Lookup.measure(cells, size).n_bytes
     for side in ("a", "b"):
         content = cells.select(F.col("cell").alias(side), F.struct(*CONTENT).alias(f"of_{side}"))
-        pairs = Lookup(content, n_bytes).join_spreading_hot_keys(
+        pairs = Lookup.too_large(content).join_spreading_hot_keys(
             pairs, [side], "a, b", _PAIRS_PER_KEY
         )
     alone = cells.where(F.size("ids") > 1).select(F.struct(*CONTENT).alias("of_a"))
