@@ -18,6 +18,7 @@ from moodmill.llm.ragged import bounded_slices
 
 PIECE_SIZE = 1 << 19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,8 +41,14 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """Run ``work`` on the batches of each partition; it yields the columns of output batches."""
-    ship_library(rows.sparkSession)
+    """Run ``work`` on the batches of each partition; it yields the columns of output batches.
+
+    A batch is held several times over on its way to Python. Unless the session has its own limit,
+    batches are therefore kept well below Spark's default size.
+    """
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+    ship_library(spark)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = to_arrow_schema(fields)
 
