@@ -143,7 +143,10 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> Vectors:
 
 
 def _sample(vectors: Vectors, n_rows: int, seed: int) -> DataFrame:
-    return vectors.table.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(n_rows)
+    """The rows of lowest draw. Those whose draw is far too high never reach the final sort."""
+    draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+    likely = vectors.table.where(draw * vectors.n_rows <= n_rows + 8 * n_rows**0.5)
+    return likely.orderBy(draw, "id").limit(n_rows)
 
 
 def matched_depths(shard: Arrays, own: np.ndarray, is_own: np.ndarray, wanted: int) -> np.ndarray:
