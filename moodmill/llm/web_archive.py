@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.cluster import Lookup
+from moodmill.cluster import Lookup, small_table
 from moodmill.llm.frames import named, releasing_shuffles, settled, with_group_totals
 from moodmill.llm.warc_records import RECORD_END, header_field, html_head, warc_header
 
@@ -55,7 +55,8 @@ class WebArchive:
         """Store a record per page, with the page's integer id as its ``position`` in ``crawl``.
 
         Of equal payloads of at least ``min_revisit_bytes``, the largest id is the response and the
-        others are revisits of it. Smaller ones are all responses, though stored only once.
+        others are revisits of it, which hold no payload. Smaller ones are all responses, though
+        stored only once.
 
         Null HTML is an empty payload, and a null or empty URL is ``about:blank``. White space in a
         URL is percent-encoded, so it cannot forge a field. A repeated row gives a repeated record,
@@ -79,10 +80,12 @@ class WebArchive:
         head = html_head(
             record_id("position"), F.col("url"), date, F.col("n_bytes"), F.col("sha1"), refers_to
         )
+        held = F.when(is_revisit, _address(F.lit(b""))).otherwise(F.col("address")).alias("address")
         heads = with_group_totals(
             settled(digested), "address", "position", response=(F.max, "position")
-        ).select(F.lit(crawl).alias("file"), "position", head.alias("head"), "address")
-        return self._write(heads, pages.select(payload))
+        ).select(F.lit(crawl).alias("file"), "position", head.alias("head"), held)
+        of_revisits = small_table(self.spark, [[b""]], "payload binary")
+        return self._write(heads, pages.select(payload).union(of_revisits))
 
     def records(self) -> DataFrame:
         """``file``, ``position``, ``payload`` and the whole ``record``, for every record.
