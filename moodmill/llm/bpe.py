@@ -101,7 +101,7 @@ def _require_plain_byte_level(description: dict) -> None:
             for option in ("single_word", "lstrip", "rstrip")
         )
     ):
-        raise ValueError("Only byte-level BPE without normalisation or further options is supported")
+        raise ValueError("Only byte-level BPE without normalisation or other options is supported")
 
 
 @dataclass(frozen=True)

@@ -68,10 +68,8 @@ def rotate_perspectives(
 
     counted = messages.groupBy("key").count().where(F.col("count") > turns_per_part)
     long = Lookup.measure(checkpointed(counted.select("key")), F.octet_length(F.to_json("key")))
-    views = (
-        _gathered(long.join(messages, ["key"], "left_anti", ["message"]), F.lit(0))
-        .select("*", F.explode(F.array_distinct("messages.speaker")).alias("assistant"))
-    )
+    whole = _gathered(long.join(messages, ["key"], "left_anti", ["message"]), F.lit(0))
+    views = whole.withColumn("assistant", F.explode(F.array_distinct("messages.speaker")))
     if long.n_bytes:
         in_long = long.join(messages, ["key"], "left_semi", ["message"])
         views = views.unionByName(_views_in_parts(in_long, turns_per_part))

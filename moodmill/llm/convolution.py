@@ -87,7 +87,7 @@ class FilterBank:
         step = max(1, _WINDOWS_AT_ONCE // stride)
         for start in range(0, len(chunks), step):
             some = slice(start, start + step)
-            embedded = self.embeddings.take(chunks[some], axis=0).reshape(-1, chunks.shape[1] * size)
+            embedded = self.embeddings.take(chunks[some], 0).reshape(-1, chunks.shape[1] * size)
             windows = sliding_window_view(embedded, self.width * size, axis=1)[:, ::size]
             responses = self.filters @ windows.reshape(-1, self.width * size).T
             responses = responses.reshape(len(self.filters), -1, stride)

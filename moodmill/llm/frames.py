@@ -135,7 +135,7 @@ def rebatched(work: Callable[[Batches], Iterable[tuple]]) -> Callable[[Batches],
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of the enclosed writes as each ends, not at some later GC."""
+    """Have Spark free the shuffle files of each enclosed write as soon as it ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

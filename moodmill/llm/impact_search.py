@@ -179,7 +179,7 @@ def _stages(contributions: np.ndarray, postings: Ragged) -> list[np.ndarray]:
 def _kth_of_leaders(
     sums: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int
 ) -> np.ndarray:
-    """A score that ``k`` rows are known to reach: the lowest exact one of the ``k`` leading rows."""
+    """A score that ``k`` rows are known to reach: the lowest exact one of the leading rows."""
     if len(vectors) <= k:
         return np.full(len(queries), -np.inf)
     leaders = np.argpartition(np.ascontiguousarray(sums.T), -k)[:, -k:]

@@ -95,7 +95,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, counts and a digest of the spans of known formats, and all its spans."""
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
@@ -135,7 +136,8 @@ def archived_pages(spark: SparkSession, sf_dir: str, archive_dir: str | None = N
     """Archive all pages, read the records back, and list each one's type and payload."""
     archive = WebArchive(spark, archive_dir or fresh_folder(spark, "web-archive"))
     pages = read_table(spark, sf_dir, "pages", "page_id", "url", "html")
-    return archive.write_pages(pages).catalogue().select(
+    records = archive.write_pages(pages).catalogue()
+    return records.select(
         page_id_of("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -47,7 +47,7 @@ class LabelledSample:
         bytes_per_class: int,
         seed: int,
     ) -> LabelledSample:
-        """Of each class of ``binary_labels``, the first texts in a seeded order that fit the bounds."""
+        """Of each class of ``binary_labels``, the first texts in a seeded order that fit."""
         labels = checkpointed(labels.withColumn("draw", F.xxhash64(F.lit(seed), "id")))
         n_labels, n_positive = labels.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         negative, positive = (

@@ -91,7 +91,8 @@ class Merges:
         inner = np.flatnonzero(owners[1:] == owners[:-1])
         holds = self.compatible(proposed.values[inner], proposed.values[inner + 1])
         failed = np.flatnonzero(np.bincount(owners[inner[~holds]]))
-        short, long = (failed[(words.lengths[failed] <= _SHORT_WORD) == wanted] for wanted in (1, 0))
+        is_short = words.lengths[failed] <= _SHORT_WORD
+        short, long = failed[is_short], failed[~is_short]
 
         merged = self._merge_together(words.take(short))
         singly = Ragged.of_rows([self._merge_alone(words[word]) for word in long], np.int32)

@@ -68,7 +68,7 @@ class ByteNetwork:
 
     @classmethod
     def fit(cls, sample: LabelledSample, settings: QualitySettings) -> ByteNetwork:
-        """Train by back-propagation. Without both classes every text gets the smoothed share of 1s."""
+        """Train by back-propagation. Without both classes every text gets the same prior."""
         random = np.random.default_rng(settings.seed)
         embeddings = 0.5 * random.normal(size=(256, settings.embedding_size))
         bank = FilterBank.random(random, embeddings, np.full(settings.filters, settings.width))

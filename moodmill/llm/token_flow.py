@@ -76,7 +76,7 @@ class _Network:
         return amount
 
     def _path_from(self, start: Pattern) -> list[tuple[Pattern, Source]]:
-        """The (pattern, source) arcs that gain flow, last first; none if no quota can be reached."""
+        """The (pattern, source) arcs that gain flow, last first; none if no quota is in reach."""
         queue, patterns, sources = deque([(start, [])]), {start}, set()
         while queue:
             pattern, path = queue.popleft()

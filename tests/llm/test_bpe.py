@@ -15,7 +15,8 @@ from moodmill.llm.bpe import Vocabulary
 from moodmill.llm.jobs import TOKENIZER_FILE, standard_tokenizer, token_digests
 from moodmill.llm.ragged import Ragged
 
-FRAGMENTS = [*"'stdmlSaé1٣!=😀中\0 \n\t\xa0　\x1c\x85", "re", "ve", "  ", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"'stdmlSaé1٣!=😀中\0 \n\t\xa0\u3000\x1c\x85", "re", "ve", "  "]
+FRAGMENTS += ["<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def test_awkward_texts_encode_as_in_the_library(library, vocabulary, monkeypatch
 
 
 def test_the_check_passes_exactly_the_right_proposals(library, vocabulary, documents):
-    words = sorted({word for doc in documents[:50] for word in doc["text"].split() if word.isalpha()})
+    written = {word for doc in documents[:50] for word in doc["text"].split()}
+    words = sorted(filter(str.isalpha, written))
     proposals = vocabulary.merges.propose(Ragged.of_bytes(pa.array(words)))
     passed = [vocabulary.merges.compatible(ids[:-1], ids[1:]).all() for ids in proposals]
     right = [ids == library.encode(word).ids for ids, word in zip(lists(proposals), words)]

@@ -33,7 +33,8 @@ def rendered_by_hand(turns: list[tuple]) -> dict:
         for me in {message[2] for message in messages} - {"system"}:
             whole, spans = "", []
             for *_, speaker, text in sorted(messages):
-                other = "system" if speaker == "system" else f"user name={speaker.replace(' ', '_')}"
+                name = speaker.replace(" ", "_")
+                other = "system" if speaker == "system" else f"user name={name}"
                 whole += f"<|im_start|>{'assistant' if speaker == me else other}\n"
                 body = text.replace("<|im_", "<\\|im_") + "<|im_end|>"
                 spans += [(len(whole), len(whole) + len(body))] * (speaker == me)

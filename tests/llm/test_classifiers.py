@@ -67,7 +67,7 @@ def test_gradients_match_finite_differences(kind):
     ("job", "column", "folds", "held"),
     [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 5, 0)],
 )
-def test_supplied_documents_are_classified_well(spark, medium_dir, labels, job, column, folds, held):
+def test_held_out_documents_are_classified(spark, medium_dir, labels, job, column, folds, held):
     rows, right = job(spark, medium_dir).collect(), ([], [])
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == held)
@@ -87,7 +87,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, kind, settings):
     texts, marked = marked_texts(300)
     schema = "doc_id bigint, text string, Score string"
     labels = small_table(spark, enumerate(marked.tolist()), "doc_id bigint, mark int")
-    classifier = kind.fit(small_table(spark, enumerate(texts), schema), labels, "mark", settings=settings)
+    docs = small_table(spark, enumerate(texts), schema)
+    classifier = kind.fit(docs, labels, "mark", settings=settings)
 
     long = " ".join(texts[1::3] * 20)
     odd = [(1, None), (2, ""), (None, texts[0]), (3, texts[0]), (3, texts[0]), (4, long)]
@@ -99,7 +100,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, kind, settings):
 
 
 def test_sample_is_bounded_and_skips_unclear_labels(spark):
-    docs = small_table(spark, [(no, "x" * (10, 999)[no == 9]) for no in range(60)], "id int, t string")
+    texts = ["x" * (999 if no == 9 else 10) for no in range(60)]
+    docs = small_table(spark, enumerate(texts), "id int, t string")
     unclear = [(None, 1), (50, None), (51, 7), (52, 0), (52, 1), (3, 1)]
     rows = small_table(spark, [(no, int(no < 10)) for no in range(50)] + unclear, "id int, y int")
     sample = LabelledSample.draw(docs, binary_labels(rows, "id", "y"), "id", "t", 20, 150, seed=1)

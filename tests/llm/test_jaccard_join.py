@@ -41,7 +41,8 @@ def odd_corpus() -> dict[int, str | None]:
 
     def edited(text: list[str]) -> list[str]:
         at = draw.randrange(len(text))
-        return draw.choice([text[:at] + words(1) + text[at + 1 :], text + words(2), text[1:] or text])
+        replaced = text[:at] + words(1) + text[at + 1 :]
+        return draw.choice([replaced, text + words(2), text[1:] or text])
 
     texts, passage, star = [], words(40), words(90)
     for length in (1, 3, 6, 9, 14, 24, 50, 120):
@@ -51,7 +52,8 @@ def odd_corpus() -> dict[int, str | None]:
         texts += chain
     texts += [edited(star) for _ in range(60)] + [passage + words(n) for n in range(25)]
     texts += [star[:8], star[:9], star[:8] * 3, long := words(20_000), long[2000:]] + [passage] * 80
-    odd = [None, None, "", " \n", "Hello\tWORLD", "hello world", "É é", "é é", "a\xa0b", "a b", "\0"]
+    odd = [None, None, "", " \n", "Hello\tWORLD", "hello world", "É é", "é é"]
+    odd += ["a\xa0b", "a b", "\0"]
     corpus = [" ".join(text) for text in texts] + odd
     return dict(zip(draw.sample(range(-50, 5000), len(corpus)), corpus))
 
@@ -68,7 +70,9 @@ def test_hashed_shingles_overlap_as_the_written_ones_do(texts, width):
 @pytest.mark.parametrize(
     ("width", "threshold", "boundary", "cell_sets"), [(5, "4/5", 0, 512), (2, "1/2", 20, 8)]
 )
-def test_join_equals_brute_force(spark, request, monkeypatch, width, threshold, boundary, cell_sets):
+def test_join_equals_brute_force(
+    spark, request, monkeypatch, width, threshold, boundary, cell_sets
+):
     if boundary:
         request.getfixturevalue("no_broadcasts")
         monkeypatch.setattr("moodmill.llm.jaccard_join._SCANS_PER_KEY", 2)
@@ -76,8 +80,8 @@ def test_join_equals_brute_force(spark, request, monkeypatch, width, threshold,
     texts = odd_corpus()
     rows = [*texts.items(), *list(texts.items())[:9], (None, "hello world")]
     docs = small_table(spark, rows, "doc_id bigint, text string, id string, n_links string")
-    options = {"threshold": float(Fraction(threshold)), "boundary": boundary, "cell_sets": cell_sets}
-    found = jaccard_components(docs.repartition(3), shingle_words=width, **options)
+    options = {"shingle_words": width, "boundary": boundary, "cell_sets": cell_sets}
+    found = jaccard_components(docs.repartition(3), threshold=float(Fraction(threshold)), **options)
     assert sorted(found.collect()) == joined_by_brute_force(texts, width, Fraction(threshold))
 
 

@@ -41,7 +41,7 @@ def test_flow_is_as_large_and_as_cheap_as_any(sizes, wants):
     every_flow = product(*[range(quotas[source] + 1) for _, source in arcs])
     best = max(worth(dict(zip(arcs, sent)), supplies, quotas) for sent in every_flow)
     flow = cheapest_flow(supplies, quotas, max_repeats=2)
-    found = {(pattern, source): flow[pattern][source] for pattern in flow for source in flow[pattern]}
+    found = {(pattern, name): sent for pattern in flow for name, sent in flow[pattern].items()}
     assert worth(found, supplies, quotas) == best
 
 
@@ -87,7 +87,8 @@ def test_odd_rows_mix_alike_in_any_layout(spark):
     rows = [(no, "hot" if no % 3 else None, "w " * (no % 7), "x", "y") for no in range(90)]
     rows += [(None, "hot", "a b", "x", "y"), (90, "hot", None, "x", "y"), rows[5]]
     rows += [(91, "long", "word " * 200_000, "x", "y")]
-    docs = small_table(spark, rows, "doc_id int, source string, text string, repeats string, doc string")
+    schema = "doc_id int, source string, text string, repeats string, doc string"
+    docs = small_table(spark, rows, schema)
     mixed = standard_mix(docs, word_count("text")).apply(docs)
     shuffled = docs.repartition(5)
     assert mixed.columns == docs.columns

@@ -6,6 +6,7 @@ from moodmill.cluster import small_table
 from moodmill.llm.jobs import personal_data_spans
 from moodmill.llm.mentions import BASE_KINDS, base_spans, mentions_in
 from moodmill.llm.personal_data import find_personal_data
+from tests.helpers import rows_of
 
 # All addresses and numbers in this file are made up for the tests.
 
@@ -22,7 +23,9 @@ def holds(kind: str, written: str) -> bool:
     luhn = sum(map(int, "".join(str(digit << no % 2) for no, digit in enumerate(digits)))) % 10 == 0
     if kind == "ip":
         return max(map(int, written.split("."))) <= 255
-    return {"card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}.get(kind, True)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and luhn
+    return kind == "email" or 9 <= len(digits) <= 15
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -36,7 +39,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 def test_base_spans_equal_those_of_the_plain_expressions():
-    parts = [*"@@...  --+()_aé😀07", "b.c", "255", "256", "0001", "1.2.", "+1", "4242", "424242424242"]
+    parts = [*"@@...  --+()_aé😀07", "b.c", "255", "256", "0001", "1.2.", "+1"]
+    parts += ["4242", "424242424242"]
     draw, kinds = random.Random(0), set()
     for _ in range(30_000):
         text = "".join(draw.choices(parts, k=draw.randrange(16)))
@@ -58,25 +62,27 @@ def test_patterns_discover_identifiers_over_several_iterations(spark, no_broadca
     texts += [f"staff badge EMP-10{no:02} ok" for no in range(11)]
     ordinary = [f"the total was {no}00.50 today" for no in range(100, 160)]
     ordinary += [None, "", "call me at home", "Version 2.0. " * 50_000]
-    texts += [*ordinary, "naïve 😀 0171 555 0103, a@b.example 10.0.0.1", "+4242424242424242@x.example"]
+    texts += [*ordinary, "naïve 😀 0171 555 0103, a@b.example 10.0.0.1"]
+    texts += ["+4242424242424242@x.example"]
     rows = [(no, text, "kept") for no, text in enumerate(texts)]
     rows += [rows[0], (None, "a@b.example", "kept"), (0, "same id", "kept")]
     docs = small_table(spark, rows, "doc_id bigint, text string, spans string")
     badges = [(f"EMP-10{no:02}", "badge") for no in range(10)]
-    findings = find_personal_data(docs, seeds=small_table(spark, badges, "value string, kind string"))
+    seeds = small_table(spark, badges, "value string, kind string")
+    findings = find_personal_data(docs, seeds=seeds)
 
     expected = ["Please call me at [PHONE] today"] * 30 + ["so call me at [PHONE]."] * 12
     expected += ["old fax line [PHONE] works"] * 13 + ["staff badge [BADGE] ok"] * 11 + ordinary
     expected += ["naïve 😀 [PHONE], [EMAIL] [IP]", "[EMAIL]", expected[0], "[EMAIL]", "same id"]
     redacted = [(no, text, kept) for (no, _, kept), text in zip(rows, expected, strict=True)]
-    assert sorted(map(tuple, findings.redact(docs).collect()), key=repr) == sorted(redacted, key=repr)
+    assert rows_of(findings.redact(docs)) == sorted(redacted, key=repr)
     spans = findings.spans().collect()
     assert len(spans) == len(rows)
     assert dict(spans)[30] == [(14, 27, "phone", True)]
     assert "fax line <>" in {row.pattern for row in findings.patterns.collect()}
 
 
-def test_supplied_documents_keep_their_base_spans_and_gain_no_false_ones(spark, medium_dir, documents):
+def test_supplied_documents_keep_base_spans_and_gain_no_false_ones(spark, medium_dir, documents):
     found = {row[0]: row[1:] for row in personal_data_spans(spark, medium_dir).collect()}
     assert len(found) == len(documents)
     for doc in documents:

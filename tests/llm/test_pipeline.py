@@ -21,7 +21,7 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, documents, labels, tmp_path):
+def test_every_stage_acts_on_what_the_last_kept(spark, medium_dir, documents, labels, tmp_path):
     odd = [{"doc_id": 5000}, {"doc_id": 5001, "text": ""}, documents[1] | {"doc_id": None}]
     long = {"doc_id": 5002, "text": " ".join(doc["text"] for doc in documents[:200])}
     extra = dict.fromkeys(("score", "spans", "key", "repeats", "n_tokens"), "kept")

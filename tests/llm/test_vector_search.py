@@ -47,14 +47,15 @@ def distance(one: np.ndarray, other: np.ndarray) -> float:
 
 
 def recall(found: list, truth: list) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    pairs = {(row[0], row[2]) for row in found}
+    return np.mean([(row[0], row[2]) in pairs for row in truth])
 
 
 @pytest.mark.parametrize(("k", "shard_rows", "levels"), [(3, 20, 2), (400, 150, 32)])
 def test_impact_search_equals_brute_force(spark, monkeypatch, k, shard_rows, levels):
     monkeypatch.setattr("moodmill.llm.shards.BLOCK_NUMBERS", 300 * k)
     vectors = odd_vectors()
-    rows = table_of(spark, vectors)
+    rows = table_of(spark, vectors | {904: [1e30]})
     index = ImpactIndex.build(rows, impact_levels=levels, shard_rows=shard_rows)
     found = sorted((*row[:3], -row.score) for row in index.search(rows, k).collect())
     assert found == ranked(vectors, vectors, k, negative_product)

@@ -59,7 +59,8 @@ def test_odd_pages_survive_the_archive_and_real_files(
 
 
 def test_damage_is_reported(spark, pages_dir, tmp_path):
-    WebArchive(spark, f"{tmp_path}/whole").write_pages(spark.read.parquet(f"{pages_dir}/pages.parquet"))
+    pages = spark.read.parquet(f"{pages_dir}/pages.parquet")
+    WebArchive(spark, f"{tmp_path}/whole").write_pages(pages)
     heads, payloads = (pq.read_table(tmp_path / "whole" / name) for name in ("heads", "payloads"))
     swapped = payloads.set_column(2, "payload", payloads["payload"][::-1])
     for fault, damaged in {"does not match": swapped, "No payload": payloads[1:]}.items():
