@@ -34,7 +34,7 @@ _RECTANGLE_PAIRS = 2048
 # Gradients below this size get shorter steps, so that rare words keep short vectors.
 _DAMPING = 5.0
 _START_SCALE, _STEP, _MOMENTUM, _SCALE_MEMORY = 0.02, 0.1, 0.8, 0.9
-_PASSES_PER_CHECKPOINT = 10
+_PASSES_PER_CHECKPOINT = 6
 
 # The key of a shard or tile, and a message for it: its kind, its sender's key and its content.
 Letter = tuple[int, tuple[str, int, Any]]
@@ -68,6 +68,7 @@ def train(tiles: RDD, shards: RDD, passes: int) -> RDD:
         if (passes - no - 1) % _PASSES_PER_CHECKPOINT == 0:
             shards.checkpoint()
             shards.count()
+            replies.cleanShuffleDependencies()
     resident.unpersist()
     return shards
 
@@ -138,7 +139,7 @@ class Shard:
         return self.key, ("shard", self.key, self)
 
     def letters(self) -> Iterator[Letter]:
-        """Vectors for the tiles, and negatives for all shards; if these are many, they take turns."""
+        """Vectors for the tiles, and negatives for all shards; very many shards take turns."""
         for tile, (rows, places) in self.routes.items():
             yield tile, ("vectors", self.key, (places, self.keep[rows], self.vectors.take(rows, 1)))
         _, first, n_shards, *_ = self.fold

@@ -17,7 +17,7 @@ from moodmill.models.trees.grove import Frontier, Grove, TreeRules
 from moodmill.models.trees.histograms import Histogram, Splits, runs
 from moodmill.models.trees.nodes import NONE, Walk, make_roots
 
-# The most nodes that are ever broadcast at one time, at 64 bytes each.
+# The most nodes that are held at one time, at 64 bytes each. They are broadcast once, when grown.
 MAX_CROWN_NODES = 4_000_000
 
 # The rows' cached places are brought up to date this often; in between, tasks follow new splits.
@@ -177,7 +177,8 @@ def _count(news: Broadcast, block: Block) -> Iterator[tuple[tuple[int, int], His
     for no, (chains, weights) in places.items():
         _, n_nodes, frontier = news.value[no]
         members = frontier.cells(Walk(columns, chains, n_nodes))
-        cells, sums = frontier.count(*members, np.tile(block.classes, len(weights)), weights.ravel())
+        classes = np.tile(block.classes, len(weights))
+        cells, sums = frontier.count(*members, classes, weights.ravel())
         whole_nodes = math.ceil(_CELLS_PER_REDUCER / frontier.cells_per_node)
         piece = cells // (whole_nodes * frontier.cells_per_node)
         for start, length in zip(*runs(piece)):

@@ -49,7 +49,7 @@ class Draws:
         keys: np.ndarray,
         attempts: np.ndarray,
     ) -> Draws:
-        """A node's next attempt goes on where its last one ended, so that it meets every feature."""
+        """A node's next attempt goes on where its last ended, until it has met all features."""
         *_, strides, inverses = _tables(width, seed)
         rest, deck = np.divmod((scramble(keys) >> np.uint64(1)).astype(np.int64), _DECKS)
         rest, pace = np.divmod(rest, len(strides))

@@ -166,7 +166,7 @@ class Grove:
         self.open, self._later = leaves[first_step <= self._step], leaves[first_step > self._step]
 
         rules, nodes = self.rules, self.nodes.take(self.open)
-        keys = scramble(self.trees[nodes["tree"]].astype(np.uint64) << np.uint64(32)) ^ nodes["path"]
+        keys = scramble(self.trees[nodes["tree"]] << 32) ^ nodes["path"]
         attempts, trees = self._step - nodes["step"], nodes["tree"].astype(np.int64)
         draws = Draws.of(rules.width, rules.n_drawn, rules.seed, trees, keys, attempts)
         totals = np.ascontiguousarray(nodes["counts"].T)

@@ -14,7 +14,6 @@ import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD
@@ -61,8 +60,8 @@ class WordEmbedder:
         spark, texts = corpus.sparkSession, corpus.where(F.col("fold") != TEST_FOLD)
         texts = texts.select("fold", words("clean").alias("words"))
         occurrences = texts.select("fold", F.explode("words").alias("word"))
-        counts = _sum_outside(occurrences, ["word"], "1", folds).where(f"amount >= {self.min_count}")
-        counts = checkpointed(counts)
+        counts = _sum_outside(occurrences, ["word"], "1", folds)
+        counts = checkpointed(counts.where(F.col("amount") >= self.min_count))
         noise = F.sum(F.pow("amount", NOISE_POWER).cast("decimal(28, 9)"))
         totals = counts.groupBy("fold").agg(F.count("*"), F.sum("amount"), noise).collect()
         if not totals:
@@ -99,7 +98,8 @@ class WordEmbedder:
             _packed(counts, shard_of("word"), make_shard, tasks),
             self.passes,
         )
-        return checkpointed(spark.createDataFrame(trained.flatMap(Shard.rows), _SCHEMA, None, False))
+        rows = trained.flatMap(Shard.rows)
+        return checkpointed(spark.createDataFrame(rows, _SCHEMA, verifySchema=False))
 
     def _nearby_words(self) -> Column:
         """Each word with the next few; nearer ones count more, as under a window of random size."""

@@ -74,7 +74,8 @@ class Normaliser:
         """
         rules, n_buckets = self.rules.table, 1 + self.rules.n_bytes // _BYTES_PER_BUCKET
         entries = rules.selectExpr(
-            f"pmod(hash(token), {n_buckets}) AS id", "struct(token, if(is_stop, '', lemma)) AS entry"
+            f"pmod(hash(token), {n_buckets}) AS id",
+            "struct(token, if(is_stop, '', lemma)) AS entry",
         )
         return checkpointed(
             entries.unionByName(rules.sparkSession.range(n_buckets), allowMissingColumns=True)

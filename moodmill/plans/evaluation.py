@@ -87,14 +87,14 @@ def ranking_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = observed.withColumn("place", place_by_f1(*CLASSIFIER)).withColumn(
         "gap", F.first("f1_macro").over(Window.orderBy("place")) - F.col("f1_macro")
     )
-    of_leader = F.min_by("f1", "place").over(Window.partitionBy("resample"))
+    of_leader = F.min_by("f1_drawn", "place").over(Window.partitionBy("resample"))
     # Rounding hides the last bits of a deviation, which depend on the order of the sums.
-    errors = [F.round(F.stddev(f"{name}_drawn"), 10).alias(f"{name}_error") for name in ("f1", "gap")]
+    errors = [F.round(F.stddev(f"{of}_drawn"), 10).alias(f"{of}_error") for of in ("f1", "gap")]
     return (
         resampled_confusions(entries, CLASSIFIER)
-        .select(*CLASSIFIER, "resample", metric("f1_macro").alias("f1"))
+        .select(*CLASSIFIER, "resample", metric("f1_macro").alias("f1_drawn"))
         .join(ranked, list(CLASSIFIER))
-        .withColumns({"f1_drawn": F.col("f1"), "gap_drawn": of_leader - F.col("f1")})
+        .withColumn("gap_drawn", of_leader - F.col("f1_drawn"))
         .groupBy(ranked.columns)
         .agg(*errors)
         .select(*CLASSIFIER, "place", "f1_macro", "f1_error", "gap", "gap_error")

@@ -26,8 +26,8 @@ def parse_entries(lines: DataFrame) -> DataFrame:
     """Add ``list_name``, ``tag``, ``fields`` and ``is_valid`` to the lines that should be entries.
 
     ``stopwords/<language>`` has a word per line. ``dictionary/index.<class>`` has an indented
-    notice and then a lemma, its class and more per line. ``dictionary/<class>.exc`` has an inflected
-    form and its lemmas per line. Blank lines, the notice and all other files are left out.
+    notice and then a lemma, its class and more per line. ``dictionary/<class>.exc`` has an
+    inflected form and its lemmas per line. Blank lines, the notice and other files are left out.
     """
     language = F.regexp_extract("file_name", r"\Astopwords/([a-z]+)\z", 1)
     list_name, tag = F.when(language != "", "stop_words"), F.when(language != "", language)

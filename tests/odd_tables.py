@@ -217,8 +217,8 @@ def write_odd_tables(folder: Path) -> None:
         page_id=big,
         html=string,
     )
-    files = ("stopwords/english", "stopwords/README", "dictionary/index.noun", "dictionary/noun.exc")
-    lines = ("", "null\r", "mice\tmouse mus", " app n 1 0 1 0 7", "Été n 1 0 1 0 7", "go v 1 0 1 0 7")
+    files = "stopwords/english", "stopwords/README", "dictionary/index.noun", "dictionary/noun.exc"
+    lines = "", "null\r", "mice\tmouse mus", " ad n 1 0 1 0 7", "Été n 1 0 1 0 7", "go v 1 0 1 0 7"
     write(
         "word_list_lines",
         [(no, *pair) for no, pair in enumerate(product(files, lines * 2))],

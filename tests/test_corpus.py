@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill import cluster
 from moodmill.cluster import small_table
-from moodmill.config import CLASSES
+from moodmill.config import CLASSES, TEST_FOLD
 from moodmill.operators.corpus import first_of_each_text, rated_texts, unseen_texts
 from moodmill.operators.ordering import with_running_totals
 from moodmill.operators.splits import shuffled, train_quotas, with_fold, with_split
@@ -79,7 +79,7 @@ def test_split_and_folds_equal_a_plain_sort(spark, partitions):
         row_id for name in CLASSES for row_id in in_order(by_class[name], "split")[: quotas[name]]
     ]
     expected = (
-        dict.fromkeys(labels, 5)
+        dict.fromkeys(labels, TEST_FOLD)
         | {row_id: no % 5 for no, row_id in enumerate(in_order(train, "fold"))}
     )
 

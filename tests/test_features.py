@@ -81,7 +81,8 @@ def test_the_rarest_of_very_many_words_are_trained(spark):
     texts = [f"a{no} b{no}" for no in range(30_000)] * 2
     learned = WordEmbedder(dimensions=16, passes=12).fit(corpus_of(spark, texts)).toArrow()
     assert len(learned) == 60_000
-    first, second = np.split(unit_rows(np.array(learned.sort_by("word")["embedding"].to_pylist())), 2)
+    vectors = np.array(learned.sort_by("word")["embedding"].to_pylist())
+    first, second = np.split(unit_rows(vectors), 2)
     assert np.quantile((first * second).sum(axis=1), 0.01) > 0.8
     assert abs((first * np.roll(second, 1, axis=0)).sum(axis=1).mean()) < 0.1
 

@@ -94,7 +94,8 @@ def test_variants_of_a_clean_text_count_once(run):
 
 
 def test_folds_are_dealt_class_after_class(run):
-    expected = [(side, label, n, 1 / 3) for side, n in (("train", 8), ("test", 2)) for label in CLASSES]
+    sides = ("train", 8), ("test", 2)
+    expected = [(side, label, n, 1 / 3) for side, n in sides for label in CLASSES]
     for label, sizes in FOLD_SIZES.items():
         expected += [(f"fold_{no}", label, n, n / (5 - no // 4)) for no, n in enumerate(sizes)]
     assert run(corpus.split_class_counts) == sorted(expected)
@@ -120,7 +121,7 @@ def test_sound_vectors_are_split_by_their_hash(run):
 
 def test_issues_without_terms_get_the_first_of_equal_priors(run):
     cells = {row[:2]: row[2:] for row in run(scoring.cross_corpus_evaluation)}
-    # Of eight terms with smoothing 0.5, "crash" alone has weight 8 in its class and 0 in the others.
+    # Of eight terms with smoothing 0.5, "crash" alone has weight 8 in its class, 0 in the others.
     chances = 8.5 / 12, 0.5 / (4 + class_weight(2, 1)), 0.5 / (4 + class_weight(4, 1))
     sure = approx(chances[0] / sum(chances))
     assert cells["negative", "negative"] == (10, 0, sure)
@@ -164,7 +165,8 @@ def test_only_fitting_rows_are_undersampled(run):
 
 
 def test_issue_study_takes_the_first_of_equally_good_candidates(run):
-    assert run(tuning.issue_sentiment_study) == [(label, 8, 2, 1, 1, 1, 0.1, 1) for label in CLASSES]
+    expected = [(label, 8, 2, 1, 1, 1, 0.1, 1) for label in CLASSES]
+    assert run(tuning.issue_sentiment_study) == expected
 
 
 def test_chart_points(run):
@@ -184,4 +186,5 @@ def test_word_lists_are_stored_once_and_broken_lines_set_aside(spark, run, tmp_p
             ("stop_words", "english", "the", []),
         ]
     rejected = Reports(spark, tmp_path).quarantine("word_list_lines").read().collect()
-    assert [row.raw_line for row in sorted(rejected)] == ["two words", "cat n 1 0 1 0 17", "cut v 1", "alone"]
+    broken = ["two words", "cat n 1 0 1 0 17", "cut v 1", "alone"]
+    assert [row.raw_line for row in sorted(rejected)] == broken

@@ -24,7 +24,8 @@ def workspace(spark, medium_dir):
 def macro_f1(confusion) -> np.ndarray:
     cells = np.reshape(confusion, (*np.shape(confusion)[:-1], 3, 3))
     mentions = cells.sum(-1) + cells.sum(-2)
-    return (2 * cells.diagonal(0, -2, -1) / np.maximum(mentions, 1)).sum(-1) / (mentions > 0).sum(-1)
+    per_class = 2 * cells.diagonal(0, -2, -1) / np.maximum(mentions, 1)
+    return per_class.sum(-1) / (mentions > 0).sum(-1)
 
 
 def confusion_of(truth: np.ndarray, predicted: np.ndarray) -> np.ndarray:
@@ -84,7 +85,8 @@ def test_forest_beats_the_largest_class(spark, medium_dir):
 
 
 def test_logistic_search_is_close_to_the_exact_minimisers(spark, medium_dir, workspace):
-    found = {(row.c, row.fold): row for row in tuning.logistic_grid_search(spark, medium_dir).collect()}
+    searched = tuning.logistic_grid_search(spark, medium_dir).collect()
+    found = {(row.c, row.fold): row for row in searched}
     rows = workspace.term_features(CV_FOLDS).examples(TFIDF).rows.collect()
     for fold in CV_FOLDS:
         matrix, classes, held_out = as_matrix([row for row in rows if row.fold == fold])
@@ -153,11 +155,13 @@ def test_approximate_neighbours_are_mostly_true_ones(spark, medium_dir):
 
 
 def test_sampling_errors_match_a_plain_bootstrap(spark, medium_dir):
-    found = sorted(evaluation.ranking_uncertainty(spark, medium_dir).collect(), key=lambda r: r.place)
+    found = evaluation.ranking_uncertainty(spark, medium_dir).orderBy("place").collect()
     board = evaluation.model_leaderboard(spark, medium_dir)
-    assert {row[:4] for row in found} == set(rows_of(board, "vectorizer", "model", "place", "f1_macro"))
+    shared = "vectorizer", "model", "place", "f1_macro"
+    assert {row[:4] for row in found} == set(rows_of(board, *shared))
 
-    log = pq.read_table(f"{medium_dir}/prediction_log.parquet").to_pandas().drop_duplicates("entry_id")
+    log = pq.read_table(f"{medium_dir}/prediction_log.parquet").to_pandas()
+    log = log.drop_duplicates("entry_id")
     log = log[(log.split == "test") & log.label.isin(CLASSES) & log.predicted.isin(CLASSES)]
     cases, case_no = np.unique(log.case_id, return_inverse=True)
     place = {row[:2]: no for no, row in enumerate(found)}

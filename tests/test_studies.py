@@ -114,7 +114,8 @@ def test_json_document_holds_the_comparison(spark, workspace, compared):
     ).collect()
     assert len(flat) == 60
     assert all(row.support == row.as_negative + row.as_neutral + row.as_positive for row in flat)
-    document = json.loads(Path(workspace.work_dir, "documents/combination_metrics.json").read_text())
+    path = Path(workspace.work_dir, "documents", "combination_metrics.json")
+    document = json.loads(path.read_text())
     assert document["n_train"] == sum(document["train_counts"].values()) == workspace.train.count()
     combos = {(combo["vectorizer"], combo["classifier"]): combo for combo in document["combos"]}
     for row in compared.collect():
@@ -193,7 +194,8 @@ def test_settings_shape_the_whole_study(spark, odd_dir, tmp_path):
     assert min(row.n_reviews for row in terms) == 3
 
     def drawn(purpose: str, rows: list) -> list:
-        return sorted(rows, key=lambda r: (r.label, md5(f"7:{purpose}:{r.row_id}".encode()).digest()))
+        keys = {row: md5(f"7:{purpose}:{row.row_id}".encode()).digest() for row in rows}
+        return sorted(rows, key=lambda row: (row.label, keys[row]))
 
     for label in CLASSES:
         sides = [row.fold == TEST_FOLD for row in drawn("split", reviews) if row.label == label]
