@@ -29,6 +29,8 @@ _SCHEMA = "fold int, word string, n_total bigint, embedding array<float>"
 
 _SHARD_WORDS = 50_000
 _TILE_PAIRS = 500_000
+_SMALL_TILE_PAIRS = 50_000
+_TILES_FOR_SPEED = 8
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class WordEmbedder:
         nearby = texts.select("fold", F.inline(self._nearby_words()))
         pairs = checkpointed(_sum_outside(nearby, ["word", "context"], "closeness", folds))
 
-        stripes = max(2, math.ceil(math.sqrt(2 * pairs.count() / len(folds) / _TILE_PAIRS)))
+        stripes = _stripes(pairs.count() / len(folds), len(folds))
         n_tiles = math.comb(stripes + 1, 2)
         n_shards = stripes * math.ceil(max(row[1] for row in totals) / stripes / _SHARD_WORDS)
         facts = {
@@ -115,6 +117,12 @@ class WordEmbedder:
         )
 
 
+def _stripes(fold_pairs: float, n_folds: int) -> int:
+    """Enough to bound a tile, and to keep a few cores busy. Only the data decides."""
+    for_speed = min(fold_pairs / _SMALL_TILE_PAIRS, _TILES_FOR_SPEED / n_folds)
+    return max(2, math.ceil(math.sqrt(2 * max(for_speed, fold_pairs / _TILE_PAIRS))))
+
+
 def _packed(
     rows: DataFrame, key: Column, make: Callable[[int, pa.Table], object], tasks: int
 ) -> RDD:
