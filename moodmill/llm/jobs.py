@@ -117,13 +117,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _id_checksum() % 5 == 0
     labels = read_table(spark, sf_dir, "labels", "doc_id", "toxic").where(~held_out)
     flagged = ToxicityClassifier.fit(docs, labels).flag(docs)
-    return flagged.select(*_verdict(held_out), "threshold", "flagged")
+    return flagged.select(*_prediction(held_out), "threshold", "flagged")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the probability that it is of good quality, and whether that reaches 0.5."""
     scored = standard_quality_classifier(spark, sf_dir).score(_texts(spark, sf_dir), ["doc_id"])
-    return scored.select(_verdict(_held_out_for_quality()))
+    return scored.select(_prediction(_held_out_for_quality()))
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,6 +158,6 @@ def _held_out_for_quality() -> Column:
     return _id_checksum() % 3 == 1
 
 
-def _verdict(held_out: Column) -> list[Column | str]:
+def _prediction(held_out: Column) -> list[Column | str]:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return ["doc_id", held_out.alias("held_out"), "score", predicted]

@@ -91,7 +91,7 @@ def screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             ids, shared = np.unique(askers[counts[: len(asked)] > 1], return_counts=True)
             yield [range(buckets), tallies(ids, np.zeros_like(ids), shared).to_binary()]
 
-    def judge(batches: Batches) -> Iterator[list]:
+    def decide(batches: Batches) -> Iterator[list]:
         for rows in sorted_groups(batches, "bucket"):
             records = _unpacked(rows["tallies"], _TALLY)
             ids, owners = np.unique(records["id"], return_inverse=True)
@@ -107,8 +107,8 @@ def screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         texts, post, f"{tallied}, asked binary, askers binary, runs binary, common binary"
     )
     credited = map_batches(_dealt(posted, buckets, "bucket"), credit, tallied)
-    verdict = "id bigint, n_shingles bigint, may_link boolean"
-    return settled(map_batches(_dealt(credited, buckets, "bucket"), judge, verdict))
+    schema = "id bigint, n_shingles bigint, may_link boolean"
+    return settled(map_batches(_dealt(credited, buckets, "bucket"), decide, schema))
 
 
 def shared_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
