@@ -119,7 +119,8 @@ def _whitening(mean: np.ndarray, products: np.ndarray, curvature: float) -> Call
         return lambda gradient: gradient * scale
     # The small addition keeps the matrix positive where centring cancels most digits.
     covariance = products - np.outer(mean, mean) + 1e-12 * np.diag(products.diagonal())
-    inverse = np.linalg.inv(np.eye(len(mean)) + curvature * covariance)
+    # Not inv: its threaded LU can block for ever in a process that has forked to start the JVM.
+    inverse = np.linalg.pinv(np.eye(len(mean)) + curvature * covariance)
     return lambda gradient: np.einsum("ci,ij->cj", gradient, inverse)
 
 
