@@ -190,8 +190,11 @@ def test_settings_shape_the_whole_study(spark, odd_dir, tmp_path):
         (len(reviews) - n_test, n_test, n_test)
     }
     assert {row.n_features for row in result} == {len(terms), 128, 300}
-    assert {row.term.count(" ") for row in terms} == {0, 1, 2}
-    assert min(row.n_reviews for row in terms) == 3
+    holding = Counter()
+    for clean in (row.clean for row in reviews if row.split == "train"):
+        kept = [word for word in clean.split() if len(word) > 1]
+        holding.update({" ".join(kept[at : at + n]) for n in (1, 2, 3) for at in range(len(kept))})
+    assert {row.term for row in terms} == {term for term, n in holding.items() if n >= 3}
 
     def drawn(purpose: str, rows: list) -> list:
         keys = {row: md5(f"7:{purpose}:{row.row_id}".encode()).digest() for row in rows}
