@@ -58,6 +58,10 @@ class SharedPath:
             *ends, delete_source, overwrite, self._system.getConf()
         )
 
+    def rename(self, target: SharedPath) -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.location} to {target.location}")
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
