@@ -1,4 +1,4 @@
-"""WARC 1.1 records: composing and reading their headers, and splitting files into records.
+"""WARC 1.1 records: composing and reading their headers, and reading and writing files of them.
 
 A record is its ``head`` (the WARC header and any HTTP header), its ``payload`` and two line ends.
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -14,7 +15,9 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm.frames import Batches, map_batches, rebatched
+from moodmill.cluster import concurrently
+from moodmill.llm.frames import Batches, map_batches, rebatched, settled
+from moodmill.sources.files import SharedPath
 
 RECORD_END = b"\r\n\r\n"
 
@@ -70,6 +73,32 @@ def header_field(header: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def write_warc_files(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -> list[str]:
+    """Write whole ``record``s to ``00000.warc`` and so on in a new folder, and list those files.
+
+    Joined in that order, the files hold the records by ``file`` and ``position``. Each is written
+    by its own task, and they have at most ``file_bytes`` on average. Null records are left out and
+    repeated ones written again. An empty table gives one empty file.
+    """
+    spark = records.sparkSession
+    stored = settled(records.select("file", "position", "record").dropna(subset="record"))
+    n_bytes = stored.agg(F.sum(F.length("record"))).first()[0] or 1
+    # The text writer passes any bytes through, and puts the end back on each record.
+    unended = F.substring("record", 1, F.length("record") - len(RECORD_END)).cast("string")
+    (
+        stored.repartitionByRange(math.ceil(n_bytes / file_bytes), "file", "position")
+        .sortWithinPartitions("file", "position")
+        .select(unended)
+        .write.text(folder, compression="none", lineSep=RECORD_END.decode())
+    )
+    written = SharedPath(spark, folder)
+    parts = [name for name in written.names() if name.startswith("part-")]
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    files = {part: written / f"{no:05d}.warc" for no, part in enumerate(parts)}
+    concurrently(spark, lambda part: (written / part).rename(files[part]), parts)
+    return [file.location for file in files.values()]
+
+
 def read_warc_files(spark: SparkSession, location: str) -> DataFrame:
     """``file``, ``position``, ``head`` and ``payload`` of all records of plain or gzipped files.
 

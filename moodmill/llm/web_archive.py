@@ -91,7 +91,8 @@ class WebArchive:
         """``file``, ``position``, ``payload`` and the whole ``record``, for every record.
 
         Each payload is hashed again as it is read, and one that has changed is an error. The
-        records of a ``file``, joined in the order of ``position``, are that WARC file.
+        records of a ``file``, joined in the order of ``position``, are that WARC file;
+        ``write_warc_files`` stores them in that form.
         """
         stored = self.spark.read.parquet(f"{self.folder}/payloads")
         intact = _address("payload") == F.col("address")

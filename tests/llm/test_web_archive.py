@@ -1,5 +1,6 @@
 import gzip
 from hashlib import sha1
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from moodmill.llm import jobs_sql
 from moodmill.llm.jobs import archived_pages
-from moodmill.llm.warc_records import read_warc_files
+from moodmill.llm.warc_records import read_warc_files, write_warc_files
 from moodmill.llm.web_archive import WebArchive
 from tests.helpers import rows_of
 from tests.sql_check import assert_same_rows, run_sql
@@ -58,6 +59,22 @@ def test_odd_pages_survive_the_archive_and_real_files(
     assert [row[2] for row in rebuilt] == files["foreign.warc"] + files["pages.warc.gz"]
 
 
+def test_exported_files_hold_the_imported_bytes(spark, tmp_path):
+    original = b"".join(FOREIGN.replace(b"\xfe", bytes([no % 256])) for no in range(300))
+    (tmp_path / "crawl.warc").write_bytes(original)
+    imported = read_warc_files(spark, f"{tmp_path}/crawl.warc")
+    records = WebArchive(spark, f"{tmp_path}/archive").write_records(imported).records()
+
+    files = write_warc_files(records, f"{tmp_path}/export", file_bytes=len(original) // 3)
+    assert [Path(file).name for file in files] == ["00000.warc", "00001.warc", "00002.warc"]
+    assert b"".join(Path(file).read_bytes() for file in files) == original
+    assert read_warc_files(spark, f"{tmp_path}/export").count() == 300
+    with pytest.raises(PySparkException, match="already exists"):
+        write_warc_files(records, f"{tmp_path}/export")
+    (empty,) = write_warc_files(records.where("position < 0"), f"{tmp_path}/nothing")
+    assert Path(empty).read_bytes() == b""
+
+
 def test_damage_is_reported(spark, pages_dir, tmp_path):
     pages = spark.read.parquet(f"{pages_dir}/pages.parquet")
     WebArchive(spark, f"{tmp_path}/whole").write_pages(pages)
