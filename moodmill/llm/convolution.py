@@ -55,21 +55,23 @@ class FilterBank:
     """Filters that slide over embedded symbols, each keeping its best match in a chunk.
 
     The last embedding is that of padding and stays zero. Narrow filters are masked wide ones.
+    Filters advance by ``parts`` symbols, so that one item of a text can have several embeddings.
     """
 
     embeddings: np.ndarray
     filters: np.ndarray
     mask: np.ndarray
+    parts: int = 1
 
     @classmethod
     def random(
-        cls, random: np.random.Generator, embeddings: np.ndarray, widths: np.ndarray
+        cls, random: np.random.Generator, embeddings: np.ndarray, widths: np.ndarray, parts: int = 1
     ) -> FilterBank:
-        size = embeddings.shape[1]
+        size, widths = embeddings.shape[1], widths * parts
         mask = np.arange(widths.max() * size) < widths[:, None] * size
         filters = random.normal(size=mask.shape) * mask / np.sqrt(widths[:, None] * size)
         with_padding = np.vstack([embeddings, np.zeros((1, size))], dtype=np.float32)
-        return cls(with_padding, filters.astype(np.float32), mask)
+        return cls(with_padding, filters.astype(np.float32), mask, parts)
 
     @property
     def width(self) -> int:
@@ -77,23 +79,24 @@ class FilterBank:
 
     def chunks(self, texts: Ragged, stride: int) -> Ragged:
         """Chunks that overlap just enough for every window of a text to lie in exactly one."""
-        return overlapping_chunks(texts, stride, self.width - 1, len(self.embeddings) - 1)
+        padding = len(self.embeddings) - 1
+        return overlapping_chunks(texts, stride * self.parts, self.width - self.parts, padding)
 
     def forward(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per chunk and filter, the strongest response and its position."""
-        size, stride = self.embeddings.shape[1], chunks.shape[1] - self.width + 1
+        size, stride = self.embeddings.shape[1], (chunks.shape[1] - self.width) // self.parts + 1
         strongest = np.empty((len(chunks), len(self.filters)), np.float32)
         positions = np.empty(strongest.shape, np.intp)
         step = max(1, _WINDOWS_AT_ONCE // stride)
         for start in range(0, len(chunks), step):
             some = slice(start, start + step)
             embedded = self.embeddings.take(chunks[some], 0).reshape(-1, chunks.shape[1] * size)
-            windows = sliding_window_view(embedded, self.width * size, axis=1)[:, ::size]
+            windows = sliding_window_view(embedded, self.width * size, 1)[:, :: size * self.parts]
             responses = self.filters @ windows.reshape(-1, self.width * size).T
             responses = responses.reshape(len(self.filters), -1, stride)
             best = responses.argmax(2)
             strongest[some] = np.take_along_axis(responses, best[..., None], 2)[..., 0].T
-            positions[some] = best.T
+            positions[some] = best.T * self.parts
         return strongest, positions
 
     def gradients(

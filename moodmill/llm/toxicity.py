@@ -23,7 +23,7 @@ from moodmill.llm.convolution import (
 )
 from moodmill.llm.frames import PIECE_SIZE, map_column, named
 from moodmill.llm.labelled_sample import LabelledSample, binary_labels
-from moodmill.llm.ragged import Ragged, bounded_slices
+from moodmill.llm.ragged import Ragged, bounded_slices, offsets_of
 from moodmill.llm.words import hashed_words
 
 DEFAULT_THRESHOLD = 0.5
@@ -31,6 +31,8 @@ DEFAULT_THRESHOLD = 0.5
 # Every ASCII character but letters and digits ends a word.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _CHUNK_WORDS = 64
+# Cutting words short stands in for a stemmer in any language (McNamee et al., 2009).
+_STEM_BYTES = (5, 7)
 _THRESHOLD_STEPS = 1000
 _CALIBRATION_FOLDS = 5
 
@@ -47,6 +49,7 @@ class ToxicitySettings:
     batch_size: int = 48
     learning_rate: float = 0.02
     embedding_rate: float = 0.01
+    word_dropout: float = 0.3
     rows_per_class: int = 6000
     bytes_per_class: int = 24 << 20
     seed: int = SEED
@@ -54,7 +57,11 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class WordNetwork:
-    """Embeddings of word hashes, filters of several widths, max pooling and a logistic output."""
+    """Embeddings of word hashes, filters of several widths, max pooling and a logistic output.
+
+    A word is embedded by its own hash and by those of its stems, so that a form which no labelled
+    text holds is still judged like the rest of its family.
+    """
 
     bank: FilterBank
     biases: np.ndarray
@@ -66,7 +73,8 @@ class WordNetwork:
         """Train by back-propagation. Without both classes every text gets the smoothed share of 1s.
 
         Max pooling teaches only the words that win it, so rare ones would never start. The first
-        coordinate of each embedding therefore starts as its word's evidence for the label.
+        coordinate of each embedding therefore starts as its word's evidence for the label, and
+        each step hides some words, so that a text's second-best cue is learned as well.
         """
         random = np.random.default_rng(settings.seed)
         words = word_buckets(sample.texts, settings.buckets)
@@ -74,8 +82,8 @@ class WordNetwork:
         embeddings *= 0.05
         embeddings[:, 0] += _evidence(words, sample.labels, settings.buckets)
         widths = np.repeat(settings.widths, settings.filters_per_width)
-        bank = FilterBank.random(random, embeddings, widths)
-        bank.filters[::2, 0] = 1
+        bank = FilterBank.random(random, embeddings, widths, parts=1 + len(_STEM_BYTES))
+        bank.filters[::2, np.arange(bank.parts) * settings.embedding_size] = 1
         zeros = np.zeros(len(widths), np.float32)
         network = cls(bank, zeros, zeros.copy(), np.array([sample.prior_logit]))
         if sample.has_both_classes:
@@ -83,7 +91,8 @@ class WordNetwork:
             adam = Adam(settings.learning_rate, settings.embedding_rate, settings.steps)
             for _ in adam.steps():
                 rows, weights = sample.batch(random, settings.batch_size)
-                adam.update(network.gradients(words.take(rows), sample.labels[rows], weights))
+                shown = _thinned(words.take(rows), bank.parts, settings.word_dropout, random)
+                adam.update(network.gradients(shown, sample.labels[rows], weights))
         return network
 
     def scores(self, texts: Ragged) -> np.ndarray:
@@ -110,16 +119,21 @@ class WordNetwork:
 
 
 def word_buckets(texts: Ragged, buckets: int) -> Ragged:
-    """The row of the embedding table for each word of each text."""
+    """The rows of the embedding table for each word of each text: its own, then its stems'."""
     rows = []
     for some in bounded_slices(texts.lengths, 2 * PIECE_SIZE):
         offsets = texts.offsets[some.start : some.stop + 1]
         piece = Ragged(texts.values[offsets[0] : offsets[-1]], offsets - offsets[0])
-        words = hashed_words(piece, _SEPARATORS)
+        words = hashed_words(piece, _SEPARATORS, _STEM_BYTES)
         rows.extend(Ragged((words.values % buckets).astype(np.int32), words.offsets))
     return Ragged.of_rows(rows, np.int32)
 
 
+def _thinned(words: Ragged, parts: int, dropout: float, random: np.random.Generator) -> Ragged:
+    kept = np.repeat(random.random(len(words.values) // parts) >= dropout, parts)
+    return Ragged(words.values[kept], offsets_of(kept)[words.offsets])
+
+
 def _evidence(words: Ragged, labels: np.ndarray, buckets: int) -> np.ndarray:
     """Per bucket, a cautious log ratio of the shares of toxic and other texts that hold it."""
     counts = np.zeros((2, buckets), np.float32)

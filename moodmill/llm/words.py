@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +20,11 @@ def word_count(text: Column | str) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
-def hashed_words(texts: Ragged, separators: bytes = SPACES) -> Ragged:
-    """A 64-bit hash of each run of bytes other than ``separators``, with A to Z lower-cased."""
+def hashed_words(texts: Ragged, separators: bytes = SPACES, stems: Sequence[int] = ()) -> Ragged:
+    """A 64-bit hash of each run of bytes other than ``separators``, with A to Z lower-cased.
+
+    For each length in ``stems``, a word's hash is followed by that of so many of its first bytes.
+    """
     data = texts.values.tobytes().lower()
     in_word = np.frombuffer(data.translate(bytes(b not in separators for b in range(256))), bool)
     is_edge = np.zeros(len(data) + 1, bool)
@@ -28,7 +33,11 @@ def hashed_words(texts: Ragged, separators: bytes = SPACES) -> Ragged:
     edges = np.flatnonzero(is_edge)
     words = np.flatnonzero(in_word[edges[:-1]])
     starts, ends = edges[words], edges[words + 1]
-    return Ragged(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, texts.offsets))
+    hashes = _hash_spans(data, starts, ends - starts)
+    if stems:
+        of_stems = [_hash_spans(data, starts, np.minimum(ends - starts, size)) for size in stems]
+        hashes = np.column_stack([hashes, *of_stems]).ravel()
+    return Ragged(hashes, np.searchsorted(starts, texts.offsets) * (1 + len(stems)))
 
 
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -42,6 +42,26 @@ def test_pooling_over_chunks_equals_sliding_over_the_whole_text():
         np.testing.assert_allclose(pooled, np.max(responses, 0), atol=1e-5)
 
 
+def test_filters_advance_by_whole_items_of_several_symbols():
+    random = np.random.default_rng(0)
+    bank = FilterBank.random(random, random.normal(size=(9, 3)), np.array([1, 2, 2]), parts=3)
+    texts = Ragged.of_rows([random.integers(9, size=3 * n) for n in (4, 8, 400)], np.int32)
+    chunks = bank.chunks(texts, stride=4)
+    for text, pooled in zip(texts, pooled_by_text(bank.forward(chunks.values)[0], chunks)):
+        embedded = bank.embeddings[np.pad(text, (0, 3), constant_values=9)]
+        responses = [bank.filters @ embedded[at : at + 6].ravel() for at in range(0, len(text), 3)]
+        np.testing.assert_allclose(pooled, np.max(responses, 0), atol=1e-5)
+
+
+def test_an_unseen_form_is_judged_like_its_family():
+    texts, marked = marked_texts(300)
+    inflected = [text.replace(MARK, f"zorkling{no}") for no, text in enumerate(texts)]
+    sample = LabelledSample(None, Ragged.of_bytes(pa.array(inflected)), marked, marked.mean())
+    unseen = Ragged.of_bytes(pa.array(["w1 w2 Zorklingest w3", "w1 w2 marklingest w3"]))
+    of_family, other = WordNetwork.fit(sample, SMALL_WORD_NETWORK).scores(unseen)
+    assert other < 0.5 < of_family
+
+
 @pytest.mark.parametrize("kind", [WordNetwork, ByteNetwork])
 def test_gradients_match_finite_differences(kind):
     written, labels = marked_texts(12)
