@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -10,12 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import SparkSession
 
+from moodmill.cluster import fresh_folder
 from moodmill.config import N_CLASSES
 from moodmill.linalg.blocks import Block, Blocks
 from moodmill.models.trees.grove import Frontier, Grove, TreeRules
 from moodmill.models.trees.histograms import Histogram, Splits, runs
 from moodmill.models.trees.nodes import NONE, Walk, make_roots
+from moodmill.sources.files import SharedPath
 
 # The most nodes that are held at one time, at 64 bytes each. They are broadcast once, when grown.
 MAX_CROWN_NODES = 4_000_000
@@ -60,26 +64,62 @@ class Wave(NamedTuple):
     is_last: bool
 
 
+class _Growing(NamedTuple):
+    """Bundles and their groves, as far as these have grown."""
+
+    bundles: list[Bundle]
+    groves: list[Grove]
+
+    @property
+    def n_trees(self) -> int:
+        return sum(len(bundle.trees) for bundle in self.bundles)
+
+    def trees_between(self, start: int, stop: int) -> _Growing:
+        part = _Growing([], [])
+        for bundle, grove in zip(self.bundles, self.groves):
+            if own := range(max(start, 0), min(stop, len(bundle.trees))):
+                part.groves.append(grove.only(own))
+                part.bundles.append(bundle._replace(trees=bundle.trees[own]))
+            start, stop = start - len(bundle.trees), stop - len(bundle.trees)
+        return part
+
+
 def grow_crowns(
-    blocks: Blocks, bundles: list[Bundle], node_rows: int, expected_nodes: int
+    spark: SparkSession, blocks: Blocks, bundles: list[Bundle], node_rows: int, expected_nodes: int
 ) -> Iterator[Wave]:
     """Grow as many trees at a time as can be broadcast, at first going by ``expected_nodes`` each.
 
-    A wave that outgrows the limit starts again with half its trees. A tree that does so alone
-    leaves nodes of twice as many rows to single tasks. Neither changes how the trees come out.
+    A wave that outgrows the limit puts half its trees aside in shared storage, from where they go
+    on later. A tree that does so alone leaves its smallest nodes to single tasks. No crown is grown
+    twice, and neither step changes how the trees come out.
     """
-    at_once = max(1, MAX_CROWN_NODES // expected_nodes)
+    at_once, paused = max(1, MAX_CROWN_NODES // expected_nodes), []
     while True:
-        first, rest = _first_trees(bundles, at_once)
-        n_trees = sum(len(bundle.trees) for bundle in first)
-        if (nodes := _grow_together(blocks, first, node_rows)) is not None:
-            yield Wave(first, nodes, node_rows, is_last=not rest)
-            if not (bundles := rest):
-                return
-        elif n_trees > 1:
-            at_once = n_trees // 2
+        if paused:
+            wave = pickle.loads(paused.pop().read_bytes())
         else:
-            node_rows *= 2
+            first, bundles = _first_trees(bundles, at_once)
+            wave = _Growing(first, _plant(blocks, first, node_rows))
+        while not _grow_together(blocks, *wave):
+            if wave.n_trees == 1:
+                _shrink(wave.groves[0])
+                continue
+            at_once = wave.n_trees // 2
+            paused.append(SharedPath(spark, fresh_folder(spark, "paused-trees")))
+            paused[-1].create(pickle.dumps(wave.trees_between(at_once, wave.n_trees)))
+            wave = wave.trees_between(0, at_once)
+        leaf_rows = max((grove.large_rows for grove in wave.groves), default=node_rows)
+        is_last = not (bundles or paused)
+        yield Wave(wave.bundles, [grove.nodes for grove in wave.groves], leaf_rows, is_last)
+        if is_last:
+            return
+
+
+def _shrink(grove: Grove) -> None:
+    """Give up the splits of small nodes, and call larger ones small only if that is not enough."""
+    grove.cut_back(grove.large_rows)
+    while not _fit_broadcast([grove]):
+        grove.cut_back(2 * grove.large_rows)
 
 
 def _first_trees(bundles: list[Bundle], n_trees: int) -> tuple[list[Bundle], list[Bundle]]:
@@ -93,11 +133,9 @@ def _first_trees(bundles: list[Bundle], n_trees: int) -> tuple[list[Bundle], lis
     return first, rest
 
 
-def _grow_together(
-    blocks: Blocks, bundles: list[Bundle], node_rows: int
-) -> list[np.ndarray] | None:
-    """Each bundle's nodes, or None if they become too many to broadcast."""
-    groves, placed = _plant(blocks, bundles, node_rows), blocks.rdd.map(_unplaced)
+def _grow_together(blocks: Blocks, bundles: list[Bundle], groves: list[Grove]) -> bool:
+    """Grow the groves on. False if that stopped as their nodes became too many to broadcast."""
+    placed = blocks.rdd.map(_unplaced)
     placed_up_to, stored, step = [0] * len(groves), None, 0
     while growing := _still_growing(groves):
         news = blocks.rdd.context.broadcast(
@@ -118,7 +156,7 @@ def _grow_together(
         stored, step = placed, step + 1
     if stored:
         stored.unpersist()
-    return [grove.nodes for grove in groves] if _fit_broadcast(groves) else None
+    return _fit_broadcast(groves)
 
 
 def _plant(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[Grove]:

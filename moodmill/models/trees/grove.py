@@ -7,6 +7,7 @@ comes out the same whether its histograms are summed over the cluster or counted
 from __future__ import annotations
 
 import math
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,7 +96,7 @@ class Grove:
         spare_nodes: int = 0,
     ):
         self.rules, self.trees = rules, trees
-        self._large_rows, self._spare_nodes = large_rows, spare_nodes
+        self.large_rows, self._spare_nodes = large_rows, spare_nodes
         self._store, self._size = roots.copy(), len(roots)
         self._step = 0
         self._wait_for(self._worth_opening(np.arange(len(roots))))
@@ -150,14 +151,42 @@ class Grove:
         self._wait_for(np.concatenate([self._later, unsplit, self._worth_opening(children)]))
         return split
 
+    def only(self, trees: range) -> Grove:
+        """A grove of the trees at these positions, which go on from where they stand."""
+        part, nodes = copy(self), self.nodes.copy()
+        part.trees = self.trees[trees]
+        nodes["tree"] -= trees.start
+        part._keep(nodes, (nodes["tree"] >= 0) & (nodes["tree"] < len(trees)))
+        return part
+
+    def cut_back(self, large_rows: int) -> None:
+        """Undo the splits of all nodes of at most ``large_rows`` rows, and make no more of them."""
+        self.large_rows, self._spare_nodes, nodes = large_rows, 0, self.nodes
+        inner = np.flatnonzero(nodes["left"] != NONE)
+        staying, undone = inner[self._is_large(inner)], inner[~self._is_large(inner)]
+        children = nodes["left"][staying, None] + np.arange(2)
+        kept, first_step = nodes["depth"] == 0, np.zeros(len(nodes), np.int32)
+        kept[children], first_step[children] = True, nodes["step"][staying, None] + 1
+        nodes["left"][undone], nodes["step"][undone] = NONE, first_step[undone]
+        nodes["feature"][undone], nodes["cut"][undone] = 0, 0
+        self._keep(nodes, kept)
+
+    def _keep(self, nodes: np.ndarray, kept: np.ndarray) -> None:
+        renumbered, waiting = np.cumsum(kept) - 1, np.concatenate([self.open, self._later])
+        nodes = nodes[kept]
+        nodes["chain"] = renumbered[nodes["chain"]]
+        nodes["left"] = np.where(nodes["left"] == NONE, NONE, renumbered[nodes["left"]])
+        self._store, self._size = nodes, len(nodes)
+        self._wait_for(self._worth_opening(renumbered[waiting[kept[waiting]]]))
+
     def _worth_opening(self, leaves: np.ndarray) -> np.ndarray:
         is_wanted = self._size < self._spare_nodes or self._is_large(leaves)
         return leaves[is_wanted & self.rules.may_split(self.nodes.take(leaves))]
 
     def _is_large(self, leaves: np.ndarray) -> np.ndarray:
-        if not self._large_rows:
+        if not self.large_rows:
             return np.ones(len(leaves), bool)
-        return self.nodes["counts"][leaves].sum(axis=1) > self._large_rows
+        return self.nodes["counts"][leaves].sum(axis=1) > self.large_rows
 
     def _wait_for(self, leaves: np.ndarray) -> None:
         first_step = self.nodes["step"][leaves]

@@ -69,7 +69,7 @@ def grow_trees(
 
     tables, n_bundles, n_patches = [], 0, 0
     with raw_blocks.cached(by_column) as blocks:
-        for wave in grow_crowns(blocks, bundles, node_rows, expected_nodes):
+        for wave in grow_crowns(spark, blocks, bundles, node_rows, expected_nodes):
             table, n_patches = _finish_wave(examples, bins, wave, n_bundles, n_patches)
             tables.append(table if wave.is_last else checkpointed(table))
             n_bundles += len(wave.bundles)

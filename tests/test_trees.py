@@ -131,6 +131,30 @@ def test_trees_too_large_to_broadcast_together_predict_the_same(counts, monkeypa
     assert rows_of(family.predict(in_waves, two_folds)) == expected
 
 
+def test_trees_put_aside_go_on_where_they_stopped(counts, monkeypatch):
+    forest, made = RandomForest({"n_estimators": 4, "min_samples_leaf": 2}, task_rows=120), []
+    advance = Grove.advance
+
+    def counted(grove: Grove, splits: Splits) -> np.ndarray:
+        made.append(len(splits.node))
+        return advance(grove, splits)
+
+    def grown() -> tuple[list[np.ndarray], int]:
+        made.clear()
+        tops = fitted.FittedTrees(forest.fit(counts)).crowns.values()
+        return [crown.nodes for crown in tops], sum(made)
+
+    monkeypatch.setattr(Grove, "advance", counted)
+    monkeypatch.setattr(crowns, "_SPARE_NODES", 0)
+    (nodes,), n_splits = grown()
+    monkeypatch.setattr(crowns, "MAX_CROWN_NODES", int(np.bincount(nodes["tree"]).max()))
+    monkeypatch.setattr(crowns, "_first_trees", lambda bundles, n_trees: (bundles, []))
+    in_waves, n_splits_in_waves = grown()
+    assert len(in_waves) > 1 and n_splits_in_waves == n_splits > 0
+    shape = ["path", "feature", "cut"]
+    assert sorted(np.concatenate(in_waves)[shape].tolist()) == sorted(nodes[shape].tolist())
+
+
 def test_every_node_draws_its_own_features():
     trees, rules = np.arange(200), TreeRules(400, 2, 1, math.inf, randomised=True)
     grove = Grove(rules, trees, make_roots(trees, [[8, 8, 8]] * 200))
