@@ -15,7 +15,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -74,7 +74,7 @@ def map_blocks(rows: DataFrame, work: Callable[[Block], Iterable[dict]], schema:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         freeze_imports()
-        for block in _blocks_of(batches):
+        for block in _stacked(_blocks_of(batches)):
             for columns in work(block):
                 yield pa.record_batch(columns, schema=fields)
 
@@ -82,30 +82,42 @@ def map_blocks(rows: DataFrame, work: Callable[[Block], Iterable[dict]], schema:
 
 
 def _blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    pending = defaultdict(list)
     for batch in filter(len, batches):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds).tolist():
             own = batch.filter(folds == fold)
             classes = own["class_id"].fill_null(-1).to_numpy().astype(np.int8)
-            pending[fold].append(
-                Block(fold, own["row_id"].to_numpy(), classes, rows_from_arrow(own))
-            )
-            if _is_full(pending[fold]):
-                yield Block.stack(pending.pop(fold))
+            yield Block(fold, own["row_id"].to_numpy(), classes, rows_from_arrow(own))
+
+
+def _stacked(parts: Iterable[Block]) -> Iterator[Block]:
+    pending = defaultdict(list)
+    for part in parts:
+        pending[part.fold].append(part)
+        if _is_full(pending[part.fold]):
+            yield Block.stack(pending.pop(part.fold))
     yield from map(Block.stack, pending.values())
 
 
+def _for_other_folds(folds: Sequence[int], block: Block) -> Iterator[Block]:
+    return (block._replace(fold=fold) for fold in folds if fold != block.fold)
+
+
 def _is_full(parts: list[Block]) -> bool:
     n_values = sum(part.features.values.size for part in parts)
     return n_values >= _BLOCK_VALUES or sum(len(part.row_ids) for part in parts) >= BLOCK_ROWS
 
 
 class Blocks:
-    """Example rows, cut into blocks and spread over the cluster."""
+    """Example rows, cut into blocks and spread over the cluster.
 
-    def __init__(self, blocks: RDD):
-        self.rdd = blocks
+    With ``shared_by``, a block is stored once, under the fold that holds it out, and the fits of
+    all the other folds read that one copy.
+    """
+
+    def __init__(self, blocks: RDD, shared_by: Sequence[int] = ()):
+        self._stored, self._shared_by = blocks, shared_by
+        self.rdd = blocks.flatMap(partial(_for_other_folds, shared_by)) if shared_by else blocks
         self._tree_depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), 32)))
 
     @classmethod
@@ -116,28 +128,33 @@ class Blocks:
         into tasks. A task so holds few folds, and returns few statistics, but never a whole fold.
         Only the data decides the cut, not its layout or the cluster, so fits are reproducible.
         """
-        n_rows = len(folds) * fold_rows
-        for_speed = min(math.ceil(n_rows * row_values / _TASK_VALUES), _TASKS_FOR_SPEED)
-        tasks = min(max(2, for_speed, math.ceil(n_rows / _TASK_ROWS)), MAX_TASKS)
-
+        tasks = _n_tasks(len(folds) * fold_rows, row_values)
         half = "(xxhash64(row_id) & 1)"
         fold_no = f"(array_position(array({', '.join(map(str, folds))}), fold) - 1)"
         within = f"shiftrightunsigned(xxhash64(row_id), 24) / {2.0**40}D"
         task = F.expr(f"int(({half} + ({fold_no} + {within}) / {len(folds)}) / 2 * {tasks})")
-        dealt = rows.repartitionById(tasks, task)
-        packed = map_blocks(
-            dealt.sortWithinPartitions("fold", "row_id"),
-            lambda block: [{"block": [pickle.dumps(block)]}],
-            "block binary",
-        )
-        return cls(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        return cls(_packed(rows.repartitionById(tasks, task)))
+
+    @classmethod
+    def shared(
+        cls, rows: DataFrame, folds: Sequence[int], fold_rows: int, row_values: int
+    ) -> Blocks:
+        """As ``of``, for rows that are given once each, with the ``fold`` that holds them out."""
+        tasks = _n_tasks(len(folds) * fold_rows, row_values)
+        task = F.expr(f"int(pmod(xxhash64(row_id), {tasks}))")
+        return cls(_packed(rows.repartitionById(tasks, task)), folds)
 
     @contextmanager
     def cached(self, prepare: Callable[[Block], Block] | None = None) -> Iterator[Blocks]:
         """Keep the prepared blocks on the executors. Lost ones are rebuilt from their lineage."""
-        kept = self.rdd.map(prepare or (lambda block: block)).persist(StorageLevel.MEMORY_AND_DISK)
+        if prepare is None:
+            kept, shared_by = self._stored.map(lambda block: block), self._shared_by
+        else:
+            by_fit = self.rdd.mapPartitions(_stacked) if self._shared_by else self.rdd
+            kept, shared_by = by_fit.map(prepare), ()
+        kept.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            yield Blocks(kept)
+            yield Blocks(kept, shared_by)
         finally:
             kept.unpersist()
 
@@ -164,6 +181,20 @@ class Blocks:
         return partial.treeReduce(merge, self._tree_depth)
 
 
+def _n_tasks(n_rows: int, row_values: int) -> int:
+    for_speed = min(math.ceil(n_rows * row_values / _TASK_VALUES), _TASKS_FOR_SPEED)
+    return min(max(2, for_speed, math.ceil(n_rows / _TASK_ROWS)), MAX_TASKS)
+
+
+def _packed(dealt: DataFrame) -> RDD:
+    packed = map_blocks(
+        dealt.sortWithinPartitions("fold", "row_id"),
+        lambda block: [{"block": [pickle.dumps(block)]}],
+        "block binary",
+    )
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
 def freeze_imports() -> None:
     """Workers collect garbage after every task; skipping loaded modules halves a short pass."""
     _freeze_once(len(sys.modules))

@@ -6,14 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.cluster import checkpointed
-from moodmill.config import N_CLASSES, SEED
+from moodmill.config import N_CLASSES, SEED, TEST_FOLD
 from moodmill.linalg.blocks import Blocks
+from moodmill.operators.splits import rotate
 
 # The constant feature, with value 1, that carries priors and intercepts.
 INTERCEPT = -1
@@ -30,6 +32,13 @@ class Kind(Enum):
     DENSE = "numbers of either sign"
 
 
+class _Rotation(NamedTuple):
+    """Vectors with their own fold, once each, and the example rows that repeat them."""
+
+    vectors: DataFrame
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Examples:
     """The rows of several independent fits, usually one for each held-out fold.
@@ -43,6 +52,15 @@ class Examples:
     widths: dict[int, int]
     kind: Kind
     seed: int = SEED
+    rotation: _Rotation | None = None
+
+    @classmethod
+    def in_rotation(
+        cls, vectors: DataFrame, widths: dict[int, int], kind: Kind, seed: int = SEED
+    ) -> Examples:
+        """From vectors that are the same in every fit; for fitting they are shuffled only once."""
+        rows = rotate(vectors, list(widths))
+        return cls(rows, widths, kind, seed, _Rotation(vectors, rows))
 
     @staticmethod
     def side_by_side(variants: Sequence[Examples]) -> Examples:
@@ -59,6 +77,11 @@ class Examples:
     def is_dense(self) -> bool:
         return self.kind is Kind.DENSE
 
+    @property
+    def shares_vectors(self) -> bool:
+        """Whether ``rows`` are still those that ``in_rotation`` made."""
+        return self.rotation is not None and self.rotation.rows is self.rows
+
     @property
     def width(self) -> int:
         return max(self.widths.values())
@@ -89,6 +112,8 @@ class Examples:
 
     def only(self, *folds: int) -> Examples:
         widths = {fold: self.widths[fold] for fold in folds}
+        if self.shares_vectors:
+            return self.in_rotation(self.rotation.vectors, widths, self.kind, self.seed)
         return replace(self, rows=self.rows.where(F.col("fold").isin(*folds)), widths=widths)
 
     @cached_property
@@ -100,8 +125,10 @@ class Examples:
         """The fitting rows, or the given ones, as NumPy blocks; heavier work gets more tasks."""
         fold_rows = max(map(self.n_fitting, self.widths))
         row_values = self.width if self.is_dense else _SPARSE_ROW_COST
-        chosen = self.fitting if rows is None else rows
-        return Blocks.of(chosen, list(self.widths), fold_rows, row_values * work_per_value)
+        shape = list(self.widths), fold_rows, row_values * work_per_value
+        if rows is None and self.shares_vectors and len(self.widths) > 1:
+            return Blocks.shared(self.rotation.vectors.where(f"fold != {TEST_FOLD}"), *shape)
+        return Blocks.of(self.fitting if rows is None else rows, *shape)
 
     def entries(self, rows: DataFrame, *carried: str) -> DataFrame:
         """One row per stored ``feature`` and ``value`` of ``rows``, the intercept included."""

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.config import N_CLASSES
-from moodmill.models.examples import Examples
+from moodmill.linalg.blocks import Block, map_blocks
+from moodmill.models.examples import INTERCEPT, Examples
+
+_ROW = ("fold", "row_id", "class_id")
 
 
 def grid(**choices: Sequence) -> tuple[dict, ...]:
@@ -51,10 +56,11 @@ class Family(ABC):
 
 
 class AdditiveFamily(Family):
-    """Classifiers whose class score is a sum over features, so that scoring is a join.
+    """Classifiers whose class score is a sum over features.
 
     The model has one row per fold, candidate, class and ``rule_keys``. Its size follows from the
-    number of features, not of rows, so it is broadcast.
+    number of features, not of rows, so it is broadcast. Sparse rows are joined to it entry by
+    entry, and dense ones are scored where they lie. A *slot* is one class of one candidate.
     """
 
     rule_keys: ClassVar[tuple[str, ...]] = ("feature",)
@@ -62,6 +68,13 @@ class AdditiveFamily(Family):
     # What a feature's ``value`` adds to a score; parameters are written in braces.
     contribution: ClassVar[str] = "{coefficient} * value"
 
+    def dense_scores(self, values: np.ndarray, rules: dict[str, np.ndarray]) -> np.ndarray:
+        """The summed ``contribution`` per row and slot, given the value that each rule reads.
+
+        Parameters have a line per rule and a column per slot. NaN stands for null throughout.
+        """
+        return np.einsum("ij,jk->ik", values, rules["coefficient"])
+
     def predict(self, model: DataFrame, examples: Examples) -> DataFrame:
         """Also returns the winning ``score`` and ``n_features``, the model rules that applied."""
         slots = range(len(self.candidates) * N_CLASSES)
@@ -74,25 +87,20 @@ class AdditiveFamily(Family):
                 for name in self.parameters
             ]
         )
-        columns = [{name: f"{name}_{slot}" for name in self.parameters} for slot in slots]
-        sums = [f"sum({self.contribution.format_map(of_slot)})" for of_slot in columns]
+        add_up = self._dense_sums if examples.is_dense else self._sparse_sums
+        sums = [f"sum_{slot}" for slot in slots]
         by_candidate = ", ".join(
             f"array({', '.join(sums[first : first + N_CLASSES])})" for first in slots[::N_CLASSES]
         )
-        row = ["fold", "row_id", "class_id"]
+        each_candidate = f"posexplode(array({by_candidate})) AS (candidate, scores)"
         odds = [f"coalesce(exp(scores[{c}] - score), 0D)" for c in range(N_CLASSES)]
         shares = ", ".join(f"{one} / ({' + '.join(odds)})" for one in odds)
         return (
-            examples.entries(examples.held_out, *row)
-            .join(F.broadcast(rules), ["fold", "feature"])
-            .groupBy(*row)
-            .agg(
-                F.expr(f"array({by_candidate}) AS sums"), F.expr("int(count(*) - 1) AS n_features")
-            )
-            .selectExpr(*row, "n_features", "posexplode(sums) AS (candidate, scores)")
+            add_up(rules, examples, slots)
+            .selectExpr(*_ROW, "n_features", each_candidate)
             .withColumn("score", F.array_max("scores"))
             .selectExpr(
-                *row,
+                *_ROW,
                 "candidate",
                 "int(array_position(scores, score) - 1) AS predicted",
                 f"array({shares}) AS probabilities",
@@ -100,3 +108,40 @@ class AdditiveFamily(Family):
                 "n_features",
             )
         )
+
+    def _sparse_sums(self, rules: DataFrame, examples: Examples, slots: range) -> DataFrame:
+        def total(slot: int) -> str:
+            columns = {name: f"{name}_{slot}" for name in self.parameters}
+            return f"sum({self.contribution.format_map(columns)}) AS sum_{slot}"
+
+        return (
+            examples.entries(examples.held_out, *_ROW)
+            .join(F.broadcast(rules), ["fold", "feature"])
+            .groupBy(*_ROW)
+            .agg(F.expr("int(count(*) - 1) AS n_features"), *map(F.expr, map(total, slots)))
+        )
+
+    def _dense_sums(self, rules: DataFrame, examples: Examples, slots: range) -> DataFrame:
+        by_fold, ordered = {}, rules.toArrow().to_pandas().sort_values(list(self.rule_keys))
+        for fold, own in ordered.groupby("fold"):
+            by_fold[fold] = {name: own[name].to_numpy() for name in self.rule_keys}
+            for name in self.parameters:
+                by_fold[fold][name] = own[[f"{name}_{slot}" for slot in slots]].to_numpy()
+        shared = examples.spark.sparkContext.broadcast(by_fold)
+
+        def score(block: Block) -> Iterator[dict]:
+            if (own := shared.value.get(block.fold)) is None:
+                return
+            values = np.insert(block.features.values, 0, 1, axis=1)
+            scores = self.dense_scores(values.take(own["feature"] - INTERCEPT, axis=1), own)
+            yield {
+                "fold": np.full(len(scores), block.fold),
+                "row_id": block.row_ids,
+                "class_id": pa.array(block.classes, pa.int32(), mask=block.classes < 0),
+                "n_features": np.full(len(scores), len(own["feature"]) - 1),
+                **{f"sum_{slot}": pa.array(scores[:, slot], from_pandas=True) for slot in slots},
+            }
+
+        row = "fold int, row_id bigint, class_id int, n_features int"
+        sums = ", ".join(f"sum_{slot} double" for slot in slots)
+        return map_blocks(examples.held_out, score, f"{row}, {sums}")

@@ -5,6 +5,7 @@ The windows below run over the aggregated model, whose size is fixed by the numb
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +68,13 @@ class GaussianNaiveBayes(AdditiveFamily):
     parameters = ("coefficient", "mean", "steepness")
     contribution = "{coefficient} - {steepness} * (value - {mean}) * (value - {mean})"
 
+    def dense_scores(self, values: np.ndarray, rules: dict[str, np.ndarray]) -> np.ndarray:
+        scores = [
+            coefficient.sum() - np.einsum("ij,j->i", (values - mean) ** 2, steepness)
+            for coefficient, mean, steepness in zip(*(rules[name].T for name in self.parameters))
+        ]
+        return np.column_stack(scores)
+
     def fit(self, examples: Examples) -> DataFrame:
         """If all fitting vectors are equal, the model holds only the class priors."""
         of_feature = "OVER (PARTITION BY fold, feature)"

@@ -19,7 +19,7 @@ from moodmill.functions.labels import class_id
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.word2vec import WordEmbedder
 from moodmill.operators.embeddings import mean_vectors
-from moodmill.operators.splits import rotate, with_held_out
+from moodmill.operators.splits import with_held_out
 from moodmill.operators.vocabulary import term_vectors
 
 BOW, TFIDF, TRAINED, PRETRAINED = "BoW", "TF-IDF", "Word2Vec", "Word2Vec-pretrained"
@@ -33,7 +33,7 @@ def dense_examples(vectors: DataFrame, dimensions: int, folds: Sequence[int]) ->
         class_id("label").alias("class_id"),
         F.col("embedding").cast("array<double>").alias("values"),
     )
-    return Examples(rotate(rows, folds), dict.fromkeys(folds, dimensions), Kind.DENSE)
+    return Examples.in_rotation(rows, dict.fromkeys(folds, dimensions), Kind.DENSE)
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,14 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from moodmill.models.examples import Kind
+from moodmill.config import ALL_FOLDS, TEST_FOLD
+from moodmill.models.examples import Examples, Kind
 from moodmill.models.logistic import LogisticRegression
 from moodmill.models.naive_bayes import GaussianNaiveBayes, MultinomialNaiveBayes
 from moodmill.models.selection import families_for
+from moodmill.models.trees.adaboost import AdaBoost
 from tests.brute_force import logistic_minimiser, softmax
 from tests.helpers import clusters, column_by_row, examples_from, word_counts
 
@@ -37,6 +41,46 @@ def test_gaussian_bayes_falls_back_on_priors_for_equal_vectors(spark):
     np.testing.assert_allclose(found, [[0.25, 0.75, 0]])
 
 
+@pytest.mark.parametrize(
+    "family",
+    [
+        GaussianNaiveBayes(),
+        LogisticRegression({"C": 0.1}),
+        AdaBoost(*[{"learning_rate": 1.0, "n_estimators": rounds} for rounds in (1, 4)]),
+    ],
+    ids=lambda family: family.name,
+)
+def test_dense_rows_are_scored_like_sparse_ones_without_a_shuffle(spark, family):
+    dense = examples_from(spark, *clusters(200, 6), Kind.DENSE, n_held_out=50)
+    indexed = dense.rows.selectExpr("*", "sequence(0, 5) AS indices")
+    model = family.fit(dense)
+    found = family.predict(model, dense)
+    expected = family.predict(model, replace(dense, rows=indexed, kind=Kind.WEIGHTS))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    for one, other in zip(sorted(found.collect()), sorted(expected.collect()), strict=True):
+        np.testing.assert_allclose(np.hstack(one), np.hstack(other), atol=1e-9)
+
+
+def test_folds_read_one_copy_of_vectors_that_they_share(spark):
+    given = examples_from(spark, *clusters(120, 4), Kind.DENSE).rows
+    fold = f"int(if(row_id < 100, row_id % 5, {TEST_FOLD})) AS fold"
+    vectors = given.selectExpr("row_id", "class_id", "values", fold)
+    shared = Examples.in_rotation(vectors, dict.fromkeys(ALL_FOLDS, 4), Kind.DENSE)
+    expected = {fold: [no for no in range(100) if no % 5 != fold] for fold in ALL_FOLDS}
+
+    def seen(blocks) -> dict[int, list[int]]:
+        ids = blocks.total(lambda block: block.row_ids.tolist())
+        return {fold: sorted(of_fold) for fold, of_fold in ids.items()}
+
+    with shared.fitting_blocks.cached() as blocks:
+        assert seen(blocks) == expected
+        assert blocks._stored.map(lambda block: len(block.row_ids)).sum() == 100
+    with shared.only(1, 3).fitting_blocks.cached(lambda block: block) as blocks:
+        assert seen(blocks) == {1: expected[1], 3: expected[3]}
+    narrowed = replace(shared, rows=shared.rows.where("row_id = 0"))
+    assert seen(narrowed.fitting_blocks) == {fold: [0] for fold in ALL_FOLDS if fold != 0}
+
+
 @pytest.mark.parametrize("kind", [Kind.COUNTS, Kind.DENSE])
 def test_logistic_regression_reaches_the_minimiser(spark, kind):
     matrix, classes = (word_counts if kind is Kind.COUNTS else clusters)(260, 12)
