@@ -219,11 +219,19 @@ class ToxicityClassifier:
         )
 
     def flag(
-        self, docs: DataFrame, language_column: str = "lang", min_rows_per_class: int = 10
+        self,
+        docs: DataFrame,
+        language_column: str = "lang",
+        min_rows_per_class: int = 10,
+        thresholds: DataFrame | None = None,
     ) -> DataFrame:
-        """Id, language, ``score``, the language's ``threshold`` or else 0.5, and ``flagged``."""
+        """Id, language, ``score``, the language's ``threshold`` or else 0.5, and ``flagged``.
+
+        By default thresholds are set on ``docs``, which must then be the table that the labels
+        describe. For any other table, pass the ``thresholds`` found on that one.
+        """
         scored = checkpointed(self.score(docs, [self.id_column, language_column]))
-        found = self.thresholds(scored, language_column, min_rows_per_class)
+        found = thresholds or self.thresholds(scored, language_column, min_rows_per_class)
         by_language = checkpointed(found.select(F.struct("language").alias("key"), "threshold"))
         keyed = scored.toDF("id", "language", "score").withColumn("key", F.struct("language"))
         threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
