@@ -15,10 +15,12 @@ from pyspark.sql import SparkSession
 
 from moodmill.cluster import fresh_folder
 from moodmill.config import N_CLASSES
-from moodmill.linalg.blocks import Block, Blocks
+from moodmill.linalg.blocks import Block, Blocks, freeze_imports
+from moodmill.linalg.rows import SparseRows
 from moodmill.models.trees.grove import Frontier, Grove, TreeRules
 from moodmill.models.trees.histograms import Histogram, Splits, runs
 from moodmill.models.trees.nodes import NONE, Walk, make_roots
+from moodmill.models.trees.peeling import NO_ROWS, peel, rows_by_node
 from moodmill.sources.files import SharedPath
 
 # The most nodes that are held at one time, at 64 bytes each. They are broadcast once, when grown.
@@ -29,7 +31,10 @@ _REFRESH_EVERY = 16
 _REFRESHES_PER_CHECKPOINT = 8
 _SPARE_NODES = 1_000_000
 _CELLS_PER_REDUCER = 1 << 18
+_CELLS_PER_TASK = 1 << 23
 _FAN_IN = 256
+# The task that peels a large node is sent at most this many times the rows of a small one.
+_LEAD_NODES = 4
 
 
 class Bundle(NamedTuple):
@@ -38,6 +43,11 @@ class Bundle(NamedTuple):
     fold: int
     rules: TreeRules
     trees: np.ndarray
+    is_sparse: bool
+
+    @property
+    def peels(self) -> bool:
+        return self.is_sparse and not self.rules.randomised
 
 
 class _Places(NamedTuple):
@@ -48,11 +58,33 @@ class _Places(NamedTuple):
 
 
 class _News(NamedTuple):
-    """The splits that a bundle has made since its rows were last placed, and its open leaves."""
+    """A bundle's splits since its rows were last placed, its open leaves, and their leads."""
 
     splits: np.ndarray
     n_nodes: int
     frontier: Frontier
+    leads: np.ndarray
+    small_rows: int
+
+
+class _Tally(NamedTuple):
+    """Histograms of the same nodes that are yet to be added, and rows to peel off."""
+
+    histograms: list[Histogram]
+    rows: list[SparseRows]
+
+    @property
+    def n_cells(self) -> int:
+        return sum(len(histogram.cells) for histogram in self.histograms)
+
+    def merged(self, other: _Tally) -> _Tally:
+        """Adds up only when the rest outweigh the first histogram, which is the sum so far."""
+        both = _Tally(self.histograms + other.histograms, self.rows + other.rows)
+        first, *rest = (len(histogram.cells) for histogram in both.histograms)
+        return both.summed() if sum(rest) > 2 * first else both
+
+    def summed(self) -> _Tally:
+        return self._replace(histograms=[Histogram.summed(self.histograms)])
 
 
 class Wave(NamedTuple):
@@ -135,11 +167,11 @@ def _first_trees(bundles: list[Bundle], n_trees: int) -> tuple[list[Bundle], lis
 
 def _grow_together(blocks: Blocks, bundles: list[Bundle], groves: list[Grove]) -> bool:
     """Grow the groves on. False if that stopped as their nodes became too many to broadcast."""
-    placed = blocks.rdd.map(_unplaced)
+    placed, leads = blocks.rdd.map(_unplaced), defaultdict(dict)
     placed_up_to, stored, step = [0] * len(groves), None, 0
     while growing := _still_growing(groves):
         news = blocks.rdd.context.broadcast(
-            {no: _news_of(grove, placed_up_to[no]) for no, grove in growing.items()}
+            {no: _news_of(grove, placed_up_to[no], leads[no]) for no, grove in growing.items()}
         )
         moved = placed.map(partial(_move_rows, bundles, news))
         if refreshes := step % _REFRESH_EVERY == 0:
@@ -147,7 +179,7 @@ def _grow_together(blocks: Blocks, bundles: list[Bundle], groves: list[Grove]) -
             placed_up_to = [len(grove.nodes) for grove in groves]
             if step and step % (_REFRESH_EVERY * _REFRESHES_PER_CHECKPOINT) == 0:
                 placed.checkpoint()
-        _split_once(moved, news, growing)
+        leads = _split_once(moved, bundles, news, growing)
         # The news of a refresh stay available, for they rebuild the places of a lost executor.
         if not refreshes:
             news.destroy()
@@ -162,16 +194,24 @@ def _grow_together(blocks: Blocks, bundles: list[Bundle], groves: list[Grove]) -
 def _plant(blocks: Blocks, bundles: list[Bundle], node_rows: int) -> list[Grove]:
     def root_counts(block: Block) -> np.ndarray | None:
         of_fold = [bundle for bundle in bundles if bundle.fold == block.fold]
-        weights = [rules.row_weights(trees, block.row_ids) for _, rules, trees in of_fold]
+        weights = [rules.row_weights(trees, block.row_ids) for _, rules, trees, _ in of_fold]
         return np.vstack(weights) @ np.eye(N_CLASSES)[block.classes] if weights else None
 
     counts, groves = {fold: iter(lines) for fold, lines in blocks.total(root_counts).items()}, []
-    for fold, rules, trees in bundles:
+    for bundle in bundles:
+        fold, rules, trees, _ = bundle
         roots = make_roots(np.arange(len(trees)), [next(counts[fold]) for _ in trees])
-        groves.append(Grove(rules, trees, roots, node_rows, _SPARE_NODES // len(bundles)))
+        groves.append(Grove(rules, trees, roots, node_rows, _spare_nodes(bundle, len(bundles))))
     return groves
 
 
+def _spare_nodes(bundle: Bundle, n_bundles: int) -> int:
+    """Splitting small nodes in the crown pays only where it saves their rows the way to a patch."""
+    if bundle.peels and math.isinf(bundle.rules.max_depth):
+        return 0
+    return _SPARE_NODES // n_bundles
+
+
 def _fit_broadcast(groves: list[Grove]) -> bool:
     return sum(len(grove.nodes) for grove in groves) <= MAX_CROWN_NODES
 
@@ -182,9 +222,12 @@ def _still_growing(groves: list[Grove]) -> dict[int, Grove]:
     return {no: grove for no, grove in enumerate(groves) if grove.is_growing}
 
 
-def _news_of(grove: Grove, n_known: int) -> _News:
-    nodes = grove.nodes
-    return _News(nodes.compress(nodes["left"] >= n_known), len(nodes), grove.frontier)
+def _news_of(grove: Grove, n_known: int, leads: dict[int, np.ndarray]) -> _News:
+    nodes, frontier, cells = grove.nodes, grove.frontier, [np.zeros(0, np.int64)]
+    for node in np.flatnonzero(np.isin(frontier.chains, list(leads))):
+        cells.append(node * frontier.cells_per_node + leads[frontier.chains[node]])
+    splits = nodes.compress(nodes["left"] >= n_known)
+    return _News(splits, len(nodes), frontier, np.concatenate(cells), grove.large_rows)
 
 
 def _unplaced(block: Block) -> Block:
@@ -194,8 +237,8 @@ def _unplaced(block: Block) -> Block:
 def _move_rows(bundles: list[Bundle], news: Broadcast, block: Block) -> Block:
     """Take the block's rows from their last places, or from the roots, along the new splits."""
     (columns, before), places = block.features, {}
-    for no, (splits, n_nodes, _) in news.value.items():
-        fold, rules, trees = bundles[no]
+    for no, (splits, n_nodes, *_) in news.value.items():
+        fold, rules, trees, _ = bundles[no]
         if fold != block.fold:
             continue
         if no in before:
@@ -209,34 +252,69 @@ def _move_rows(bundles: list[Bundle], news: Broadcast, block: Block) -> Block:
     return block._replace(features=(columns, places))
 
 
-def _count(news: Broadcast, block: Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
+def _count(
+    bundles: list[Bundle], news: Broadcast, block: Block
+) -> Iterator[tuple[tuple[int, int], _Tally]]:
     """The block's histograms, cut between nodes into pieces that are summed separately."""
+    freeze_imports()
     columns, places = block.features
     for no, (chains, weights) in places.items():
-        _, n_nodes, frontier = news.value[no]
-        members = frontier.cells(Walk(columns, chains, n_nodes))
-        classes = np.tile(block.classes, len(weights))
-        cells, sums = frontier.count(*members, classes, weights.ravel())
+        _, n_nodes, frontier, leads, _ = news.value[no]
+        member, drawn = frontier.cells(Walk(columns, chains, n_nodes))
+        classes, rows = np.tile(block.classes, len(weights)), defaultdict(list)
+        if len(leads):
+            led = np.isin(member, member[np.isin(drawn[0], leads, kind="table")], kind="table")
+            for node, own in rows_by_node(frontier, member[led], drawn[0, led], classes):
+                rows[node].append(own)
+        cells, sums = frontier.count(member, drawn, classes, weights.ravel())
         whole_nodes = math.ceil(_CELLS_PER_REDUCER / frontier.cells_per_node)
-        piece = cells // (whole_nodes * frontier.cells_per_node)
-        for start, length in zip(*runs(piece)):
-            span = slice(start, start + length)
-            yield (no, int(piece[start])), Histogram(cells[span], sums[:, span])
-
-
-def _split_once(placed: RDD, news: Broadcast, growing: dict[int, Grove]) -> None:
-    """One step for all groves. Histograms meet on the executors; only the splits are collected."""
-    histograms = placed.flatMap(partial(_count, news))
-    if histograms.getNumPartitions() > _FAN_IN:
-        salted = histograms.mapPartitionsWithIndex(
+        pieces = cells // ((1 if bundles[no].peels else whole_nodes) * frontier.cells_per_node)
+        for start, length in zip(*runs(pieces)):
+            span, piece = slice(start, start + length), int(pieces[start])
+            yield (no, piece), _Tally([Histogram(cells[span], sums[:, span])], rows[piece])
+
+
+def _choose(bundles: list[Bundle], news: Broadcast, piece: tuple[tuple[int, int], _Tally]) -> tuple:
+    """The piece's key, its splits, and the leads of its chains."""
+    (no, node), tally = piece
+    own, histogram = news.value[no], Histogram.summed(tally.histograms)
+    if not bundles[no].peels:
+        return (no, node), own.frontier.choose(histogram), {}
+    rows, limit = SparseRows.stack([NO_ROWS, *tally.rows]), _LEAD_NODES * own.small_rows
+    splits, leads = peel(own.frontier, node, histogram, rows, own.small_rows, limit)
+    return (no, node), splits, {own.frontier.chains[node]: leads}
+
+
+def _split_once(
+    placed: RDD, bundles: list[Bundle], news: Broadcast, growing: dict[int, Grove]
+) -> dict[int, dict]:
+    """One step for all groves. Histograms meet on the executors; only splits and leads leave."""
+    tallies = placed.flatMap(partial(_count, bundles, news)).mapPartitions(_summed_in_task)
+    if tallies.getNumPartitions() > _FAN_IN:
+        salted = tallies.mapPartitionsWithIndex(
             lambda task, found: (((key, task // _FAN_IN), part) for key, part in found)
         )
-        histograms = salted.reduceByKey(Histogram.merged).map(lambda pair: (pair[0][0], pair[1]))
-    summed = histograms.reduceByKey(Histogram.merged)
-    found = summed.map(lambda pair: (pair[0], news.value[pair[0][0]].frontier.choose(pair[1])))
+        tallies = salted.reduceByKey(_Tally.merged).map(lambda pair: (pair[0][0], pair[1].summed()))
+    found = tallies.reduceByKey(_Tally.merged).map(partial(_choose, bundles, news))
 
-    chosen = defaultdict(list)
-    for (no, _), splits in sorted(found.collect(), key=lambda pair: pair[0]):
+    chosen, leads = defaultdict(list), defaultdict(dict)
+    for (no, _), splits, of_chains in sorted(found.collect(), key=lambda piece: piece[0]):
         chosen[no].append(splits)
+        leads[no] |= of_chains
     for no, grove in growing.items():
         grove.advance(Splits.stack(chosen[no]))
+    return leads
+
+
+def _summed_in_task(pieces: Iterator[tuple[tuple, _Tally]]) -> Iterator[tuple[tuple, _Tally]]:
+    """One tally for each key, or several if the task would have to hold too many cells."""
+    held, n_cells = {}, 0
+    for key, tally in pieces:
+        if key in held:
+            n_cells -= held[key].n_cells
+            tally = held[key].merged(tally)
+        held[key], n_cells = tally, n_cells + tally.n_cells
+        if n_cells > _CELLS_PER_TASK:
+            yield from zip(held, map(_Tally.summed, held.values()))
+            held, n_cells = {}, 0
+    yield from zip(held, map(_Tally.summed, held.values()))

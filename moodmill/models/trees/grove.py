@@ -15,7 +15,7 @@ import numpy as np
 from moodmill.config import N_CLASSES, SEED
 from moodmill.functions.draws import bootstrap_weights, scramble
 from moodmill.models.trees.feature_draws import Draws
-from moodmill.models.trees.histograms import Histogram, Splits, best_splits
+from moodmill.models.trees.histograms import Histogram, Splits, best_splits, runs
 from moodmill.models.trees.nodes import NODE, NONE, Walk
 
 
@@ -58,6 +58,7 @@ class Frontier:
 
     rules: TreeRules
     chains: np.ndarray
+    depths: np.ndarray
     totals: np.ndarray
     draws: Draws
 
@@ -129,7 +130,24 @@ class Grove:
 
     def advance(self, splits: Splits) -> np.ndarray:
         """Make the chosen splits and end the step. Returns the nodes that were split."""
-        parents = self.open[splits.node]
+        features = self.frontier.draws.features(splits.node, splits.feature)
+        at, to_go = runs(splits.node)
+        parents, made = self.open[splits.node[at]], np.empty(len(splits.node), NODE)
+        while len(at):
+            made[at] = self._split(parents, features[at], splits.cut[at], splits.right[at])
+            at, to_go = at[to_go > 1] + 1, to_go[to_go > 1] - 1
+            parents = made["left"][at - 1]
+
+        self._step += 1
+        children = np.arange(self._size - 2 * len(made), self._size)
+        unsplit = np.delete(self.open, np.concatenate([splits.node, splits.blocked]))
+        unsplit = unsplit[self.nodes["step"][unsplit] > self._step - self.rules.cycle_steps]
+        self._wait_for(np.concatenate([self._later, unsplit, self._worth_opening(children)]))
+        return made
+
+    def _split(
+        self, parents: np.ndarray, features: np.ndarray, cuts: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
         children = self._allocate(2 * len(parents))
         nodes = self.nodes
         pairs = nodes[self._size - len(children) :].reshape(len(parents), 2)
@@ -138,17 +156,12 @@ class Grove:
         pairs["step"], pairs["left"] = self._step + 1, NONE
         pairs["chain"] = np.column_stack([split["chain"], children[1::2]])
         pairs["path"] = scramble(split["path"][:, None] + np.array([1, 2], np.uint64))
-        sides = np.hstack([split["counts"] - splits.right, splits.right])
+        sides = np.hstack([split["counts"] - right, right])
         pairs["counts"] = sides.reshape(len(parents), 2, N_CLASSES)
 
-        split["feature"] = self.frontier.draws.features(splits.node, splits.feature)
-        split["cut"], split["left"], split["step"] = splits.cut, children[::2], self._step
+        split["feature"], split["cut"] = features, cuts
+        split["left"], split["step"] = children[::2], self._step
         nodes.put(parents, split)
-
-        self._step += 1
-        unsplit = np.delete(self.open, np.concatenate([splits.node, splits.blocked]))
-        unsplit = unsplit[nodes["step"][unsplit] > self._step - self.rules.cycle_steps]
-        self._wait_for(np.concatenate([self._later, unsplit, self._worth_opening(children)]))
         return split
 
     def only(self, trees: range) -> Grove:
@@ -181,7 +194,8 @@ class Grove:
 
     def _worth_opening(self, leaves: np.ndarray) -> np.ndarray:
         is_wanted = self._size < self._spare_nodes or self._is_large(leaves)
-        return leaves[is_wanted & self.rules.may_split(self.nodes.take(leaves))]
+        nodes = self.nodes.take(leaves)
+        return leaves[is_wanted & (nodes["left"] == NONE) & self.rules.may_split(nodes)]
 
     def _is_large(self, leaves: np.ndarray) -> np.ndarray:
         if not self.large_rows:
@@ -199,7 +213,7 @@ class Grove:
         attempts, trees = self._step - nodes["step"], nodes["tree"].astype(np.int64)
         draws = Draws.of(rules.width, rules.n_drawn, rules.seed, trees, keys, attempts)
         totals = np.ascontiguousarray(nodes["counts"].T)
-        self.frontier = Frontier(rules, nodes["chain"].copy(), totals, draws)
+        self.frontier = Frontier(rules, nodes["chain"].copy(), nodes["depth"].copy(), totals, draws)
 
     def _allocate(self, n_nodes: int) -> np.ndarray:
         if self._size + n_nodes > len(self._store):

@@ -32,6 +32,7 @@ from moodmill.models.trees.fitted import (
 )
 from moodmill.models.trees.grove import Grove, TreeRules
 from moodmill.models.trees.nodes import NONE, DenseColumns, columns_of, make_roots
+from moodmill.models.trees.peeling import peel_large_leaves
 
 _FEWEST_TREES, _MOST_TREES = 25, 50
 _GROVE_VALUES = 600_000
@@ -53,7 +54,12 @@ def grow_trees(
     per_fit = max(math.ceil(n_trees / _MOST_TREES), min(for_all_cores, n_trees // _FEWEST_TREES))
     shared_rules = max_depth, randomised, examples.seed
     bundles = [
-        Bundle(fold, TreeRules(widths[fold], bins[fold].levels, size, *shared_rules), trees)
+        Bundle(
+            fold,
+            TreeRules(widths[fold], bins[fold].levels, size, *shared_rules),
+            trees,
+            not examples.is_dense,
+        )
         for fold in examples.class_sizes
         for size in min_leaves
         for trees in np.array_split(np.arange(n_trees), per_fit)
@@ -82,7 +88,7 @@ def _finish_wave(
     """The wave's part of the model table, and the first patch number that it leaves unused."""
     bundles = dict(enumerate(wave.bundles, first_bundle))
     crowns, unfinished, next_patch = {}, {}, first_patch
-    for (no, (fold, rules, _)), nodes in zip(bundles.items(), wave.nodes):
+    for (no, (fold, rules, *_)), nodes in zip(bundles.items(), wave.nodes):
         is_small_leaf = (nodes["left"] == NONE) & (nodes["counts"].sum(axis=1) <= wave.node_rows)
         unfinished[no] = is_small_leaf & rules.may_split(nodes)
         patches = np.full(len(nodes), next_patch)
@@ -122,7 +128,7 @@ def _finish_subtrees(
     fields = arrow_schema(MODEL_SCHEMA)
 
     def wanted(crown: Crown, block: Block, leaves: np.ndarray) -> np.ndarray:
-        _, rules, trees = bundles[crown.bundle]
+        _, rules, trees, _ = bundles[crown.bundle]
         in_sample = rules.row_weights(trees, block.row_ids) > 0
         return in_sample & unfinished.value[crown.bundle][leaves]
 
@@ -155,10 +161,12 @@ def _grow_patch(patch: Patch, bundle: Bundle) -> Iterator[Subtrees]:
     for some in np.array_split(trees, math.ceil(len(trees) / at_once)):
         origins = leaves[np.isin(tree_of_leaf, some)]
         tops = patch.crown.nodes[origins]
-        inherited = (tops[name] for name in ("counts", "depth", "step", "path"))
+        inherited = tops["counts"], tops["depth"], 0, tops["path"]
         roots = make_roots(np.searchsorted(some, tops["tree"]), *inherited)
         walk, _, _ = patch.start_walk(Subtrees(origins, roots), 2 * len(some) * n_rows)
         grove = Grove(rules, bundle.trees[some], roots)
         classes = np.tile(patch.classes, len(some))
         weights = rules.row_weights(grove.trees, patch.row_ids).ravel()
+        if bundle.peels:
+            peel_large_leaves(grove, walk, classes)
         yield Subtrees(origins, grove.finish(walk, classes, weights))

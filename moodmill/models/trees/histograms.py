@@ -42,17 +42,21 @@ class Histogram(NamedTuple):
         table = np.bincount(places, packed & MAX_BOOTSTRAP_WEIGHT, N_CLASSES * len(starts))
         return cls(in_order[starts], table.reshape(N_CLASSES, len(starts)))
 
-    def merged(self, other: Histogram) -> Histogram:
-        cells = union_of(self.cells, other.cells)
-        weights = np.zeros((N_CLASSES, len(cells)))
-        for part in (self, other):
-            weights[:, np.searchsorted(cells, part.cells)] += part.weights
-        return Histogram(cells, weights)
+    @classmethod
+    def summed(cls, parts: list[Histogram]) -> Histogram:
+        if len(parts) == 1:
+            return parts[0]
+        cells, weights = (np.concatenate(field, axis=-1) for field in zip(*parts))
+        order = np.argsort(cells, kind="stable")
+        starts, _ = runs(cells[order])
+        sums = np.add.reduceat(weights.take(order, axis=1), starts, axis=1)
+        return cls(cells[order[starts]], sums)
 
 
 class Splits(NamedTuple):
     """Rows of ``node`` go right if their code of ``feature`` exceeds ``cut``.
 
+    Where a node is repeated, each further split is that of the left child of the one before.
     ``blocked`` lists the nodes in which some feature varies, but none leaves enough on both sides.
     """
 
@@ -82,6 +86,27 @@ def union_of(*cells: np.ndarray) -> np.ndarray:
     return in_order[runs(in_order)[0]]
 
 
+def rate_cuts(
+    histogram: Histogram, totals: np.ndarray, n_features: int, levels: int, min_side: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a cut just below each cell: the right side, the left side's size, and their purity."""
+    cells, weights = histogram
+    column = cells // levels
+    starts, lengths = runs(column)
+    before = np.zeros((N_CLASSES, len(cells) + 1))
+    np.cumsum(weights, axis=1, out=before[:, 1:])
+    right = np.repeat(before.take(starts + lengths, axis=1), lengths, axis=1)
+    right -= before[:, :-1]
+    left = np.repeat(totals.take(column[starts] // n_features, axis=1), lengths, axis=1)
+    left -= right
+
+    left_size, right_size = left.sum(axis=0), right.sum(axis=0)
+    purity = np.einsum("ij,ij->j", left, left) / np.maximum(left_size, min_side)
+    purity += np.einsum("ij,ij->j", right, right) / np.maximum(right_size, min_side)
+    purity *= np.minimum(left_size, right_size) >= min_side
+    return right, left_size, purity
+
+
 def best_splits(
     histogram: Histogram, totals: np.ndarray, n_features: int, levels: int, min_side: float
 ) -> Splits:
@@ -94,21 +119,10 @@ def best_splits(
     cells, weights = histogram
     if not len(cells):
         return Splits.stack([])
+    right, left_size, purity = rate_cuts(histogram, totals, n_features, levels, min_side)
     column = cells // levels
     node = column // n_features
-    starts, lengths = runs(column)
-    before = np.zeros((N_CLASSES, len(cells) + 1))
-    np.cumsum(weights, axis=1, out=before[:, 1:])
-    right = np.repeat(before.take(starts + lengths, axis=1), lengths, axis=1)
-    right -= before[:, :-1]
     node_starts, node_lengths = runs(node)
-    left = np.repeat(totals.take(node[node_starts], axis=1), node_lengths, axis=1)
-    left -= right
-
-    left_size, right_size = left.sum(axis=0), right.sum(axis=0)
-    purity = np.einsum("ij,ij->j", left, left) / np.maximum(left_size, min_side)
-    purity += np.einsum("ij,ij->j", right, right) / np.maximum(right_size, min_side)
-    purity *= np.minimum(left_size, right_size) >= min_side
 
     best = np.maximum.reduceat(purity, node_starts)
     enough = np.where(best > 0, best - TIE * totals.sum(axis=0)[node[node_starts]], np.inf)

@@ -110,12 +110,29 @@ class SparseColumns:
         return member, ((slot * np.int64(draws.n_drawn) + place) * levels + codes)[None]
 
     def going_right(self, chains: np.ndarray, slots: np.ndarray, splits: np.ndarray):
-        """The members that ``splits[slot]`` sends right, and their slots."""
+        """The members that ``splits[slot]`` sends right, and their slots.
+
+        Of several splits on one chain, the highest that sends a member right counts.
+        """
         tested = union_of(splits["tree"] * np.int64(self.width) + splits["feature"])
         tree, feature = np.divmod(tested, self.width)
         member, slot, column, codes = self._entries(chains, slots, tree, feature)
-        beyond = (feature[column] == splits["feature"][slot]) & (codes > splits["cut"][slot])
-        return member[beyond], slot[beyond]
+        own_slots = slots[splits["chain"]]
+        if np.array_equal(own_slots, np.arange(len(splits))):
+            beyond = (feature[column] == splits["feature"][slot]) & (codes > splits["cut"][slot])
+            return member[beyond], slot[beyond]
+
+        # A feature's cuts fall along a chain, so the nearest cut below a code is the first to act.
+        levels = int(max(splits["cut"].max(), codes.max(initial=0))) + 1
+        cuts = (own_slots * np.int64(self.width) + splits["feature"]) * levels
+        cuts += splits["cut"].astype(np.int64)
+        order, lowest = np.argsort(cuts), (slot * np.int64(self.width) + feature[column]) * levels
+        below = np.searchsorted(cuts[order], lowest + codes) - 1
+        beyond = (below >= 0) & (cuts[order[below]] >= lowest)
+        member, slot = member[beyond], order[below[beyond]]
+        by_depth = np.lexsort((splits["depth"][slot], member))
+        highest = by_depth[runs(member[by_depth])[0]]
+        return member[highest], slot[highest]
 
     def _entries(
         self, chains: np.ndarray, slots: np.ndarray, tree: np.ndarray, feature: np.ndarray

@@ -46,6 +46,31 @@ def test_tree_is_the_same_wherever_its_nodes_are_split(counts, monkeypatch, task
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def _rare_words(n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(0)
+    counts = random.integers(1, 4, (n_rows, width)) * (random.random((n_rows, width)) < 2 / width)
+    return counts.astype(float), random.choice(3, n_rows)
+
+
+@pytest.mark.parametrize("task_rows", [60, 400])
+def test_deep_sparse_tree_takes_few_passes(spark, monkeypatch, task_rows):
+    (matrix, classes), made, advance = _rare_words(800, 50), [], Grove.advance
+
+    def counted(grove: Grove, splits: Splits) -> np.ndarray:
+        made.append(len(splits.node))
+        return advance(grove, splits)
+
+    monkeypatch.setattr(Grove, "advance", counted)
+    tree = DecisionTree({"min_samples_leaf": 2}, task_rows=task_rows)
+    found = node_table(tree.fit(examples_from(spark, matrix, classes, Kind.COUNTS)))
+    expected = [
+        (name, *(node.split or (None, None)), node.counts.tolist())
+        for name, node in brute_force.grow(matrix, classes, math.inf, 2).walk()
+    ]
+    assert rows_of(found, "node", "feature", "threshold", "counts") == sorted(expected, key=repr)
+    assert sum(made) > 2 * len(made)
+
+
 def test_depth_is_not_limited_to_thirty(spark):
     examples = examples_from(spark, np.eye(90), [0, 2] * 45, Kind.WEIGHTS)
     depths = rows_of(node_table(DecisionTree({"min_samples_leaf": 1}).fit(examples)), "depth")
