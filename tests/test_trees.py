@@ -180,6 +180,19 @@ def test_trees_put_aside_go_on_where_they_stopped(counts, monkeypatch):
     assert sorted(np.concatenate(in_waves)[shape].tolist()) == sorted(nodes[shape].tolist())
 
 
+def test_shallow_sparse_forest_keeps_small_nodes_in_its_crown(spark, monkeypatch):
+    """Every mixed node can be split here; one that cannot would still be passed to a patch."""
+    varied = np.random.default_rng(0).integers(0, 30, COUNTS.shape)
+    counts = examples_from(spark, varied, CLASSES, Kind.COUNTS, n_held_out=80)
+    forest = RandomForest({"n_estimators": 6, "max_depth": 4, "min_samples_leaf": 1}, task_rows=30)
+    expected = rows_of(forest.predict(forest.fit(counts), counts))
+    monkeypatch.setattr(crowns, "_SPARE_NODES", 32)
+    monkeypatch.setattr(crowns, "_SPLITS_PER_REFRESH", 10)
+    model = forest.fit(counts)
+    assert model.where("NOT is_crown").isEmpty()
+    assert rows_of(forest.predict(model, counts)) == expected
+
+
 def test_every_node_draws_its_own_features():
     trees, rules = np.arange(200), TreeRules(400, 2, 1, math.inf, randomised=True)
     grove = Grove(rules, trees, make_roots(trees, [[8, 8, 8]] * 200))
