@@ -7,7 +7,7 @@ from moodmill.functions.labels import class_name
 from moodmill.linalg.rows import DenseRows, SparseRows, offsets_of
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.family import grid
-from moodmill.models.trees import crowns, fitted
+from moodmill.models.trees import crowns, fitted, growth
 from moodmill.models.trees.adaboost import AdaBoost
 from moodmill.models.trees.families import DecisionTree, RandomForest, node_table
 from moodmill.models.trees.gradient_boosting import GradientBoosting
@@ -156,6 +156,22 @@ def test_trees_too_large_to_broadcast_together_predict_the_same(counts, monkeypa
     assert rows_of(family.predict(in_waves, two_folds)) == expected
 
 
+def test_dense_trees_with_equal_crowns_share_one_copy_of_their_rows(spark, monkeypatch):
+    examples = examples_from(spark, *clusters(400, 6), Kind.DENSE, n_held_out=100)
+    candidates, sent = grid(min_samples_leaf=(1, 2, 3)), []
+
+    def noted(*arguments):
+        sent.append(fitted.send_to_patches(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(growth, "send_to_patches", noted)
+    model = DecisionTree(*candidates).fit(examples)
+    row_ids = rows_of(sent[0], "row_id")
+    assert len(row_ids) == len(set(row_ids)) > 0
+    alone = node_table(DecisionTree(candidates[2], task_rows=20).fit(examples))
+    assert rows_of(node_table(model.where("min_leaf = 3"))) == rows_of(alone)
+
+
 def test_trees_put_aside_go_on_where_they_stopped(counts, monkeypatch):
     forest, made = RandomForest({"n_estimators": 4, "min_samples_leaf": 2}, task_rows=120), []
     advance = Grove.advance
