@@ -23,3 +23,9 @@ def test_sums_are_added_in_order_and_concluded_on_an_executor(spark, monkeypatch
     )
     assert totals == {0: list(range(0, 34, 2)), 1: list(range(1, 34, 2))}
     assert process != os.getpid()
+
+
+def test_evened_blocks_are_dealt_out_in_turn(spark):
+    evened = _numbered_blocks(spark, 6, 1).evened(lambda block: block._replace(fold=7), 6, 1)
+    dealt = evened.rdd.map(lambda block: (block.fold, int(block.row_ids[0]))).glom().collect()
+    assert dealt == [[(7, 0), (7, 2), (7, 4)], [(7, 1), (7, 3), (7, 5)]]
