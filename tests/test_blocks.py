@@ -5,6 +5,8 @@ import pytest
 
 from moodmill.cluster import ship_library
 from moodmill.linalg.blocks import Block, Blocks
+from moodmill.models.examples import Kind
+from tests.helpers import examples_from, word_counts
 
 
 def _numbered_blocks(spark, n_blocks: int, n_tasks: int) -> Blocks:
@@ -29,3 +31,13 @@ def test_evened_blocks_are_dealt_out_in_turn(spark):
     evened = _numbered_blocks(spark, 6, 1).evened(lambda block: block._replace(fold=7), 6, 1)
     dealt = evened.rdd.map(lambda block: (block.fold, int(block.row_ids[0]))).glom().collect()
     assert dealt == [[(7, 0), (7, 2), (7, 4)], [(7, 1), (7, 3), (7, 5)]]
+
+
+def test_sums_of_sparse_rows_multiply_more_slowly_than_the_rows(spark):
+    examples = examples_from(spark, *word_counts(20, 4), Kind.COUNTS)
+    few, many = (
+        Blocks.of(examples.rows, list(examples.widths), n_rows, 64)
+        for n_rows in (5_000_000, 30_000_000)
+    )
+    assert few.rdd.getNumPartitions() < many.rdd.getNumPartitions() < 32
+    assert list(many.total(lambda block: len(block.row_ids)).values()) == [20]
