@@ -1,7 +1,7 @@
 """Gradient passes of skip-gram with negative sampling, with the model sharded over the executors.
 
 Shards own words: their vectors as word and as context, and the optimiser's state. Tiles own pairs
-of words and stay where they are. In a pass, shards send each tile the vectors that it needs, tiles
+of words. Both stay where they are. In a pass, shards send each tile the vectors it needs, tiles
 send gradients back, and shards take a step. Nothing is collected or broadcast. As in MLlib's ALS,
 this is an RDD job, because the same exchange is repeated many times and needs no planning.
 
@@ -59,50 +59,54 @@ def train(tiles: RDD, shards: RDD, passes: int) -> RDD:
     resident = delivered(tiles.map(lambda tile: (tile.key, ("tile", tile.key, tile))))
     resident.persist(StorageLevel.MEMORY_AND_DISK)
     orders = resident.flatMap(lambda letter: letter[1][2].orders())
-    shards = delivered(orders.union(shards.map(Shard.to_self))).mapPartitions(_take_orders)
+    at_shards = delivered(orders.union(shards.map(Shard.to_self)))
+    shards, stored = at_shards.mapPartitions(_take_orders, preservesPartitioning=True), []
     for no in range(passes):
-        # Equally partitioned RDDs are united partition by partition, so tiles do not move.
-        at_tiles = resident.union(delivered(shards.flatMap(Shard.letters)))
+        stored.append(shards.persist(StorageLevel.MEMORY_AND_DISK))
+        # Equally partitioned RDDs are united partition by partition, so only letters move.
+        at_tiles = resident.union(delivered(shards.flatMap(lambda own: own[1][2].letters())))
         replies = delivered(at_tiles.mapPartitions(_answer))
-        shards = replies.mapPartitions(partial(_ascend, step=_STEP * (1 - no / passes)))
+        ascend = partial(_ascend, step=_STEP * (1 - no / passes))
+        shards = shards.union(replies).mapPartitions(ascend, preservesPartitioning=True)
         if (passes - no - 1) % _PASSES_PER_CHECKPOINT == 0:
-            shards.checkpoint()
+            shards.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
             shards.count()
             replies.cleanShuffleDependencies()
+            while stored:
+                stored.pop().unpersist()
     resident.unpersist()
-    return shards
+    return shards.unpersist().map(lambda own: own[1][2])
 
 
-def _mailboxes(letters: Iterable[Letter]) -> Iterable[dict[str, dict[int, Any]]]:
+def _mailboxes(letters: Iterable[Letter]) -> dict[int, dict[str, dict[int, Any]]]:
     """For each receiver, the contents by kind and then by sender, in an order that never varies."""
     boxes = defaultdict(lambda: defaultdict(dict))
     for receiver, (kind, sender, content) in sorted(letters, key=lambda letter: letter[1][1]):
         boxes[receiver][kind][sender] = content
     freeze_imports()
-    return boxes.values()
+    return boxes
 
 
-def _take_orders(letters: Iterable[Letter]) -> Iterator[Shard]:
-    for box in _mailboxes(letters):
+def _take_orders(letters: Iterable[Letter]) -> Iterator[Letter]:
+    for box in _mailboxes(letters).values():
         for shard in box["shard"].values():
             shard.take_orders(box["order"])
-            yield shard
+            yield shard.to_self()
 
 
 def _answer(letters: Iterable[Letter]) -> Iterator[Letter]:
-    for box in _mailboxes(letters):
+    for key, box in _mailboxes(letters).items():
         for tile in box["tile"].values():
             yield from tile.gradients(box["vectors"])
-        for shard in box["shard"].values():
-            shard.negatives = [np.hstack(part) for part in zip(*box["negatives"].values())]
-            yield shard.to_self()
+        if drawn := box["negatives"].values():
+            yield key, ("negatives", key, [np.hstack(part) for part in zip(*drawn)])
 
 
-def _ascend(letters: Iterable[Letter], step: float) -> Iterator[Shard]:
-    for box in _mailboxes(letters):
+def _ascend(letters: Iterable[Letter], step: float) -> Iterator[Letter]:
+    for key, box in _mailboxes(letters).items():
         for shard in box["shard"].values():
-            shard.ascend(box["gradients"], step)
-            yield shard
+            shard.ascend(box["gradients"], box["negatives"].get(key, []), step)
+            yield shard.to_self()
 
 
 def _chance_real(scores: np.ndarray) -> np.ndarray:
@@ -125,7 +129,7 @@ class Shard:
         # How much each word weighs in negative pairs: as a word, and as noise in a context's place.
         self.masses = np.stack([np.zeros(len(counts)), counts**NOISE_POWER / fold.noise])
         self.routes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.negatives: list[np.ndarray] = []
+        self._offered: tuple[np.ndarray, np.ndarray] | None = None
         self._drift, self._scale, self._steps = 0, 0, 0
 
     def take_orders(self, orders: dict[int, tuple[int, pa.Array]]) -> None:
@@ -134,28 +138,27 @@ class Shard:
             rows = pc.index_in(wanted, self.words)
             places = first_place + np.flatnonzero(rows.is_valid())
             self.routes[tile] = rows.drop_null().to_numpy(), places
+        self._offer_negatives()
 
     def to_self(self) -> Letter:
         return self.key, ("shard", self.key, self)
 
     def letters(self) -> Iterator[Letter]:
-        """Vectors for the tiles, and negatives for all shards; very many shards take turns."""
+        """Vectors for the tiles, and negatives for all shards."""
         for tile, (rows, places) in self.routes.items():
             yield tile, ("vectors", self.key, (places, self.keep[rows], self.vectors.take(rows, 1)))
-        _, first, n_shards, *_ = self.fold
-        senders = min(n_shards, _NEGATIVES_PER_PASS)
-        if (self.key - self._steps * senders) % n_shards < senders:
-            drawn = self._draw(_NEGATIVES_PER_PASS // senders, n_shards / senders)
-            yield from ((first + no, ("negatives", self.key, drawn)) for no in range(n_shards))
-        yield self.to_self()
+        for no in range(self.fold.n_shards if self._offered else 0):
+            yield self.fold.first_shard + no, ("negatives", self.key, self._offered)
 
-    def ascend(self, replies: dict[int, tuple[np.ndarray, np.ndarray]], step: float) -> None:
+    def ascend(
+        self, replies: dict[int, tuple[np.ndarray, ...]], negatives: list[np.ndarray], step: float
+    ) -> None:
         gradient, self.masses[0] = np.zeros_like(self.vectors), 0
         for tile, (part, weights) in replies.items():
             rows = self.routes[tile][0]
             gradient[:, rows] += part
             self.masses[0, rows] += weights
-        for side, (drawn, stands_for) in zip((1, 0), zip(*self.negatives)):
+        for side, (drawn, stands_for) in zip((1, 0), zip(*negatives)):
             push = _chance_real(self.vectors[side] @ drawn.T) @ (drawn * stands_for[:, None])
             gradient[side] -= (_NEGATIVES_PER_PAIR * self.masses[side, :, None]).astype("f4") * push
 
@@ -164,13 +167,20 @@ class Shard:
         self._scale += (1 - _SCALE_MEMORY) * ((gradient**2).mean(2, keepdims=True) - self._scale)
         size = np.sqrt(self._scale / (1 - _SCALE_MEMORY**self._steps)) + _DAMPING
         self.vectors += self._drift * (step / (1 - _MOMENTUM**self._steps) / size)
-        self.negatives = []
+        self._offer_negatives()
 
     def rows(self) -> Iterator[tuple]:
         """Each word's vector as a word plus its vector as a context (Levy et al., 2015)."""
         for word, count, vector in zip(self.words, self.counts.tolist(), self.vectors.sum(0)):
             yield self.fold.fold, word.as_py(), count, vector.tolist()
 
+    def _offer_negatives(self) -> None:
+        """Draw this shard's part of the next pass's negatives; very many shards take turns."""
+        n_shards, self._offered = self.fold.n_shards, None
+        senders = min(n_shards, _NEGATIVES_PER_PASS)
+        if (self.key - self._steps * senders) % n_shards < senders:
+            self._offered = self._draw(_NEGATIVES_PER_PASS // senders, n_shards / senders)
+
     def _draw(self, n_drawn: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
         """For both sides, vectors sampled evenly by mass, and the mass that each stands for."""
         spots = (np.arange(n_drawn) + self.random.random()) / n_drawn
