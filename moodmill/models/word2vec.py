@@ -28,6 +28,7 @@ from moodmill.models.skip_gram import NOISE_POWER, Fold, Shard, Tile, train
 _SCHEMA = "fold int, word string, n_total bigint, embedding array<float>"
 
 _SHARD_WORDS = 50_000
+_COMMON_WORDS = 8192
 _TILE_PAIRS = 500_000
 _SMALL_TILE_PAIRS = 50_000
 _TILES_FOR_SPEED = 8
@@ -57,7 +58,8 @@ class WordEmbedder:
         """``fold, word, n_total, embedding``, learned from the train rows outside each fold.
 
         Words are hashed into stripes, and the pairs between two stripes form a tile. A word's pairs
-        are thus spread over as many tiles as there are stripes, however frequent it is.
+        are thus spread over as many tiles as there are stripes, however frequent it is. Its vectors
+        travel to each of these in every pass, so a rare word meets all common ones in one tile.
         """
         spark, texts = corpus.sparkSession, corpus.where(F.col("fold") != TEST_FOLD)
         texts = texts.select("fold", words("clean").alias("words"))
@@ -93,6 +95,13 @@ class WordEmbedder:
         placed = pairs.where(F.col("fold").isin(*facts)).withColumns(
             {"word_shard": shard_of("word"), "context_shard": shard_of("context")}
         )
+        if max(row[1] for row in totals) > _COMMON_WORDS:
+            placed = _with_rare_end(placed, counts)
+            n_mixed = placed.where("rare_end IS NOT NULL").count()
+            further = max(1, math.ceil(n_mixed / len(folds) / _TILE_PAIRS))
+            own_tile = n_tiles + F.pmod(F.xxhash64("rare_end"), F.lit(further))
+            tile = F.when(F.col("rare_end").isNull(), tile).otherwise(own_tile)
+            n_tiles += further
         most = len(folds) * max(n_tiles, n_shards)
         tasks = min(most, max(spark.sparkContext.defaultParallelism, most // 4), MAX_TASKS)
         trained = train(
@@ -117,6 +126,19 @@ class WordEmbedder:
         )
 
 
+def _with_rare_end(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``rare_end``: the other word of a pair that has exactly one of the commonest words."""
+    by_count = counts.groupBy("word").agg(F.max("amount").alias("amount"))
+    common = checkpointed(by_count.orderBy(F.desc("amount"), "word").limit(_COMMON_WORDS))
+    marked = pairs
+    for side in ("word", "context"):
+        marks = common.selectExpr(f"word AS {side}", f"true AS common_{side}")
+        marked = marked.join(F.broadcast(marks), side, "left")
+    rare_end = """CASE WHEN common_word AND common_context IS NULL THEN context
+        WHEN common_context AND common_word IS NULL THEN word END"""
+    return marked.select(*pairs.columns, F.expr(rare_end).alias("rare_end"))
+
+
 def _stripes(fold_pairs: float, n_folds: int) -> int:
     """Enough to bound a tile, and to keep a few cores busy. Only the data decides."""
     for_speed = min(fold_pairs / _SMALL_TILE_PAIRS, _TILES_FOR_SPEED / n_folds)

@@ -1,7 +1,9 @@
 import numpy as np
 import pyarrow as pa
 
-from moodmill.models.skip_gram import Fold, Shard
+from moodmill.cluster import small_table
+from moodmill.models import word2vec
+from moodmill.models.skip_gram import Fold, Shard, train
 
 
 def test_a_shard_sends_vectors_but_not_itself():
@@ -9,3 +11,22 @@ def test_a_shard_sends_vectors_but_not_itself():
     shard = Shard(0, Fold(0, 0, 1, 5, 4.0), words, np.array([3, 2]), dimensions=4, seed=1)
     shard.take_orders({3: (0, words)})
     assert [(to, kind) for to, (kind, *_) in shard.letters()] == [(3, "vectors"), (0, "negatives")]
+
+
+def test_rare_words_travel_to_one_tile_and_learn_the_same(spark, monkeypatch):
+    texts = [(0, f"a b c d rare{no % 20} e f g h") for no in range(60)]
+    corpus, in_tiles = small_table(spark, texts, "fold int, clean string"), []
+
+    def noted(tiles, shards, passes):
+        in_tiles[:] = tiles.flatMap(lambda tile: tile.words.to_pylist()).collect()
+        return train(tiles, shards, passes)
+
+    def vectors() -> list:
+        learned = word2vec.WordEmbedder(dimensions=4, passes=2).fit(corpus)
+        return [row.embedding for row in sorted(learned.collect())]
+
+    expected = vectors()
+    monkeypatch.setattr(word2vec, "train", noted)
+    monkeypatch.setattr(word2vec, "_COMMON_WORDS", 8)
+    np.testing.assert_allclose(vectors(), expected, atol=1e-6)
+    assert sum(word.startswith("rare") for word in in_tiles) == 20
