@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from moodmill.functions.labels import class_name
+from moodmill.linalg import blocks
 from moodmill.linalg.rows import DenseRows, SparseRows, offsets_of
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.family import grid
@@ -235,6 +237,22 @@ def test_forest_is_the_same_on_sparse_and_dense_codes():
     assert len(grown[0]) > 200 and grown[0].tobytes() == grown[1].tobytes()
 
 
+def test_adaboost_on_many_tasks_fetches_only_its_stumps(spark, monkeypatch):
+    examples = examples_from(spark, COUNTS[TRAIN], CLASSES[TRAIN], Kind.COUNTS)
+    fetched, collect = [], RDD.collect
+
+    def noted(rdd: RDD) -> list:
+        fetched.append(collect(rdd))
+        return fetched[-1]
+
+    monkeypatch.setattr(blocks, "_TASK_ROWS", 27)
+    monkeypatch.setattr(RDD, "collect", noted)
+    (stumps,) = AdaBoost({"learning_rate": 1.0, "n_estimators": 4}).boost(examples)[1].values()
+    assert fetched[-4:] == [[[stump]] for stump in stumps]
+    expected = brute_force.adaboost(COUNTS[TRAIN], CLASSES[TRAIN], 4, 1.0)
+    np.testing.assert_allclose(stumps, expected, atol=1e-10)
+
+
 def test_adaboost_equals_the_textbook_loop(counts):
     stumps = brute_force.adaboost(COUNTS[TRAIN], CLASSES[TRAIN], 25, 1.0)
     accuracies = [
