@@ -1,12 +1,18 @@
+import math
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from moodmill.linalg.rows import DenseRows
 from moodmill.models.examples import Examples, Kind
 from moodmill.models.family import grid
 from moodmill.models.selection import cross_validate
 from moodmill.models.trees import growth, parcels
 from moodmill.models.trees.families import RandomForest
+from moodmill.models.trees.grove import Grove, TreeRules
+from moodmill.models.trees.nodes import NONE, Walk, columns_of, make_roots
 from tests.helpers import clusters, examples_from, rows_of, word_counts
 
 CANDIDATES = grid(max_depth=(None, 1, 3), min_samples_leaf=(1, 3), n_estimators=(3,))
@@ -45,3 +51,24 @@ def test_validating_a_forest_keeps_neither_trees_nor_copies_of_rows(spark, monke
     (validation,) = cross_validate(forest, Examples.side_by_side([one, one]).checkpointed())
     assert [fold.n_held_out for fold in validation.folds] == [80, 80]
     assert len(written) > 1 and all(written) and not written[-1] & shuffle_files()
+
+
+def test_raising_the_leaf_size_gives_the_trees_grown_with_it():
+    (codes, classes), trees = word_counts(400, 30), np.arange(5)
+    columns = columns_of(DenseRows(np.minimum(codes, 3).astype(np.int32)), 30)
+    loose = TreeRules(30, 4, 1, math.inf, randomised=True)
+    weights = loose.row_weights(trees, np.arange(400))
+
+    def grown(first: TreeRules, *later: TreeRules) -> list[tuple]:
+        grove = Grove(first, trees, make_roots(trees, weights @ np.eye(3)[classes]))
+        walk = Walk(columns, np.where(weights > 0, trees[:, None], NONE), 4000)
+        nodes = grove.finish(walk, np.tile(classes, 5), weights.ravel())
+        for rules in later:
+            grove.tighten(rules, walk)
+            nodes = grove.finish(walk, np.tile(classes, 5), weights.ravel())
+        shapes = nodes[["tree", "depth", "path", "feature", "cut"]].tolist()
+        return sorted(zip(shapes, nodes["counts"].tolist()))
+
+    two, five = replace(loose, min_leaf=2), replace(loose, min_leaf=5)
+    assert grown(loose, two) == grown(two) != grown(loose)
+    assert grown(loose, two, five) == grown(five)
