@@ -54,7 +54,10 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job; its required parameters are positional, the others are options."""
+    """One subcommand per job; its required parameters are positional, the others are options.
+
+    Keyword-only parameters take Python objects, and are left out.
+    """
     parser = argparse.ArgumentParser(prog="moodmill", description="Review sentiment jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -67,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--save", help="a new folder for the whole result, as Parquet")
         parameters = list(inspect.signature(job).parameters.values())[1:]
-        defaults = {parameter.name: parameter.default for parameter in parameters}
+        defaults = {one.name: one.default for one in parameters if one.kind != one.KEYWORD_ONLY}
         if "settings" in defaults:
             defaults |= vars(defaults.pop("settings"))
         for parameter, default in defaults.items():
