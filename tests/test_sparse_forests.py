@@ -25,15 +25,24 @@ CODES, CLASSES = _rare_words()
 SPARSE = SparseRows(offsets_of((CODES > 0).sum(axis=1)), CODES.nonzero()[1], CODES[CODES > 0])
 
 
-def _grown(columns, *min_leaves: int) -> list[np.ndarray]:
+def _texts(n_rows: int) -> tuple[SparseRows, np.ndarray]:
+    """Up to twelve words each, whose frequencies fall with their rank as in a language."""
+    random = np.random.default_rng(0)
+    words = (WIDTH ** random.random((n_rows, 12))).astype(int)
+    cells, counts = np.unique(np.arange(n_rows)[:, None] * WIDTH + words, return_counts=True)
+    offsets = offsets_of(np.bincount(cells // WIDTH))
+    return SparseRows(offsets, cells % WIDTH, np.minimum(counts, 3)), random.choice(3, n_rows)
+
+
+def _grown(columns, *min_leaves: int, classes: np.ndarray = CLASSES) -> list[np.ndarray]:
     rules = TreeRules(WIDTH, 4, 1, math.inf, randomised=True)
-    weights, grown = rules.row_weights(TREES, np.arange(N_ROWS)), []
-    grove = Grove(rules, TREES, make_roots(TREES, weights @ np.eye(3)[CLASSES]))
+    weights, grown = rules.row_weights(TREES, np.arange(len(classes))), []
+    grove = Grove(rules, TREES, make_roots(TREES, weights @ np.eye(3)[classes]))
     walk = Walk(columns, np.where(weights > 0, TREES[:, None], NONE), 2 * weights.size)
     for min_leaf in min_leaves:
         if min_leaf > 1:
             grove.tighten(replace(rules, min_leaf=min_leaf), walk)
-        grown.append(grove.finish(walk, np.tile(CLASSES, len(TREES)), weights.ravel()))
+        grown.append(grove.finish(walk, np.tile(classes, len(TREES)), weights.ravel()))
     return grown
 
 
@@ -60,11 +69,12 @@ def test_index_gives_the_trees_of_dense_codes(monkeypatch, room, filed_at_once):
 
 
 def test_deep_trees_do_not_read_their_rows_at_every_level(entries_read):
-    unindexed = columns_of(SPARSE, WIDTH)
+    rows, classes = _texts(60_000)
+    unindexed = columns_of(rows, WIDTH)
     unindexed.postings = None
-    (expected,), n_unindexed = _grown(unindexed, 1), sum(entries_read)
+    (expected,), n_unindexed = _grown(unindexed, 1, classes=classes), sum(entries_read)
     entries_read.clear()
-    (found,) = _grown(columns_of(SPARSE, WIDTH), 1)
+    (found,) = _grown(columns_of(rows, WIDTH), 1, classes=classes)
     assert found["depth"].max() > 100 and found.tobytes() == expected.tobytes()
     assert sum(entries_read) < n_unindexed / 3
 
